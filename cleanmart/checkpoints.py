@@ -84,8 +84,8 @@ def measure(df: DataFrame | Measured) -> Measured:
 def scratch_table(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet on shared storage and return the written table.
 
-    Unlike a checkpoint, the table starts with fresh size statistics. Loops need that: Spark's
-    estimates multiply with every join, and a checkpoint carries them along.
+    Unlike a checkpoint, the table can be read by column, and starts with fresh size statistics.
+    Loops need those: Spark's estimates multiply with every join, and a checkpoint keeps them.
     """
     path = scratch_folder(df.sparkSession, label)
     df.write.parquet(path)

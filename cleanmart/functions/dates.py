@@ -6,64 +6,82 @@ years follow the POSIX rule (69 to 99 are 19xx, 00 to 68 are 20xx), which Spark'
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cleanmart.functions.values import ColumnOrName, as_column, encode_values
+from cleanmart.functions.values import ColumnOrName, as_column
+
+_DAY = r"(?:[12]\d|3[01]|0?[1-9])"
+_MONTH = r"(?:1[0-2]|0?[1-9])"
+_LONG_YEAR = r"(?!0000)\d{4}"
+_SHORT_YEAR = r"\d\d"
+_TIME = r" (?:2[0-3]|[01]?\d):[0-5]?\d:[0-5]?\d"
+_FIRST_YEAR_OF_LAST_CENTURY = "69"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How a date is written: the order of its parts, and patterns for its year and time."""
+
+    order: tuple[str, str, str]
+    separator: str = "/"
+    year: str = _LONG_YEAR
+    time: str = ""
+
+    @property
+    def pattern(self) -> str:
+        """The regular expression that a whole text in this layout matches."""
+        parts = {"day": _DAY, "month": _MONTH, "year": f"(?:{self.year})"}
+        return f"^{self.separator.join(parts[name] for name in self.order)}(?:{self.time})\\z"
+
 
-_DAY = r"(?<day>[12]\d|3[01]|0?[1-9])"
-_MONTH = r"(?<month>1[0-2]|0?[1-9])"
-_YEAR = r"(?<year>(?!0000)\d{4})"
-_SHORT_YEAR_BY_CENTURY = {"19": r"(?<year>69|[7-9]\d)", "20": r"(?<year>[0-5]\d|6[0-8])"}
-_CLOCK = r" (?:2[0-3]|[01]?\d):[0-5]?\d:[0-5]?\d"
-_TIME = f"(?<time>{_CLOCK})"
-_OPTIONAL_TIME = f"(?<time>{_CLOCK}|)"
-_NO_TIME = "(?<time>)"
+# 3/98/15 0:00:00
+MONTH_YEAR_DAY = Layout(("month", "year", "day"), year=_SHORT_YEAR, time=_TIME)
+# 25/2/2000 or 25/2/00, with or without a time
+DAY_FIRST = Layout(("day", "month", "year"), year=f"{_LONG_YEAR}|{_SHORT_YEAR}", time=f"{_TIME}|")
 
 # The layouts that can be guessed from a value, in order of preference.
-LAYOUTS = {
-    "mdy_time": f"{_MONTH}/{_DAY}/{_YEAR}{_TIME}",
-    "dmy_time": f"{_DAY}/{_MONTH}/{_YEAR}{_TIME}",
-    "ymd_time": f"{_YEAR}-{_MONTH}-{_DAY}{_TIME}",
-    "mdy": f"{_MONTH}/{_DAY}/{_YEAR}{_NO_TIME}",
-    "dmy": f"{_DAY}/{_MONTH}/{_YEAR}{_NO_TIME}",
-    "ymd": f"{_YEAR}-{_MONTH}-{_DAY}{_NO_TIME}",
+GUESSABLE_LAYOUTS = {
+    "mdy_time": Layout(("month", "day", "year"), time=_TIME),
+    "dmy_time": Layout(("day", "month", "year"), time=_TIME),
+    "ymd_time": Layout(("year", "month", "day"), "-", time=_TIME),
+    "mdy": Layout(("month", "day", "year")),
+    "dmy": Layout(("day", "month", "year")),
+    "ymd": Layout(("year", "month", "day"), "-"),
 }
 
 
-def parse_month_year_day(column: ColumnOrName) -> Column:
-    """Read ``3/98/15 0:00:00``: month, two-digit year, day, and a time."""
+def parse_timestamp(column: ColumnOrName, layout: Layout) -> Column:
+    """Read text in ``layout`` as a timestamp without time zone. No time means midnight."""
     text = as_column(column)
-    readings = [
-        _as_iso(text, f"{_MONTH}/{year}/{_DAY}{_TIME}", century)
-        for century, year in _SHORT_YEAR_BY_CENTURY.items()
+    date = F.substring_index(text, " ", 1)
+    pieces = [
+        F.substring_index(F.substring_index(date, layout.separator, count), layout.separator, -1)
+        for count in (1, 2, 3)
     ]
-    return F.coalesce(*readings).try_cast("timestamp_ntz")
+    year, month, day = (pieces[layout.order.index(name)] for name in ("year", "month", "day"))
+    if layout.year != _LONG_YEAR:
+        century = F.when(year >= _FIRST_YEAR_OF_LAST_CENTURY, "19").otherwise("20")
+        year = F.lpad(year, 4, century)
+    iso = F.concat(F.concat_ws("-", year, month, day), F.substr(text, F.length(date) + 1))
+    return F.when(text.rlike(layout.pattern), iso.try_cast("timestamp_ntz"))
 
 
-def parse_dayfirst(column: ColumnOrName) -> Column:
-    """Read ``25/2/2000`` or ``25/2/00``, with or without a time."""
-    text = as_column(column)
-    readings = [
-        _as_iso(text, f"{_DAY}/{_MONTH}/{year}{_OPTIONAL_TIME}", century)
-        for century, year in {"": _YEAR, **_SHORT_YEAR_BY_CENTURY}.items()
-    ]
-    return F.coalesce(*readings).try_cast("timestamp_ntz")
+def parse_month_year_day(column: ColumnOrName) -> Column:
+    """Read month, two-digit year, day, and a time."""
+    return parse_timestamp(column, MONTH_YEAR_DAY)
 
 
-def parse_timestamp(column: ColumnOrName, layout: str | Column) -> Column:
-    """Read text in one of ``LAYOUTS``, given by its name or by a column of such names."""
-    text = as_column(column)
-    if isinstance(layout, str):
-        return _as_iso(text, LAYOUTS[layout]).try_cast("timestamp_ntz")
-    readings = {name: _as_iso(text, pattern) for name, pattern in LAYOUTS.items()}
-    return encode_values(layout, readings).try_cast("timestamp_ntz")
+def parse_dayfirst(column: ColumnOrName) -> Column:
+    """Read day, month, a year of four or two digits, and an optional time."""
+    return parse_timestamp(column, DAY_FIRST)
 
 
-def guess_layout(column: ColumnOrName) -> Column:
-    """The name of the first of ``LAYOUTS`` that the text fits, else null."""
-    fits = [F.when(parse_timestamp(column, name).isNotNull(), name) for name in LAYOUTS]
-    return F.coalesce(*fits)
+def guessable_readings(column: ColumnOrName) -> dict[str, Column]:
+    """The text as read in each of ``GUESSABLE_LAYOUTS``."""
+    return {name: parse_timestamp(column, layout) for name, layout in GUESSABLE_LAYOUTS.items()}
 
 
 def date_key(column: ColumnOrName) -> Column:

@@ -38,5 +38,5 @@ def unquote(field: Column) -> Column:
 def field_value(fields: ColumnOrName, position: int | Column) -> Column:
     """The text of the field at a 0-based position; null if absent or one of ``NULL_TOKENS``."""
     field = F.get(fields, position)
-    tokens = "|".join(re.escape(token) for token in NULL_TOKENS)
-    return F.when(~field.rlike(f'^"?(?:{tokens})"?\\z'), unquote(field))
+    written_tokens = [*NULL_TOKENS, *(f'"{token}"' for token in NULL_TOKENS)]
+    return F.when(~field.isin(written_tokens), unquote(field))

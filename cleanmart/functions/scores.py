@@ -5,6 +5,8 @@ expression that runs in Python. It is the bit-parallel recurrence of Hyyrö, "Bi
 LCS-length Computation Revisited" (2004), applied to a whole Arrow batch at a time.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,7 +23,7 @@ _WORD_SIZES = (8, 16, 32, 64)
 def ratio(left: ColumnOrName, right: ColumnOrName) -> Column:
     """``200 * LCS / summed length``, in code points. Two empty texts score 100; null gives null."""
     # Marked non-deterministic only to keep Spark from scoring twice, for a filter and for output.
-    return F.arrow_udf(_ratios, DoubleType()).asNondeterministic()(left, right)
+    return F.arrow_udf(pair_ratios, DoubleType()).asNondeterministic()(left, right)
 
 
 def token_ratio(left: ColumnOrName, right: ColumnOrName) -> Column:
@@ -29,30 +31,51 @@ def token_ratio(left: ColumnOrName, right: ColumnOrName) -> Column:
     return ratio(sort_words(left), sort_words(right))
 
 
-def _ratios(left: pa.Array, right: pa.Array) -> pa.Array:
-    missing = pc.or_(left.is_null(), right.is_null()).to_numpy(zero_copy_only=False)
-    left, right = left.fill_null(""), right.fill_null("")
-    total = pc.utf8_length(left).to_numpy().astype(np.int64) + pc.utf8_length(right).to_numpy()
-    scores = 200.0 * lcs_lengths(left, right) / np.maximum(total, 1)
-    return pa.array(np.where(total == 0, 100.0, scores), mask=missing)
+class Scorer:
+    """Scores one text against a fixed list of texts at once.
+
+    The list's texts lie side by side in the bits of one integer, with a spare bit after each that
+    stops carries.
+    """
 
+    def __init__(self, texts: Sequence[str]) -> None:
+        self._lengths = np.array([len(text) for text in texts], np.int64)
+        self._starts = np.cumsum(self._lengths + 1) - self._lengths - 1
+        self._bytes = int(np.sum(self._lengths + 1)) // 8 + 1
+        self._positions: dict[str, int] = {}
+        for start, text in zip(self._starts.tolist(), texts, strict=True):
+            for position, char in enumerate(text, start):
+                self._positions[char] = self._positions.get(char, 0) | 1 << position
+        self._all_positions = sum(self._positions.values())
 
-def lcs_lengths(left: pa.Array, right: pa.Array) -> np.ndarray:
-    """The LCS length of each pair of non-null texts."""
-    longer = np.maximum(pc.utf8_length(left).to_numpy(), pc.utf8_length(right).to_numpy())
-    size_class = np.searchsorted(_WORD_SIZES, longer)
-    lengths = np.zeros(len(left), np.int64)
+    def ratios(self, text: str) -> np.ndarray:
+        """The ``ratio`` of ``text`` against each text of the list."""
+        state = self._all_positions
+        for char in text:
+            state = _advance(state, self._positions.get(char, 0)) & self._all_positions
+        common = (state ^ self._all_positions).to_bytes(self._bytes, "little")
+        bits = np.unpackbits(np.frombuffer(common, np.uint8), bitorder="little")
+        return _to_ratios(np.add.reduceat(bits, self._starts), self._lengths + len(text))
+
+
+def pair_ratios(left: pa.Array, right: pa.Array) -> pa.Array:
+    """The ``ratio`` of each pair of a batch."""
+    missing = pc.or_(left.is_null(), right.is_null()).to_numpy(zero_copy_only=False)
+    left, right = left.fill_null(""), right.fill_null("")
+    size_class = np.searchsorted(_WORD_SIZES, np.maximum(_lengths(left), _lengths(right)))
+    scores = np.zeros(len(left))
     for index in np.unique(size_class):
         rows = np.flatnonzero(size_class == index)
         lefts, rights = left.take(rows), right.take(rows)
         if index < len(_WORD_SIZES):
-            lengths[rows] = _short_lcs_lengths(lefts, rights, _WORD_SIZES[index])
+            scores[rows] = _short_pair_ratios(lefts, rights, _WORD_SIZES[index])
         else:
-            lengths[rows] = list(map(_long_lcs_length, lefts.to_pylist(), rights.to_pylist()))
-    return lengths
+            pairs = zip(lefts.to_pylist(), rights.to_pylist(), strict=True)
+            scores[rows] = [Scorer([one]).ratios(other)[0] for one, other in pairs]
+    return pa.array(scores, mask=missing)
 
 
-def _short_lcs_lengths(left: pa.Array, right: pa.Array, bits: int) -> np.ndarray:
+def _short_pair_ratios(left: pa.Array, right: pa.Array, bits: int) -> np.ndarray:
     """All pairs advance together, each with its state in one machine word."""
     word = np.dtype(f"<u{bits // 8}")
     left_points = _code_points(left, bits, padding=-1)
@@ -60,26 +83,24 @@ def _short_lcs_lengths(left: pa.Array, right: pa.Array, bits: int) -> np.ndarray
     for points in _code_points(right, bits, padding=-2).T:
         matches = np.packbits(left_points == points[:, None], bitorder="little").view(word)
         state = _advance(state, matches)
-    return bits - np.bitwise_count(state)
-
+    return _to_ratios(bits - np.bitwise_count(state), _lengths(left) + _lengths(right))
 
-def _long_lcs_length(left: str, right: str) -> int:
-    """One pair of any length, with its state in a Python integer."""
-    positions: dict[str, int] = {}
-    for index, char in enumerate(left):
-        positions[char] = positions.get(char, 0) | 1 << index
-    state = all_bits = (1 << len(left)) - 1
-    for char in right:
-        state = _advance(state, positions.get(char, 0)) & all_bits
-    return len(left) - state.bit_count()
 
-
-def _advance(state, matches):
+def _advance(state: int | np.ndarray, matches: int | np.ndarray) -> int | np.ndarray:
+    """Take in one character. The number of clear bits in the state is the LCS length so far."""
     matched = state & matches
     return (state + matched) | (state - matched)
 
 
+def _to_ratios(common: np.ndarray, total: np.ndarray) -> np.ndarray:
+    return np.where(total == 0, 100.0, 200.0 * common / np.maximum(total, 1))
+
+
+def _lengths(texts: pa.Array) -> np.ndarray:
+    return pc.utf8_length(texts).to_numpy()
+
+
 def _code_points(texts: pa.Array, width: int, padding: int) -> np.ndarray:
     points = texts.to_numpy(zero_copy_only=False).astype(f"U{width}").view(np.int32)
-    inside = np.arange(width) < pc.utf8_length(texts).to_numpy()[:, None]
+    inside = np.arange(width) < _lengths(texts)[:, None]
     return np.where(inside, points.reshape(-1, width), padding)

@@ -1,29 +1,30 @@
 """Matching under a blended score, which also finds a short text inside a longer one.
 
-The score of a pair is the best of three comparisons, each with a discount:
+The score of a pair is the best of three ratios, each with its weight:
 
-- the texts as written, in full;
-- their distinct words in sorted order, at 95%;
-- if one text is at least one and a half times as long as the other, the shorter against any
-  stretch of the longer that has its length, at 90%, or at 60% beyond eight times as long.
+- of the texts as written, at 100%;
+- of their distinct words in sorted order, at 95%;
+- if one text is at least one and a half times as long as the other, of the shorter against any
+  equally long stretch of the longer, at 90%, or at 60% if it is over eight times as long. A stretch
+  may hang over either end, and is then cut short.
 
-Each text is expanded into the views that these comparisons need, and one exact similarity join
-over all views finds every pair that can reach the cutoff.
+Each ratio is an exact similarity join of its own, so no pair that reaches the cutoff is missed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cleanmart.checkpoints import checkpoint
 from cleanmart.concurrency import in_parallel
 from cleanmart.functions.text import words
 from cleanmart.functions.values import ColumnOrName
 from cleanmart.operators.joins import filter_by_membership
-from cleanmart.operators.similarity import best_of_pairs, similarity_join
+from cleanmart.operators.ordering import union_sources
+from cleanmart.operators.similarity import best_match, best_of_pairs, similarity_join
 
 WORDS_PERCENT = 95
 STRETCH_PERCENT = 90
@@ -40,42 +41,45 @@ def best_blended_match(
     cutoff: int,
     order: Sequence[ColumnOrName],
 ) -> DataFrame:
-    """``similarity.best_match`` under the blended score."""
-    value_views, choice_views = in_parallel(
+    """``similarity.best_match`` under the blended score. Both inputs are read several times."""
+    match = partial(best_match, values, choices, value_on, choice_on, cutoff, order)
+    pairs = in_parallel(
         values.sparkSession,
-        lambda: _views(values, value_on, choices.select(F.length(choice_on)), "_value"),
-        lambda: _views(choices, choice_on, values.select(F.length(value_on)), "_choice"),
+        lambda: _weighted(match(), F.lit(100)),
+        lambda: _weighted(match(compare=_word_set), F.lit(WORDS_PERCENT)),
+        partial(_stretch_pairs, values, choices, value_on, choice_on, cutoff),
+        partial(_stretch_pairs, choices, values, choice_on, value_on, cutoff),
     )
-    pairs = similarity_join(value_views, choice_views, "_value_text", "_choice_text", cutoff)
-    comparable = F.concat_ws(" ", "_value_view", "_choice_view").isin(
-        "whole whole", "words words", "whole stretch", "stretch whole"
-    )
-    discounted = F.col("score") * (F.least("_value_percent", "_choice_percent") / 100)
-    scored = pairs.where(comparable).withColumn("score", discounted)
-    return best_of_pairs(
-        scored.where(F.col("score") >= cutoff), values.columns, choices.columns, order
-    )
-
+    matches = union_sources(*pairs).where(F.col("score") >= cutoff)
+    return best_of_pairs(matches, values.columns, choices.columns, order)
 
-def _views(df: DataFrame, column: str, other_lengths: DataFrame, prefix: str) -> DataFrame:
-    """The rows of ``df``, once per view of their text, with the view's name, text and weight."""
-    text, length, width = F.col(column), F.length(column), F.col("_width")
-    whole = df.select("*", F.lit("whole"), text, F.lit(100))
-    word_set = F.array_join(F.sort_array(F.array_distinct(words(text))), " ")
-    by_words = df.select("*", F.lit("words"), word_set, F.lit(WORDS_PERCENT))
 
+def _stretch_pairs(
+    longer: DataFrame, shorter: DataFrame, long_on: str, short_on: str, cutoff: int
+) -> DataFrame:
+    """The rows of ``shorter`` whose text resembles a stretch of a text of ``longer``."""
+    length, width, end = F.length(long_on), F.col("_width"), F.col("_end")
     widest = F.floor(length / STRETCH_FROM_LENGTH_RATIO).cast("int")
-    widths = df.where(widest > 0).withColumn("_width", F.explode(F.sequence(F.lit(1), widest)))
-    widths = filter_by_membership(widths, "_width", other_lengths)
-    # A stretch may hang over either end of the text, and is then cut short.
-    ends = widths.withColumn("_end", F.explode(F.sequence(F.lit(1), length + width - 1)))
-    start = F.greatest(F.col("_end") - width + 1, F.lit(1))
-    near = length <= width * FAR_BEYOND_LENGTH_RATIO
-    stretches = ends.select(
-        *df.columns,
-        F.lit("stretch"),
-        text.substr(start, F.col("_end") - start + 1),
-        F.when(near, STRETCH_PERCENT).otherwise(FAR_STRETCH_PERCENT),
+    fitting = shorter.where(F.length(short_on) <= (longer.agg(F.max(widest)).first()[0] or 0))
+
+    widths = longer.where(widest > 0).withColumn("_width", F.explode(F.sequence(F.lit(1), widest)))
+    start = F.greatest(end - width + 1, F.lit(1))
+    stretches = (
+        filter_by_membership(widths, "_width", fitting.select(F.length(short_on)))
+        .withColumn("_end", F.explode(F.sequence(F.lit(1), length + width - 1)))
+        .withColumn("_stretch", F.col(long_on).substr(start, end - start + 1))
     )
-    names = [*df.columns, f"{prefix}_view", f"{prefix}_text", f"{prefix}_percent"]
-    return checkpoint(whole.toDF(*names).union(by_words).union(stretches))
+    unweighted_cutoff = min(100 * cutoff // STRETCH_PERCENT, 100)
+    pairs = similarity_join(stretches, fitting, "_stretch", short_on, unweighted_cutoff)
+    near = length <= width * FAR_BEYOND_LENGTH_RATIO
+    percent = F.when(near, STRETCH_PERCENT).otherwise(FAR_STRETCH_PERCENT)
+    return _weighted(pairs.where(F.length(short_on) == width), percent)
+
+
+def _word_set(column: ColumnOrName) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(words(column))), " ")
+
+
+def _weighted(pairs: DataFrame, percent: Column) -> DataFrame:
+    # The ninth decimal absorbs floating point error, so that equal scores tie and 60 reaches 60.
+    return pairs.withColumn("score", F.round(F.col("score") * percent / 100, 9))

@@ -44,17 +44,7 @@ def group_corrections(df: DataFrame, column: str, group: str, order: str) -> Dat
 
     A name that loses in several groups takes the winner of the highest one.
     """
-    members = checkpoint(
-        distinct_values(df, group, column, order=order).toDF("group", "value", "first_seen")
-    )
-    winners = (
-        members.groupBy("group")
-        .agg(F.min(_seniority("value"))["name"].alias("replacement"), F.count("*").alias("names"))
-        .where(F.col("names") > 1)
-        .drop("names")
-    )
-    losers = lookup(members, winners, "group", "inner").where("value != replacement")
-    return losers.groupBy("value").agg(F.max_by("replacement", "group").alias("replacement"))
+    return _group_corrections(_memberships(df, column, group, order))
 
 
 def unify_by_group(df: DataFrame, column: str, group: str, order: str) -> DataFrame:
@@ -69,11 +59,9 @@ def name_corrections(
 
     It lists every distinct name, and ``leader`` shows the result of the first pass.
     """
-    named = df.select(group, column, order).toDF("group", "name", "position").dropna(subset="name")
-    members = checkpoint(named.groupBy("group", "name").agg(F.min("position").alias("position")))
-    clusters = measure(cluster_names(members, "name", "position", cutoff, approximate))
-    clustered = apply_corrections(members, "name", clusters)
-    by_group = group_corrections(clustered, "name", "group", "position")
+    members = _memberships(df, column, group, order)
+    clusters = measure(cluster_names(members, "value", "first_seen", cutoff, approximate))
+    by_group = _group_corrections(apply_corrections(members, "value", clusters))
     first_pass = clusters.df.withColumn("leader", F.col("replacement"))
     return apply_corrections(first_pass, "replacement", by_group)
 
@@ -127,6 +115,23 @@ def _seniority(column: str) -> Column:
     return F.struct(shortness, "first_seen", F.col(column).alias("name"))
 
 
+def _memberships(df: DataFrame, column: str, group: str, order: str) -> DataFrame:
+    """Each name, as ``value``, once per ``group`` that it is in, the null group included."""
+    rows = df.select(group, column, order).toDF("group", "value", "position")
+    members = rows.dropna(subset="value").groupBy("group", "value")
+    return checkpoint(members.agg(F.min("position").alias("first_seen")))
+
+
+def _group_corrections(members: DataFrame) -> DataFrame:
+    contests = members.groupBy("group").agg(
+        F.min(_seniority("value"))["name"].alias("replacement"),
+        (F.min("value") != F.max("value")).alias("contested"),
+    )
+    winners = contests.where("contested").drop("contested")
+    losers = lookup(members, winners, "group", "inner").where("value != replacement")
+    return losers.groupBy("value").agg(F.max_by("replacement", "group").alias("replacement"))
+
+
 def _spellings(df: DataFrame, column: str, order: str) -> DataFrame:
     """Each distinct name's ``rank``, and the ``words`` by which it is compared."""
     names = distinct_values(df, column, order=order)

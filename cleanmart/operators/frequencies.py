@@ -11,15 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cleanmart.checkpoints import checkpoint
-from cleanmart.operators.columns import drop_incomplete
+from cleanmart.operators.columns import is_incomplete
 from cleanmart.operators.skew import lookup
 
 
 def value_counts(df: DataFrame, *columns: str, order: str | None = None) -> DataFrame:
     """``row_count`` per value or combination, and with ``order`` where it was ``first_seen``."""
     first_seen = [F.min(order).alias("first_seen")] if order else []
-    filled = drop_incomplete(df, columns)
-    return filled.groupBy(*columns).agg(F.count("*").alias("row_count"), *first_seen)
+    # Nulls are dropped by their count of 0. A filter on the columns would be pushed below the
+    # expressions that compute them, and evaluate those a second time on every row.
+    filled_rows = F.count_if(~is_incomplete(columns)).alias("row_count")
+    return df.groupBy(*columns).agg(filled_rows, *first_seen).where("row_count > 0")
 
 
 def frequent_values(df: DataFrame, column: str, min_count: int) -> DataFrame:
@@ -49,8 +51,8 @@ def group_most_frequent(df: DataFrame, key: str, column: str, order: str) -> Dat
 
 def group_first(df: DataFrame, key: str, column: str, order: str) -> DataFrame:
     """Each key's first non-null value."""
-    filled = drop_incomplete(df, [key, column])
-    return filled.groupBy(key).agg(F.min_by(column, order).alias(column))
+    values = distinct_values(df, key, column, order=order)
+    return values.groupBy(key).agg(F.min_by(column, "first_seen").alias(column))
 
 
 def most_counted(counts: DataFrame, key: str, column: str, tie_break: str) -> DataFrame:

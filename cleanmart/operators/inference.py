@@ -5,14 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cleanmart.functions.dates import (
-    guess_layout,
-    parse_dayfirst,
-    parse_month_year_day,
-    parse_timestamp,
-)
+from cleanmart.functions.dates import guessable_readings, parse_dayfirst, parse_month_year_day
 from cleanmart.functions.numbers import coerce_integer, coerce_number
 from cleanmart.functions.text import coerce_text
+from cleanmart.functions.values import encode_values
 from cleanmart.operators.profiling import COLUMN_KEY, Tables, column_frequencies, count_rows
 from cleanmart.operators.skew import lookup
 
@@ -63,13 +59,14 @@ def parse_inferred(
     One layout is chosen for each value of ``per``, or else for the whole table. Text that does not
     fit it gives null.
     """
+    readings = guessable_readings(column)
     groups = [per] if per else []
     texts = df.groupBy(*groups, column).agg(F.min(order).alias(order))
-    guesses = texts.withColumn("layout", guess_layout(column))
+    fitting = F.coalesce(*(F.when(value.isNotNull(), name) for name, value in readings.items()))
     first = F.min_by("layout", F.when(F.isnotnull("layout"), F.col(order))).alias("layout")
-    layouts = guesses.groupBy(*groups).agg(first)
+    layouts = texts.withColumn("layout", fitting).groupBy(*groups).agg(first)
     if per:
-        chosen = lookup(df, layouts, per)
-    else:
-        chosen = df.withColumn("layout", F.lit(layouts.first()["layout"]).cast("string"))
-    return chosen.withColumn(into, parse_timestamp(column, F.col("layout")))
+        return lookup(df, layouts, per).withColumn(into, encode_values("layout", readings))
+    layout = layouts.first()["layout"]
+    reading = readings.get(layout, F.lit(None).cast("timestamp_ntz"))
+    return df.withColumns({"layout": F.lit(layout).cast("string"), into: reading})

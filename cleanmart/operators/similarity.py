@@ -3,6 +3,9 @@
 The score is ``functions.scores.ratio``, applied to the texts as ``compare`` presents them: as
 written by default, or through ``sort_words`` to ignore word order. Pass distinct values rather than
 whole tables; rows with null text match nothing.
+
+Pairs come from the equi-join in ``candidates``. A right side that is measured to be tiny, as a
+product master often is, travels to the tasks as a ``shortlist`` instead.
 """
 
 from __future__ import annotations
@@ -12,11 +15,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cleanmart.checkpoints import measure
 from cleanmart.concurrency import in_parallel
 from cleanmart.functions.scores import ratio
 from cleanmart.functions.text import sort_words
 from cleanmart.functions.values import ColumnOrName, as_column
 from cleanmart.operators.candidates import Texts, candidate_pairs, prepare_texts
+from cleanmart.operators.shortlist import Shortlist
 from cleanmart.operators.skew import lookup
 
 Comparison = Callable[[ColumnOrName], Column]
@@ -31,15 +36,11 @@ def similarity_join(
     compare: Comparison = as_column,
 ) -> DataFrame:
     """The columns of ``left`` and ``right``, and ``score``, for every matching pair of rows."""
-    lefts, rights = in_parallel(
-        left.sparkSession,
-        lambda: prepare_texts(left, compare(left_on)),
-        lambda: prepare_texts(right, compare(right_on)),
-    )
-    left_longer = candidate_pairs(lefts, rights, cutoff, same_length=F.lit(False))
-    right_longer = candidate_pairs(rights, lefts, cutoff, same_length=F.lit(True))
-    candidates = left_longer.union(right_longer.select("short_id", "long_id"))
-    return verify_pairs(candidates, lefts, rights, cutoff).select("left.*", "right.*", "score")
+    saved = measure(right)
+    shortlist = Shortlist.of(saved, compare(right_on))
+    if shortlist:
+        return shortlist.match(left, compare(left_on), cutoff, best_only=False)
+    return _indexed_join(left, saved.df, compare(left_on), compare(right_on), cutoff)
 
 
 def token_similarity_join(
@@ -72,18 +73,19 @@ def best_match(
     order: Sequence[ColumnOrName],
     compare: Comparison = as_column,
 ) -> DataFrame:
-    """Each distinct row of ``values`` that has a match, with its best choice and ``score``.
+    """Each row of ``values`` that has a match, with its best choice and ``score``.
 
     Of equally good choices, the first by ``order`` wins.
     """
-    choice = F.struct(*choices.columns)
+    saved = measure(choices)
+    shortlist = Shortlist.of(saved, compare(choice_on), order)
+    if shortlist:
+        return shortlist.match(values, compare(value_on), cutoff, best_only=True)
+
     # Of choices that compare as the same text only the first can win, however many there are.
-    contenders = choices.groupBy(compare(choice_on).alias("_text")).agg(
-        F.min_by(choice, F.struct(*order)).alias("_choice")
-    )
-    pairs = similarity_join(
-        values, contenders.select("_choice.*"), value_on, choice_on, cutoff, compare
-    )
+    first = F.min_by(F.struct(*choices.columns), F.struct(*order)).alias("_first")
+    contenders = saved.df.groupBy(compare(choice_on)).agg(first).select("_first.*")
+    pairs = _indexed_join(values, contenders, compare(value_on), compare(choice_on), cutoff)
     return best_of_pairs(pairs, values.columns, choices.columns, order)
 
 
@@ -117,3 +119,17 @@ def ordered_values(pairs: DataFrame, column: str) -> DataFrame:
     return pairs.select(
         F.least(*both).alias("value_a"), F.greatest(*both).alias("value_b"), "score"
     )
+
+
+def _indexed_join(
+    left: DataFrame, right: DataFrame, left_text: Column, right_text: Column, cutoff: int
+) -> DataFrame:
+    lefts, rights = in_parallel(
+        left.sparkSession,
+        lambda: prepare_texts(left, left_text),
+        lambda: prepare_texts(right, right_text),
+    )
+    left_longer = candidate_pairs(lefts, rights, cutoff, same_length=F.lit(False))
+    right_longer = candidate_pairs(rights, lefts, cutoff, same_length=F.lit(True))
+    candidates = left_longer.union(right_longer.select("short_id", "long_id"))
+    return verify_pairs(candidates, lefts, rights, cutoff).select("left.*", "right.*", "score")

@@ -22,12 +22,27 @@ MAX_HOT_KEYS = 200
 # A many-to-many join compares about this many rows of each side at a time.
 TILE_ROWS = 2048
 
+# The least input that is worth a task, and the least that Spark gives one by default.
+_MIN_TASK_BYTES = 256 * 1024
+_MIN_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread_small_input(df: DataFrame, key: str) -> DataFrame:
+    """Spread an input that is too small for Spark to split, but costly per row, over the cores.
+
+    A larger input is returned as it is. ``key`` must be unique.
+    """
+    size_bytes = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size_bytes // _MIN_TASK_BYTES)
+    return df.repartition(tasks, key) if tasks > 2 * (size_bytes // _MIN_SPLIT_BYTES + 1) else df
+
+
 def lookup(
     rows: DataFrame, table: DataFrame | Measured, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:

@@ -1,7 +1,8 @@
 """Automatic cleaning of the two order feeds.
 
-Each repair first learns a correction table from aggregates of the feed. Repairs that do not depend
-on one another learn at the same time, and the rows then pass through all tables in one plan.
+A feed is converted once, into a scratch table of which each repair reads only the columns it needs
+to learn its correction table. Repairs that do not depend on one another learn at the same time, and
+the rows then pass through all correction tables in one plan.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cleanmart.checkpoints import measure, scratch_table
+from cleanmart.concurrency import in_parallel
 from cleanmart.functions.dates import parse_dayfirst, parse_month_year_day
 from cleanmart.functions.numbers import coerce_integer
 from cleanmart.functions.text import normalize_code, normalize_label
@@ -20,8 +23,9 @@ from cleanmart.functions.values import replace_values
 from cleanmart.operators.columns import drop_incomplete, rename_columns, tag_source
 from cleanmart.operators.entities import name_corrections
 from cleanmart.operators.imputation import impute_by_mode, singleton_corrections
-from cleanmart.operators.joins import Repair, repair_columns
+from cleanmart.operators.joins import Repair, apply_corrections, repair_columns
 from cleanmart.operators.ordering import dedup_by_key
+from cleanmart.operators.skew import spread_small_input
 from cleanmart.operators.snapping import frequent_corrections, master_corrections
 from cleanmart.sources.datasets import ORDER_FIELDS
 from cleanmart.sources.feeds import CATALOG, WEB, Feed
@@ -90,7 +94,7 @@ def convert_orders(raw: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> Data
     A failed conversion gives null. Web customers are names; catalog customers are numbers.
     """
     customer = F.col("raw_custnum") if feed is WEB else coerce_integer("raw_custnum")
-    return raw.select(
+    return spread_small_input(raw, "row_no").select(
         "row_no",
         coerce_integer("raw_id").alias("source_id"),
         coerce_integer("raw_inv").alias("inv"),
@@ -115,7 +119,7 @@ def clean_web_orders(
     that ignore the customer can save the costliest repair with ``unify_customers=False``.
     """
     orders = convert_orders(drop_incomplete(raw, ORDER_FIELDS), WEB)
-    orders = orders.withColumn("category", normalize_label("category"))
+    orders = scratch_table(orders.withColumn("category", normalize_label("category")), "converted")
     repairs = _product_repairs(WEB, master, rules)
     if unify_customers:
         repairs["custnum"] = partial(
@@ -137,10 +141,14 @@ def repair_catalog_orders(
     """Convert types, repair codes, categories and customers, impute, and drop duplicates."""
     orders = convert_orders(raw, CATALOG, keep).withColumn("category", normalize_label("category"))
     orders = orders.withColumn("category", replace_values("category", CATEGORY_TYPOS))
+    orders = scratch_table(orders, "converted")
     repairs = _product_repairs(CATALOG, master, rules)
-    repairs["custnum"] = partial(singleton_corrections, key="inv", order="row_no")
-    imputed = impute_by_mode(repair_columns(orders, repairs), "category", key="pcode")
-    return dedup_by_key(imputed, ORDER_CONTENT, "row_no")
+    imputed, customers = in_parallel(
+        raw.sparkSession,
+        lambda: impute_by_mode(repair_columns(orders, repairs), "category", key="pcode"),
+        lambda: measure(singleton_corrections(orders, "custnum", key="inv", order="row_no")),
+    )
+    return dedup_by_key(apply_corrections(imputed, "custnum", customers), ORDER_CONTENT, "row_no")
 
 
 def clean_catalog_orders(

@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cleanmart.checkpoints import scratch_table
 from cleanmart.functions.text import strip
 from cleanmart.operators.columns import drop_incomplete, tag_source
 from cleanmart.operators.imputation import impute_by_first, singleton_corrections
@@ -33,13 +34,14 @@ def clean_web_orders_reviewed(
     raw: DataFrame, dictionary: DataFrame, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
     """Convert types with a guessed date layout, drop incomplete rows, fix codes and categories."""
-    converted = convert_orders(raw, WEB, keep=[WEB.date_field])
-    dated = parse_inferred(converted, WEB.date_field, "row_no", into="order_ts")
+    dated = parse_inferred(raw, WEB.date_field, "row_no", into="guessed_ts")
+    converted = convert_orders(dated, WEB, ["guessed_ts"]).withColumn("order_ts", F.col("guessed_ts"))
+    orders = drop_incomplete(scratch_table(converted.select(*ORDER_COLUMNS), "converted"))
     repairs = {
         "pcode": lambda orders, column: reviewed_codes(dictionary, WEB),
         "category": partial(frequent_corrections, order="row_no", **rules.for_categories(WEB)),
     }
-    repaired = repair_columns(drop_incomplete(dated.select(*ORDER_COLUMNS)), repairs)
+    repaired = repair_columns(orders, repairs)
     return tag_source(repaired.withColumnRenamed("custnum", "custname"), "origen", WEB.channel)
 
 
@@ -47,7 +49,8 @@ def clean_catalog_orders_reviewed(
     raw: DataFrame, dictionary: DataFrame, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
     """Convert types, fix categories, codes and customers, impute, and drop incomplete rows."""
-    orders = convert_orders(raw, CATALOG).withColumn("category", strip("category"))
+    converted = convert_orders(raw, CATALOG).withColumn("category", strip("category"))
+    orders = scratch_table(converted, "converted")
     repairs = {
         "pcode": lambda orders, column: reviewed_codes(dictionary, CATALOG),
         "category": partial(cased_corrections, order="row_no", **rules.for_categories(CATALOG)),

@@ -48,7 +48,7 @@ def test_blended_suggestions_add_to_the_plain_ones(spark, data_dir):
     plain = brute.best_matches({row["code"] for row in report}, known, 60, str)
     for row in report:
         if row["code"] in plain:
-            assert row["score"] >= plain[row["code"]][1]
+            assert row["score"] >= round(plain[row["code"]][1], 9)
         if any(word in known for word in row["code"].split()):
             assert row["suggestion"] in row["code"]
 
