@@ -10,6 +10,9 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -17,11 +20,16 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from cleanmart.filesystem import delete_scratch
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 BYTES_PER_FIELD = 8
+# Spark applies its broadcast threshold to compressed files, while sizes here are uncompressed.
+COMPRESSION_RATIO = 4
 
 _folder_lock = threading.Lock()
+_made_in_scope: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("made_in_scope")
 
 
 @dataclass(frozen=True)
@@ -60,10 +68,29 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Delete the checkpoints and scratch tables made in this block, or function, when it ends.
+
+    For code that writes its results elsewhere. No DataFrame that reads them may leave the scope.
+    """
+    made: list[tuple[SparkSession, str]] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for spark, path in made:
+            delete_scratch(spark, path)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and cut its lineage."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    saved = df.checkpoint()
+    path = saved._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    _made_in_scope.get([]).append((df.sparkSession, path))
+    return saved
 
 
 def checkpoint_with(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -89,14 +116,16 @@ def scratch_table(df: DataFrame, label: str) -> DataFrame:
     """
     path = scratch_folder(df.sparkSession, label)
     df.write.parquet(path)
+    _made_in_scope.get([]).append((df.sparkSession, path))
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
-    """Whether ``size_bytes`` is within the session's broadcast threshold."""
+    """Whether an uncompressed size is within the session's broadcast threshold."""
     setting = spark.conf.get(BROADCAST_SETTING).strip().lower()
     amount, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting).groups()
-    return size_bytes <= int(amount) * 1024 ** ("", "k", "m", "g", "t").index(unit)
+    threshold = int(amount) * 1024 ** ("", "k", "m", "g", "t").index(unit)
+    return size_bytes <= threshold * COMPRESSION_RATIO
 
 
 def row_bytes(schema: StructType) -> Column:

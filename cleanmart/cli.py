@@ -1,4 +1,4 @@
-"""The command line: ``python -m cleanmart <job> ...``, or the same arguments to ``spark-submit``."""
+"""The command line: ``python -m cleanmart <job> ...``."""
 
 from __future__ import annotations
 
@@ -11,7 +11,8 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cleanmart.checkpoints import checkpoint
+from cleanmart.checkpoints import checkpoint, scratch_scope
+from cleanmart.filesystem import path_exists
 from cleanmart.operators import entities, profiling
 from cleanmart.plans.cleaning import CleaningRules
 from cleanmart.plans.orders_etl import run_orders_etl
@@ -22,7 +23,7 @@ from cleanmart.sources.csv_files import read_csv, read_delimited, write_csv
 from cleanmart.sources.database import Database
 from cleanmart.sources.datasets import INTEGRATED_ORDERS, SCHEMAS
 from cleanmart.sources.products import read_master
-from cleanmart.sources.tables import literal_table, path_exists, write_stage
+from cleanmart.sources.tables import literal_table, write_stage
 from cleanmart.streaming.ingest import ingest_order_files
 from cleanmart.streaming.loads import load_incrementally
 from cleanmart.warehouse.checks import check_constraints
@@ -41,7 +42,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cleanmart").setLevel(logging.INFO)
-    return args.job(SparkSession.getActiveSession() or build_session(), args) or 0
+    with scratch_scope():
+        return args.job(SparkSession.getActiveSession() or build_session(), args) or 0
 
 
 def etl(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -144,7 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     command = add(publish, "warehouse", "url")
     command.add_argument("--foreign-keys", action="store_true", help="create tables with them")
     command.add_argument(
-        "--properties", type=argparse.FileType(), help="a JSON file of JDBC properties, such as user"
+        "--properties", type=argparse.FileType(), help="a JSON file of JDBC properties, like user"
     )
 
     command = add(unify_names, "table", "output")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,9 +14,12 @@ from pyspark.sql import SparkSession
 def in_parallel(spark: SparkSession, *branches: Callable[[], Any]) -> list[Any]:
     """Run ``branches`` concurrently and return their results in order.
 
-    The branches inherit the caller's job group and tags, so cancelling the job cancels them. If
-    one fails, its error is raised once all have ended.
+    The branches inherit the caller's scratch scope, job group and tags, so cancelling the job
+    cancels them. If one fails, its error is raised once all have ended.
     """
     with ThreadPoolExecutor(max_workers=max(len(branches), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(branch)) for branch in branches]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(branch))
+            for branch in branches
+        ]
     return [branch.result() for branch in running]

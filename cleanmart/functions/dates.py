@@ -104,9 +104,3 @@ def calendar_attributes(column: ColumnOrName) -> list[Column]:
         F.quarter(day).alias("quarter"),
         (F.weekday(day) >= 5).alias("is_weekend"),
     ]
-
-
-def _as_iso(text: Column, pattern: str, century: str = "") -> Column:
-    whole = f"^{pattern}\\z"
-    iso = F.regexp_replace(text, whole, century + "${year}-${month}-${day}${time}")
-    return F.when(text.rlike(whole), iso)

@@ -17,6 +17,11 @@ from cleanmart.functions.values import ColumnOrName, as_column
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None")
 
 
+def quote_count(line: ColumnOrName) -> Column:
+    """The number of double quotes in a line, doubled ones included."""
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+
+
 def split_fields(line: ColumnOrName, separator: str) -> Column:
     """The array of a line's fields, still quoted. Check the result with ``is_well_quoted``."""
     mark = re.escape(separator)

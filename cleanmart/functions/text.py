@@ -26,7 +26,9 @@ def strip(column: ColumnOrName) -> Column:
 
 def is_blank(column: ColumnOrName) -> Column:
     """True for text that is empty or only white space; null for null."""
-    return ~as_column(column).rlike(r"\P{IsWhite_Space}")
+    text = as_column(column)
+    # Most text starts with a printable ASCII character, which settles it without a pattern.
+    return ~text.between("!", "~") & ~text.rlike(r"\P{IsWhite_Space}")
 
 
 def is_all_capitals(column: ColumnOrName) -> Column:

@@ -1,7 +1,7 @@
 """Predict a category from a product code, also for codes that no labelled row has.
 
-A code gives several clues, from specific to vague: itself, its normalised form, the master code that
-it snaps to, that product's type, and its first letters. Training counts the labels seen with each
+A code gives several clues, from specific to vague: itself, its normalised form, its first letters,
+the master code that it snaps to, and that product's type. Training counts the labels seen with each
 clue. Each clue then votes with its label shares, and the more specific a clue and the more rows
 behind it, the more its vote weighs. All of it is counting and joining on distinct codes.
 """
@@ -26,7 +26,6 @@ CLUE_WEIGHTS = {
     "prefix": 4.0,
     "master_code": 2.0,
     "product_type": 1.0,
-    "nothing": 0.01,
 }
 # The number of rows at which a clue has half of its weight.
 HALF_WEIGHT_ROWS = 3
@@ -35,7 +34,8 @@ HALF_WEIGHT_ROWS = 3
 def learn_categories(examples: DataFrame, codes: DataFrame, master: DataFrame) -> DataFrame:
     """Learn from ``examples`` ``(code, label)``, and predict a ``label`` for each of ``codes``.
 
-    The result has one row per distinct code of either table; none if there are no examples.
+    The result has one row per distinct code of either table. A code without any clue gets the
+    most common label, which is null if there are no examples.
     """
     counts = checkpoint(value_counts(examples, "code", "label"))
     all_codes = counts.select("code").union(codes).dropna().distinct()
@@ -47,11 +47,18 @@ def learn_categories(examples: DataFrame, codes: DataFrame, master: DataFrame) -
     weight = encode_values("clue", CLUE_WEIGHTS)
     # Votes are whole numbers, so that their sum does not depend on the order of adding.
     vote = F.ceil(1e12 * weight * F.col("rows") / (F.col("total") + HALF_WEIGHT_ROWS))
-    votes = seen.join(totals, ["clue", "value"]).select("clue", "value", "label", vote.alias("vote"))
+    votes = seen.join(totals, ["clue", "value"]).withColumn("vote", vote).drop("rows", "total")
 
     cast = lookup(_one_row_per_clue(clues, "code"), votes, ["clue", "value"], "inner")
     tallies = cast.groupBy("code", "label").agg(F.sum("vote").alias("row_count"))
-    return most_counted(tallies, "code", "label", tie_break="label")
+    voted = most_counted(tallies, "code", "label", tie_break="label")
+    label = F.coalesce("label", F.lit(_most_common_label(counts))).alias("label")
+    return clues.join(voted, "code", "left").select("code", label)
+
+
+def _most_common_label(counts: DataFrame) -> str | None:
+    totals = counts.groupBy("label").agg(F.sum("row_count").alias("rows"))
+    return totals.agg(F.min_by("label", F.struct(-F.col("rows"), "label"))).first()[0]
 
 
 def _clues(codes: DataFrame, master: DataFrame) -> DataFrame:
@@ -61,9 +68,9 @@ def _clues(codes: DataFrame, master: DataFrame) -> DataFrame:
         normalized.alias("normalized"),
         F.left(normalized, F.lit(2)).alias("prefix"),
         normalized.alias("pcode"),
-        F.lit("").alias("nothing"),
     )
-    snapped = apply_corrections(clues, "pcode", master_corrections(clues, "pcode", master, "row_no"))
+    corrections = master_corrections(clues, "pcode", master, "row_no")
+    snapped = apply_corrections(clues, "pcode", corrections)
     types = master.select("row_no", "pcode", "product_type")
     typed = join_master(snapped, types, "pcode", "pcode", "row_no")
     return typed.withColumnRenamed("pcode", "master_code")

@@ -5,8 +5,8 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +15,11 @@ from cleanmart.functions.scores import ratio, token_ratio
 from cleanmart.operators.columns import drop_incomplete
 
 REGULARIZATION = 0.001
-MAX_ITERATIONS = 30
+TOLERANCE = 0.001
 
 
 def tune_name_cutoff(reviews: DataFrame, lowest: int = 60, highest: int = 100) -> DataFrame:
-    """The confusion counts of every cutoff; ``is_best`` marks the highest with the fewest errors."""
+    """The confusion counts per cutoff; ``is_best`` marks the highest with the fewest errors."""
     judged = drop_incomplete(reviews, ["name_a", "name_b", "same_customer"])
     scores = judged.select(F.floor(token_ratio("name_a", "name_b")).alias("score"), "same_customer")
     # At most two rows per whole score. The empty one keeps all cutoffs in the report without data.
@@ -66,11 +66,14 @@ class NameMatcher:
             return cls(math.log((seen["same"] + 1) / (seen["pairs"] - seen["same"] + 1)), {})
         names = examples.columns[1:]
         vectors = VectorAssembler(inputCols=names, outputCol="features").transform(examples)
-        model = LogisticRegression(regParam=REGULARIZATION, maxIter=MAX_ITERATIONS).fit(vectors)
+        # With so few features, Newton steps need far fewer passes over the data than L-BFGS.
+        model = GeneralizedLinearRegression(
+            family="binomial", regParam=REGULARIZATION, tol=TOLERANCE
+        ).fit(vectors)
         return cls(model.intercept, dict(zip(names, map(float, model.coefficients), strict=True)))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
-        """Add the ``probability`` that both names mean one customer, and the ``predicted`` verdict."""
+        """Add the ``probability`` that two names mean one customer, and what is ``predicted``."""
         terms = (F.col("_features")[name] * weight for name, weight in self.weights.items())
         probability = 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
         scored = _with_features(pairs).withColumn("probability", probability).drop("_features")

@@ -21,7 +21,7 @@ from cleanmart.operators.skew import lookup
 
 
 def rank_by_length(df: DataFrame, column: str, order: str) -> DataFrame:
-    """The distinct names with their ``rank`` from 1, in the order in which clustering visits them."""
+    """The distinct names with their ``rank`` from 1, in the order that clustering visits them."""
     names = distinct_values(df, column, order=order)
     return assign_ids(names, [_seniority(column)], "rank").select("rank", column)
 
@@ -80,7 +80,8 @@ def unify_names(
     """
     if order is None:
         placed = checkpoint(df.withColumn("_position", F.monotonically_increasing_id()))
-        return unify_names(placed, column, group, "_position", cutoff, approximate).drop("_position")
+        unified = unify_names(placed, column, group, "_position", cutoff, approximate)
+        return unified.drop("_position")
     table = name_corrections(df, column, group, order, cutoff, approximate)
     names = table.select("value", "leader", "replacement")
     return lookup(df, names.toDF(column, "clustered_name", "unified_name"), column)

@@ -100,7 +100,9 @@ def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     leads: dict[str, bool | None] = {}
     edges = (edge for batch in batches for edge in zip(*batch.to_pydict().values()))
     for junior, incoming in itertools.groupby(edges, key=itemgetter(0)):
-        seniors = {leads.get(senior, None if contested else True) for _, senior, contested in incoming}
+        seniors = {
+            leads.get(senior, None if contested else True) for _, senior, contested in incoming
+        }
         if True in seniors:
             leads[junior] = False
         else:

@@ -41,12 +41,8 @@ def singleton_corrections(
     if on_miss not in ("keep", "null"):
         raise ValueError(f"on_miss must be 'keep' or 'null', not {on_miss!r}")
     rows = df.select(key, column, order).toDF("key", "value", "position")
-    seen = rows.dropna(subset="value").groupBy("value")
-    singletons = checkpoint(
-        seen.agg(F.count("*").alias("rows"), F.min("key").alias("key"))
-        .where(F.col("rows") == 1)
-        .drop("rows")
-    )
+    seen = rows.groupBy("value").agg(F.count("value").alias("rows"), F.min("key").alias("key"))
+    singletons = checkpoint(seen.where(F.col("rows") == 1).drop("rows"))
     counts = value_counts(rows, "key", "value", order="position")
     trusted = counts.join(singletons, ["key", "value"], "left_anti")
     donors = most_counted(trusted, "key", "value", "first_seen").toDF("key", "replacement")

@@ -67,7 +67,7 @@ def join_master(
 def enrich_by_lookup(
     df: DataFrame, other: DataFrame, left_on: str, right_on: str, value: str, order: str
 ) -> DataFrame:
-    """Replace ``left_on`` by the first ``value`` that ``other`` has for it, else by its own text."""
+    """Replace ``left_on`` by the first ``value`` that ``other`` has for it, else by its text."""
     found = lookup_values(df, left_on, group_first(other, right_on, value, order), "_found")
     return found.withColumn(left_on, fill_from("_found", left_on)).drop("_found")
 

@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cleanmart.functions.delimited import quote_count
 from cleanmart.functions.text import strip
 from cleanmart.operators.columns import drop_incomplete, update_where
 from cleanmart.operators.skew import lookup
@@ -25,7 +26,7 @@ def fix_header_delimiter(lines: DataFrame, old: str, new: str) -> DataFrame:
 
 
 def repair_lines(lines: DataFrame, rules: Mapping[str, str]) -> DataFrame:
-    """Replace every occurrence of each literal in ``rules``, and tell whether it was ``repaired``."""
+    """Replace every occurrence of each literal in ``rules``, and flag the ``repaired`` lines."""
     text = F.col("line_text")
     for old, new in rules.items():
         text = F.replace(text, F.lit(old), F.lit(new))
@@ -34,8 +35,7 @@ def repair_lines(lines: DataFrame, rules: Mapping[str, str]) -> DataFrame:
 
 def find_unbalanced_quotes(lines: DataFrame) -> DataFrame:
     """List the lines with an odd number of double quotes."""
-    without_quotes = F.replace("line_text", F.lit('"'))
-    quotes = F.octet_length("line_text") - F.octet_length(without_quotes)
+    quotes = quote_count("line_text")
     return lines.where(quotes % 2 == 1).select(
         *LINE_KEY, quotes.alias("quote_count"), strip("line_text").alias("stripped_text")
     )

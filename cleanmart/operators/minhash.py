@@ -6,10 +6,11 @@ exactly, so no false pair is returned, and texts that compare as equal are never
 missed is a pair near the cutoff whose edits are spread evenly over the whole text.
 """
 
-from __future__ import annotations
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from cleanmart.checkpoints import checkpoint
 from cleanmart.functions.text import sort_words
@@ -30,17 +31,19 @@ def approx_similar_rows(
     margin = " " * (GRAM_LENGTH - 1)
     gram = f"substring(concat('{margin}', text, '{margin}'), start, {GRAM_LENGTH})"
     grams = f"transform(sequence(1, length + {len(margin)}), start -> xxhash64({gram}))"
-    minima = ", ".join(
-        f"array_min(transform(grams, gram -> xxhash64(band, {row}, gram)))"
-        for row in range(HASHES_PER_BAND)
-    )
-    sketched = checkpoint(
-        texts.table.df.selectExpr("* EXCEPT (row, text)", f"{grams} AS grams").selectExpr(
-            "* EXCEPT (grams)",
-            f"transform(sequence(1, {BANDS}), band -> xxhash64({minima})) AS bands",
-        )
-    )
+    band_keys = F.arrow_udf(_band_keys, ArrayType(LongType()))(F.expr(grams))
+    sketched = checkpoint(texts.table.df.withColumn("bands", band_keys).drop("row", "text"))
     banded = with_signature(sketched.selectExpr("*", "explode(bands) AS band"), "band")
     once = F.col("long_id") < F.col("short_id")
     candidates = pairs_sharing_signature(banded, banded, cutoff, once, texts.table.rows * BANDS)
     return verify_pairs(candidates, texts, texts, cutoff)
+
+
+def _band_keys(gram_hashes: pa.Array) -> pa.Array:
+    """One key per band for each list of hashes. Every odd multiplier permutes the hashes anew."""
+    hashes = gram_hashes.flatten().to_numpy()
+    starts = gram_hashes.offsets.to_numpy()[:-1] - gram_hashes.offsets[0].as_py()
+    multipliers = np.random.default_rng(0).integers(2**63, size=(BANDS, HASHES_PER_BAND)) | 1
+    keys = [sum(np.minimum.reduceat(hashes * odd, starts) for odd in band) for band in multipliers]
+    offsets = np.arange(len(starts) + 1, dtype=np.int32) * BANDS
+    return pa.ListArray.from_arrays(offsets, np.column_stack(keys).ravel())

@@ -96,17 +96,18 @@ def running_total(
     return placed.select(*df.columns, (carry + F.sum(amount).over(so_far)).alias(name))
 
 
+def place_in_partition() -> Column:
+    """A row's 0-based place among the rows of its partition."""
+    return F.monotonically_increasing_id().bitwiseAND(2**_PLACE_BITS - 1)
+
+
 def _place_in_ranges(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Sort, and note each row's partition and place in it.
 
     Range boundaries come from a sample, so the result is checkpointed to keep them fixed.
     """
-    placed = checkpoint(df.orderBy(*order).withColumn("_slot", F.monotonically_increasing_id()))
-    return placed.selectExpr(
-        "* EXCEPT (_slot)",
-        f"int(shiftright(_slot, {_PLACE_BITS})) AS _part",
-        f"_slot & {2**_PLACE_BITS - 1}L AS _place",
-    )
+    places = {"_part": F.spark_partition_id(), "_place": place_in_partition()}
+    return checkpoint(df.orderBy(*order).withColumns(places))
 
 
 def _by_part(values: Mapping[int, int]) -> Column:

@@ -20,6 +20,7 @@ from cleanmart.functions.values import ColumnOrName
 
 # Keeps the cost of scoring one name against the whole list near a tenth of a millisecond.
 MAX_SHORTLIST_BYTES = 48_000
+_ROWS_AT_A_TIME = 256
 
 
 @dataclass(frozen=True)
@@ -43,21 +44,21 @@ class Shortlist:
 
     def match(self, df: DataFrame, text: Column, cutoff: int, best_only: bool) -> DataFrame:
         """The columns of ``df`` and of the list, and ``score``, for all or for the best matches."""
+        schema = StructType([*df.schema, *self.schema]).add("score", "double").toNullable()
 
         def match_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             scorer = Scorer(self.texts)
             for batch in batches:
-                found = []
-                for row, value in enumerate(batch["_text"].to_pylist()):
-                    scores = scorer.ratios(value)
-                    chosen = [scores.argmax()] if best_only else np.flatnonzero(scores >= cutoff)
-                    found += [(row, at, scores[at]) for at in chosen if scores[at] >= cutoff]
-                if found:
-                    rows, listed, scores = map(pa.array, zip(*found, strict=True))
-                    own = batch.drop_columns("_text").take(rows)
-                    columns = [*own.columns, *self.rows.take(listed).columns, scores]
+                for start in range(0, len(batch), _ROWS_AT_A_TIME):
+                    rows = batch.slice(start, _ROWS_AT_A_TIME)
+                    scores = np.stack([scorer.ratios(text) for text in rows["_text"].to_pylist()])
+                    matched = scores >= cutoff
+                    if best_only:
+                        matched &= np.arange(len(self.texts)) == scores.argmax(1, keepdims=True)
+                    own, listed = np.nonzero(matched)
+                    sides = rows.drop_columns("_text").take(own), self.rows.take(listed)
+                    columns = [*sides[0].columns, *sides[1].columns, pa.array(scores[matched])]
                     yield from pa.table(columns, schema.names).to_batches()
 
-        schema = StructType([*df.schema, *self.schema]).add("score", "double").toNullable()
         texts = df.withColumn("_text", text).dropna(subset="_text")
         return (texts if self.texts else texts.limit(0)).mapInArrow(match_batches, schema)

@@ -53,7 +53,7 @@ def token_similarity_join(
 def similar_rows(
     df: DataFrame, column: str, cutoff: int = 85, compare: Comparison = sort_words
 ) -> DataFrame:
-    """Each unordered pair of matching rows once, as structs ``left`` and ``right``, and ``score``."""
+    """Each unordered pair of matching rows once: structs ``left`` and ``right``, and ``score``."""
     texts = prepare_texts(df, compare(column))
     candidates = candidate_pairs(texts, texts, cutoff, F.col("long_id") < F.col("short_id"))
     return verify_pairs(candidates, texts, texts, cutoff)

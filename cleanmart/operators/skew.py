@@ -46,7 +46,7 @@ def spread_small_input(df: DataFrame, key: str) -> DataFrame:
 def lookup(
     rows: DataFrame, table: DataFrame | Measured, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join ``rows``, whose keys may be skewed, to a ``table`` with one row per key.
+    """Join ``rows``, whose keys may be skewed, to a ``table`` with one or a few rows per key.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. The columns of ``rows`` keep
     their order, and those of ``table`` follow.

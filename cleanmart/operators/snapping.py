@@ -36,7 +36,7 @@ def master_corrections(
 def snap_to_master(
     df: DataFrame, column: str, master: DataFrame, order: str, cutoff: int = 60
 ) -> DataFrame:
-    """Apply ``master_corrections``, and add an ``outcome``: missing, known, snapped or unmatched."""
+    """Apply ``master_corrections``; the ``outcome`` is missing, known, snapped or unmatched."""
     known = master.select(column, column, F.lit("known")).distinct()
     snapped = master_corrections(df, column, master, order, cutoff).select("*", F.lit("snapped"))
     verdicts = known.union(snapped).toDF(column, "_snapped", "outcome")
@@ -74,7 +74,7 @@ def suggest_matches(
 def count_labels(
     df: DataFrame, column: str, order: str, min_count: int = 0, min_share: float = 0.0
 ) -> DataFrame:
-    """Each distinct ``value`` with its ``row_count``, ``first_seen`` and whether it is ``canonical``.
+    """Each distinct ``value``, its ``row_count``, ``first_seen`` and whether it is ``canonical``.
 
     A canonical value is on more than ``min_count`` rows and on more than ``min_share`` of the rows
     that have a value. Prefer the share for large feeds, where even typos exceed any fixed count.

@@ -29,7 +29,9 @@ def orders_by_channel_category(*cleaned: DataFrame) -> DataFrame:
     )
 
 
-def cleaning_row_balance(raw_web: DataFrame, raw_catalog: DataFrame, master: DataFrame) -> DataFrame:
+def cleaning_row_balance(
+    raw_web: DataFrame, raw_catalog: DataFrame, master: DataFrame
+) -> DataFrame:
     """Per feed and month received: raw rows, and how many were duplicates, incomplete or kept."""
     repaired = repair_catalog_orders(raw_catalog, master, keep=["received_at"])
 

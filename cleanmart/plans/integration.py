@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from cleanmart.checkpoints import scratch_scope
 from cleanmart.concurrency import in_parallel
 from cleanmart.operators.columns import tag_source
 from cleanmart.operators.joins import enrich_by_lookup
@@ -22,6 +23,7 @@ from cleanmart.sources.tables import write_stage
 INTEGRATED_COLUMNS = ["id", *ORDER_CONTENT, "origen", "source_id"]
 
 
+@scratch_scope()
 def stage_cleaned_feeds(
     raw_web: DataFrame,
     raw_catalog: DataFrame,
@@ -42,7 +44,9 @@ def enrich_catalog_orders(catalog: DataFrame, web: DataFrame) -> DataFrame:
 
     A catalog customer's number is the number of their web invoice.
     """
-    return enrich_by_lookup(catalog, web, "custnum", right_on="inv", value="custnum", order="row_no")
+    return enrich_by_lookup(
+        catalog, web, left_on="custnum", right_on="inv", value="custnum", order="row_no"
+    )
 
 
 def integrate_orders(web: DataFrame, enriched_catalog: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cleanmart.checkpoints import scratch_scope
 from cleanmart.concurrency import in_parallel
 from cleanmart.plans.cleaning import DEFAULT_RULES, CleaningRules
 from cleanmart.plans.integration import enrich_catalog_orders, integrate_orders, stage_cleaned_feeds
@@ -18,6 +19,7 @@ from cleanmart.warehouse.load import load_warehouse
 from cleanmart.warehouse.schema import Warehouse
 
 
+@scratch_scope()
 def run_orders_etl(
     spark: SparkSession,
     input_dir: str,

@@ -35,7 +35,8 @@ def clean_web_orders_reviewed(
 ) -> DataFrame:
     """Convert types with a guessed date layout, drop incomplete rows, fix codes and categories."""
     dated = parse_inferred(raw, WEB.date_field, "row_no", into="guessed_ts")
-    converted = convert_orders(dated, WEB, ["guessed_ts"]).withColumn("order_ts", F.col("guessed_ts"))
+    converted = convert_orders(dated, WEB, keep=["guessed_ts"])
+    converted = converted.withColumn("order_ts", F.col("guessed_ts"))
     orders = drop_incomplete(scratch_table(converted.select(*ORDER_COLUMNS), "converted"))
     repairs = {
         "pcode": lambda orders, column: reviewed_codes(dictionary, WEB),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cleanmart.checkpoints import checkpoint
+from cleanmart.checkpoints import checkpoint, scratch_scope
 from cleanmart.operators.lines import LINE_KEY, patch_lines
 from cleanmart.sources.csv_files import read_csv, write_csv
 from cleanmart.sources.feeds import (
@@ -19,6 +19,7 @@ from cleanmart.sources.tables import write_stage
 from cleanmart.sources.text_files import read_lines, write_lines
 
 
+@scratch_scope()
 def stage_order_files(spark: SparkSession, source: str, target: str, feed: Feed) -> None:
     """Copy a feed's files line for line, with its known damage repaired."""
     write_lines(repair_feed_lines(read_lines(spark, source), feed), target)
@@ -32,7 +33,7 @@ def stage_patched_lines(lines: DataFrame, patches: DataFrame, target: str) -> Da
 
 
 def stage_order_records(lines: DataFrame, feed: Feed, output_dir: str) -> DataFrame:
-    """Parse a feed's lines into ``records/<feed>``, the malformed ones into ``quarantine/<feed>``."""
+    """Parse a feed's lines into ``records/<feed>``; malformed ones go to ``quarantine/<feed>``."""
     return stage_records(
         parse_order_lines(lines.select(*LINE_KEY, "line_text"), feed),
         f"{output_dir}/records/{feed.name}",
@@ -40,6 +41,7 @@ def stage_order_records(lines: DataFrame, feed: Feed, output_dir: str) -> DataFr
     )
 
 
+@scratch_scope()
 def stage_product_files(spark: SparkSession, source: str, output_dir: str) -> DataFrame:
     """Restage price lists as typed CSV in ``products``, and return it as written.
 

@@ -11,6 +11,7 @@ from cleanmart.queries import (
     cleaning,
     codes,
     conversions,
+    curation,
     files,
     learning,
     names,
@@ -31,6 +32,7 @@ MODULES = (
     warehouse,
     streams,
     learning,
+    curation,
 )
 
 

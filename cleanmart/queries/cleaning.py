@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cleanmart.checkpoints import checkpoint, scratch_folder
+from cleanmart.checkpoints import checkpoint, scratch_folder, scratch_scope
 from cleanmart.concurrency import in_parallel
 from cleanmart.plans import audits, cleaning, integration, orders_etl, reviewed, reviewed_export
 from cleanmart.queries.inputs import product_master, raw_orders, restore_files
@@ -51,6 +51,7 @@ def run_reviewed_export(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@scratch_scope()
 def clean_web_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the web feed with unified customers and repaired categories and codes."""
     raw, master = raw_orders(spark, data_dir, WEB), product_master(spark, data_dir)
@@ -132,6 +133,7 @@ def compare_cleaning_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.compare_cleaning_variants(*variants)
 
 
+@scratch_scope()
 def _clean_catalog(spark: SparkSession, data_dir: str, master_path: str) -> DataFrame:
     raw, master = raw_orders(spark, data_dir, CATALOG), read_master(spark, master_path)
     return write_stage(cleaning.clean_catalog_orders(raw, master), scratch_folder(spark, "cleaned"))

@@ -9,7 +9,7 @@ from cleanmart.functions.text import normalize_label, strip
 from cleanmart.operators import similarity, snapping
 from cleanmart.operators.joins import apply_corrections, unmatched_keys
 from cleanmart.plans.cleaning import DEFAULT_RULES
-from cleanmart.queries.inputs import for_each_feed, product_codes, product_master, raw_orders
+from cleanmart.queries.inputs import all_product_codes, product_codes, product_master, raw_orders
 from cleanmart.sources.feeds import CATALOG, WEB
 
 
@@ -63,7 +63,6 @@ def snap_to_frequent_cased(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _suggestions(spark: SparkSession, data_dir: str, blended: bool) -> DataFrame:
-    codes = for_each_feed(spark, lambda feed: product_codes(spark, data_dir, feed))
-    master = product_master(spark, data_dir)
+    codes, master = all_product_codes(spark, data_dir), product_master(spark, data_dir)
     report = snapping.suggest_matches(codes, "pcode", master, "row_no", "feed", blended=blended)
     return report.withColumnRenamed("pcode", "code")

@@ -11,7 +11,7 @@ from cleanmart.plans import staging
 from cleanmart.queries.inputs import archived_lines, for_each_feed, restore_files
 from cleanmart.sources import csv_files
 from cleanmart.sources.datasets import ORDER_FIELDS, read_dataset
-from cleanmart.sources.feeds import CATALOG, FEEDS, WEB, Feed, audit_order_files, repair_feed_lines
+from cleanmart.sources.feeds import CATALOG, WEB, Feed, audit_order_files, repair_feed_lines
 from cleanmart.sources.text_files import read_lines
 
 

@@ -20,7 +20,12 @@ from cleanmart.sources.text_files import write_lines
 from cleanmart.warehouse.schema import CUSTOMERS, DATES, FACTS, PRODUCTS, TableSpec, Warehouse
 
 # The table that holds the snapshot of each warehouse table.
-SNAPSHOTS = {DATES: "dw_dates", PRODUCTS: "dw_products", CUSTOMERS: "dw_customers", FACTS: "dw_facts"}
+SNAPSHOTS = {
+    DATES: "dw_dates",
+    PRODUCTS: "dw_products",
+    CUSTOMERS: "dw_customers",
+    FACTS: "dw_facts",
+}
 
 
 def raw_orders(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -30,18 +35,13 @@ def raw_orders(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
 def both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows of both feeds, told apart by ``feed``."""
-    return union_sources(*(in_feed(raw_orders(spark, data_dir, feed), feed) for feed in FEEDS))
+    return for_each_feed(spark, partial(raw_orders, spark, data_dir))
 
 
 def for_each_feed(spark: SparkSession, job: Callable[[Feed], DataFrame]) -> DataFrame:
     """Run ``job`` for both feeds at the same time, and stack the results under their ``feed``."""
     results = in_parallel(spark, *(partial(job, feed) for feed in FEEDS))
-    return union_sources(*map(in_feed, results, FEEDS))
-
-
-def in_feed(df: DataFrame, feed: Feed) -> DataFrame:
-    """Put the feed's name in front of each row."""
-    return tag_source(df, "feed", feed.name).select("feed", *df.columns)
+    return union_sources(*map(_in_feed, results, FEEDS))
 
 
 def product_codes(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -50,6 +50,11 @@ def product_codes(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return orders.select("row_no", normalize_code(feed.code_field).alias("pcode"))
 
 
+def all_product_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``product_codes`` of both feeds, told apart by ``feed``."""
+    return for_each_feed(spark, partial(product_codes, spark, data_dir))
+
+
 def product_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed product master."""
     return read_master(spark, dataset_path(data_dir, "product_master"))
@@ -80,3 +85,7 @@ def restore_warehouse(spark: SparkSession, data_dir: str, *specs: TableSpec) ->
     ]
     in_parallel(spark, *copies)
     return warehouse
+
+
+def _in_feed(df: DataFrame, feed: Feed) -> DataFrame:
+    return tag_source(df, "feed", feed.name).select("feed", *df.columns)

@@ -30,7 +30,8 @@ def approx_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every web customer name with all stored customer names that score at least 85 against it."""
     web = _web_names(spark, data_dir).selectExpr("name AS web_name")
-    stored = read_dataset(spark, data_dir, "dw_customers").selectExpr("customer_name AS stored_name")
+    customers = read_dataset(spark, data_dir, "dw_customers")
+    stored = customers.selectExpr("customer_name AS stored_name")
     return similarity.token_similarity_join(
         web.distinct(), stored.distinct(), "web_name", "stored_name"
     )
@@ -67,7 +68,7 @@ def approx_cluster_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_name_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Names linked by any chain of similarity, to show where clustering may have split a customer."""
+    """Names linked by any chain of similarity, to show where clustering split a customer."""
     chains = entities.find_name_chains(_web_names(spark, data_dir), "name", "row_no")
     return chains.withColumnRenamed("name", "customer_name")
 

@@ -1,4 +1,4 @@
-"""Get to know the raw inputs before cleaning them."""
+"""Get to know the raw inputs before cleaning them, and the integrated orders after."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cleanmart.functions.numbers import coerce_integer, coerce_number
 from cleanmart.functions.text import coerce_text
 from cleanmart.operators import columns, frequencies, inference, ordering, profiling, sketches
-from cleanmart.queries.inputs import both_feeds, in_feed, raw_orders
+from cleanmart.queries.inputs import both_feeds, for_each_feed, raw_orders
 from cleanmart.sources.datasets import ORDER_FIELDS, read_dataset
 from cleanmart.sources.feeds import CATALOG, FEEDS, WEB
 
@@ -46,11 +46,10 @@ def filter_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five rows of each feed."""
-    heads = [
-        in_feed(ordering.preview(raw_orders(spark, data_dir, feed), "row_no"), feed)
-        for feed in FEEDS
-    ]
-    return ordering.union_sources(*heads).drop("received_at")
+    heads = for_each_feed(
+        spark, lambda feed: ordering.preview(raw_orders(spark, data_dir, feed), "row_no")
+    )
+    return heads.drop("received_at")
 
 
 def find_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +90,21 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_frequent_values(orders.select("raw_catalog", "raw_pcode", "raw_custnum"))
 
 
+def profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type of each column of the integrated orders, and how many values survived conversion."""
+    return profiling.profile_schema(read_dataset(spark, data_dir, "staged_orders"))
+
+
+def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spread and exact quartiles of the integrated orders' numbers, to reveal outliers."""
+    return profiling.describe_numeric(read_dataset(spark, data_dir, "staged_orders"))
+
+
+def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cardinality and top value of the integrated orders' text columns, to reveal hot keys."""
+    return profiling.describe_categorical(read_dataset(spark, data_dir, "staged_orders"))
+
+
 def _raw_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     names = [CATALOG.dataset, WEB.dataset, "product_master"]
     return {name: read_dataset(spark, data_dir, name).drop("received_at") for name in names}

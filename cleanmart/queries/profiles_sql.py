@@ -9,6 +9,7 @@ from cleanmart.queries.shared_sql import (
     web_timestamp,
     whole,
 )
+from cleanmart.sources.datasets import INTEGRATED_ORDERS
 
 _CELLS = " UNION ALL ".join(
     f"""
@@ -16,6 +17,10 @@ _CELLS = " UNION ALL ".join(
     FROM {table} UNPIVOT INCLUDE NULLS (field_value FOR column_name IN (COLUMNS('^raw_')))"""
     for table in ("catalog_orders", "web_orders", "product_master")
 )
+_STATISTICS = """count(number) AS number_count, avg(number) AS mean, var_samp(number) AS variance,
+    stddev_samp(number) AS stddev, min(number) AS min_value, quantile_cont(number, 0.25) AS q1,
+    quantile_cont(number, 0.5) AS median, quantile_cont(number, 0.75) AS q3,
+    max(number) AS max_value"""
 
 
 def _fields_where(condition: str) -> str:
@@ -36,10 +41,7 @@ tops AS (
 )
 SELECT table_name, column_name, count(*) AS row_count, count(*) - count(field_value) AS null_count,
     count(DISTINCT field_value) AS distinct_count, top_value, coalesce(top_rows, 0) AS top_count,
-    count(number) AS number_count, avg(number) AS mean, var_samp(number) AS variance,
-    stddev_samp(number) AS stddev, min(number) AS min_value, quantile_cont(number, 0.25) AS q1,
-    quantile_cont(number, 0.5) AS median, quantile_cont(number, 0.75) AS q3,
-    max(number) AS max_value
+    {_STATISTICS}
 FROM cells LEFT JOIN tops USING (table_name, column_name)
 GROUP BY table_name, column_name, top_value, top_rows
 """
@@ -91,3 +93,32 @@ SELECT feed, inv, customer, count(*) AS row_count, min(row_no) AS first_row_no,
 FROM orders WHERE inv IS NOT NULL AND customer IS NOT NULL
 GROUP BY feed, inv, customer QUALIFY customer_count > 1
 """
+
+PROFILE_SCHEMA = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS column_name, '{data_type}' AS data_type, count(*) AS row_count,
+        count({name}) AS filled_count
+    FROM staged_orders"""
+    for name, data_type in map(str.split, INTEGRATED_ORDERS.split(","))
+)
+
+DESCRIBE_NUMERIC = f"""
+SELECT column_name, {_STATISTICS}
+FROM (SELECT CAST(COLUMNS(['id', 'inv', 'qty', 'source_id']) AS DOUBLE) FROM staged_orders)
+UNPIVOT INCLUDE NULLS (number FOR column_name IN (COLUMNS(*)))
+GROUP BY column_name
+"""
+
+DESCRIBE_CATEGORICAL = """
+WITH counts AS (
+    SELECT column_name, field_value, count(*) AS copies
+    FROM staged_orders
+    UNPIVOT INCLUDE NULLS (field_value FOR column_name IN (pcode, category, custnum, origen))
+    GROUP BY ALL
+)
+SELECT column_name, CAST(sum(copies) AS BIGINT) AS row_count,
+    max(IF(field_value IS NULL, copies, 0)) AS null_count, count(field_value) AS distinct_count,
+    first(field_value ORDER BY field_value IS NULL, copies DESC, field_value) AS top_value,
+    max(IF(field_value IS NULL, 0, copies)) AS top_count
+FROM counts GROUP BY column_name
+"""

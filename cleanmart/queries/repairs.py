@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cleanmart.checkpoints import scratch_table
 from cleanmart.functions.numbers import coerce_integer
 from cleanmart.operators import columns, imputation, ordering
 from cleanmart.operators.joins import apply_corrections
@@ -100,9 +101,10 @@ def _categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return raw_orders(spark, data_dir, CATALOG).select(
+    numbers = raw_orders(spark, data_dir, CATALOG).select(
         "row_no",
         coerce_integer("raw_id").alias("source_id"),
         coerce_integer("raw_inv").alias("inv"),
         coerce_integer("raw_custnum").alias("custnum"),
     )
+    return scratch_table(numbers, "converted")

@@ -12,7 +12,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanmart.checkpoints import scratch_folder
 from cleanmart.concurrency import in_parallel
 from cleanmart.functions.values import encode_values
 from cleanmart.queries.inputs import (
@@ -28,7 +27,7 @@ from cleanmart.sources.text_files import write_lines
 from cleanmart.streaming import enrichment, ingest, loads, monitors
 from cleanmart.streaming.replay import arrival_time, deliver, replay, split_deliveries
 from cleanmart.warehouse.reports import with_dimensions
-from cleanmart.warehouse.schema import CUSTOMERS, FACTS, ORDER_LINE_KEY, Warehouse
+from cleanmart.warehouse.schema import CUSTOMERS, ORDER_LINE_KEY, Warehouse
 
 _FACT_VALUES = ["invoice_num", "date_id", "product_pcode", "quantity"]
 
@@ -70,7 +69,7 @@ def stream_enrich_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the staged orders into the warehouse batch by batch; return the facts that were added."""
+    """Load the staged orders into the warehouse batch by batch; return the added facts."""
     warehouse = restore_warehouse(spark, data_dir, *SNAPSHOTS)
     deliveries = split_deliveries(read_dataset(spark, data_dir, "staged_orders"), F.col("id"))
     job = partial(loads.load_facts, master=product_master(spark, data_dir), warehouse=warehouse)

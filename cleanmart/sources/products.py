@@ -7,13 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cleanmart.filesystem import path_exists
 from cleanmart.functions.delimited import field_value, is_well_quoted, split_fields
 from cleanmart.functions.numbers import coerce_decimal, coerce_integer
 from cleanmart.functions.text import coerce_text, is_blank, normalize_code, normalize_label
 from cleanmart.operators.lines import LINE_KEY
 from cleanmart.operators.skew import lookup
 from cleanmart.sources.datasets import SCHEMAS
-from cleanmart.sources.tables import literal_table, path_exists
+from cleanmart.sources.tables import literal_table
 from cleanmart.sources.text_files import read_lines, with_position
 
 # The headings of a price list, each with the column that it fills and its conversion.

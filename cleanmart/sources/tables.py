@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cleanmart.filesystem import path_exists
 from cleanmart.operators.columns import ensure_columns
 
 logger = logging.getLogger(__name__)
@@ -60,12 +61,6 @@ def literal_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists. If the file system cannot tell, its error is raised."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
-
-
 def read_optional(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A Parquet table that counts as empty if, and only if, its path does not exist."""
     if not path_exists(spark, path):

@@ -11,11 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cleanmart.checkpoints import checkpoint
-from cleanmart.operators.ordering import running_total
+from cleanmart.operators.ordering import place_in_partition, running_total
 from cleanmart.operators.skew import lookup
 
-LINES_PER_CHUNK = 500_000
-
 _CHUNK_PATH = r"/file_name=([^/]+)/first_line=(\d+)/[^/]+$"
 
 
@@ -64,10 +62,13 @@ def with_position(lines: DataFrame, name: str) -> DataFrame:
 
 def write_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write complete files, each with its lines in order, so that ``read_lines`` restores them."""
-    first_line = F.col("line_no") - (F.col("line_no") - 1) % LINES_PER_CHUNK
+    # Only the first file of a range can have begun in an earlier one; the others start at line 1.
+    first_line = F.greatest(F.col("line_no") - place_in_partition(), F.lit(1))
     (
-        lines.select("file_name", first_line.alias("first_line"), "line_no", "line_text")
-        .repartition("file_name", "first_line")
+        lines.select("file_name", "line_no", "line_text")
+        .repartitionByRange("file_name", "line_no")
+        .sortWithinPartitions("file_name", "line_no")
+        .withColumn("first_line", first_line)
         .sortWithinPartitions("file_name", "first_line", "line_no")
         .drop("line_no")
         .write.mode(mode)

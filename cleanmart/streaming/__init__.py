@@ -1 +1 @@
-"""Structured Streaming jobs. Each takes in what has arrived, then stops; call it again to resume."""
+"""Structured Streaming jobs. Each takes in what has arrived and stops; call it again to resume."""

@@ -29,6 +29,7 @@ from cleanmart.streaming.runner import BatchedTable, run_available, stream_raw_o
 _LINE_COLUMNS = "feed string, file_name string, line_no bigint"
 RECORD_COLUMNS = ", ".join([_LINE_COLUMNS, *(f"{name} string" for name in ORDER_FIELDS)])
 QUARANTINE_COLUMNS = f"{_LINE_COLUMNS}, line_text string"
+CODE_COLUMNS = "row_no bigint, pcode string, outcome string"
 
 
 def ingest_order_files(spark: SparkSession, landing: str, output_dir: str) -> DataFrame:
@@ -65,7 +66,7 @@ def snap_codes(
     spark: SparkSession, landing: str, output_dir: str, feed: Feed, master: DataFrame
 ) -> DataFrame:
     """Append each arriving row's repaired product code, and the repair's outcome, to ``codes``."""
-    codes = BatchedTable(spark, f"{output_dir}/codes", "row_no bigint, pcode string, outcome string")
+    codes = BatchedTable(spark, f"{output_dir}/codes", CODE_COLUMNS)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         codes.write(snap_to_master(batch, "pcode", master, "row_no"), batch_id)

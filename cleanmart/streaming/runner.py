@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cleanmart.checkpoints import scratch_scope
 from cleanmart.operators.columns import tag_source
 from cleanmart.operators.ordering import union_sources
 from cleanmart.sources.datasets import RAW_ORDERS
@@ -66,8 +67,8 @@ def run_available(
     output_mode: str = "append",
     large_state: bool = False,
 ) -> None:
-    """Process everything that has arrived since the progress saved in ``progress_dir``, then stop."""
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch)
+    """Process all that has arrived since the progress saved in ``progress_dir``, then stop."""
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(scratch_scope()(write_batch))
     with _default_settings(stream.sparkSession, DISK_STATE_SETTINGS if large_state else {}):
         query = writer.trigger(availableNow=True).start(checkpointLocation=progress_dir)
     try:

@@ -25,7 +25,8 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 
 def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
     if "data_dir" in metafunc.fixturenames:
-        folders = metafunc.config.getoption("--data") or ["built", "sf0.001"]
+        default = getattr(metafunc.module, "DATA_FOLDERS", ["built"])
+        folders = metafunc.config.getoption("--data") or default
         metafunc.parametrize("data_dir", folders, indirect=True)
 
 
@@ -68,7 +69,7 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 def scale(
     request: pytest.FixtureRequest, spark: SparkSession, monkeypatch: pytest.MonkeyPatch
 ) -> Iterator[str]:
-    """Run a test as is, and again with limits so low that its few rows take the large-data paths."""
+    """Run a test as is, and with limits so low that its few rows take the large-data paths."""
     if request.param == "small":
         yield request.param
         return

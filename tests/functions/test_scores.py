@@ -40,5 +40,5 @@ def test_known_scores(spark):
         ("a", None, None, None),
     ]
     pairs = literal_table(spark, [case[:2] for case in cases], "a string, b string")
-    scores = rows(pairs.select(ratio("a", "b").alias("plain"), token_ratio("a", "b").alias("words")))
+    scores = rows(pairs.select(ratio("a", "b"), token_ratio("a", "b")).toDF("plain", "words"))
     assert scores == [pytest.approx(case[2:]) for case in cases]

@@ -27,14 +27,24 @@ def rows(df: DataFrame) -> list[tuple]:
 
 def assert_same_rows(df: DataFrame, expected: Iterable[Sequence | Mapping]) -> None:
     """Expected rows are tuples in the order of the columns, or mappings that include them."""
-    wanted = [[row[name] for name in df.columns] if isinstance(row, Mapping) else row for row in expected]
+    wanted = [
+        [row[name] for name in df.columns] if isinstance(row, Mapping) else row for row in expected
+    ]
     actual, wanted = _bag(rows(df)), _bag(wanted)
     surplus, missing = list((actual - wanted).items()), list((wanted - actual).items())
     assert not surplus and not missing, f"surplus: {surplus[:5]}\nmissing: {missing[:5]}"
 
 
+def numbered_table(spark: SparkSession, table: Iterable[Sequence], columns: str) -> DataFrame:
+    """The rows, with their position from 0 in a first column ``at``."""
+    return literal_table(spark, [(at, *row) for at, row in enumerate(table)], f"at int, {columns}")
+
+
 def evaluate(
-    spark: SparkSession, function: Callable[[str], Column], values: Sequence, data_type: str = "string"
+    spark: SparkSession,
+    function: Callable[[str], Column],
+    values: Sequence,
+    data_type: str = "string",
 ) -> list:
     df = literal_table(spark, enumerate(values), f"position int, value {data_type}")
     # The shuffle keeps Spark from folding the expression away before it generates code for it.

@@ -104,7 +104,8 @@ def test_stored_facts_are_never_revised(spark, run, master, tmp_path):
 
 def test_plain_files_are_ingested_once(spark, tmp_path):
     # Damaged files, made up for the test.
-    landing = write_files(tmp_path / "in", {"web/a.txt": 'h\n1;2\n"\n', "catalog/b.txt": 'h\n1," ,3'})
+    files = {"web/a.txt": 'h\n1;2\n"\n', "catalog/b.txt": 'h\n1," ,3'}
+    landing = write_files(tmp_path / "in", files)
     start = partial(ingest.ingest_order_files, spark, landing, str(tmp_path / "out"))
     start()
     write_files(tmp_path / "in", {"web/c.txt": "h\r\n\r\n1;2\r\n1;2\r\n"})

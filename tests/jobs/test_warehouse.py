@@ -44,7 +44,8 @@ def test_a_new_line_is_loaded_although_positions_shift(spark, warehouse, master)
     first = load.load_warehouse(orders(spark, *lines), master, warehouse)
     assert (first[FACTS.name], first[CUSTOMERS.name], first[REJECTS.name]) == (2, 2, 1)
     assert not any(load.load_warehouse(orders(spark, *lines), master, warehouse).values())
-    assert rows(warehouse.read(REJECTS).select("custnum", "reject_reason")) == [("Cy", "no_source_id")]
+    rejects = warehouse.read(REJECTS).select("custnum", "reject_reason")
+    assert_same_rows(rejects, [("Cy", "no_source_id")])
 
     load.load_warehouse(orders(spark, lines[0], ("WEB", 2, "Bo"), lines[1]), master, warehouse)
     facts = warehouse.read(FACTS).select("id", "sucursal_id", "source_id", "customer_id")
@@ -52,7 +53,7 @@ def test_a_new_line_is_loaded_although_positions_shift(spark, warehouse, master)
     assert check_constraints({spec: warehouse.read(spec) for spec in STAR}).isEmpty()
 
 
-def test_a_load_stopped_within_its_facts_ends_like_an_undisturbed_one(spark, odd_dir, master, scale):
+def test_a_load_stopped_amid_its_facts_ends_like_an_undisturbed_one(spark, odd_dir, master, scale):
     staged = read_dataset(spark, odd_dir, "staged_orders")
     undisturbed, stopped = (restore_warehouse(spark, odd_dir, *SNAPSHOTS) for _ in range(2))
     load.load_warehouse(staged, master, undisturbed)
@@ -75,7 +76,7 @@ def test_null_and_repeated_primary_keys_are_reported(spark):
     assert_same_rows(found, [("1", "primary_key", 2), (None, "primary_key", 1)])
 
 
-def test_publishing_copies_every_row_once_even_after_a_conflict(spark, warehouse, master, monkeypatch):
+def test_every_row_is_published_once_even_after_a_conflict(spark, warehouse, master, monkeypatch):
     load.load_warehouse(orders(spark, ("WEB", 1, "Zoë 🌻"), ("WEB", 2, None)), master, warehouse)
     append = DatabaseTable.append
 

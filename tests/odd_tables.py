@@ -13,9 +13,11 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tests.brute_force import RAW_FIELDS
+
 CODES = ["TY1950", "TY1100", "GD1001", "GD1010", "PT2200", "sp3o00", "LONGCODE-0000000000042", "X"]
-BAD_CODES = ["TY1900", "ty11oo", "GD10!)", " PT2200\t", "T2200", "", " ", "??????", "🌻1100", "Q" * 60]
-BAD_CODES += ["LONGCODE-00000000042", "PT2200 - leave at the side door", "XX"]
+BAD_CODES = ["TY1900", "ty11oo", "GD10!)", " PT2200\t", "T2200", "", " ", "??????", "🌻1100"]
+BAD_CODES += ["Q" * 60, "LONGCODE-00000000042", "PT2200 - leave at the side door", "XX"]
 CATEGORIES = ["Toys"] * 7 + ["Arts and Crafts"] * 5 + ["Pets"] * 5
 BAD_CATEGORIES = ["TOYS", "toys ", "Tosy", "Prts", "\xa0Pets", "Crafts and Arts", "", " ", "雑貨"]
 BAD_CATEGORIES += ["ARTS AND CRAFT", "Pots", "Décor", "a remark that goes on " * 3]
@@ -23,16 +25,17 @@ NAMES = ["Rowan Hale", "Hale Rowan", "Hale, Rowan", " Rowan  Hale", "Rowan Hal",
 NAMES += ["abcdefghijkl", "abcdefghij", "abcdefgh", "abcdef", "Zoë 𠮷田", "Zoe 𠮷田", "640", "Al"]
 NAMES += ['Sam "Bo" Ito', "Sam Ito\\", "Ito; Sam", "Long Name " * 30, "Long Name " * 29 + "Club"]
 BAD_NUMBERS = ["x", " ", "1.5", "1e2", " 7 ", "0042", "-3", "inf", "12345678901234567.00", "1,00"]
-BAD_DATES = ["", "2/99/29 00:00:00", "3/68/15 1:2:3", "3/69/15", "31/12/69", "2000-02-29", "6/23/2000"]
-BAD_DATES += ["10/99/3 00:30:00", "3/10/1999 00:30:00", " 1/1/2000", "1/1/0000", "1/1/2000 24:00:00"]
+BAD_DATES = ["", "2/99/29 00:00:00", "3/68/15 1:2:3", "3/69/15", "31/12/69", "2000-02-29"]
+BAD_DATES += ["6/23/2000", "10/99/3 00:30:00", "3/10/1999 00:30:00", " 1/1/2000", "1/1/0000"]
+BAD_DATES += ["1/1/2000 24:00:00"]
+EARLY_MOMENTS = [datetime(1969, 12, 31, 23, 59, 59, 500), datetime(1000, 1, 5)]
 FILE_NAMES = ["a.txt", "_b 100%+.txt", ".c=d:[e]*.txt", "007", "é 雑.txt", "NA"]
 DAMAGED_LINES = ["", " \t", '"', '1,"a" ,2', '1;"a";"b', "1;2;3;4;5;6;7;8", "1,2,3,4,5,6,7,8", "#1"]
 DAMAGED_LINES += ['NA,"null",,"",None', 'NA;"null";;"";"a""b";"""";\\', '1," ," ,3', "ID,INV,DATE"]
 
 _ARROW_TYPES = {int: pa.int64(), str: pa.string(), bool: pa.bool_(), datetime: pa.timestamp("us")}
-_RAW_FIELDS = ["raw_id", "raw_inv", "raw_date", "raw_catalog", "raw_pcode", "raw_qty", "raw_custnum"]
 _MASTER_FIELDS = ["raw_id", "raw_type", "raw_descrip", "raw_price", "raw_cost", "raw_pcode"]
-_RAW_ORDERS = {"row_no": int, **dict.fromkeys(_RAW_FIELDS, str), "received_at": datetime}
+_RAW_ORDERS = {"row_no": int, **dict.fromkeys(RAW_FIELDS, str), "received_at": datetime}
 _MONEY = pa.decimal128(10, 2)
 
 
@@ -54,7 +57,7 @@ def write_odd_tables(folder: Path, seed: int = 7, empty: bool = False) -> None:
     """Write every input table into ``folder``; with ``empty``, without any rows."""
     dice = _Dice(seed)
     for name, (columns, rows) in {**_feed_tables(dice), **_warehouse_tables(dice)}.items():
-        schema = pa.schema([(field, _ARROW_TYPES.get(kind, kind)) for field, kind in columns.items()])
+        schema = pa.schema({field: _ARROW_TYPES.get(kind, kind) for field, kind in columns.items()})
         records = [] if empty else [dict(zip(columns, row, strict=True)) for row in rows]
         pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
 
@@ -101,7 +104,8 @@ def _feed_lines(dice: _Dice) -> list[tuple]:
         dice.shuffle(lines)
         return feed, [header, *lines, ""]
 
-    prices = ['1,Kites,"Box, ""XL""",24.005,-0.005,ty7100, Wind ', "2,,NA", 'x,"', "", "3,4,5,6,7,8,9,0"]
+    prices = ['1,Kites,"Box, ""XL""",24.005,-0.005,ty7100, Wind ', "2,,NA", 'x,"', ""]
+    prices += ["3,4,5,6,7,8,9,0"]
     files = [
         order_file("web", "ID,INV,DATE,CATALOG,PCODE,QTY,custnum", ";", 200),
         order_file("web", "", ";", 60),
@@ -192,7 +196,7 @@ def _warehouse_tables(dice: _Dice) -> dict[str, tuple[dict, list]]:
             position,
             dice.mostly(640, [-1, 2**63 - 1]),
             dice.mostly(dice.choice([*CODES, "SP3000"]), BAD_CODES),
-            dice.mostly(dice.moment(), [datetime(1969, 12, 31, 23, 59, 59, 500), datetime(1000, 1, 5)]),
+            dice.mostly(dice.moment(), EARLY_MOMENTS),
             dice.mostly("TOYS", BAD_CATEGORIES),
             dice.mostly(2, [-1, 2**31 - 1, 2**31, -(2**31), -(2**31) - 1]),
             dice.mostly(dice.choice(NAMES), ["two\nlines", "two\r\nlines", "🌻" * 255]),
@@ -224,7 +228,8 @@ def _warehouse_tables(dice: _Dice) -> dict[str, tuple[dict, list]]:
         ),
         "dw_facts": (
             dict(id=int, transaction_id=int, customer_id=int, invoice_num=pa.decimal128(20, 0))
-            | dict(date_id=int, product_pcode=str, sucursal_id=small, quantity=small, source_id=int),
+            | dict(date_id=int, product_pcode=str, sucursal_id=small, quantity=small)
+            | dict(source_id=int),
             facts,
         ),
         "dw_customers": (

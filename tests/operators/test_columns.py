@@ -9,7 +9,8 @@ from tests.helpers import assert_same_rows
 
 @pytest.fixture
 def df(spark):
-    return literal_table(spark, [(1, "x", "x"), (2, None, " "), (3, "y", None)], "id int, a string, b string")
+    table = [(1, "x", "x"), (2, None, " "), (3, "y", None)]
+    return literal_table(spark, table, "id int, a string, b string")
 
 
 def test_names_can_rotate(df):

@@ -1,13 +1,11 @@
 from cleanmart.operators import entities
-from cleanmart.sources.tables import literal_table
-from tests.helpers import assert_same_rows, rows
+from tests.helpers import assert_same_rows, numbered_table, rows
 
 CHAIN = ["abcdefgh", "abcdefghijkl", "abcdefghij"]
 
 
 def orders(spark, table):
-    numbered = [(at, *row) for at, row in enumerate(table)]
-    return literal_table(spark, numbered, "at int, invoice int, who string")
+    return numbered_table(spark, table, "invoice int, who string")
 
 
 def names(spark, values):
@@ -26,11 +24,12 @@ def test_clusters_are_not_transitive(spark, scale):
 
 def test_chains_join_what_clustering_split(spark, scale):
     chains = entities.find_name_chains(names(spark, [*CHAIN, "alone"]), "who", "at")
-    assert_same_rows(chains, [(name, "abcdefgh", 3, 2) for name in CHAIN] + [("alone", "alone", 1, 1)])
+    linked = [(name, "abcdefgh", 3, 2) for name in CHAIN]
+    assert_same_rows(chains, [*linked, ("alone", "alone", 1, 1)])
 
 
 def test_the_longest_arrangement_of_the_same_words_leads(spark):
-    spellings = [" " * (count % 7) + "Hale" + " " * (1 + count // 7) + "Rowan" for count in range(70)]
+    spellings = [" " * (step % 7) + "Hale" + " " * (1 + step // 7) + "Rowan" for step in range(70)]
     clusters = entities.cluster_names(names(spark, ["Rowan Hale", *spellings]), "who", "at")
     assert {leader for _, leader in rows(clusters)} == {spellings[-1]}
 

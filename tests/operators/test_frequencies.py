@@ -1,15 +1,13 @@
 import pytest
 
 from cleanmart.operators import frequencies, imputation
-from cleanmart.sources.tables import literal_table
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, numbered_table
 
 
 @pytest.fixture
 def orders(spark):
     table = [("p", None), ("p", "TOYS"), ("p", "PETS"), ("q", None), (None, "TOYS"), (None, None)]
-    numbered = [(at, *row) for at, row in enumerate(table)]
-    return literal_table(spark, numbered, "at int, code string, label string")
+    return numbered_table(spark, table, "code string, label string")
 
 
 def test_nulls_are_not_counted(orders):
@@ -26,7 +24,8 @@ def test_frequent_means_more_than_the_threshold(orders):
 
 def test_ties_go_to_the_smallest_or_the_first(orders):
     assert_same_rows(frequencies.group_mode(orders, "code", "label"), [("p", "PETS")])
-    assert_same_rows(frequencies.group_most_frequent(orders, "code", "label", "at"), [("p", "TOYS")])
+    first_seen = frequencies.group_most_frequent(orders, "code", "label", "at")
+    assert_same_rows(first_seen, [("p", "TOYS")])
 
 
 def test_conflicts_list_every_competing_value(orders, scale):
@@ -45,6 +44,6 @@ def test_only_nulls_with_a_donor_are_imputed(orders, scale):
 @pytest.mark.parametrize(("on_miss", "undonated"), [("keep", [902, 903]), ("null", [None, None])])
 def test_singletons_take_their_invoices_usual_customer(spark, scale, on_miss, undonated):
     table = [(1, 8), (1, 7), (1, 901), (1, None), (3, 7), (None, 8), (2, 902), (None, 903)]
-    df = literal_table(spark, [(at, *row) for at, row in enumerate(table)], "at int, inv int, who int")
+    df = numbered_table(spark, table, "inv int, who int")
     repaired = imputation.repair_singletons(df, "who", "inv", "at", on_miss)
     assert_same_rows(repaired.drop("inv"), enumerate([8, 7, 8, None, 7, 8, *undonated]))

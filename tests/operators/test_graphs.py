@@ -7,6 +7,7 @@ from cleanmart.sources.tables import literal_table
 from tests import brute_force as brute
 from tests.helpers import assert_same_rows, rows
 
+EDGE_COLUMNS = "senior string, junior string, junior_rank int"
 DICE = random.Random(8)
 GRAPHS = {
     "chain": [(node, node + 1) for node in range(150)],
@@ -25,7 +26,7 @@ def test_leaders_are_those_of_a_visit_in_rank_order(spark, scale, shape):
     for senior, junior in sorted(GRAPHS[shape]):
         if senior not in followers:
             followers.add(junior)
-    edges = literal_table(spark, named(GRAPHS[shape]), "senior string, junior string, junior_rank int")
+    edges = literal_table(spark, named(GRAPHS[shape]), EDGE_COLUMNS)
     expected = named(edge for edge in GRAPHS[shape] if edge[0] not in followers)
     assert_same_rows(edges_from_leaders(edges), expected)
 

@@ -25,7 +25,8 @@ def skewed_rows(spark, count):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_equals_the_plain_join(spark, scale, how):
-    many, table = skewed_rows(spark, 600), spark.range(0, 600, 2).selectExpr("id AS key", "-id AS v")
+    many = skewed_rows(spark, 600)
+    table = spark.range(0, 600, 2).selectExpr("id AS key", "-id AS v")
     joined = skew.lookup(many, table, "key", how)
     assert_same_rows(joined, rows(many.join(table, "key", how).select(*joined.columns)))
 

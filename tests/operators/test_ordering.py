@@ -34,7 +34,8 @@ def test_ids_have_no_gaps_however_the_input_is_split(spark, partitions):
 
 def test_running_totals_carry_across_ranges(spark):
     dice = random.Random(4)
-    table = [(dice.choice([None, "a", *["hot"] * 9, "z"]), at, dice.randrange(9)) for at in range(600)]
+    groups = [None, "a", *["hot"] * 9, "z"]
+    table = [(dice.choice(groups), at, dice.randrange(9)) for at in range(600)]
     totals, expected = Counter(), []
     for group, at, amount in table:
         totals[group] += amount

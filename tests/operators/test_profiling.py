@@ -5,7 +5,7 @@ import pytest
 
 from cleanmart.operators import inference, profiling, sketches
 from cleanmart.sources.tables import literal_table
-from tests.helpers import assert_same_rows, records, rows
+from tests.helpers import assert_same_rows, numbered_table, records, rows
 
 PRICES = [1.0, 2.0, 2.0, 7.5, 10.0, 40.0]
 
@@ -58,7 +58,7 @@ def test_the_narrowest_fitting_type_is_inferred(spark):
 
 def test_an_ambiguous_first_date_makes_its_delivery_month_first(spark):
     table = [("a", "junk"), ("a", "3/4/2000"), ("a", "25/2/2000"), ("b", "25/2/2000"), ("c", "?")]
-    df = literal_table(spark, [(at, *r) for at, r in enumerate(table)], "at int, lot string, t string")
+    df = numbered_table(spark, table, "lot string, t string")
     parsed = inference.parse_inferred(df, "t", "at", into="day", per="lot")
     assert [row[3:] for row in sorted(rows(parsed))] == [
         ("mdy", None),

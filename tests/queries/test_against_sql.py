@@ -2,25 +2,23 @@
 
 from __future__ import annotations
 
-import importlib
-import inspect
-import pkgutil
+from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
-import cleanmart.queries
+from cleanmart.queries.catalog import all_queries
 from tests.helpers import assert_same_rows, run_sql
 
+DATA_FOLDERS = ["built", "sf0.001"]
+
 
 def _queries_with_sql():
-    modules = {module.name for module in pkgutil.iter_modules(cleanmart.queries.__path__)}
-    for name in sorted(modules):
-        if f"{name}_sql" in modules:
-            queries = importlib.import_module(f"cleanmart.queries.{name}")
-            statements = vars(importlib.import_module(f"cleanmart.queries.{name}_sql"))
-            for label, query in inspect.getmembers(queries, inspect.isfunction):
-                if query.__module__ == queries.__name__ and label.upper() in statements:
-                    yield pytest.param(query, statements[label.upper()], id=label)
+    for name, query in all_queries().items():
+        beside = f"{query.__module__}_sql"
+        sql = find_spec(beside) and getattr(import_module(beside), name.upper(), None)
+        if sql:
+            yield pytest.param(query, sql, id=name)
 
 
 @pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))

@@ -64,7 +64,8 @@ def test_orders_by_channel_category(spark, data_dir):
         groups[row["origen"], row["category"]].append(row)
     expected = []
     for key, lines in groups.items():
-        invoices, products = (brute.distinct(brute.column(lines, name)) for name in ("inv", "pcode"))
+        invoices = brute.distinct(brute.column(lines, "inv"))
+        products = brute.distinct(brute.column(lines, "pcode"))
         units = [line["qty"] for line in lines if line["qty"] is not None]
         total = sum(units) if units else None
         expected.append((*key, len(lines), len(invoices), len(products), total))
@@ -145,8 +146,8 @@ def test_run_reviewed_export(spark, data_dir):
     patches = brute.complete(table(data_dir, "line_patches"), ["new_text"])
     new_texts = {(patch["file_name"], patch["line_no"]): patch["new_text"] for patch in patches}
     lines = [
-        {**line, "line_text": new_texts.get((line["file_name"], line["line_no"]), line["line_text"])}
-        for line in table(data_dir, "feed_lines")
+        {**row, "line_text": new_texts.get((row["file_name"], row["line_no"]), row["line_text"])}
+        for row in table(data_dir, "feed_lines")
     ]
     corrections = table(data_dir, "code_corrections")
     raw_web, raw_catalog = (brute.file_records(lines, feed, False) for feed in ("web", "catalog"))

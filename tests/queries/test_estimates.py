@@ -4,6 +4,8 @@ from cleanmart.queries import profiles
 from tests import brute_force as brute
 from tests.helpers import rows
 
+DATA_FOLDERS = ["built", "sf0.01"]
+
 
 def test_approx_cardinality(spark, data_dir):
     result = rows(profiles.approx_cardinality(spark, data_dir))

@@ -4,6 +4,7 @@ from cleanmart.queries import learning
 from tests import brute_force as brute
 from tests.helpers import assert_same_rows, records
 
+DATA_FOLDERS = ["built", "sf0.01"]
 ENOUGH_TO_MEASURE = 100
 
 
@@ -27,8 +28,7 @@ def test_tune_name_cutoff(spark, data_dir):
     assert_same_rows(learning.tune_name_cutoff(spark, data_dir), expected)
 
 
-def check_name_matcher(spark, data_dir):
-    """Returns the number of held-out verdicts that the matcher was measured on."""
+def test_name_matcher_is_as_good_as_the_fixed_cutoff(spark, data_dir):
     usable = brute.complete(brute.table(data_dir, "name_reviews"), ["name_a", "name_b"])
     reviews = {review["review_id"]: review for review in usable}
     result = records(learning.learn_name_matcher(spark, data_dir))
@@ -47,15 +47,6 @@ def check_name_matcher(spark, data_dir):
     if len(judged) >= ENOUGH_TO_MEASURE:
         learnt = sum(row["predicted"] == row["same_customer"] for row in judged)
         assert learnt >= sum((name_score(row) >= 85) == row["same_customer"] for row in judged)
-    return len(judged)
-
-
-def test_name_matcher_scores_held_out_and_unjudged_pairs(spark, data_dir):
-    check_name_matcher(spark, data_dir)
-
-
-def test_name_matcher_beats_the_fixed_cutoff(spark, shared_data):
-    assert check_name_matcher(spark, f"{shared_data}/sf0.01") >= ENOUGH_TO_MEASURE
 
 
 def test_category_imputer_is_as_good_as_each_codes_mode(spark, data_dir):

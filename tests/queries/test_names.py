@@ -2,10 +2,12 @@ import re
 from functools import cache
 from itertools import product
 
-from cleanmart.queries import names
+from cleanmart.queries import curation, names
 from tests import brute_force as brute
 from tests.helpers import assert_same_rows, rows
 
+DATA_FOLDERS = ["built", "sf0.01"]
+
 
 @cache
 def web_names(data_dir):
@@ -103,3 +105,17 @@ def test_unify_supplier_names(spark, data_dir):
     leader_of = brute.leaders(brute.column(master, "raw_supplier"))
     expected = [{**row, "supplier": leader_of.get(row["raw_supplier"])} for row in master]
     assert_same_rows(names.unify_supplier_names(spark, data_dir), expected)
+
+
+def test_find_duplicate_customers(spark, data_dir):
+    ids = brute.values_by_key(brute.table(data_dir, "dw_customers"), "customer_name", "customer_id")
+    leader_of = brute.leaders(name for name in ids if re.search("[^0-9]", name))
+    facts = brute.counted(brute.column(brute.table(data_dir, "dw_facts"), "customer_id"))
+    expected = [
+        (key, name, survivor, ids[survivor][0], facts[key])
+        for name, survivor in ((name, leader_of.get(name, name)) for name in ids)
+        for key in ids[name]
+        if key != ids[survivor][0]
+    ]
+    assert expected
+    assert_same_rows(curation.find_duplicate_customers(spark, data_dir), expected)

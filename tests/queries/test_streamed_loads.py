@@ -12,7 +12,8 @@ def test_stream_load_facts(spark, data_dir):
     facts = records(result)
     ids = brute.column(facts, "id")
     assert len(set(ids)) == len(ids) and min(ids) > max(brute.column(stored, "id"))
-    known = brute.values_by_key(brute.table(data_dir, "dw_customers"), "customer_name", "customer_id")
+    customers = brute.table(data_dir, "dw_customers")
+    known = brute.values_by_key(customers, "customer_name", "customer_id")
     for name, keys in brute.values_by_key(facts, "customer_name", "customer_id").items():
         assert set(keys) == {min(known.get(name, keys))}
 

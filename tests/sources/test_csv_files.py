@@ -7,7 +7,9 @@ from cleanmart.sources import csv_files
 from cleanmart.sources.tables import literal_table
 from tests.helpers import assert_same_rows, write_files
 
-PRICE_LIST = '"ID";"PRICE";"unit.name"\r\n1;24.00;"Box; Large"\r\n2.0;NA;"null"\r\n3;.5;"5"" a\\"\r\n'
+PRICE_LIST = "\r\n".join(
+    ['"ID";"PRICE";"unit.name"', '1;24.00;"Box; Large"', '2.0;NA;"null"', '3;.5;"5"" a\\"']
+)
 
 
 def written(folder):

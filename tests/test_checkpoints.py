@@ -1,4 +1,6 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -25,13 +27,24 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         checkpoints.shared_folder(fake_session("yarn", {}))
 
 
-@pytest.mark.parametrize(("threshold", "small"), [("-1", False), ("9k", False), ("1MB", True)])
+@pytest.mark.parametrize(("threshold", "small"), [("-1", False), ("2k", False), ("1MB", True)])
 def test_long_values_count_against_the_broadcast_threshold(spark, threshold, small):
     measured = checkpoints.measure(spark.range(2).selectExpr("struct(repeat('x', 5000) AS t) AS s"))
     with session_settings(spark, {checkpoints.BROADCAST_SETTING: threshold}):
         assert (measured.rows, measured.is_small) == (2, small)
 
 
+def test_a_scope_deletes_what_was_made_in_it_and_nothing_else(spark):
+    folder = Path(urlparse(checkpoints.shared_folder(spark)).path)
+    outside = checkpoints.checkpoint(spark.range(3))
+    before = set(folder.iterdir())
+    with checkpoints.scratch_scope():
+        checkpoints.scratch_table(outside, "inside")
+        kept = in_parallel(spark, lambda: checkpoints.checkpoint(outside))
+        assert len(set(folder.iterdir()) - before) == 2 and kept[0].count() == 3
+    assert set(folder.iterdir()) <= before and outside.count() == 3
+
+
 def test_branches_keep_their_order_and_their_errors(spark):
     assert in_parallel(spark, spark.range(3).count, lambda: "second") == [3, "second"]
     with pytest.raises(ZeroDivisionError):
