@@ -55,11 +55,12 @@ def shared_folder(spark: SparkSession) -> str:
     """Return this application's own folder on the storage that all executors share."""
     context = spark.sparkContext
     with _folder_lock:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not folder and not context.master.startswith("local"):
-                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="cleanmart-"))
+        if in_use := context.getCheckpointDir():
+            return in_use
+        folder = spark.conf.get(CHECKPOINT_SETTING, None)
+        if not folder and not context.master.startswith("local"):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="cleanmart-"))
         return context.getCheckpointDir()
 
 

@@ -43,5 +43,5 @@ def unquote(field: Column) -> Column:
 def field_value(fields: ColumnOrName, position: int | Column) -> Column:
     """The text of the field at a 0-based position; null if absent or one of ``NULL_TOKENS``."""
     field = F.get(fields, position)
-    written_tokens = [*NULL_TOKENS, *(f'"{token}"' for token in NULL_TOKENS)]
-    return F.when(~field.isin(written_tokens), unquote(field))
+    bare_or_quoted = ", ".join(f"'{token}', '\"{token}\"'" for token in NULL_TOKENS)
+    return F.when(~F.array_contains(F.expr(f"array({bare_or_quoted})"), field), unquote(field))

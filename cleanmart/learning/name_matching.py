@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -70,7 +71,9 @@ class NameMatcher:
         model = GeneralizedLinearRegression(
             family="binomial", regParam=REGULARIZATION, tol=TOLERANCE
         ).fit(vectors)
-        return cls(model.intercept, dict(zip(names, map(float, model.coefficients), strict=True)))
+        # The last digits depend on the order in which tasks finish.
+        intercept, *weights = np.around([model.intercept, *model.coefficients], 6).tolist()
+        return cls(intercept, dict(zip(names, weights, strict=True)))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the ``probability`` that two names mean one customer, and what is ``predicted``."""

@@ -1,9 +1,10 @@
 """Candidate pairs for the similarity joins, found by an equi-join that misses no match.
 
-Two texts reach a cutoff only if a bounded number of insertions and deletions turns one into the
-other. Cut the longer text into one segment more than that number, and some segment survives
-unedited in the shorter one (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2012). So the longer text is
-indexed by its segments, and the shorter one probes with the substrings where they could be.
+Two texts reach a cutoff only if a bounded number of dropped and added characters turns the longer
+into the shorter. Cut the longer text into one segment more than that number, and some segment
+survives unedited, with exactly as many edits before it as segments (Li, Deng, Wang and Feng,
+"Pass-Join", VLDB 2012). So the longer text is indexed by its segments, and the shorter one probes
+with its substrings at the few places where such a segment could be.
 
 A second filter runs inside the join. Each text carries a bitmap in which adding or removing a
 character flips at most one bit, so the bitmaps of a matching pair differ in few bits.
@@ -17,10 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cleanmart.checkpoints import Measured, checkpoint_with, row_bytes
-from cleanmart.operators.skew import bucket_join, shuffle_partitions
+from cleanmart.operators.skew import bucket_join
 
-# Texts with at most this many segments are matched by exact length and position. The number of
-# such probes is cubic in the length, so longer texts are matched by substring alone.
+# Texts with at most this many segments are "placed": their length and the segment's number are part
+# of the join key. That takes a number of probes cubic in the length, so longer texts are
+# "floating": they join on the substring alone, and its place is checked afterwards.
 MAX_PLACED_SEGMENTS = 14
 
 _BITMAP_WORDS = 3
@@ -70,12 +72,12 @@ class EditBudget:
 
     @property
     def longest_placed(self) -> int:
-        """The greatest length that is matched by position."""
+        """The greatest length of a placed text."""
         return int((MAX_PLACED_SEGMENTS - 1) / self.edits_per_character)
 
     @property
     def floating_width(self) -> int:
-        """The widest segment of which every text beyond ``longest_placed`` has enough."""
+        """The widest segment of which every floating text has enough."""
         length = self.longest_placed + 1
         return max(int(length / (length * self.edits_per_character + 1)), 1)
 
@@ -83,7 +85,9 @@ class EditBudget:
 def prepare_texts(df: DataFrame, text: Column) -> Texts:
     """Spread the rows with a non-null ``text`` over the cluster, summarise and checkpoint them."""
     rows = df.select(F.struct(*df.columns).alias("row"), text.alias("text")).dropna(subset="text")
-    summarised = rows.repartition(shuffle_partitions(df.sparkSession), "row").selectExpr(
+    # The number is explicit because probing costs far more per byte than Spark would assume.
+    tasks = df.sparkSession.sparkContext.defaultParallelism
+    summarised = rows.repartition(tasks, "row").selectExpr(
         "*",
         "monotonically_increasing_id() AS id",
         "bigint(length(text)) AS length",
@@ -115,31 +119,36 @@ def candidate_pairs(longer: Texts, shorter: Texts, cutoff: int, same_length: Col
         index = index.union(_floating_segments(longer, budget))
         probes = probes.union(_floating_probes(shorter, budget))
     max_segments = int(longer.characters * budget.edits_per_character) + longer.table.rows
-    return pairs_sharing_signature(index, probes, cutoff, same_length, max_segments)
+    condition = may_match(cutoff, same_length) & _within_reach(budget)
+    return pairs_sharing_signature(index, probes, condition, max_segments)
+
+
+def with_signature(df: DataFrame, *parts: str, start: str = "0L") -> DataFrame:
+    """Reduce prepared rows to a hash of the SQL expressions ``parts`` and the text's summary."""
+    return df.selectExpr(f"xxhash64({', '.join(parts)})", start, *_SUMMARY)
 
 
 def pairs_sharing_signature(
-    index: DataFrame, probes: DataFrame, cutoff: int, same_length: Column, max_index_rows: int
+    index: DataFrame, probes: DataFrame, condition: Column, max_index_rows: int
 ) -> DataFrame:
-    """Join two results of ``with_signature``, keeping pairs whose summaries allow a match."""
-    flipped = " + ".join(f"bit_count(long_{name} ^ short_{name})" for name in _BITMAP)
-    edits = f"greatest({flipped}, long_length - short_length)"
-    close = F.expr(f"100 * {edits} <= {100 - cutoff} * (long_length + short_length)")
-    gap = F.col("long_length") - F.col("short_length")
-    oriented = (gap > 0) | ((gap == 0) & same_length)
+    """Join two results of ``with_signature`` as the ``long_`` and ``short_`` side of pairs."""
     pairs = bucket_join(
-        index.toDF("signature", *(f"long_{name}" for name in _SUMMARY)),
-        probes.toDF("signature", *(f"short_{name}" for name in _SUMMARY)),
+        index.toDF("signature", *(f"long_{name}" for name in ["start", *_SUMMARY])),
+        probes.toDF("signature", *(f"short_{name}" for name in ["start", *_SUMMARY])),
         "signature",
-        close & oriented,
+        condition,
         max_index_rows,
     )
     return pairs.select("long_id", "short_id")
 
 
-def with_signature(df: DataFrame, *parts: str) -> DataFrame:
-    """Reduce prepared rows to a hash of the SQL expressions ``parts`` and the text's summary."""
-    return df.selectExpr(f"xxhash64({', '.join(parts)}) AS signature", *_SUMMARY)
+def may_match(cutoff: int, same_length: Column) -> Column:
+    """Whether a pair is the right way up, and its lengths and bitmaps allow a match."""
+    flipped = " + ".join(f"bit_count(long_{name} ^ short_{name})" for name in _BITMAP)
+    edits = f"greatest({flipped}, long_length - short_length)"
+    close = F.expr(f"100 * {edits} <= {100 - cutoff} * (long_length + short_length)")
+    gap = F.expr("long_length - short_length")
+    return close & ((gap > 0) | ((gap == 0) & same_length))
 
 
 def _bitmap_word(word: int) -> str:
@@ -160,8 +169,7 @@ def _placed_segments(texts: Texts, budget: EditBudget) -> DataFrame:
 def _placed_probes(texts: Texts, indexed: Texts, budget: EditBudget) -> DataFrame:
     """Probe for each partner length and each count of characters dropped and added so far.
 
-    Some intact segment has exactly as many edits before it as segments, so those two counts tell
-    both which segment to look for and how far it has moved.
+    The sum of the two counts tells which segment to look for, their difference how far it moved.
     """
     longest = min(indexed.longest, budget.longest_placed)
     partners = _for_each(
@@ -187,25 +195,36 @@ def _placed_signature(df: DataFrame, segment: str, shift: str) -> DataFrame:
 
 
 def _floating_segments(texts: Texts, budget: EditBudget) -> DataFrame:
-    width = budget.floating_width
     long = texts.table.df.where(f"length > {budget.longest_placed}")
-    banded = long.selectExpr("*", f"{_band('length')} AS band")
-    starts = f"sequence(1, {budget.segments('length')} * {width}, {width})"
-    return _floating_signature(banded, starts, width)
+    cut = _for_each(long, "segment", "0L", f"{budget.segments('length')} - 1")
+    return _floating_signature(cut, _band("length"), f"segment * {budget.floating_width}", budget)
 
 
 def _floating_probes(texts: Texts, budget: EditBudget) -> DataFrame:
-    width = budget.floating_width
     longest = budget.longest_partner("length")
     long = texts.table.df.where(f"{longest} > {budget.longest_placed}")
     shortest = f"greatest(length, {budget.longest_placed + 1})"
     banded = _for_each(long, "band", _band(shortest), _band(longest))
-    return _floating_signature(banded, f"sequence(1, length - {width - 1})", width)
+    slid = _for_each(banded, "start", "0L", f"length - {budget.floating_width}")
+    return _floating_signature(slid, "band", "start", budget)
+
 
+def _floating_signature(df: DataFrame, band: str, start: str, budget: EditBudget) -> DataFrame:
+    piece = f"substring(text, {start} + 1, {budget.floating_width})"
+    return with_signature(df, f"-{band}", piece, start=start)
 
-def _floating_signature(df: DataFrame, starts: str, width: int) -> DataFrame:
-    pieces = f"array_distinct(transform({starts}, start -> substring(text, start, {width})))"
-    return with_signature(df.selectExpr("*", f"explode({pieces}) AS piece"), "-band", "piece")
+
+def _within_reach(budget: EditBudget) -> Column:
+    """Whether one edit per earlier segment can have moved a floating segment to where it was found.
+
+    Placed signatures have a start of 0 on both sides, and so pass.
+    """
+    segment, shift = f"(long_start div {budget.floating_width})", "(short_start - long_start)"
+    common = budget.min_common("long_length", "short_length")
+    return F.expr(f"""
+        ({segment} + {shift}) % 2 = 0
+        AND ({segment} - {shift}) div 2 BETWEEN 0 AND long_length - {common}
+        AND ({segment} + {shift}) div 2 BETWEEN 0 AND short_length - {common}""")
 
 
 def _band(length: str) -> str:

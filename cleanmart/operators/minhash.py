@@ -14,7 +14,12 @@ from pyspark.sql.types import ArrayType, LongType
 
 from cleanmart.checkpoints import checkpoint
 from cleanmart.functions.text import sort_words
-from cleanmart.operators.candidates import pairs_sharing_signature, prepare_texts, with_signature
+from cleanmart.operators.candidates import (
+    may_match,
+    pairs_sharing_signature,
+    prepare_texts,
+    with_signature,
+)
 from cleanmart.operators.similarity import Comparison, verify_pairs
 
 GRAM_LENGTH = 3
@@ -34,8 +39,8 @@ def approx_similar_rows(
     band_keys = F.arrow_udf(_band_keys, ArrayType(LongType()))(F.expr(grams))
     sketched = checkpoint(texts.table.df.withColumn("bands", band_keys).drop("row", "text"))
     banded = with_signature(sketched.selectExpr("*", "explode(bands) AS band"), "band")
-    once = F.col("long_id") < F.col("short_id")
-    candidates = pairs_sharing_signature(banded, banded, cutoff, once, texts.table.rows * BANDS)
+    condition = may_match(cutoff, same_length=F.col("long_id") < F.col("short_id"))
+    candidates = pairs_sharing_signature(banded, banded, condition, texts.table.rows * BANDS)
     return verify_pairs(candidates, texts, texts, cutoff)
 
 

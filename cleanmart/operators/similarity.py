@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cleanmart.checkpoints import measure
+from cleanmart.checkpoints import checkpoint, measure
 from cleanmart.concurrency import in_parallel
 from cleanmart.functions.scores import ratio
 from cleanmart.functions.text import sort_words
@@ -106,6 +106,9 @@ def best_of_pairs(
 def verify_pairs(candidates: DataFrame, lefts: Texts, rights: Texts, cutoff: int) -> DataFrame:
     """Score each distinct pair of ids once, and keep ``(left, right, score)`` of the matches."""
     pairs = candidates.toDF("left_id", "right_id").distinct()
+    if not (lefts.table.is_small and rights.table.is_small):
+        # A lookup in a large table first samples its rows, which must not repeat the search.
+        pairs = checkpoint(pairs)
     left_rows = lefts.table.project(left_id="id", left_text="text", left="row")
     right_rows = rights.table.project(right_id="id", right_text="text", right="row")
     pairs = lookup(lookup(pairs, left_rows, "left_id", "inner"), right_rows, "right_id", "inner")

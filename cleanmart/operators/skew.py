@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
@@ -27,11 +27,6 @@ _MIN_TASK_BYTES = 256 * 1024
 _MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def spread_small_input(df: DataFrame, key: str) -> DataFrame:
     """Spread an input that is too small for Spark to split, but costly per row, over the cores.
 
@@ -49,7 +44,8 @@ def lookup(
     """Join ``rows``, whose keys may be skewed, to a ``table`` with one or a few rows per key.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. The columns of ``rows`` keep
-    their order, and those of ``table`` follow.
+    their order, and those of ``table`` follow. If the table is large, the keys of ``rows`` are
+    read once more to find the hot ones, so rows that are costly to compute should be saved first.
     """
     keys = [on] if isinstance(on, str) else list(on)
     table = measure(table)
@@ -98,7 +94,8 @@ def _salts_by_key_hash(rows: DataFrame, keys: list[str]) -> dict[int, int]:
     top = sample.rollup("key_hash").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
     counts = dict(top.collect())
     total = counts.pop(None, 0)
-    piece = max(total / (4 * shuffle_partitions(rows.sparkSession)), 1)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    piece = max(total / (4 * tasks), 1)
     return {key: math.ceil(count / piece) for key, count in counts.items() if count > piece}
 
 

@@ -73,6 +73,14 @@ class CleaningRules:
 DEFAULT_RULES = CleaningRules()
 
 
+def cleaned_schema(feed: Feed) -> str:
+    """The columns of a cleaned feed."""
+    return f"""
+        row_no bigint, source_id bigint, inv bigint, pcode string, order_ts timestamp_ntz,
+        category string, qty bigint, custnum {"string" if feed is WEB else "bigint"},
+        origen string"""
+
+
 def realign(raw: DataFrame, feed: Feed) -> DataFrame:
     """Name the date, category and code fields by what they hold rather than by their heading."""
     meanings = {

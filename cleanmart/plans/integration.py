@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cleanmart.checkpoints import scratch_scope
 from cleanmart.concurrency import in_parallel
@@ -15,6 +15,7 @@ from cleanmart.plans.cleaning import (
     CleaningRules,
     clean_catalog_orders,
     clean_web_orders,
+    cleaned_schema,
     realign,
 )
 from cleanmart.sources.feeds import CATALOG, WEB
@@ -49,6 +50,14 @@ def enrich_catalog_orders(catalog: DataFrame, web: DataFrame) -> DataFrame:
     )
 
 
+@scratch_scope()
+def stage_enriched_catalog(spark: SparkSession, cleaned_dir: str, target: str) -> DataFrame:
+    """Enrich the catalog feed that ``stage_cleaned_feeds`` wrote. A missing feed is an error."""
+    web = spark.read.schema(cleaned_schema(WEB)).parquet(f"{cleaned_dir}/web")
+    catalog = spark.read.schema(cleaned_schema(CATALOG)).parquet(f"{cleaned_dir}/catalog")
+    return write_stage(enrich_catalog_orders(catalog, web), target)
+
+
 def integrate_orders(web: DataFrame, enriched_catalog: DataFrame) -> DataFrame:
     """Stack web and then catalog orders, and number them from 1 in feed order."""
     return stack_and_number([web, enriched_catalog], "row_no").select(*INTEGRATED_COLUMNS)

@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from cleanmart.checkpoints import scratch_scope
 from cleanmart.concurrency import in_parallel
 from cleanmart.plans.cleaning import DEFAULT_RULES, CleaningRules
-from cleanmart.plans.integration import enrich_catalog_orders, integrate_orders, stage_cleaned_feeds
+from cleanmart.plans.integration import (
+    integrate_orders,
+    stage_cleaned_feeds,
+    stage_enriched_catalog,
+)
 from cleanmart.plans.staging import stage_order_records
 from cleanmart.sources.csv_files import write_csv
 from cleanmart.sources.feeds import FEEDS, Feed, as_raw_orders, read_feed_lines, repair_feed_lines
 from cleanmart.sources.products import read_master
-from cleanmart.sources.tables import write_stage
 from cleanmart.warehouse.load import load_warehouse
 from cleanmart.warehouse.schema import Warehouse
 
@@ -44,8 +47,8 @@ def run_orders_etl(
 
     raw_web, raw_catalog = in_parallel(spark, *(partial(read_feed, feed) for feed in FEEDS))
     master = read_master(spark, master_path or f"{input_dir}/products")
-    web, catalog = stage_cleaned_feeds(raw_web, raw_catalog, master, f"{output_dir}/cleaned", rules)
-    enriched = write_stage(enrich_catalog_orders(catalog, web), f"{output_dir}/enriched")
+    web, _ = stage_cleaned_feeds(raw_web, raw_catalog, master, f"{output_dir}/cleaned", rules)
+    enriched = stage_enriched_catalog(spark, f"{output_dir}/cleaned", f"{output_dir}/enriched")
     orders = integrate_orders(web, enriched)
     _, added = in_parallel(
         spark,

@@ -70,14 +70,14 @@ def clean_catalog_without_master(spark: SparkSession, data_dir: str) -> DataFram
 
 def enrich_catalog_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the cleaned catalog feed with the customer names that the web feed knows."""
-    web, catalog = _cleaned_feeds(spark, data_dir)
-    enriched = integration.enrich_catalog_orders(catalog, web)
-    return write_stage(enriched, scratch_folder(spark, "enriched"))
+    cleaned_dir = scratch_folder(spark, "cleaned")
+    _stage_cleaned_feeds(spark, data_dir, cleaned_dir)
+    return integration.stage_enriched_catalog(spark, cleaned_dir, scratch_folder(spark, "enriched"))
 
 
 def integrate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge both cleaned feeds into one renumbered order file; write it as CSV and return it."""
-    web, catalog = _cleaned_feeds(spark, data_dir)
+    web, catalog = _stage_cleaned_feeds(spark, data_dir, scratch_folder(spark, "cleaned"))
     orders = integration.integrate_orders(web, integration.enrich_catalog_orders(catalog, web))
     write_csv(orders, scratch_folder(spark, "integrated"))
     return orders
@@ -139,10 +139,9 @@ def _clean_catalog(spark: SparkSession, data_dir: str, master_path: str) -> Data
     return write_stage(cleaning.clean_catalog_orders(raw, master), scratch_folder(spark, "cleaned"))
 
 
-def _cleaned_feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+def _stage_cleaned_feeds(spark: SparkSession, data_dir: str, folder: str) -> list[DataFrame]:
     web, catalog = raw_orders(spark, data_dir, WEB), raw_orders(spark, data_dir, CATALOG)
-    master, folder = product_master(spark, data_dir), scratch_folder(spark, "cleaned")
-    return integration.stage_cleaned_feeds(web, catalog, master, folder)
+    return integration.stage_cleaned_feeds(web, catalog, product_master(spark, data_dir), folder)
 
 
 def _exported(orders: DataFrame) -> DataFrame:

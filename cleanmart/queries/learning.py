@@ -9,15 +9,15 @@ from cleanmart.functions.text import normalize_label
 from cleanmart.learning import name_matching
 from cleanmart.learning.category_imputer import learn_categories
 from cleanmart.operators.columns import drop_incomplete
+from cleanmart.operators.frequencies import frequent_values
 from cleanmart.operators.joins import filter_by_membership, lookup_values
-from cleanmart.operators.snapping import count_labels
 from cleanmart.queries.inputs import product_master, raw_orders
 from cleanmart.sources.datasets import read_dataset
 from cleanmart.sources.feeds import CATALOG
 
 HOLD_OUT_EVERY = 5
 # Rarer labels are typos, and are not learnt from.
-MIN_LABEL_SHARE = 0.02
+MIN_LABEL_PERCENT = 2
 
 
 def tune_name_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +43,8 @@ def learn_category_imputer(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("raw_pcode").alias("code"),
         normalize_label("raw_catalog").alias("label"),
     )
-    labels = count_labels(rows, "label", "row_no", min_share=MIN_LABEL_SHARE).where("canonical")
-    examples = filter_by_membership(rows.where("NOT held_out"), "label", labels.select("value"))
+    labels = frequent_values(rows, "label", orders.count() * MIN_LABEL_PERCENT // 100)
+    examples = filter_by_membership(rows.where("NOT held_out"), "label", labels.select("label"))
     targets = rows.where("held_out OR label IS NULL").drop("label")
     learnt = learn_categories(examples, targets.select("code"), product_master(spark, data_dir))
     return lookup_values(targets, "code", learnt, "predicted_category").drop("code")

@@ -14,17 +14,20 @@ from cleanmart.checkpoints import checkpoint
 from cleanmart.operators.ordering import place_in_partition, running_total
 from cleanmart.operators.skew import lookup
 
+_TEXT_SCHEMA = "value string"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _CHUNK_PATH = r"/file_name=([^/]+)/first_line=(\d+)/[^/]+$"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a file or folder. Lines count from 1 in each file, and may end in LF or CRLF."""
-    return number_lines(_with_split(spark.read.text(path, recursiveFileLookup=True)))
+    text = spark.read.schema(_TEXT_SCHEMA).text(path, recursiveFileLookup=True)
+    return number_lines(_with_split(text))
 
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     """Watch a folder for new files. Pass each batch to ``number_lines``."""
-    return _with_split(spark.readStream.text(path, recursiveFileLookup=True))
+    return _with_split(spark.readStream.schema(_TEXT_SCHEMA).text(path, recursiveFileLookup=True))
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
@@ -64,11 +67,15 @@ def write_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write complete files, each with its lines in order, so that ``read_lines`` restores them."""
     # Only the first file of a range can have begun in an earlier one; the others start at line 1.
     first_line = F.greatest(F.col("line_no") - place_in_partition(), F.lit(1))
+    # Readers swallow one byte order mark at the start of a chunk, so one that is text is doubled.
+    text = F.col("line_text")
+    swallowed = (F.col("line_no") == F.col("first_line")) & text.startswith(_BYTE_ORDER_MARK)
     (
         lines.select("file_name", "line_no", "line_text")
         .repartitionByRange("file_name", "line_no")
         .sortWithinPartitions("file_name", "line_no")
         .withColumn("first_line", first_line)
+        .withColumn("line_text", F.concat_ws("", F.when(swallowed, _BYTE_ORDER_MARK), text))
         .sortWithinPartitions("file_name", "first_line", "line_no")
         .drop("line_no")
         .write.mode(mode)

@@ -18,7 +18,8 @@ def test_lines_are_numbered_across_splits(spark, tmp_path, scale):
 
 def test_written_files_read_back_whatever_their_name_or_size(spark, tmp_path):
     names = ["_hidden", ".dot", "007", "a b+c%20:=*[é]"]
-    table = [(name, number, " x" * (number % 3)) for name in names for number in range(1, 31)]
+    texts = ["\N{BYTE ORDER MARK}x", " x ", ""] * 10
+    table = [(name, *line) for name in names for line in enumerate(texts, start=1)]
     lines = literal_table(spark, table[::-1], LINES)
     for one_range in ("true", "false"):
         with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": one_range}):
