@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from cleanmart.filesystem import delete_scratch
+from cleanmart.filesystem import locate
+from cleanmart.functions.values import ColumnOrName, quoted
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
@@ -45,10 +46,9 @@ class Measured:
         """Whether the rows may be broadcast."""
         return fits_broadcast(self.df.sparkSession, self.size_bytes)
 
-    def project(self, **columns: str | Column) -> Measured:
-        """Keep some columns under new names. The recorded size remains as an upper bound."""
-        kept = [F.col(column) if isinstance(column, str) else column for column in columns.values()]
-        return replace(self, df=self.df.select(*kept).toDF(*columns))
+    def project(self, /, *names: str, **renamed: ColumnOrName) -> Measured:
+        """Keep some columns, or rename them. The recorded size remains as an upper bound."""
+        return replace(self, df=self.df.select(*names, *renamed.values()).toDF(*names, *renamed))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -82,7 +82,8 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _made_in_scope.reset(outer)
         for spark, path in made:
-            delete_scratch(spark, path)
+            file_system, location = locate(spark, path)
+            file_system.delete(location, True)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -131,20 +132,16 @@ def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
 
 def row_bytes(schema: StructType) -> Column:
     """The uncompressed size of one row of ``schema``."""
-    sizes = [_value_bytes(_quoted(field.name), field.dataType) for field in schema]
+    sizes = [_value_bytes(quoted(field.name), field.dataType) for field in schema]
     return F.expr(" + ".join(sizes))
 
 
 def _value_bytes(path: str, data_type: DataType) -> str:
     parts = [f"{BYTES_PER_FIELD}L"]
     if isinstance(data_type, StructType):
-        parts += [_value_bytes(f"{path}.{_quoted(f.name)}", f.dataType) for f in data_type]
+        parts += [_value_bytes(f"{path}.{quoted(f.name)}", f.dataType) for f in data_type]
     elif isinstance(data_type, (StringType, BinaryType)):
         parts.append(f"coalesce(octet_length({path}), 0)")
     elif isinstance(data_type, (ArrayType, MapType)):
         parts.append(f"coalesce(octet_length(to_json({path})), 0)")
     return " + ".join(parts)
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"

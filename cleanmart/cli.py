@@ -190,4 +190,6 @@ def _read(spark: SparkSession, path: str | None, schema: str | None = None) -> D
 
 
 def _write(df: DataFrame, path: str) -> None:
+    if path_exists(df.sparkSession, path):
+        raise FileExistsError(f"The output {path} exists already")
     (write_stage if path.endswith(".parquet") else write_csv)(df, path)

@@ -1,4 +1,4 @@
-"""The two file operations that the DataFrame API lacks, on any file system that Spark can read."""
+"""Access to any file system that Spark can read, for what the DataFrame API lacks."""
 
 from __future__ import annotations
 
@@ -6,18 +6,22 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` that holds ``path``, and its fully qualified ``Path``."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(location)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists. If the file system cannot tell, its error is raised."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
-def delete_scratch(spark: SparkSession, path: str) -> None:
-    """Delete a folder of intermediate results that this run created."""
-    file_system, location = _locate(spark, path)
-    file_system.delete(location, True)
-
-
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+def require_apart(spark: SparkSession, source: str, target: str) -> None:
+    """Refuse an output folder that is, holds or lies within the input, which it could replace."""
+    paths = [locate(spark, path)[1].toString().rstrip("/") + "/" for path in (source, target)]
+    outer, inner = sorted(paths, key=len)
+    if inner.startswith(outer):
+        raise ValueError(f"The output {target} must be apart from the input {source}")

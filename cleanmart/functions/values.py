@@ -18,6 +18,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def quoted(name: str) -> str:
+    """A column name in the form that Spark reads literally, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """True where at least one of ``conditions`` holds."""
     return reduce(operator.or_, conditions, F.lit(False))

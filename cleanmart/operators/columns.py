@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cleanmart.functions.text import is_blank
-from cleanmart.functions.values import any_of
+from cleanmart.functions.values import any_of, quoted
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
@@ -37,7 +37,7 @@ def project_columns(
 
 def ensure_columns(df: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of ``schema``, in its order and types. Missing ones are null."""
-    present = {name: f"`{name}`" for name in df.columns}
+    present = {name: quoted(name) for name in df.columns}
     casts = [
         f"CAST({present.get(field.name, 'NULL')} AS {field.dataType.simpleString()})"
         for field in schema

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from cleanmart.functions.dates import guessable_readings, parse_dayfirst, parse_month_year_day
 from cleanmart.functions.numbers import coerce_integer, coerce_number
 from cleanmart.functions.text import coerce_text
-from cleanmart.functions.values import encode_values
-from cleanmart.operators.profiling import COLUMN_KEY, Tables, column_frequencies, count_rows
+from cleanmart.functions.values import encode_values, quoted
+from cleanmart.operators.profiling import NumberedColumns, Tables, count_rows
 from cleanmart.operators.skew import lookup
 
 _CONVERSIONS = {"bigint": coerce_integer, "double": coerce_number, "string": coerce_text}
@@ -24,17 +24,14 @@ def infer_column_types(tables: Tables) -> DataFrame:
     def readable_by(reading: Column) -> Column:
         return count_rows(reading.isNotNull())
 
-    value = F.col("field_value")
-    counts = (
-        column_frequencies(tables)
-        .groupBy(*COLUMN_KEY)
-        .agg(
-            readable_by(value).alias("filled_count"),
-            readable_by(coerce_integer(value)).alias("whole_count"),
-            readable_by(coerce_number(value)).alias("number_count"),
-            readable_by(parse_dayfirst(value)).alias("web_date_count"),
-            readable_by(parse_month_year_day(value)).alias("catalog_date_count"),
-        )
+    columns, value = NumberedColumns(tables), F.col("field_value")
+    values_by_column = columns.frequencies().groupBy("column_no")
+    counts = values_by_column.agg(
+        readable_by(value).alias("filled_count"),
+        readable_by(coerce_integer(value)).alias("whole_count"),
+        readable_by(coerce_number(value)).alias("number_count"),
+        readable_by(parse_dayfirst(value)).alias("web_date_count"),
+        readable_by(parse_month_year_day(value)).alias("catalog_date_count"),
     )
     filled = F.nullif("filled_count", F.lit(0))
     narrowest = (
@@ -42,13 +39,13 @@ def infer_column_types(tables: Tables) -> DataFrame:
         .when(F.col("number_count") == filled, "double")
         .otherwise("string")
     )
-    return counts.withColumn("inferred_type", narrowest)
+    return columns.with_names(counts.withColumn("inferred_type", narrowest))
 
 
 def convert_inferred_types(df: DataFrame) -> DataFrame:
     """Convert each text column to the type that ``infer_column_types`` finds for it."""
     types = dict(infer_column_types({"": df}).select("column_name", "inferred_type").collect())
-    return df.select(*(_CONVERSIONS[types[name]](f"`{name}`").alias(name) for name in df.columns))
+    return df.select(*(_CONVERSIONS[types[name]](quoted(name)).alias(name) for name in df.columns))
 
 
 def parse_inferred(

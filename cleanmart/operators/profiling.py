@@ -7,6 +7,7 @@ included, are weighted aggregates of that, so a column's values never meet in on
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,51 +16,75 @@ from pyspark.sql.types import DataType, NumericType, StringType
 from cleanmart.checkpoints import Measured, checkpoint, measure
 from cleanmart.concurrency import in_parallel
 from cleanmart.functions.numbers import coerce_number
+from cleanmart.functions.values import quoted
 from cleanmart.operators.ordering import running_total, union_sources
 from cleanmart.operators.skew import lookup
 
 Tables = Mapping[str, DataFrame]
 
-COLUMN_KEY = ["table_name", "column_name"]
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 _COUNTS = ["row_count", "null_count", "distinct_count", "top_value", "top_count"]
 _STATISTICS = ["number_count", "mean", "variance", "stddev", "min_value", *QUARTILES, "max_value"]
 
 
-def column_frequencies(tables: Tables, order: str | None = None) -> DataFrame:
-    """``row_count`` and ``first_seen`` per table, column and ``field_value``, as text.
-
-    Covers all columns but ``order``. Each has a row for null, even if it counts no rows.
-    """
-    cells = []
-    for table_name, df in tables.items():
-        columns = [name for name in df.columns if name != order]
-        texts = df.select(
-            F.col(order).alias("_position") if order else F.lit(0).alias("_position"),
-            *(F.col(f"`{name}`").cast("string") for name in columns),
-        )
-        filled = texts.unpivot("_position", None, "column_name", "field_value")
-        listed = df.sparkSession.range(1, numPartitions=1).select(
-            F.explode(F.lit(columns)).alias("column_name")
+@dataclass(frozen=True)
+class NumberedColumns:
+    """All columns of some named tables but ``order``. A number stands for each during shuffles."""
+
+    tables: Tables
+    order: str | None = None
+
+    def frequencies(self) -> DataFrame:
+        """``row_count`` and ``first_seen`` per ``column_no`` and ``field_value``, as text.
+
+        Each column has a row for null, even if that counts no rows.
+        """
+        listed, cells = self._listed(), []
+        for table, df in self.tables.items():
+            values = [
+                f"{number}, string({quoted(name)})"
+                for number, (owner, name) in enumerate(listed)
+                if owner == table
+            ]
+            stacked = f"stack({len(values)}, {', '.join(values)}) AS (column_no, field_value)"
+            cells.append(df.selectExpr(f"{self.order or 0} AS position", stacked))
+        placeholders = cells[0].sparkSession.range(len(listed), numPartitions=1)
+        return (
+            union_sources(*cells, placeholders.selectExpr("int(id) AS column_no"))
+            .groupBy("column_no", "field_value")
+            .agg(F.count("position").alias("row_count"), F.min("position").alias("first_seen"))
         )
-        cells.append(union_sources(filled, listed).withColumn("table_name", F.lit(table_name)))
-    return (
-        union_sources(*cells)
-        .groupBy(*COLUMN_KEY, "field_value")
-        .agg(F.count("_position").alias("row_count"), F.min("_position").alias("first_seen"))
-    )
+
+    def with_names(self, df: DataFrame) -> DataFrame:
+        """Replace ``column_no`` by a leading ``table_name`` and ``column_name``."""
+        tables, names = zip(*self._listed(), strict=True)
+        return df.select(
+            F.lit(list(tables))[F.col("column_no")].alias("table_name"),
+            F.lit(list(names))[F.col("column_no")].alias("column_name"),
+            "*",
+        ).drop("column_no")
+
+    def _listed(self) -> list[tuple[str, str]]:
+        return [
+            (table, name)
+            for table, df in self.tables.items()
+            for name in df.columns
+            if name != self.order
+        ]
 
 
 def count_rows(condition: Column) -> Column:
-    """Aggregates ``column_frequencies`` to the number of rows whose value meets ``condition``."""
+    """Aggregates frequencies to the number of rows whose value meets ``condition``."""
     return F.sum(F.when(condition, F.col("row_count")).otherwise(0))
 
 
 def frequency_tables(tables: Tables, order: str) -> DataFrame:
     """Every non-null value with its ``frequency_rank`` in its column, the first seen on a tie."""
-    counts = column_frequencies(tables, order).dropna(subset="field_value")
+    columns = NumberedColumns(tables, order)
+    counts = columns.frequencies().dropna(subset="field_value")
     by_frequency = [F.desc("row_count"), "first_seen"]
-    return running_total(counts, by_frequency, F.lit(1), "frequency_rank", within=COLUMN_KEY)
+    ranked = running_total(counts, by_frequency, F.lit(1), "frequency_rank", within=["column_no"])
+    return columns.with_names(ranked)
 
 
 def profile(tables: Tables, order: str | None = None) -> DataFrame:
@@ -68,16 +93,16 @@ def profile(tables: Tables, order: str | None = None) -> DataFrame:
     Of equally frequent values, the top one is the first by ``order``, or else the smallest.
     Variance is that of a sample, and quartiles interpolate linearly.
     """
-    frequencies = column_frequencies(tables, order)
-    values = checkpoint(frequencies.withColumn("number", coerce_number("field_value")))
-    numbers = values.dropna(subset="number").select(*COLUMN_KEY, "number", "row_count")
+    columns = NumberedColumns(tables, order)
+    values = checkpoint(columns.frequencies().withColumn("number", coerce_number("field_value")))
+    numbers = values.dropna(subset="number").select("column_no", "number", "row_count")
     totals, ranked = in_parallel(
         values.sparkSession,
         lambda: measure(_totals(values)),
-        lambda: running_total(numbers, ["number"], "row_count", "rows_so_far", within=COLUMN_KEY),
+        lambda: running_total(numbers, ["number"], "row_count", "rows_so_far", ["column_no"]),
     )
-    report = totals.df.join(_spread(ranked, totals), COLUMN_KEY, "left")
-    return report.select(*COLUMN_KEY, *_COUNTS, *_STATISTICS)
+    report = totals.df.join(_spread(ranked, totals), "column_no", "left")
+    return columns.with_names(report.select("column_no", *_COUNTS, *_STATISTICS))
 
 
 def profile_schema(df: DataFrame) -> DataFrame:
@@ -103,8 +128,7 @@ def numeric_variance(df: DataFrame) -> DataFrame:
 
 def cardinality(df: DataFrame) -> DataFrame:
     """Each column's exact ``distinct_count``, nulls excluded."""
-    values = column_frequencies({"": df}).groupBy("column_name")
-    return values.agg(F.count("field_value").alias("distinct_count"))
+    return _count_values(df).select("column_name", "distinct_count")
 
 
 def describe_numeric(df: DataFrame) -> DataFrame:
@@ -114,8 +138,7 @@ def describe_numeric(df: DataFrame) -> DataFrame:
 
 def describe_categorical(df: DataFrame) -> DataFrame:
     """Counts, cardinality and top value of each text column."""
-    values = column_frequencies({"": _columns_of_type(df, StringType)})
-    return values.groupBy("column_name").agg(*_count_aggregates())
+    return _count_values(_columns_of_type(df, StringType))
 
 
 def aggregate_columns(df: DataFrame, **aggregates: Callable[[str], Column]) -> DataFrame:
@@ -131,7 +154,13 @@ def aggregate_columns(df: DataFrame, **aggregates: Callable[[str], Column]) -> D
 
 
 def _columns_of_type(df: DataFrame, kind: type[DataType]) -> DataFrame:
-    return df.select(*(field.name for field in df.schema if isinstance(field.dataType, kind)))
+    return df.select(*(quoted(f.name) for f in df.schema if isinstance(f.dataType, kind)))
+
+
+def _count_values(df: DataFrame) -> DataFrame:
+    columns = NumberedColumns({"": df})
+    counts = columns.frequencies().groupBy("column_no").agg(*_count_aggregates())
+    return columns.with_names(counts).drop("table_name")
 
 
 def _count_aggregates() -> list[Column]:
@@ -148,7 +177,7 @@ def _count_aggregates() -> list[Column]:
 
 def _totals(values: DataFrame) -> DataFrame:
     number_count = count_rows(F.isnotnull("number"))
-    return values.groupBy(*COLUMN_KEY).agg(
+    return values.groupBy("column_no").agg(
         *_count_aggregates(),
         number_count.alias("number_count"),
         F.try_divide(F.sum(F.col("number") * F.col("row_count")), number_count).alias("mean"),
@@ -170,10 +199,9 @@ def _spread(ranked: DataFrame, totals: Measured) -> DataFrame:
         return lower + (upper - lower) * (position - F.floor(position))
 
     variance = F.try_divide(F.sum(weight * (number - F.col("mean")) ** 2), count - 1)
-    centres = totals.project(**{name: name for name in [*COLUMN_KEY, "number_count", "mean"]})
     return (
-        lookup(ranked, centres, COLUMN_KEY)
-        .groupBy(*COLUMN_KEY, "number_count")
+        lookup(ranked, totals.project("column_no", "number_count", "mean"), "column_no")
+        .groupBy("column_no", "number_count")
         .agg(
             variance.alias("variance"),
             F.sqrt(variance).alias("stddev"),

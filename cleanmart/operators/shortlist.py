@@ -39,7 +39,7 @@ class Shortlist:
         if table.size_bytes > MAX_SHORTLIST_BYTES or not table.is_small:
             return None
         listed = table.df.withColumn("_text", text).dropna(subset="_text")
-        rows = listed.coalesce(1).sortWithinPartitions(*order, "_text").toArrow()
+        rows = listed.orderBy(*order, "_text").limit(table.rows).toArrow()
         return cls(rows.drop_columns("_text"), table.df.schema, rows["_text"].to_pylist())
 
     def match(self, df: DataFrame, text: Column, cutoff: int, best_only: bool) -> DataFrame:

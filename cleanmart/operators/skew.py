@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from cleanmart.checkpoints import BYTES_PER_FIELD, Measured, fits_broadcast, measure
+from cleanmart.functions.values import quoted
 
 # Hot keys are found in a sample of this share of the rows. It steers the plan, never the result.
 HOT_KEY_SAMPLE = 0.01
@@ -53,7 +54,7 @@ def lookup(
         joined = rows.join(F.broadcast(table.df), keys, how)
     else:
         joined = _salted_join(rows, table.df, keys, how)
-    return joined.select(*rows.columns, *(c for c in joined.columns if c not in rows.columns))
+    return joined.selectExpr(*map(quoted, dict.fromkeys([*rows.columns, *joined.columns])))
 
 
 def bucket_join(
@@ -130,7 +131,8 @@ def _copy_to_tiles(side: DataFrame, grids: Measured, on: str, own: str, other: s
 
 
 def _row_hash(df: DataFrame) -> Column:
-    return F.hash(F.lit(0), *(f.name for f in df.schema if isinstance(f.dataType, AtomicType)))
+    hashable = [quoted(f.name) for f in df.schema if isinstance(f.dataType, AtomicType)]
+    return F.hash(F.lit(0), *hashable)
 
 
 def _fits_broadcast(df: DataFrame, rows: int) -> bool:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cleanmart.checkpoints import scratch_scope
 from cleanmart.concurrency import in_parallel
+from cleanmart.filesystem import require_apart
 from cleanmart.plans.cleaning import DEFAULT_RULES, CleaningRules
 from cleanmart.plans.integration import (
     integrate_orders,
@@ -45,6 +46,7 @@ def run_orders_etl(
         lines = repair_feed_lines(read_feed_lines(spark, input_dir, feed), feed)
         return as_raw_orders(stage_order_records(lines, feed, output_dir))
 
+    require_apart(spark, input_dir, output_dir)
     raw_web, raw_catalog = in_parallel(spark, *(partial(read_feed, feed) for feed in FEEDS))
     master = read_master(spark, master_path or f"{input_dir}/products")
     web, _ = stage_cleaned_feeds(raw_web, raw_catalog, master, f"{output_dir}/cleaned", rules)

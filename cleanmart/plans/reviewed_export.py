@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cleanmart.checkpoints import checkpoint
 from cleanmart.concurrency import in_parallel
+from cleanmart.filesystem import require_apart
 from cleanmart.operators.frequencies import value_counts
 from cleanmart.operators.joins import unmatched_keys
 from cleanmart.operators.lines import find_unbalanced_quotes, patch_lines
@@ -62,6 +63,7 @@ def run_reviewed_export(
         clean = clean_web_orders_reviewed if feed is WEB else clean_catalog_orders_reviewed
         return checkpoint(clean(as_raw_orders(records), dictionary, rules))
 
+    require_apart(spark, input_dir, output_dir)
     web, catalog = in_parallel(spark, *(partial(clean_feed, feed) for feed in FEEDS))
     orders = stack_and_number([web, catalog], "row_no").select(*EXPORT_COLUMNS)
     master = read_master(spark, master_path or f"{input_dir}/products")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cleanmart.checkpoints import checkpoint, scratch_scope
+from cleanmart.filesystem import require_apart
 from cleanmart.operators.lines import LINE_KEY, patch_lines
 from cleanmart.sources.csv_files import read_csv, write_csv
 from cleanmart.sources.feeds import (
@@ -22,6 +23,7 @@ from cleanmart.sources.text_files import read_lines, write_lines
 @scratch_scope()
 def stage_order_files(spark: SparkSession, source: str, target: str, feed: Feed) -> None:
     """Copy a feed's files line for line, with its known damage repaired."""
+    require_apart(spark, source, target)
     write_lines(repair_feed_lines(read_lines(spark, source), feed), target)
 
 
@@ -47,6 +49,7 @@ def stage_product_files(spark: SparkSession, source: str, output_dir: str) -> Da
 
     Malformed lines go to ``quarantine/products``.
     """
+    require_apart(spark, source, output_dir)
     parsed = checkpoint(parse_product_lines(read_lines(spark, source)))
     write_stage(malformed_lines(parsed), f"{output_dir}/quarantine/products")
     products = parsed.where("well_formed").select(*LINE_KEY, *PRODUCT_COLUMNS)

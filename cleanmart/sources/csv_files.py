@@ -8,6 +8,7 @@ from pyspark.sql.types import DataType, DecimalType, FractionalType, IntegralTyp
 
 from cleanmart.functions.delimited import NULL_TOKENS
 from cleanmart.functions.numbers import coerce_decimal, coerce_integer, coerce_number
+from cleanmart.functions.values import quoted
 from cleanmart.operators.inference import convert_inferred_types
 
 _DIALECT = {
@@ -49,7 +50,7 @@ def read_delimited(
     use ``sources.feeds``.
     """
     fields = spark.read.options(**_DIALECT).csv(path, sep=separator)
-    columns = [fields[f"`{name}`"] for name in fields.columns]
+    columns = [F.col(quoted(name)) for name in fields.columns]
     texts = [F.when(~column.isin(*NULL_TOKENS), column) for column in columns]
     if schema is None:
         return convert_inferred_types(fields.select(*texts).toDF(*fields.columns))

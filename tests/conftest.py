@@ -38,6 +38,8 @@ def spark() -> SparkSession:
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            # One test destroys shuffle output on purpose, many times over.
+            "spark.stage.maxConsecutiveAttempts": "100",
             # Far from UTC and with daylight saving, to expose any dependence on the time zone.
             "spark.sql.session.timeZone": "America/Sao_Paulo",
         },

@@ -98,3 +98,11 @@ def test_any_table_can_be_unified_and_profiled(tmp_path):
 def test_a_query_runs_by_name(spark, odd_dir, tmp_path):
     run("query", "preview", odd_dir, tmp_path / "preview.parquet")
     assert spark.read.parquet(str(tmp_path / "preview.parquet")).count() == 10
+
+
+def test_inputs_and_earlier_reports_are_never_overwritten(odd_dir, tmp_path):
+    source = write_files(tmp_path / "cleaned", FILES)
+    with pytest.raises(ValueError, match="apart"):
+        run("etl", source, tmp_path)
+    with pytest.raises(FileExistsError):
+        run("query", "preview", odd_dir, source)
