@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cleanmart.checkpoints import Measured, measure, scratch_table
 from cleanmart.operators.joins import apply_corrections
+from cleanmart.operators.ordering import union_sources
 from cleanmart.operators.skew import lookup
 
 # A sweep remembers one flag per node, so this bounds the memory of a task.
@@ -31,18 +32,17 @@ def edges_from_leaders(edges: DataFrame | Measured) -> DataFrame:
     wait for an earlier one, and removes the followers found. The first range always settles
     completely, so even one long chain needs no more passes than there are ranges.
     """
-    open_edges = measure(edges)
-    kept = open_edges.df
-    while open_edges.rows:
+    all_edges = open_edges = measure(edges)
+    followers = []
+    while open_edges.rows > EDGES_PER_TASK:
         tasks = math.ceil(open_edges.rows / EDGES_PER_TASK)
-        followers = measure(_find_followers(open_edges.df, tasks))
-        kept = _without(kept, "senior", followers)
-        if tasks == 1:
-            break
-        remaining = _without(_without(open_edges.df, "senior", followers), "junior", followers)
+        found = measure(_find_followers(_mark_contested(open_edges.df), tasks))
+        followers.append(found.df)
+        remaining = _without(_without(open_edges.df, "senior", found), "junior", found)
         open_edges = measure(scratch_table(remaining, "open-edges"))
-        kept = scratch_table(kept, "kept-edges")
-    return kept
+    # The last range waits for no other.
+    followers.append(_find_followers(open_edges.df.withColumn("contested", F.lit(False)), tasks=1))
+    return _without(all_edges.df, "senior", measure(union_sources(*followers)))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -79,14 +79,14 @@ def _without(edges: DataFrame, end: str, nodes: Measured) -> DataFrame:
     return lookup(edges, nodes.project(**{end: "node"}), end, "left_anti")
 
 
+def _mark_contested(edges: DataFrame) -> DataFrame:
+    """Flag the seniors that are somebody's junior, and so may be settled in another range."""
+    juniors = edges.selectExpr("junior AS senior", "true AS contested").distinct()
+    return lookup(edges, juniors, "senior")
+
+
 def _find_followers(edges: DataFrame, tasks: int) -> DataFrame:
     """The juniors that are certain to follow a leader."""
-    if tasks > 1:
-        # A senior that is somebody's junior may be settled by another task.
-        contested = edges.selectExpr("junior AS senior", "true AS contested").distinct()
-        edges = lookup(edges, contested, "senior")
-    else:
-        edges = edges.withColumn("contested", F.lit(False))
     return (
         edges.repartitionByRange(tasks, "junior_rank", "junior")
         .sortWithinPartitions("junior_rank", "junior")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cleanmart.functions.delimited import quote_count
 from cleanmart.functions.text import strip
+from cleanmart.functions.values import any_of
 from cleanmart.operators.columns import drop_incomplete, update_where
 from cleanmart.operators.skew import lookup
 
@@ -30,7 +31,8 @@ def repair_lines(lines: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     text = F.col("line_text")
     for old, new in rules.items():
         text = F.replace(text, F.lit(old), F.lit(new))
-    return lines.withColumns({"line_text": text, "repaired": text != F.col("line_text")})
+    damaged = any_of(F.col("line_text").contains(old) for old in rules)
+    return lines.withColumns({"line_text": text, "repaired": damaged})
 
 
 def find_unbalanced_quotes(lines: DataFrame) -> DataFrame:

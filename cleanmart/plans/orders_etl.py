@@ -15,10 +15,9 @@ from cleanmart.plans.integration import (
     stage_cleaned_feeds,
     stage_enriched_catalog,
 )
-from cleanmart.plans.staging import stage_order_records
+from cleanmart.plans.staging import stage_master, stage_order_records
 from cleanmart.sources.csv_files import write_csv
 from cleanmart.sources.feeds import FEEDS, Feed, as_raw_orders, read_feed_lines, repair_feed_lines
-from cleanmart.sources.products import read_master
 from cleanmart.warehouse.load import load_warehouse
 from cleanmart.warehouse.schema import Warehouse
 
@@ -35,8 +34,8 @@ def run_orders_etl(
 
     ``input_dir`` holds the folders ``web`` and ``catalog``, both required, and the optional price
     lists in ``products``, unless ``master_path`` names another master. ``output_dir`` receives
-    ``records``, ``quarantine``, ``cleaned``, ``enriched``, the ``integrated`` CSV and the
-    ``warehouse``.
+    ``records``, ``products``, ``quarantine``, ``cleaned``, ``enriched``, the ``integrated`` CSV
+    and the ``warehouse``.
 
     Each stage replaces only its own output, and the load adds only unseen orders. After a stop,
     simply run the job again.
@@ -48,7 +47,7 @@ def run_orders_etl(
 
     require_apart(spark, input_dir, output_dir)
     raw_web, raw_catalog = in_parallel(spark, *(partial(read_feed, feed) for feed in FEEDS))
-    master = read_master(spark, master_path or f"{input_dir}/products")
+    master = stage_master(spark, master_path or f"{input_dir}/products", output_dir)
     web, _ = stage_cleaned_feeds(raw_web, raw_catalog, master, f"{output_dir}/cleaned", rules)
     enriched = stage_enriched_catalog(spark, f"{output_dir}/cleaned", f"{output_dir}/enriched")
     orders = integrate_orders(web, enriched)

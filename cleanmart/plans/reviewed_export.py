@@ -16,10 +16,10 @@ from cleanmart.operators.lines import find_unbalanced_quotes, patch_lines
 from cleanmart.operators.ordering import stack_and_number
 from cleanmart.plans.cleaning import DEFAULT_RULES, CleaningRules
 from cleanmart.plans.reviewed import clean_catalog_orders_reviewed, clean_web_orders_reviewed
-from cleanmart.plans.staging import stage_order_records
+from cleanmart.plans.staging import stage_master, stage_order_records
 from cleanmart.sources.csv_files import write_csv, write_csv_quoted
 from cleanmart.sources.feeds import FEEDS, WEB, Feed, as_raw_orders, read_feed_lines
-from cleanmart.sources.products import PRODUCT_COLUMNS, read_master
+from cleanmart.sources.products import PRODUCT_COLUMNS
 
 logger = logging.getLogger(__name__)
 
@@ -66,7 +66,7 @@ def run_reviewed_export(
     require_apart(spark, input_dir, output_dir)
     web, catalog = in_parallel(spark, *(partial(clean_feed, feed) for feed in FEEDS))
     orders = stack_and_number([web, catalog], "row_no").select(*EXPORT_COLUMNS)
-    master = read_master(spark, master_path or f"{input_dir}/products")
+    master = stage_master(spark, master_path or f"{input_dir}/products", output_dir)
     outputs = {
         "export/web_orders": web.drop("row_no"),
         "export/catalog_orders": catalog.drop("row_no"),

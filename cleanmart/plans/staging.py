@@ -15,7 +15,13 @@ from cleanmart.sources.feeds import (
     repair_feed_lines,
     stage_records,
 )
-from cleanmart.sources.products import PRODUCT_COLUMNS, parse_product_lines
+from cleanmart.sources.products import (
+    PRODUCT_COLUMNS,
+    holds_price_lists,
+    master_from_price_lists,
+    parse_product_lines,
+    read_master,
+)
 from cleanmart.sources.tables import write_stage
 from cleanmart.sources.text_files import read_lines, write_lines
 
@@ -55,3 +61,10 @@ def stage_product_files(spark: SparkSession, source: str, output_dir: str) -> Da
     products = parsed.where("well_formed").select(*LINE_KEY, *PRODUCT_COLUMNS)
     write_csv(products, f"{output_dir}/products")
     return read_csv(spark, f"{output_dir}/products", products.schema)
+
+
+def stage_master(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
+    """Read the optional product master, by way of ``stage_product_files`` if it is text."""
+    if holds_price_lists(spark, path):
+        return master_from_price_lists(stage_product_files(spark, path, output_dir))
+    return read_master(spark, path)

@@ -8,9 +8,6 @@ from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Spark deletes a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A cleaning job generates several hundred classes; the default cache holds one hundred.

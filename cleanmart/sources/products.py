@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cleanmart.checkpoints import checkpoint
 from cleanmart.filesystem import path_exists
 from cleanmart.functions.delimited import field_value, is_well_quoted, split_fields
 from cleanmart.functions.numbers import coerce_decimal, coerce_integer
@@ -14,7 +15,7 @@ from cleanmart.functions.text import coerce_text, is_blank, normalize_code, norm
 from cleanmart.operators.lines import LINE_KEY
 from cleanmart.operators.skew import lookup
 from cleanmart.sources.datasets import SCHEMAS
-from cleanmart.sources.tables import literal_table
+from cleanmart.sources.tables import read_optional
 from cleanmart.sources.text_files import read_lines, with_position
 
 # The headings of a price list, each with the column that it fills and its conversion.
@@ -28,9 +29,6 @@ PRODUCT_HEADINGS = {
     "SUPPLIER": ("supplier", coerce_text),
 }
 PRODUCT_COLUMNS = [name for name, _ in PRODUCT_HEADINGS.values()]
-MASTER_SCHEMA = """
-    row_no bigint, source_id bigint, product_type string, description string, price decimal(10,2),
-    cost decimal(10,2), pcode string, supplier string"""
 
 
 def parse_product_lines(lines: DataFrame) -> DataFrame:
@@ -61,18 +59,23 @@ def master_from_raw(raw: DataFrame) -> DataFrame:
     return typed.withColumn("pcode", normalize_code("pcode"))
 
 
-def read_master(spark: SparkSession, path: str) -> DataFrame:
-    """Read the master from a ``.parquet`` table of raw fields, or else from price lists.
+def master_from_price_lists(products: DataFrame) -> DataFrame:
+    """The master, with normalised codes, from well-formed product lines in file and line order."""
+    typed = with_position(products, "row_no").select("row_no", *PRODUCT_COLUMNS)
+    return checkpoint(typed.withColumn("pcode", normalize_code("pcode")))
 
-    The master is optional: if ``path`` does not exist, it is empty.
-    """
-    if not path_exists(spark, path):
-        return literal_table(spark, [], MASTER_SCHEMA)
-    if path.endswith(".parquet"):
-        return master_from_raw(spark.read.schema(SCHEMAS["product_master"]).parquet(path))
-    listed = parse_product_lines(read_lines(spark, path)).where("well_formed")
-    typed = with_position(listed, "row_no").select("row_no", *PRODUCT_COLUMNS)
-    return typed.withColumn("pcode", normalize_code("pcode"))
+
+def holds_price_lists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is text, rather than a ``.parquet`` table of raw fields."""
+    return not path.endswith(".parquet") and path_exists(spark, path)
+
+
+def read_master(spark: SparkSession, path: str) -> DataFrame:
+    """Read the master from price lists or from a table. If ``path`` does not exist, it is empty."""
+    if holds_price_lists(spark, path):
+        products = parse_product_lines(read_lines(spark, path))
+        return master_from_price_lists(products.where("well_formed"))
+    return master_from_raw(read_optional(spark, path, SCHEMAS["product_master"]))
 
 
 def _product_columns(field: Callable[[str], Column]) -> list[Column]:

@@ -51,6 +51,7 @@ def test_etl_from_files_to_a_sound_warehouse(spark, tmp_path, capsys):
     ]
     quarantined = spark.read.parquet(str(out / "quarantine" / "catalog")).collect()
     assert quarantined == [("orders.txt", 6, '5,500101.00,"cut short')]
+    assert csv_rows(out / "products", "pcode", "price") == [("TY7100", "24.00")]
     assert {name: (tmp_path / "in" / name).read_text() for name in FILES} == FILES
 
     run("etl", source, out)
