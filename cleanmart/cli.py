@@ -25,7 +25,7 @@ from cleanmart.sources.datasets import INTEGRATED_ORDERS, SCHEMAS
 from cleanmart.sources.products import read_master
 from cleanmart.sources.tables import literal_table, write_stage
 from cleanmart.streaming.ingest import ingest_order_files
-from cleanmart.streaming.loads import load_incrementally
+from cleanmart.streaming.loads import load_files_incrementally, load_incrementally
 from cleanmart.warehouse.checks import check_constraints
 from cleanmart.warehouse.load import init_warehouse, load_warehouse
 from cleanmart.warehouse.publish import publish_warehouse
@@ -66,10 +66,11 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def incremental(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Take in newly landed Parquet deliveries, clean the history, and load the unseen orders."""
+    """Take in newly landed order files, clean the history, and load the unseen orders."""
     warehouse = Warehouse(spark, f"{args.output}/warehouse")
     master = read_master(spark, args.products)
-    load_incrementally(spark, args.landing, args.output, master, warehouse, _rules(args))
+    job = load_incrementally if args.parquet else load_files_incrementally
+    job(spark, args.landing, args.output, master, warehouse, _rules(args))
 
 
 def init(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -138,6 +139,7 @@ def _parser() -> argparse.ArgumentParser:
     add(ingest, "landing", "output")
     command = _add_rules(add(incremental, "landing", "output"))
     command.add_argument("--products", required=True, help=MASTER_HELP)
+    command.add_argument("--parquet", action="store_true", help="the files are tables of raw rows")
 
     add(init, "warehouse")
     add(load, "orders", "warehouse").add_argument("--products", required=True, help=MASTER_HELP)

@@ -64,18 +64,19 @@ def bucket_join(
 
     Both tables must have fixed-width columns only. Unless one of them is small, a crowded bucket
     is cut into tiles of about ``TILE_ROWS`` by ``TILE_ROWS`` rows, so that no task holds a whole
-    bucket of either side.
+    bucket of either side. The result's ``on`` then numbers the tile.
     """
+    # Sorting puts a bucket's rows next to each other in the broadcast hash table.
     if _fits_broadcast(index, max_index_rows):
-        return probes.join(F.broadcast(index), on).where(condition).drop(on)
+        return probes.join(F.broadcast(index.sortWithinPartitions(on)), on).where(condition)
     if _fits_broadcast(probes, probes.count()):
-        return index.join(F.broadcast(probes), on).where(condition).drop(on)
+        return index.join(F.broadcast(probes.sortWithinPartitions(on)), on).where(condition)
 
     grids = measure(_tile_grids(index, probes, on))
     if grids.rows:
         index = _copy_to_tiles(index, grids, on, own="_index_slice", other="_probe_slice")
         probes = _copy_to_tiles(probes, grids, on, own="_probe_slice", other="_index_slice")
-    return probes.join(index.hint("merge"), on).where(condition).drop(on)
+    return probes.join(index.hint("merge"), on).where(condition)
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from cleanmart.filesystem import path_exists
@@ -68,6 +69,14 @@ def read_optional(spark: SparkSession, path: str, schema: StructType | str) -> D
     return spark.read.schema(schema).parquet(path)
 
 
+def stream_reader(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader of arriving files that takes each one, however old.
+
+    By default Spark skips a file that was last modified a week before the newest one it has seen.
+    """
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+
+
 def write_stage(df: DataFrame, path: str) -> DataFrame:
     """Replace the output of a job's stage, and return it as written."""
     df.write.parquet(path, mode="overwrite")

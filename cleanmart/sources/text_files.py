@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cleanmart.checkpoints import checkpoint
 from cleanmart.operators.ordering import place_in_partition, running_total
 from cleanmart.operators.skew import lookup
+from cleanmart.sources.tables import stream_reader
 
 _TEXT_SCHEMA = "value string"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -27,7 +28,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     """Watch a folder for new files. Pass each batch to ``number_lines``."""
-    return _with_split(spark.readStream.schema(_TEXT_SCHEMA).text(path, recursiveFileLookup=True))
+    return _with_split(stream_reader(spark, _TEXT_SCHEMA).text(path, recursiveFileLookup=True))
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:

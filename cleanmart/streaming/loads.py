@@ -1,7 +1,7 @@
 """Keep the warehouse up to date as orders arrive.
 
-The load appends only what is not stored, so a batch that is delivered again adds nothing. Each fact
-carries the number of the batch that stored it as its ``load_id``.
+The load appends only what is not stored, so a batch that is delivered again adds nothing. A fact
+that a batch stores carries that batch's number as its ``load_id``.
 """
 
 from __future__ import annotations
@@ -9,10 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cleanmart.checkpoints import scratch_scope
 from cleanmart.plans.cleaning import DEFAULT_RULES, CleaningRules
 from cleanmart.plans.integration import enrich_catalog_orders, integrate_orders, stage_cleaned_feeds
 from cleanmart.sources.datasets import INTEGRATED_ORDERS, RAW_ORDERS
 from cleanmart.sources.feeds import FEEDS
+from cleanmart.sources.tables import stream_reader
+from cleanmart.sources.text_files import with_position
+from cleanmart.streaming.ingest import ingest_order_files
 from cleanmart.streaming.runner import BatchedTable, run_available, stream_both_feeds
 from cleanmart.warehouse.load import load_warehouse
 from cleanmart.warehouse.schema import FACTS, Warehouse
@@ -26,7 +30,7 @@ def load_facts(
     def load_batch(orders: DataFrame, batch_id: int) -> None:
         load_warehouse(orders, master, warehouse, load_id=batch_id)
 
-    stream = spark.readStream.schema(INTEGRATED_ORDERS).parquet(landing)
+    stream = stream_reader(spark, INTEGRATED_ORDERS).parquet(landing)
     run_available(stream, f"{output_dir}/progress", load_batch)
     return warehouse.read(FACTS)
 
@@ -48,12 +52,39 @@ def load_incrementally(
 
     def load_batch(delivered: DataFrame, batch_id: int) -> None:
         history.write(delivered, batch_id)
-        received = history.read()
-        raw_web, raw_catalog = (received.where(F.col("feed") == feed.name) for feed in FEEDS)
-        cleaned_dir = f"{output_dir}/cleaned"
-        web, catalog = stage_cleaned_feeds(raw_web, raw_catalog, master, cleaned_dir, rules)
-        orders = integrate_orders(web, enrich_catalog_orders(catalog, web))
-        load_warehouse(orders, master, warehouse, load_id=batch_id)
+        _clean_and_load(history.read(), output_dir, master, warehouse, rules, batch_id)
 
     run_available(stream_both_feeds(spark, landing), f"{output_dir}/progress", load_batch)
     return warehouse.read(FACTS)
+
+
+@scratch_scope()
+def load_files_incrementally(
+    spark: SparkSession,
+    landing: str,
+    output_dir: str,
+    master: DataFrame,
+    warehouse: Warehouse,
+    rules: CleaningRules = DEFAULT_RULES,
+) -> DataFrame:
+    """``load_incrementally`` for raw text files, each of which is read only once.
+
+    The history is cleaned in the order of file name and line, and its facts carry no ``load_id``.
+    """
+    history = with_position(ingest_order_files(spark, landing, output_dir), "row_no")
+    _clean_and_load(history, output_dir, master, warehouse, rules, load_id=None)
+    return warehouse.read(FACTS)
+
+
+def _clean_and_load(
+    history: DataFrame,
+    output_dir: str,
+    master: DataFrame,
+    warehouse: Warehouse,
+    rules: CleaningRules,
+    load_id: int | None,
+) -> None:
+    raw_web, raw_catalog = (history.where(F.col("feed") == feed.name) for feed in FEEDS)
+    web, catalog = stage_cleaned_feeds(raw_web, raw_catalog, master, f"{output_dir}/cleaned", rules)
+    orders = integrate_orders(web, enrich_catalog_orders(catalog, web))
+    load_warehouse(orders, master, warehouse, load_id)

@@ -13,7 +13,7 @@ from cleanmart.operators.columns import tag_source
 from cleanmart.operators.ordering import union_sources
 from cleanmart.sources.datasets import RAW_ORDERS
 from cleanmart.sources.feeds import FEEDS
-from cleanmart.sources.tables import read_optional
+from cleanmart.sources.tables import read_optional, stream_reader
 
 # State that grows with the data belongs on the executors' disks, not on their heaps.
 DISK_STATE_SETTINGS = {
@@ -48,7 +48,7 @@ class BatchedTable:
 
 def stream_raw_orders(spark: SparkSession, landing: str) -> DataFrame:
     """Watch a folder for Parquet files of raw order rows."""
-    return spark.readStream.schema(RAW_ORDERS).parquet(landing)
+    return stream_reader(spark, RAW_ORDERS).parquet(landing)
 
 
 def stream_both_feeds(spark: SparkSession, landing: str) -> DataFrame:

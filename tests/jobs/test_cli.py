@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from cleanmart.cli import main
-from tests.helpers import write_files
+from tests.helpers import assert_same_rows, write_files
 
 # Orders, names and damage made up for the test.
 FILES = {
@@ -61,6 +61,16 @@ def test_etl_from_files_to_a_sound_warehouse(spark, tmp_path, capsys):
     assert run("check", out / "warehouse", tmp_path / "violations") == 0
 
 
+def test_incremental_runs_add_only_the_orders_of_new_files(spark, tmp_path):
+    landing, out = write_files(tmp_path / "in", FILES), tmp_path / "out"
+    run("init", out / "warehouse")
+    run("incremental", landing, out, "--products", f"{landing}/products")
+    write_files(tmp_path / "in", {"web/late.txt": "header\n9;7009;TY7100;1/1/1999;Toys;1;Kim Oda"})
+    run("incremental", landing, out, "--products", f"{landing}/products")
+    facts = spark.read.parquet(str(out / "warehouse" / "fact_orders"))
+    assert_same_rows(facts.select("id", "source_id"), enumerate([1, 2, 1, 2, 3, 9], start=1))
+
+
 def test_a_missing_feed_stops_the_job_before_anything_is_loaded(tmp_path):
     source = write_files(tmp_path / "in", {"web/orders.txt": FILES["web/orders.txt"]})
     with pytest.raises(AnalysisException, match="catalog"):

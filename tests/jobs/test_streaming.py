@@ -1,5 +1,6 @@
 """A batch that Spark delivers again, because a stop came before its commit, changes nothing."""
 
+import os
 from datetime import datetime
 from functools import partial
 
@@ -102,13 +103,15 @@ def test_stored_facts_are_never_revised(spark, run, master, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out" / "history")).count() == 8
 
 
-def test_plain_files_are_ingested_once(spark, tmp_path):
+def test_plain_files_are_ingested_once_however_old(spark, tmp_path):
     # Damaged files, made up for the test.
     files = {"web/a.txt": 'h\n1;2\n"\n', "catalog/b.txt": 'h\n1," ,3'}
     landing = write_files(tmp_path / "in", files)
     start = partial(ingest.ingest_order_files, spark, landing, str(tmp_path / "out"))
     start()
     write_files(tmp_path / "in", {"web/c.txt": "h\r\n\r\n1;2\r\n1;2\r\n"})
+    long_ago = RECEIVED.timestamp()
+    os.utime(tmp_path / "in" / "web" / "c.txt", (long_ago, long_ago))
     start()
     forget_last_commit(tmp_path / "out")
     assert_same_rows(
