@@ -26,7 +26,7 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     This is an aggregation, so the copies of a hot key collapse before the shuffle.
     """
     firsts = [F.min_by(name, order).alias(name) for name in df.columns if name not in keys]
-    return df.groupBy(*keys).agg(*firsts).select(*df.columns)
+    return df.groupBy(*keys).agg(*firsts).select(*df.columns) if firsts else df.distinct()
 
 
 def dedup_except_id(df: DataFrame, order: str, id_column: str | None = None) -> DataFrame:

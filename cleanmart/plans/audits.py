@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cleanmart.checkpoints import checkpoint
@@ -35,7 +35,7 @@ def cleaning_row_balance(
     """Per feed and month received: raw rows, and how many were duplicates, incomplete or kept."""
     repaired = repair_catalog_orders(raw_catalog, master, keep=["received_at"])
 
-    def tally(rows: DataFrame, feed: Feed, **flags) -> DataFrame:
+    def tally(rows: DataFrame, feed: Feed, **flags: Column | bool) -> DataFrame:
         month = F.trunc(F.col("received_at").cast("date"), "month").alias("received_month")
         marks = [F.lit(flag).alias(name) for name, flag in flags.items()]
         return rows.select(F.lit(feed.name).alias("feed"), month, *marks)

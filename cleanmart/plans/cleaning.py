@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cleanmart.checkpoints import measure, scratch_table
 from cleanmart.concurrency import in_parallel
-from cleanmart.functions.dates import parse_dayfirst, parse_month_year_day
+from cleanmart.functions.dates import parse_timestamp
 from cleanmart.functions.numbers import coerce_integer
 from cleanmart.functions.text import normalize_code, normalize_label
 from cleanmart.functions.values import replace_values
@@ -75,10 +75,10 @@ DEFAULT_RULES = CleaningRules()
 
 def cleaned_schema(feed: Feed) -> str:
     """The columns of a cleaned feed."""
+    customer_type = "string" if feed.names_customers else "bigint"
     return f"""
         row_no bigint, source_id bigint, inv bigint, pcode string, order_ts timestamp_ntz,
-        category string, qty bigint, custnum {"string" if feed is WEB else "bigint"},
-        origen string"""
+        category string, qty bigint, custnum {customer_type}, origen string"""
 
 
 def realign(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -91,23 +91,28 @@ def realign(raw: DataFrame, feed: Feed) -> DataFrame:
     return rename_columns(raw, meanings)
 
 
-def order_timestamp(feed: Feed, text: str) -> Column:
-    """Read a date in the feed's own layout."""
-    return parse_dayfirst(text) if feed is WEB else parse_month_year_day(text)
+def order_timestamp(feed: Feed) -> Column:
+    """A raw row's date, read in the feed's own layout."""
+    return parse_timestamp(feed.date_field, feed.date_layout)
 
 
-def convert_orders(raw: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
+def convert_orders(
+    raw: DataFrame, feed: Feed, keep: Sequence[str] = (), order_ts: Column | None = None
+) -> DataFrame:
     """Raw rows as typed ``ORDER_COLUMNS`` with normalised codes, and the raw columns in ``keep``.
 
-    A failed conversion gives null. Web customers are names; catalog customers are numbers.
+    A failed conversion gives null. Web customers are names; catalog customers are numbers. Dates
+    are read in the feed's own layout, unless ``order_ts`` reads them otherwise.
     """
-    customer = F.col("raw_custnum") if feed is WEB else coerce_integer("raw_custnum")
+    if order_ts is None:
+        order_ts = order_timestamp(feed)
+    customer = F.col("raw_custnum") if feed.names_customers else coerce_integer("raw_custnum")
     return spread_small_input(raw, "row_no").select(
         "row_no",
         coerce_integer("raw_id").alias("source_id"),
         coerce_integer("raw_inv").alias("inv"),
         normalize_code(feed.code_field).alias("pcode"),
-        order_timestamp(feed, feed.date_field).alias("order_ts"),
+        order_ts.alias("order_ts"),
         F.col(feed.category_field).alias("category"),
         coerce_integer("raw_qty").alias("qty"),
         customer.alias("custnum"),

@@ -18,7 +18,7 @@ from cleanmart.operators.imputation import impute_by_first, singleton_correction
 from cleanmart.operators.inference import parse_inferred
 from cleanmart.operators.joins import repair_columns
 from cleanmart.operators.snapping import cased_corrections, frequent_corrections
-from cleanmart.plans.cleaning import DEFAULT_RULES, ORDER_COLUMNS, CleaningRules, convert_orders
+from cleanmart.plans.cleaning import DEFAULT_RULES, CleaningRules, convert_orders
 from cleanmart.sources.feeds import CATALOG, WEB, Feed
 
 
@@ -35,9 +35,8 @@ def clean_web_orders_reviewed(
 ) -> DataFrame:
     """Convert types with a guessed date layout, drop incomplete rows, fix codes and categories."""
     dated = parse_inferred(raw, WEB.date_field, "row_no", into="guessed_ts")
-    converted = convert_orders(dated, WEB, keep=["guessed_ts"])
-    converted = converted.withColumn("order_ts", F.col("guessed_ts"))
-    orders = drop_incomplete(scratch_table(converted.select(*ORDER_COLUMNS), "converted"))
+    converted = convert_orders(dated, WEB, order_ts=F.col("guessed_ts"))
+    orders = drop_incomplete(scratch_table(converted, "converted"))
     repairs = {
         "pcode": lambda orders, column: reviewed_codes(dictionary, WEB),
         "category": partial(frequent_corrections, order="row_no", **rules.for_categories(WEB)),

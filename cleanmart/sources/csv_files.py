@@ -41,15 +41,20 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 
 def read_delimited(
-    spark: SparkSession, path: str, separator: str = ",", schema: StructType | None = None
+    spark: SparkSession,
+    path: str,
+    separator: str = ",",
+    schema: StructType | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
-    """Read foreign delimited text with a header, one record per line, and the usual null tokens.
+    """Read foreign delimited text with a header and the usual null tokens.
 
     Fields are converted by position to ``schema``, junk becoming null. Without a schema, each
-    column gets the narrowest type that fits all its values. For files that may have broken quotes,
-    use ``sources.feeds``.
+    column gets the narrowest type that fits all its values. ``multi_line`` allows line breaks in
+    quoted fields, at the price of one task per file. For files that may have broken quotes, use
+    ``sources.feeds``.
     """
-    fields = spark.read.options(**_DIALECT).csv(path, sep=separator)
+    fields = spark.read.options(**_DIALECT).csv(path, sep=separator, multiLine=multi_line)
     columns = [F.col(quoted(name)) for name in fields.columns]
     texts = [F.when(~column.isin(*NULL_TOKENS), column) for column in columns]
     if schema is None:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cleanmart.functions.dates import DAY_FIRST, MONTH_YEAR_DAY, Layout
 from cleanmart.functions.delimited import field_value, is_well_quoted, split_fields
 from cleanmart.functions.text import is_blank, normalize_label
 from cleanmart.operators.lines import LINE_KEY, fix_header_delimiter, repair_lines
@@ -28,6 +29,9 @@ class Feed:
     channel: str
     separator: str
     line_repairs: dict[str, str]
+    date_layout: Layout
+    # Whether customers are given by name rather than by number.
+    names_customers: bool
     # Which raw field holds what. The web feed has these three under one another's headings.
     date_field: str
     category_field: str
@@ -39,9 +43,27 @@ class Feed:
         return f"{self.name}_orders"
 
 
-WEB = Feed("web", "WEB", ";", {}, "raw_catalog", "raw_pcode", "raw_date")
+WEB = Feed(
+    name="web",
+    channel="WEB",
+    separator=";",
+    line_repairs={},
+    date_layout=DAY_FIRST,
+    names_customers=True,
+    date_field="raw_catalog",
+    category_field="raw_pcode",
+    code_field="raw_date",
+)
 CATALOG = Feed(
-    "catalog", "CATALOG", ",", UNCLOSED_EMPTY_FIELD, "raw_date", "raw_catalog", "raw_pcode"
+    name="catalog",
+    channel="CATALOG",
+    separator=",",
+    line_repairs=UNCLOSED_EMPTY_FIELD,
+    date_layout=MONTH_YEAR_DAY,
+    names_customers=False,
+    date_field="raw_date",
+    category_field="raw_catalog",
+    code_field="raw_pcode",
 )
 FEEDS = (WEB, CATALOG)
 

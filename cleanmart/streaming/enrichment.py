@@ -10,17 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cleanmart.checkpoints import measure
 from cleanmart.functions.numbers import coerce_integer
 from cleanmart.functions.values import fill_from
 from cleanmart.operators.columns import drop_incomplete
-from cleanmart.operators.frequencies import group_first
+from cleanmart.operators.joins import filter_by_membership
 from cleanmart.operators.ordering import dedup_by_key
 from cleanmart.operators.skew import lookup
 from cleanmart.sources.feeds import CATALOG, WEB
 from cleanmart.streaming.runner import BatchedTable, run_available, stream_both_feeds
 
+_NUMBER = "customer_number"
 # For names, row_no is the web row that supplied the name; for orders, it is the catalog row.
-_COLUMNS = "row_no bigint, customer_number bigint, name string"
+_COLUMNS = f"row_no bigint, {_NUMBER} bigint, name string"
 
 
 def enrich_customers(spark: SparkSession, landing: str, output_dir: str) -> DataFrame:
@@ -32,31 +34,34 @@ def enrich_customers(spark: SparkSession, landing: str, output_dir: str) -> Data
         # A batch that is delivered again must not see what it wrote the first time.
         earlier, current = F.col("batch_id") < batch_id, F.col("batch_id") == batch_id
 
+        # The stored tables are only scanned for the numbers that this batch touches.
+        numbers = batch.select(_NUMBER)
+        known = filter_by_membership(names.read().where(earlier), _NUMBER, numbers)
         offered = drop_incomplete(batch.where(F.col("feed") == WEB.name).drop("feed"))
-        known = names.read().where(earlier).union(offered.withColumn("batch_id", F.lit(batch_id)))
-        improved = dedup_by_key(known, ["customer_number"], "row_no").where(current)
-        names.write(improved.drop("batch_id"), batch_id)
+        contenders = known.union(offered.withColumn("batch_id", F.lit(batch_id)))
+        best = measure(dedup_by_key(contenders, [_NUMBER], "row_no"))
+        improved = best.df.where(current).drop("batch_id")
+        names.write(improved, batch_id)
 
-        arrived = batch.where(F.col("feed") == CATALOG.name).select("row_no", "customer_number")
-        written = orders.read().where(earlier).select("row_no", "customer_number")
-        renamed = names.read().where(current).select("customer_number")
-        outdated = lookup(written, renamed, "customer_number", "left_semi").distinct()
-        best_names = group_first(names.read(), "customer_number", "name", "row_no")
-        orders.write(lookup(outdated.union(arrived), best_names, "customer_number"), batch_id)
+        arrived = batch.where(F.col("feed") == CATALOG.name).select("row_no", _NUMBER)
+        written = orders.read().where(earlier).select("row_no", _NUMBER)
+        outdated = filter_by_membership(written, _NUMBER, improved.select(_NUMBER)).distinct()
+        changed = lookup(outdated.union(arrived), best.project(_NUMBER, "name"), _NUMBER)
+        orders.write(changed, batch_id)
 
     number = F.when(F.col("feed") == WEB.name, F.col("raw_inv")).otherwise(F.col("raw_custnum"))
     rows = stream_both_feeds(spark, landing).select(
         "feed",
         "row_no",
-        coerce_integer(number).alias("customer_number"),
+        coerce_integer(number).alias(_NUMBER),
         F.col("raw_custnum").alias("name"),
     )
     run_available(rows, f"{output_dir}/progress", write_batch)
 
-    versions = orders.read().groupBy("row_no", "customer_number")
+    versions = orders.read().groupBy("row_no", _NUMBER)
     return versions.agg(F.max_by("name", "batch_id").alias("name")).select(
         "row_no",
-        "customer_number",
-        fill_from("name", "customer_number").alias("customer"),
+        _NUMBER,
+        fill_from("name", _NUMBER).alias("customer"),
         F.isnotnull("name").alias("matched"),
     )

@@ -84,7 +84,7 @@ def feed_quality(orders: DataFrame, master: DataFrame) -> DataFrame:
     """Per ``feed`` and day received: incomplete rows, bad dates, unknown codes and worst delay."""
     by_feed = {
         "date_text": {feed.name: F.col(feed.date_field) for feed in FEEDS},
-        "order_ts": {feed.name: order_timestamp(feed, feed.date_field) for feed in FEEDS},
+        "order_ts": {feed.name: order_timestamp(feed) for feed in FEEDS},
         "pcode": {feed.name: normalize_code(feed.code_field) for feed in FEEDS},
     }
     rows = orders.select(

@@ -23,6 +23,7 @@ def test_the_first_duplicate_stays_even_with_a_higher_id(spark):
 def test_the_first_row_of_a_key_keeps_its_nulls(spark):
     df = literal_table(spark, [(2, "k", "later"), (1, "k", None)], "at int, key string, v string")
     assert_same_rows(ordering.dedup_by_key(df, ["key"], "at"), [(1, "k", None)])
+    assert_same_rows(ordering.dedup_by_key(df.select("key"), ["key"], "key"), [("k",)])
 
 
 @pytest.mark.parametrize("partitions", [1, 7])

@@ -40,6 +40,11 @@ def test_types_are_inferred_after_null_tokens(spark, tmp_path):
     assert_same_rows(df, [(1, 24.0, "Box; Large"), (2, None, None), (3, 0.5, '5" a\\')])
 
 
+def test_quoted_line_breaks_are_read_on_request(spark, tmp_path):
+    path = write_files(tmp_path, {"p.txt": 'id,name\n1,"two\nlines"\n'})
+    assert_same_rows(csv_files.read_delimited(spark, path, multi_line=True), [(1, "two\nlines")])
+
+
 def test_a_declared_schema_turns_junk_into_null(spark, tmp_path):
     schema = StructType.fromDDL("id int, price decimal(10,2), size double")
     df = csv_files.read_delimited(spark, write_files(tmp_path, {"p.txt": PRICE_LIST}), ";", schema)
