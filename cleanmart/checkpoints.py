@@ -6,13 +6,16 @@ observed while a result is being saved, so choosing a join strategy needs no pas
 
 from __future__ import annotations
 
+import atexit
+import functools
 import re
+import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -60,18 +63,23 @@ def shared_folder(spark: SparkSession) -> str:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
         if not folder and not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="cleanmart-"))
+        if not folder:
+            folder = tempfile.mkdtemp(prefix="cleanmart-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        context.setCheckpointDir(folder)
         return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Return a path on shared storage that nothing else uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """Return a new path on shared storage, which goes when the scratch scope ends."""
+    path = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    _made_in_scope.get([]).append((spark, path))
+    return path
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Delete the checkpoints and scratch tables made in this block, or function, when it ends.
+    """Delete the checkpoints and scratch folders made in this block, or function, when it ends.
 
     For code that writes its results elsewhere. No DataFrame that reads them may leave the scope.
     """
@@ -86,6 +94,21 @@ def scratch_scope() -> Iterator[None]:
             file_system.delete(location, True)
 
 
+def saved_outside_scope(label: str) -> Callable[[Callable[..., DataFrame]], Callable[..., DataFrame]]:
+    """Decorate a function so that its result is saved and all its intermediate files are deleted."""
+
+    def decorate(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @functools.wraps(compute)
+        def run(*args: Any, **kwargs: Any) -> DataFrame:
+            outside = copy_context()
+            with scratch_scope():
+                return outside.run(scratch_table, compute(*args, **kwargs), label)
+
+        return run
+
+    return decorate
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and cut its lineage."""
     shared_folder(df.sparkSession)
@@ -118,7 +141,6 @@ def scratch_table(df: DataFrame, label: str) -> DataFrame:
     """
     path = scratch_folder(df.sparkSession, label)
     df.write.parquet(path)
-    _made_in_scope.get([]).append((df.sparkSession, path))
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +21,18 @@ Repair = Callable[[DataFrame, str], DataFrame]
 
 
 def apply_corrections(
-    df: DataFrame, column: str, corrections: DataFrame | Measured, flag: str | None = None
+    df: DataFrame,
+    column: str,
+    corrections: DataFrame | Measured,
+    flag: str | None = None,
+    **salting: Any,
 ) -> DataFrame:
     """Rewrite ``column`` by a correction table: one row per ``value``, with its ``replacement``.
 
     Every repair in this library is learnt from distinct values as such a table, which can be
     inspected, stored or edited before it is applied. Replacements do not chain, and may be null.
-    ``flag`` names a new column that tells whether a correction applied.
+    ``flag`` names a new column that tells whether a correction applied. ``salting`` goes to
+    ``lookup``.
     """
     table = measure(corrections).project(
         **{column: "value"}, _replacement="replacement", _corrected=F.lit(True)
@@ -35,10 +41,13 @@ def apply_corrections(
     changes = {column: F.when(corrected, F.col("_replacement")).otherwise(F.col(column))}
     if flag:
         changes[flag] = corrected
-    return lookup(df, table, column).withColumns(changes).drop("_replacement", "_corrected")
+    found = lookup(df, table, column, **salting)
+    return found.withColumns(changes).drop("_replacement", "_corrected")
 
 
-def repair_columns(df: DataFrame, repairs: Mapping[str, Repair]) -> DataFrame:
+def repair_columns(
+    df: DataFrame, repairs: Mapping[str, Repair], salt_by: str | None = None
+) -> DataFrame:
     """Learn a correction table for each column, all at once from ``df``, and apply them."""
 
     def learn(column: str) -> Measured:
@@ -47,13 +56,15 @@ def repair_columns(df: DataFrame, repairs: Mapping[str, Repair]) -> DataFrame:
     tables = in_parallel(df.sparkSession, *(partial(learn, column) for column in repairs))
     repaired = df
     for column, corrections in zip(repairs, tables, strict=True):
-        repaired = apply_corrections(repaired, column, corrections)
+        repaired = apply_corrections(repaired, column, corrections, salt_by=salt_by, keys_from=df)
     return repaired
 
 
-def lookup_values(df: DataFrame, key: str, mapping: DataFrame, into: str) -> DataFrame:
+def lookup_values(
+    df: DataFrame, key: str, mapping: DataFrame, into: str, salt_by: str | None = None
+) -> DataFrame:
     """Add ``into`` from a two-column ``mapping`` with unique keys. A miss gives null."""
-    return lookup(df, mapping.toDF(key, into), key)
+    return lookup(df, mapping.toDF(key, into), key, salt_by=salt_by)
 
 
 def join_master(

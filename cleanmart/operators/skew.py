@@ -11,52 +11,77 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
 
 from cleanmart.checkpoints import BYTES_PER_FIELD, Measured, fits_broadcast, measure
 from cleanmart.functions.values import quoted
+from cleanmart.sources.tables import literal_table
 
 # Hot keys are found in a sample of this share of the rows. It steers the plan, never the result.
 HOT_KEY_SAMPLE = 0.01
-# Only this many keys are salted. Any other key holds less than 1/200 of the rows.
-MAX_HOT_KEYS = 200
+# A key is cut into pieces of at most this part of a task's fair share of the rows.
+PIECES_PER_TASK = 4
 # A many-to-many join compares about this many rows of each side at a time.
 TILE_ROWS = 2048
 
-# The least input that is worth a task, and the least that Spark gives one by default.
-_MIN_TASK_BYTES = 256 * 1024
-_MIN_SPLIT_BYTES = 4 * 1024 * 1024
-
-
-def spread_small_input(df: DataFrame, key: str) -> DataFrame:
-    """Spread an input that is too small for Spark to split, but costly per row, over the cores.
-
-    A larger input is returned as it is. ``key`` must be unique.
-    """
-    size_bytes = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size_bytes // _MIN_TASK_BYTES)
-    return df.repartition(tasks, key) if tasks > 2 * (size_bytes // _MIN_SPLIT_BYTES + 1) else df
+# A key must be in the sample more often than this to be told from chance.
+_MIN_SAMPLED = 2
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame | Measured, on: str | Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame | Measured,
+    on: str | Sequence[str],
+    how: str = "left",
+    *,
+    salt_by: str | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with one or a few rows per key.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. The columns of ``rows`` keep
-    their order, and those of ``table`` follow. If the table is large, the keys of ``rows`` are
-    read once more to find the hot ones, so rows that are costly to compute should be saved first.
+    their order, and those of ``table`` follow. A small table is broadcast, and a large one goes
+    through ``salted_join``, which explains the last two arguments.
     """
     keys = [on] if isinstance(on, str) else list(on)
     table = measure(table)
     if table.is_small:
         joined = rows.join(F.broadcast(table.df), keys, how)
     else:
-        joined = _salted_join(rows, table.df, keys, how)
+        joined = salted_join(rows, table.df, keys, how, salt_by=salt_by, keys_from=keys_from)
     return joined.selectExpr(*map(quoted, dict.fromkeys([*rows.columns, *joined.columns])))
 
 
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    how: str,
+    *,
+    salt_by: str | None = None,
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """A shuffled join that cuts every hot key of ``rows`` into pieces.
+
+    Name a unique column as ``salt_by`` if there is one: otherwise the salt is a hash of all columns,
+    which must then all be read. The keys are scanned once more to find the hot ones. If ``rows``
+    are costly to compute, pass as ``keys_from`` a stored table that has the same keys as often.
+    """
+    salts = _salts_by_key_hash(rows if keys_from is None else keys_from, keys)
+    if not salts:
+        return rows.join(table.hint("merge"), keys, how)
+    hot = F.broadcast(literal_table(rows.sparkSession, salts.items(), "_hot bigint, _salts int"))
+    is_hot, count = F.xxhash64(*keys) == F.col("_hot"), F.coalesce("_salts", F.lit(1))
+    # Equal keys hash alike only if they have one type.
+    same_types = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+    salt = F.pmod(F.hash(salt_by) if salt_by else _row_hash(rows), count)
+    spread = rows.join(hot, is_hot, "left").withColumn("_salt", salt)
+    copied = table.join(hot, F.xxhash64(*same_types) == F.col("_hot"), "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), count - 1))
+    )
+    spread, copied = (side.drop("_hot", "_salts") for side in (spread, copied))
+    return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
 def bucket_join(
     index: DataFrame, probes: DataFrame, on: str, condition: Column, max_index_rows: int
 ) -> DataFrame:
@@ -79,25 +104,13 @@ def bucket_join(
     return probes.join(index.hint("merge"), on).where(condition)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    salts = _salts_by_key_hash(rows, keys)
-    if not salts:
-        return rows.join(table.hint("merge"), keys, how)
-    entries = ", ".join(f"{key_hash}L, {count}" for key_hash, count in salts.items())
-    salt_count = F.coalesce(F.expr(f"map({entries})")[F.xxhash64(*keys)], F.lit(1))
-    spread = rows.withColumn("_salt", F.pmod(_row_hash(rows), salt_count))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
-    return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
-
-
 def _salts_by_key_hash(rows: DataFrame, keys: list[str]) -> dict[int, int]:
-    """Into how many pieces to cut each hot key, so that a piece is a quarter of a fair share."""
+    """Into how many pieces to cut each hot key. There cannot be more such keys than pieces."""
+    pieces = PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(HOT_KEY_SAMPLE, seed=0)
-    top = sample.rollup("key_hash").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
+    top = sample.rollup("key_hash").count().orderBy(F.desc("count")).limit(pieces + 1)
     counts = dict(top.collect())
-    total = counts.pop(None, 0)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    piece = max(total / (4 * tasks), 1)
+    piece = max(counts.pop(None, 0) / pieces, _MIN_SAMPLED)
     return {key: math.ceil(count / piece) for key, count in counts.items() if count > piece}
 
 
@@ -132,7 +145,7 @@ def _copy_to_tiles(side: DataFrame, grids: Measured, on: str, own: str, other: s
 
 
 def _row_hash(df: DataFrame) -> Column:
-    hashable = [quoted(f.name) for f in df.schema if isinstance(f.dataType, AtomicType)]
+    hashable = [quoted(f.name) for f in df.schema if "map<" not in f.dataType.simpleString()]
     return F.hash(F.lit(0), *hashable)
 
 

@@ -25,7 +25,6 @@ from cleanmart.operators.entities import name_corrections
 from cleanmart.operators.imputation import impute_by_mode, singleton_corrections
 from cleanmart.operators.joins import Repair, apply_corrections, repair_columns
 from cleanmart.operators.ordering import dedup_by_key
-from cleanmart.operators.skew import spread_small_input
 from cleanmart.operators.snapping import frequent_corrections, master_corrections
 from cleanmart.sources.datasets import ORDER_FIELDS
 from cleanmart.sources.feeds import CATALOG, WEB, Feed
@@ -107,7 +106,7 @@ def convert_orders(
     if order_ts is None:
         order_ts = order_timestamp(feed)
     customer = F.col("raw_custnum") if feed.names_customers else coerce_integer("raw_custnum")
-    return spread_small_input(raw, "row_no").select(
+    return raw.select(
         "row_no",
         coerce_integer("raw_id").alias("source_id"),
         coerce_integer("raw_inv").alias("inv"),

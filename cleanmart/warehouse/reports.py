@@ -25,9 +25,10 @@ def with_dimensions(facts: DataFrame, dimensions: Mapping[TableSpec, DataFrame])
         for spec, rows in dimensions.items()
     }
     measured = in_parallel(facts.sparkSession, *(partial(measure, df) for df in tables.values()))
+    joined = facts
     for column, table in zip(tables, measured, strict=True):
-        facts = lookup(facts, table, column)
-    return facts
+        joined = lookup(joined, table, column, salt_by=FACTS.key, keys_from=facts)
+    return joined
 
 
 def sales_by_month(facts: DataFrame, dates: DataFrame, products: DataFrame) -> DataFrame:
