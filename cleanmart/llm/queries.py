@@ -6,24 +6,53 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleanmart.checkpoints import scratch_folder, scratch_table
 from cleanmart.llm.corpus import read_table, whole_text
+from cleanmart.llm.decontamination import find_contamination
+from cleanmart.llm.embedding_dedup import near_duplicate_embeddings
+from cleanmart.llm.language_model import score_documents, train_language_model
 from cleanmart.llm.line_dedup import dedup_lines
+from cleanmart.llm.near_dedup import near_duplicates
 from cleanmart.llm.packing import cut_documents, pack_pieces
 from cleanmart.llm.sharding import assign_shards
+from cleanmart.llm.substring_dedup import dedup_substrings
 from cleanmart.llm.token_files import read_token_files, write_token_files
+from cleanmart.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
 from cleanmart.operators.ordering import running_total
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, learnt without the held-out third's labels."""
+    scored = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scored.select(
+        "doc_id",
+        _is_held_out(3, 1).alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+        F.size("passages").alias("n_passages"),
+    )
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model of a data folder's labelled documents, a third of which is held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out(3, 1))
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document keeps once the lines found in ten or more documents are gone."""
     kept = dedup_lines(read_table(spark, data_dir, "documents"), min_documents=10)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group among the vectors of its label, at a cosine of 0.93."""
+    return near_duplicate_embeddings(read_table(spark, data_dir, "embeddings"), threshold=0.93)
+
+
 def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shards of nearly equal bytes, equal texts side by side."""
     records = read_table(spark, data_dir, "documents").select(
@@ -43,6 +72,12 @@ def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document keeps once the runs of 50 words that earlier ones have are gone."""
+    kept = dedup_substrings(read_table(spark, data_dir, "documents"), window=50)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all token ids as ORC, and read back each document's position, length and checksum."""
     path = scratch_folder(spark, "token-files")
@@ -56,6 +91,39 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ended.select("doc_id", start.alias("start"), "n_tokens", "ids_crc32")
 
 
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark text: of how many items, and the closest of them."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    closest = F.array_min(F.transform("matches", lambda m: F.struct(m["edits"], m["item_id"])))
+    return find_contamination(docs, benchmark).select(
+        "doc_id",
+        (F.size("matches") > 0).alias("contaminated"),
+        F.size("matches").alias("n_items"),
+        closest["item_id"].alias("closest_item"),
+        closest["edits"].alias("edits"),
+    )
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at a similarity of 0.8 between sets of word pairs."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=2, threshold=0.8)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a model of all but the held-out tenth."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _is_held_out(10, 0)
+    model = train_language_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.totals.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of at most 2,048 tokens."""
     pieces = cut_documents(read_table(spark, data_dir, "documents"), end_id=1, capacity=2048)
@@ -63,6 +131,11 @@ def packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"), 2048)
 
 
+def _is_held_out(parts: int, part: int) -> Column:
+    """A split that any tool can repeat. Rows without an id are never held out."""
+    return (F.crc32(F.col("doc_id").cast("string")) % parts).eqNullSafe(part)
+
+
 def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lists = batch["token_ids"]
