@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -23,14 +24,22 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(df: DataFrame, wish: str) -> str:
+    """A column name that ``df`` does not have in any spelling."""
+    taken = {name.lower() for name in df.columns}
+    while wish.lower() in taken:
+        wish += "_"
+    return wish
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """True where at least one of ``conditions`` holds."""
     return reduce(operator.or_, conditions, F.lit(False))
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """True where every one of ``conditions`` holds."""
-    return reduce(operator.and_, conditions, F.lit(True))
+def array_literal(values: list, element_type: str) -> Column:
+    """An array constant that stays one node of the plan, however long it is."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
 
 
 def encode_values(column: ColumnOrName, mapping: Mapping[Any, Any], default: Any = None) -> Column:

@@ -2,19 +2,22 @@
 
 A DataFrame has no order of its own, so "first" always refers to an explicit ``order`` column whose
 values are unique and never null. Numbering is spread over range partitions; only one subtotal per
-partition is ever collected.
+partition and group is ever collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cleanmart.checkpoints import checkpoint
-from cleanmart.functions.values import ColumnOrName
+from cleanmart.functions.values import ColumnOrName, array_literal, as_column, quoted, unused_name
 
 # monotonically_increasing_id() keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
@@ -54,12 +57,20 @@ def assign_ids(
     df: DataFrame, order: Sequence[ColumnOrName], name: str = "id", start: int = 1
 ) -> DataFrame:
     """Put a gapless number, counted from ``start`` in the given order, in front of each row."""
-    placed = _place_in_ranges(df, order)
-    first_ids, next_id = {}, start
-    for part, size in sorted(placed.groupBy("_part").count().collect()):
-        first_ids[part] = next_id
-        next_id += size
-    return placed.select((_by_part(first_ids) + F.col("_place")).alias(name), *df.columns)
+    ranked = rank_within(df, order, name).withColumn(name, F.col(name) + (start - 1))
+    return ranked.select(name, *map(quoted, df.columns))
+
+
+def rank_within(
+    df: DataFrame, order: Sequence[ColumnOrName], name: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """Add each row's number from 1 in the given order, for each of a few groups ``within``.
+
+    Unlike a window, this spreads a large group over many tasks. It shuffles once.
+    """
+    placed, at = _place_in_ranges(df, [*within, *order])
+    carried = _carried(placed, at, F.lit(1), within)
+    return placed.withColumn(name, carried + F.col(at)["place"] + 1).drop(at)
 
 
 def running_total(
@@ -69,31 +80,20 @@ def running_total(
     name: str,
     within: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the integer sum of ``amount`` up to and including each row, per group of ``within``.
+    """Like ``rank_within``, but add the integer sum of ``amount`` up to and including each row."""
+    counted = df.withColumn(name, F.coalesce(as_column(amount).cast("bigint"), F.lit(0)))
+    placed, at = _place_in_ranges(counted, [*within, *order])
 
-    Unlike a window over ``within``, this spreads a large group over many tasks.
-    """
-    placed = _place_in_ranges(df, [*within, *order])
-    group = F.struct(F.lit(0), *within).alias("group")
-    subtotals = placed.groupBy("_part", group).agg(F.sum(amount).alias("subtotal"))
-    ends = subtotals.groupBy("_part").agg(
-        F.min("group"), F.max("group"), F.max_by("subtotal", "group")
-    )
+    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            sums = pc.cumulative_sum_checked(batch[name], start=total)
+            total = sums[-1].as_py()
+            yield batch.set_column(batch.schema.get_field_index(name), name, sums)
 
-    # Only the first group of a partition can have begun in an earlier one.
-    carried, open_group, open_total = {}, None, 0
-    for part, first_group, last_group, last_subtotal in sorted(ends.collect()):
-        carried[part] = open_total if first_group == open_group else 0
-        open_total = last_subtotal + (carried[part] if first_group == last_group else 0)
-        open_group = last_group
-
-    so_far = (
-        Window.partitionBy("_part", *within)
-        .orderBy("_place")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    carry = F.when(F.min("_place").over(so_far) == 0, _by_part(carried)).otherwise(0)
-    return placed.select(*df.columns, (carry + F.sum(amount).over(so_far)).alias(name))
+    carried = _carried(placed, at, F.col(name), within)
+    summed = placed.mapInArrow(accumulate, placed.schema.toNullable())
+    return summed.withColumn(name, carried + F.col(name)).drop(at)
 
 
 def place_in_partition() -> Column:
@@ -101,15 +101,29 @@ def place_in_partition() -> Column:
     return F.monotonically_increasing_id().bitwiseAND(2**_PLACE_BITS - 1)
 
 
-def _place_in_ranges(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Sort, and note each row's partition and place in it.
+def _place_in_ranges(df: DataFrame, order: Sequence[ColumnOrName]) -> tuple[DataFrame, str]:
+    """Sort, and note each row's ``part`` and its ``place`` in it, in a struct that is named too.
 
     Range boundaries come from a sample, so the result is checkpointed to keep them fixed.
     """
-    places = {"_part": F.spark_partition_id(), "_place": place_in_partition()}
-    return checkpoint(df.orderBy(*order).withColumns(places))
+    at = unused_name(df, "at")
+    place = F.struct(F.spark_partition_id().alias("part"), place_in_partition().alias("place"))
+    return checkpoint(df.orderBy(*order).withColumn(at, place)), at
 
 
-def _by_part(values: Mapping[int, int]) -> Column:
-    listed = ", ".join(f"{values.get(part, 0)}L" for part in range(max(values, default=0) + 1))
-    return F.expr(f"array({listed})[_part]")
+def _carried(placed: DataFrame, at: str, amount: Column, within: Sequence[str]) -> Column:
+    """What turns the sum of ``amount`` so far in a row's partition into that in its group."""
+    part, place = F.col(at)["part"], F.col(at)["place"]
+    runs = placed.groupBy(part.alias("part"), F.struct(F.lit(0), *within).alias("group")).agg(
+        F.min(place).alias("first"), F.sum(amount).alias("amount")
+    )
+    listed, in_part, in_group = defaultdict(list), Counter(), Counter()
+    for run in sorted(runs.collect(), key=lambda run: (run.part, run.first)):
+        listed[run.part].append([run.first, in_group[run.group] - in_part[run.part]])
+        in_part[run.part] += run.amount
+        in_group[run.group] += run.amount
+
+    by_part = [listed[number] for number in range(max(listed, default=0) + 1)]
+    own = array_literal(by_part, "array<array<bigint>>")[part]
+    begun = F.filter(own, lambda run: run[0] <= place) if within else own
+    return F.element_at(begun, -1)[1]

@@ -17,7 +17,7 @@ from cleanmart.checkpoints import Measured, checkpoint, measure
 from cleanmart.concurrency import in_parallel
 from cleanmart.functions.numbers import coerce_number
 from cleanmart.functions.values import quoted
-from cleanmart.operators.ordering import running_total, union_sources
+from cleanmart.operators.ordering import rank_within, running_total, union_sources
 from cleanmart.operators.skew import lookup
 
 Tables = Mapping[str, DataFrame]
@@ -83,7 +83,7 @@ def frequency_tables(tables: Tables, order: str) -> DataFrame:
     columns = NumberedColumns(tables, order)
     counts = columns.frequencies().dropna(subset="field_value")
     by_frequency = [F.desc("row_count"), "first_seen"]
-    ranked = running_total(counts, by_frequency, F.lit(1), "frequency_rank", within=["column_no"])
+    ranked = rank_within(counts, by_frequency, "frequency_rank", within=["column_no"])
     return columns.with_names(ranked)
 
 
