@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Hadoop's tools give a file this ending until it has been copied completely.
+UPLOADING = "._COPYING_"
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` that holds ``path``, and its fully qualified ``Path``."""
@@ -19,6 +24,38 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def holds_files(spark: SparkSession, path: str, pattern: str) -> bool:
+    """Whether the folder ``path`` exists and directly holds a name that matches ``pattern``."""
+    file_system, location = locate(spark, path)
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return file_system.exists(location) and bool(file_system.listStatus(location, matching))
+
+
+def hidden_entries(spark: SparkSession, path: str) -> Iterator[str]:
+    """The files and folders at or below ``path`` that hold data, but that Spark's readers skip."""
+    file_system, level = locate(spark, path)
+    entries = list(file_system.globStatus(level) or [])
+    # The file system does the matching, level by level, so ordinary files are never fetched.
+    while file_system.globStatus(level.suffix("/*")):
+        for pattern in ("/[_.]*", f"/[^_.]*{UPLOADING}"):
+            entries += file_system.globStatus(level.suffix(pattern))
+        level = level.suffix("/[^_.]*")
+    for location in (entry.getPath() for entry in entries):
+        name = location.getName()
+        skipped = name.startswith(".") or name.startswith("_") and "=" not in name
+        if (skipped or name.endswith(UPLOADING)) and not name.endswith(".crc"):
+            if file_system.getContentSummary(location).getLength():
+                yield location.toString()
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path that does not exist yet."""
+    (file_system, old), (_, new) = locate(spark, source), locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Could not rename {source} to {target}")
+
+
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Refuse an output folder that is, holds or lies within the input, which it could replace."""
     paths = [locate(spark, path)[1].toString().rstrip("/") + "/" for path in (source, target)]

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cleanmart.checkpoints import scratch_scope
 from cleanmart.concurrency import in_parallel
@@ -17,10 +19,12 @@ from cleanmart.plans.integration import (
 )
 from cleanmart.plans.staging import stage_master, stage_order_records
 from cleanmart.sources.csv_files import write_csv
-from cleanmart.sources.feeds import FEEDS, Feed, as_raw_orders, read_feed_lines, repair_feed_lines
+from cleanmart.sources.feeds import FEEDS, Feed, as_raw_orders, summarize_files
 from cleanmart.warehouse.load import load_warehouse
 from cleanmart.warehouse.schema import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 @scratch_scope()
 def run_orders_etl(
@@ -29,21 +33,26 @@ def run_orders_etl(
     output_dir: str,
     master_path: str | None = None,
     rules: CleaningRules = DEFAULT_RULES,
+    strict_headers: bool = False,
 ) -> dict[str, int]:
     """Repair, clean, enrich, integrate and load all orders; return the rows added per table.
 
     ``input_dir`` holds the folders ``web`` and ``catalog``, both required, and the optional price
     lists in ``products``, unless ``master_path`` names another master. ``output_dir`` receives
-    ``records``, ``products``, ``quarantine``, ``cleaned``, ``enriched``, the ``integrated`` CSV
-    and the ``warehouse``.
+    ``records``, ``products``, ``quarantine``, ``reports``, ``cleaned``, ``enriched``, the
+    ``integrated`` CSV and the ``warehouse``.
+
+    Fields are taken by position. Files with an unusual header are reported, and with
+    ``strict_headers`` they stop the job; ``intake.admit_order_files`` can rearrange them first.
 
     Each stage replaces only its own output, and the load adds only unseen orders. After a stop,
     simply run the job again.
     """
 
     def read_feed(feed: Feed) -> DataFrame:
-        lines = repair_feed_lines(read_feed_lines(spark, input_dir, feed), feed)
-        return as_raw_orders(stage_order_records(lines, feed, output_dir))
+        examined = stage_order_records(spark, f"{input_dir}/{feed.name}", feed, output_dir)
+        _report_files(examined, feed, f"{output_dir}/reports/files/{feed.name}", strict_headers)
+        return as_raw_orders(examined)
 
     require_apart(spark, input_dir, output_dir)
     raw_web, raw_catalog = in_parallel(spark, *(partial(read_feed, feed) for feed in FEEDS))
@@ -57,3 +66,21 @@ def run_orders_etl(
         partial(load_warehouse, orders, master, Warehouse(spark, f"{output_dir}/warehouse")),
     )
     return added
+
+
+def _report_files(examined: DataFrame, feed: Feed, path: str, strict_headers: bool) -> None:
+    """Write the health of a feed's files. A feed without any line is an error.
+
+    Loads are insert-only, so orders loaded while the other feed was missing would keep their
+    unresolved customers for good.
+    """
+    seen = Observation()
+    figures = [F.count("*").alias("files"), F.count_if(~F.col("header_ok")).alias("unusual")]
+    write_csv(summarize_files(examined).observe(seen, *figures), path)
+    if not seen.get["files"]:
+        raise FileNotFoundError(f"There are no {feed.name} order files")
+    if unusual := seen.get["unusual"]:
+        message = f"{unusual} {feed.name} files have an unusual header; see {path}"
+        if strict_headers:
+            raise ValueError(message)
+        logger.warning(message)

@@ -16,10 +16,11 @@ from cleanmart.operators.lines import find_unbalanced_quotes, patch_lines
 from cleanmart.operators.ordering import stack_and_number
 from cleanmart.plans.cleaning import DEFAULT_RULES, CleaningRules
 from cleanmart.plans.reviewed import clean_catalog_orders_reviewed, clean_web_orders_reviewed
-from cleanmart.plans.staging import stage_master, stage_order_records
+from cleanmart.plans.staging import stage_master, stage_patched_records
 from cleanmart.sources.csv_files import write_csv, write_csv_quoted
-from cleanmart.sources.feeds import FEEDS, WEB, Feed, as_raw_orders, read_feed_lines
+from cleanmart.sources.feeds import FEEDS, WEB, Feed, as_raw_orders
 from cleanmart.sources.products import PRODUCT_COLUMNS
+from cleanmart.sources.text_files import number_lines, scan_lines
 
 logger = logging.getLogger(__name__)
 
@@ -50,20 +51,29 @@ def run_reviewed_export(
     ``input_dir`` is laid out as for ``run_orders_etl``. ``output_dir/export`` receives both cleaned
     feeds, all orders and the master. ``output_dir/reports`` shows what still needs attention:
     unbalanced quotes, codes that the master lacks, and the rows per channel.
+
+    One feed's folder may be empty. If both feeds have a file of one name, a patch must tell which
+    it means, as in ``catalog/orders.txt``.
     """
 
+    def read_feed(feed: Feed) -> DataFrame:
+        return number_lines(scan_lines(spark, f"{input_dir}/{feed.name}"))
+
     def clean_feed(feed: Feed) -> DataFrame:
-        lines = patch_lines(read_feed_lines(spark, input_dir, feed), patches)
+        own_name = F.regexp_replace("file_name", f"^{feed.name}/", "")
+        lines = patch_lines(raw[feed], patches.withColumn("file_name", own_name))
         quotes_report = f"{output_dir}/reports/unbalanced_quotes/{feed.name}"
         records, _ = in_parallel(
             spark,
-            partial(stage_order_records, lines, feed, output_dir),
+            partial(stage_patched_records, lines, feed, output_dir),
             partial(write_csv, find_unbalanced_quotes(lines), quotes_report),
         )
         clean = clean_web_orders_reviewed if feed is WEB else clean_catalog_orders_reviewed
         return checkpoint(clean(as_raw_orders(records), dictionary, rules))
 
     require_apart(spark, input_dir, output_dir)
+    raw = dict(zip(FEEDS, in_parallel(spark, *(partial(read_feed, feed) for feed in FEEDS))))
+    _refuse_ambiguous(patches, *raw.values())
     web, catalog = in_parallel(spark, *(partial(clean_feed, feed) for feed in FEEDS))
     orders = stack_and_number([web, catalog], "row_no").select(*EXPORT_COLUMNS)
     master = stage_master(spark, master_path or f"{input_dir}/products", output_dir)
@@ -79,3 +89,11 @@ def run_reviewed_export(
     in_parallel(spark, *writes)
     logger.info("Wrote %s to %s", ", ".join(outputs), output_dir)
     return orders
+
+
+def _refuse_ambiguous(patches: DataFrame, *feeds: DataFrame) -> None:
+    tables = [patches.dropna(subset="new_text"), *feeds]
+    named = [table.select("file_name", F.lit(1 << bit).alias("bit")) for bit, table in enumerate(tables)]
+    seen = union_sources(*named).groupBy("file_name").agg(F.bit_or("bit").alias("tables"))
+    if shared := seen.where(F.bit_count("tables") == len(tables)).first():
+        raise ValueError(f"Both feeds have {shared.file_name}; patch it as <feed>/<file name>")

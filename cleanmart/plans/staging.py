@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cleanmart.checkpoints import checkpoint, scratch_scope
 from cleanmart.filesystem import require_apart
-from cleanmart.operators.lines import LINE_KEY, patch_lines
+from cleanmart.operators.lines import LINE_KEY, patch_lines, repair_lines
 from cleanmart.sources.csv_files import read_csv, write_csv
 from cleanmart.sources.feeds import (
     Feed,
+    data_lines,
+    examine_lines,
     malformed_lines,
-    parse_order_lines,
     repair_feed_lines,
-    stage_records,
 )
 from cleanmart.sources.products import (
     PRODUCT_COLUMNS,
@@ -23,7 +25,7 @@ from cleanmart.sources.products import (
     read_master,
 )
 from cleanmart.sources.tables import write_stage
-from cleanmart.sources.text_files import read_lines, write_lines
+from cleanmart.sources.text_files import number_lines, read_lines, scan_lines, write_lines
 
 
 @scratch_scope()
@@ -40,13 +42,20 @@ def stage_patched_lines(lines: DataFrame, patches: DataFrame, target: str) -> Da
     return patched
 
 
-def stage_order_records(lines: DataFrame, feed: Feed, output_dir: str) -> DataFrame:
-    """Parse a feed's lines into ``records/<feed>``; malformed ones go to ``quarantine/<feed>``."""
-    return stage_records(
-        parse_order_lines(lines.select(*LINE_KEY, "line_text"), feed),
-        f"{output_dir}/records/{feed.name}",
-        f"{output_dir}/quarantine/{feed.name}",
-    )
+def stage_order_records(spark: SparkSession, source: str, feed: Feed, output_dir: str) -> DataFrame:
+    """Repair and parse a feed's files in one scan, and return all their examined lines.
+
+    They are written to ``records/<feed>``, and the malformed ones also to ``quarantine/<feed>``.
+    """
+    examined = examine_lines(repair_lines(scan_lines(spark, source), feed.line_repairs), feed)
+    save = partial(write_stage, path=f"{output_dir}/records/{feed.name}")
+    return _quarantined(number_lines(examined, save), feed, output_dir)
+
+
+def stage_patched_records(lines: DataFrame, feed: Feed, output_dir: str) -> DataFrame:
+    """``stage_order_records`` of numbered lines that were mended by hand instead."""
+    staged = write_stage(examine_lines(lines, feed), f"{output_dir}/records/{feed.name}")
+    return _quarantined(staged, feed, output_dir)
 
 
 @scratch_scope()
@@ -68,3 +77,8 @@ def stage_master(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
     if holds_price_lists(spark, path):
         return master_from_price_lists(stage_product_files(spark, path, output_dir))
     return read_master(spark, path)
+
+
+def _quarantined(examined: DataFrame, feed: Feed, output_dir: str) -> DataFrame:
+    write_stage(malformed_lines(data_lines(examined)), f"{output_dir}/quarantine/{feed.name}")
+    return examined

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from cleanmart.checkpoints import scratch_folder
 from cleanmart.operators import lines
-from cleanmart.plans import staging
+from cleanmart.plans import intake, staging
 from cleanmart.queries.inputs import archived_lines, for_each_feed, restore_files
 from cleanmart.sources import csv_files
 from cleanmart.sources.datasets import ORDER_FIELDS, read_dataset
-from cleanmart.sources.feeds import CATALOG, WEB, Feed, audit_order_files, repair_feed_lines
+from cleanmart.sources.feeds import CATALOG, WEB, Feed, audit_order_files, data_lines
 from cleanmart.sources.text_files import read_lines
 
 
@@ -37,13 +37,19 @@ def read_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     output_dir = scratch_folder(spark, "stage")
 
     def read_feed(feed: Feed) -> DataFrame:
-        repaired = repair_feed_lines(read_lines(spark, f"{landing}/{feed.name}"), feed)
-        return staging.stage_order_records(repaired, feed, output_dir)
+        source = f"{landing}/{feed.name}"
+        return data_lines(staging.stage_order_records(spark, source, feed, output_dir))
 
     records = for_each_feed(spark, read_feed)
     return records.select(*lines.LINE_KEY, "feed", "well_formed", *ORDER_FIELDS)
 
 
+def admit_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take order fields by heading and refuse incomplete files; return each line's verdict."""
+    landing = restore_files(spark, data_dir, WEB.name, CATALOG.name)
+    return intake.admit_order_files(spark, landing, scratch_folder(spark, "intake"))
+
+
 def find_unbalanced_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the raw lines with an odd number of double quotes, which would derail a CSV reader."""
     return lines.find_unbalanced_quotes(read_dataset(spark, data_dir, "feed_lines"))

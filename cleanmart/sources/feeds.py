@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cleanmart.functions.dates import DAY_FIRST, MONTH_YEAR_DAY, Layout
 from cleanmart.functions.delimited import field_value, is_well_quoted, split_fields
 from cleanmart.functions.text import is_blank, normalize_label
+from cleanmart.functions.values import ColumnOrName
 from cleanmart.operators.lines import LINE_KEY, fix_header_delimiter, repair_lines
 from cleanmart.sources.datasets import ORDER_FIELDS
-from cleanmart.sources.tables import write_stage
-from cleanmart.sources.text_files import read_lines, with_position
 
 # The headings of an order file, upper-cased.
 ORDER_HEADINGS = ["ID", "INV", "DATE", "CATALOG", "PCODE", "QTY", "CUSTNUM"]
@@ -68,35 +67,40 @@ CATALOG = Feed(
 FEEDS = (WEB, CATALOG)
 
 
-def read_feed_lines(spark: SparkSession, input_dir: str, feed: Feed) -> DataFrame:
-    """Read the files in ``<input_dir>/<feed name>``. A feed without any line is an error.
-
-    Loads are insert-only, so orders loaded while the other feed was missing would keep their
-    unresolved customers for good.
-    """
-    path = f"{input_dir}/{feed.name}"
-    lines = read_lines(spark, path)
-    if lines.isEmpty():
-        raise FileNotFoundError(f"No {feed.name} order files in {path}")
-    return lines
-
-
 def repair_feed_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Mend a feed's known damage: a comma-separated header, and its ``line_repairs``."""
     return repair_lines(fix_header_delimiter(lines, ",", feed.separator), feed.line_repairs)
 
 
-def parse_order_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Add ``well_formed`` and the seven raw fields to each line that is neither header nor blank.
+def examine_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Add ``blank``, ``usual_header``, ``well_formed`` and the seven raw fields to every line.
 
-    A line is malformed if it is badly quoted or has too many fields; its fields are then all null.
+    A line is malformed if it is badly quoted or has too many fields. Its fields are then all null,
+    and only then is its ``line_text`` kept. This needs no line numbers, so it can run in the scan.
     """
-    split = _split_order_lines(lines.where((F.col("line_no") > 1) & ~is_blank("line_text")), feed)
-    values = {
-        name: F.when(F.col("well_formed"), field_value("fields", position))
-        for position, name in enumerate(ORDER_FIELDS)
-    }
-    return split.withColumns(values).drop("fields")
+    well_quoted = is_well_quoted("line_text", "fields", feed.separator)
+    well_formed = F.col("well_formed")
+    # The search for one heading spares nearly all lines the comparison of all of them.
+    suspect = F.upper(F.replace("line_text", F.lit('"'))).contains(ORDER_HEADINGS[-1])
+    values = {name: field_value("fields", place) for place, name in enumerate(ORDER_FIELDS)}
+    return (
+        lines.withColumn("fields", split_fields("line_text", feed.separator))
+        .withColumn("well_formed", well_quoted & (F.size("fields") <= len(ORDER_FIELDS)))
+        .withColumns(
+            {
+                "blank": is_blank("line_text"),
+                "usual_header": suspect & (headings_of("line_text") == F.lit(ORDER_HEADINGS)),
+                "line_text": F.when(~well_formed, F.col("line_text")),
+                **{name: F.when(well_formed, value) for name, value in values.items()},
+            }
+        )
+        .drop("fields")
+    )
+
+
+def data_lines(examined: DataFrame) -> DataFrame:
+    """The numbered results of ``examine_lines`` that are neither header nor blank."""
+    return examined.where((F.col("line_no") > 1) & ~F.col("blank")).drop("blank", "usual_header")
 
 
 def malformed_lines(parsed: DataFrame, *keep: str) -> DataFrame:
@@ -104,40 +108,29 @@ def malformed_lines(parsed: DataFrame, *keep: str) -> DataFrame:
     return parsed.where(~F.col("well_formed")).select(*keep, *LINE_KEY, "line_text")
 
 
-def stage_records(parsed: DataFrame, records_path: str, quarantine_path: str) -> DataFrame:
-    """Write parsed lines, quarantine the malformed ones, and return all of them as written."""
-    slim = parsed.withColumn("line_text", F.when(~F.col("well_formed"), F.col("line_text")))
-    staged = write_stage(slim, records_path)
-    write_stage(malformed_lines(staged), quarantine_path)
-    return staged.drop("line_text")
+def as_raw_orders(examined: DataFrame) -> DataFrame:
+    """The well-formed records as raw order rows, with ``row_no`` in file and line order."""
+    return data_lines(examined).where("well_formed").select("row_no", *ORDER_FIELDS)
 
 
-def as_raw_orders(parsed: DataFrame) -> DataFrame:
-    """The well-formed records as raw order rows, with ``row_no`` in file and line order."""
-    return with_position(parsed.where("well_formed"), "row_no").select("row_no", *ORDER_FIELDS)
+def headings_of(header: ColumnOrName) -> Column:
+    """The headings of an order file, unquoted, stripped and in upper case."""
+    return F.transform(F.split(F.replace(header, F.lit('"')), "[,;]"), normalize_label)
 
 
 def audit_order_files(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Per file: whether the header is as expected, and what became of the other lines."""
-    is_data, blank, usable = F.col("line_no") > 1, is_blank("line_text"), F.col("well_formed")
-    headings = F.split(F.replace("line_text", F.lit('"')), "[,;]")
-    expected = F.transform(headings, normalize_label) == F.lit(ORDER_HEADINGS)
-    checked = lines.withColumn("header_ok", ~is_data & expected)
-    return (
-        _split_order_lines(repair_feed_lines(checked, feed), feed)
-        .groupBy("file_name")
-        .agg(
-            F.bool_or("header_ok").alias("header_ok"),
-            F.count_if(is_data).alias("data_lines"),
-            F.count_if(is_data & blank).alias("blank_lines"),
-            F.count_if(is_data & F.col("repaired")).alias("repaired_lines"),
-            F.count_if(is_data & ~blank & ~usable).alias("malformed_lines"),
-            F.count_if(is_data & ~blank & usable).alias("records"),
-        )
+    """Per raw file: whether the header is as expected, and what becomes of the other lines."""
+    return summarize_files(examine_lines(repair_lines(lines, feed.line_repairs), feed))
+
+
+def summarize_files(examined: DataFrame) -> DataFrame:
+    """``audit_order_files`` of lines that are repaired and examined already."""
+    is_data, blank, usable = F.col("line_no") > 1, F.col("blank"), F.col("well_formed")
+    return examined.groupBy("file_name").agg(
+        F.bool_or(~is_data & F.col("usual_header")).alias("header_ok"),
+        F.count_if(is_data).alias("data_lines"),
+        F.count_if(is_data & blank).alias("blank_lines"),
+        F.count_if(is_data & F.col("repaired")).alias("repaired_lines"),
+        F.count_if(is_data & ~blank & ~usable).alias("malformed_lines"),
+        F.count_if(is_data & ~blank & usable).alias("records"),
     )
-
-
-def _split_order_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    split = lines.withColumn("fields", split_fields("line_text", feed.separator))
-    well_quoted = is_well_quoted("line_text", "fields", feed.separator)
-    return split.withColumn("well_formed", well_quoted & (F.size("fields") <= len(ORDER_FIELDS)))

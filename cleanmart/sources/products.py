@@ -48,7 +48,7 @@ def parse_product_lines(lines: DataFrame) -> DataFrame:
 
     rows = split.where((F.col("line_no") > 1) & ~is_blank("line_text"))
     well_formed = well_quoted & (F.size("fields") <= F.size("headings"))
-    return lookup(rows, headers, "file_name").select(
+    return lookup(rows, headers, "file_name", salt_by="line_no").select(
         *LINE_KEY, "line_text", well_formed.alias("well_formed"), *_product_columns(field)
     )
 

@@ -1,67 +1,100 @@
 """UTF-8 text files as rows of ``(file_name, line_no, line_text)``.
 
-Files of any size are read and written in parallel. One task writes one physical file, so a written
-file is a folder of consecutive chunks, ``file_name=<name>/first_line=<n>/``. Reading accepts those
-and plain files alike; names must be unique within the folder that is read.
+A file's name is its path within the folder that is read. Files of any size are read and written in
+parallel. One task writes one physical file, so a written file is a folder of consecutive chunks,
+``file_name=<name>/first_line=<n>/``. A name that cannot be part of a folder's name is replaced there
+by a hash, and kept in the table ``_names``. Reading accepts chunks and plain files alike.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import itertools
+import logging
+import re
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import NamedTuple
+from urllib.parse import unquote, urlsplit
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from cleanmart.checkpoints import checkpoint
+from cleanmart.checkpoints import BYTES_PER_FIELD, Measured, scratch_table
+from cleanmart.filesystem import UPLOADING, hidden_entries, locate
 from cleanmart.operators.ordering import place_in_partition, running_total
 from cleanmart.operators.skew import lookup
-from cleanmart.sources.tables import stream_reader
+from cleanmart.sources.tables import literal_table, stream_reader
+
+logger = logging.getLogger(__name__)
 
 _TEXT_SCHEMA = "value string"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-_CHUNK_PATH = r"/file_name=([^/]+)/first_line=(\d+)/[^/]+$"
+_CHUNK_PATH = re.compile(r"(.*)file_name=([^/]+)/first_line=(\d+)/[^/]+", re.DOTALL)
+_NAMES_TABLE = "_names"
+_HASHED = "~"
+# Escaping can triple a name, and a folder's name may have 255 bytes.
+_MAX_NAME_BYTES = 80
+
+
+class _Split(NamedTuple):
+    """A run of lines that one task scanned. The first three fields put splits in line order."""
+
+    file_name: str
+    first_line: int
+    start: int
+    path: str
+    lines: int
+    first_slot: int
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a file or folder. Lines count from 1 in each file, and may end in LF or CRLF."""
+    return number_lines(scan_lines(spark, path)).drop("row_no")
+
+
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line_text`` and its ``origin``. Parse it row by row, then pass it to ``number_lines``."""
     text = spark.read.schema(_TEXT_SCHEMA).text(path, recursiveFileLookup=True)
-    return number_lines(_with_split(text))
+    return _with_origin(text, path)
 
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Watch a folder for new files. Pass each batch to ``number_lines``."""
-    return _with_split(stream_reader(spark, _TEXT_SCHEMA).text(path, recursiveFileLookup=True))
+    """Watch a folder for new files. Each batch is like a result of ``scan_lines``."""
+    return _with_origin(stream_reader(spark, _TEXT_SCHEMA).text(path, recursiveFileLookup=True), path)
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Turn the ``path`` and ``split`` of freshly scanned lines into ``file_name`` and ``line_no``.
+def number_lines(
+    scanned: DataFrame, save: Callable[[DataFrame], DataFrame] = partial(scratch_table, label="lines")
+) -> DataFrame:
+    """Replace the ``origin`` of all scanned lines by ``file_name``, ``line_no`` and ``row_no``.
 
-    The scan yields each split's lines in order, so a line's number is its place in its split plus
-    the lines of the file's earlier splits. Only one count per split is shuffled.
+    ``row_no`` counts through all files in the order of their names. A scan yields each split's lines
+    in order, so both numbers follow from a line's place once the rows are saved. One count per split
+    is collected, which is what Spark holds anyway to plan the scan.
     """
-    placed = checkpoint(scanned.withColumn("slot", F.monotonically_increasing_id()))
-    splits = placed.groupBy("path", "split").agg(
-        F.count("*").alias("lines"), F.max("slot").alias("last_slot")
-    )
-    lines_so_far = F.sum("lines").over(Window.partitionBy("path").orderBy("split"))
-    last_line_no = _first_line_no(F.col("path")) + lines_so_far - 1
-    offsets = splits.select(
-        "path",
-        "split",
-        _file_name(F.col("path")).alias("file_name"),
-        (last_line_no - F.col("last_slot")).alias("offset"),
-    )
-    others = [name for name in scanned.columns if name not in ("path", "split")]
-    return lookup(placed, offsets, ["path", "split"]).select(
-        "file_name", (F.col("slot") + F.col("offset")).alias("line_no"), *others
+    spark = scanned.sparkSession
+    saved = save(scanned.withColumn("slot", F.monotonically_increasing_id()))
+    counted = saved.groupBy("origin").agg(F.count("*"), F.min("slot")).collect()
+    offsets = list(_offsets(sorted(_identify(spark, counted))))
+    columns = "path string, start bigint, file_name string, to_line bigint, to_row bigint"
+    size = sum(len((path + name).encode()) + 5 * BYTES_PER_FIELD for path, _, name, *_ in offsets)
+    table = Measured(literal_table(spark, offsets, columns), len(offsets), size)
+    located = saved.select("*", "origin.path", "origin.start")
+    return lookup(located, table, ["path", "start"], salt_by="slot").select(
+        "file_name",
+        (F.col("slot") + F.col("to_line")).alias("line_no"),
+        (F.col("slot") + F.col("to_row")).alias("row_no"),
+        *scanned.drop("origin").columns,
     )
 
 
 def with_position(lines: DataFrame, name: str) -> DataFrame:
-    """Add one unique number that sorts the lines by file name, then by line number."""
-    files = checkpoint(lines.groupBy("file_name").agg(F.max("line_no").alias("lines")))
+    """Add one unique number that sorts any stored lines by file name, then by line number."""
+    files = lines.groupBy("file_name").agg(F.max("line_no").alias("lines"))
     totals = running_total(files, ["file_name"], "lines", "total")
     earlier = totals.selectExpr("file_name", "total - lines AS _earlier")
-    position = F.col("_earlier") + F.col("line_no")
-    return lookup(lines, earlier, "file_name").withColumn(name, position).drop("_earlier")
+    placed = lookup(lines, earlier, "file_name", salt_by="line_no")
+    return placed.withColumn(name, F.col("_earlier") + F.col("line_no")).drop("_earlier")
 
 
 def write_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -71,38 +104,87 @@ def write_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
     # Readers swallow one byte order mark at the start of a chunk, so one that is text is doubled.
     text = F.col("line_text")
     swallowed = (F.col("line_no") == F.col("first_line")) & text.startswith(_BYTE_ORDER_MARK)
-    (
-        lines.select("file_name", "line_no", "line_text")
+    chunks = (
+        lines.select(_folder_name().alias("file_name"), "line_no", "line_text")
         .repartitionByRange("file_name", "line_no")
         .sortWithinPartitions("file_name", "line_no")
         .withColumn("first_line", first_line)
         .withColumn("line_text", F.concat_ws("", F.when(swallowed, _BYTE_ORDER_MARK), text))
         .sortWithinPartitions("file_name", "first_line", "line_no")
         .drop("line_no")
-        .write.mode(mode)
-        .options(maxRecordsPerFile=0, partitionOverwriteMode="static")
-        .partitionBy("file_name", "first_line")
-        .text(path)
     )
 
-
-def _with_split(text: DataFrame) -> DataFrame:
-    return text.selectExpr(
-        "_metadata.file_path AS path", "_metadata.file_block_start AS split", "value AS line_text"
+    def write(rows: DataFrame, mode: str) -> None:
+        writer = rows.write.options(maxRecordsPerFile=0, partitionOverwriteMode="static")
+        writer.mode(mode).partitionBy("file_name", "first_line").text(path)
+
+    names = lines.where(F.col("line_no") == 1).select(_folder_name().alias("folder"), "file_name")
+    hashed = names.where("folder != file_name")
+    if hashed.isEmpty():
+        write(chunks, mode)
+    else:
+        # The names go into the folder first, so that a stream never meets a chunk without its name.
+        write(chunks.limit(0), mode)
+        hashed.write.parquet(f"{path}/{_NAMES_TABLE}", mode="append")
+        write(chunks, "append")
+
+
+def _folder_name() -> Column:
+    """The names that Spark reserves, for uploads and for null, both end in an underscore."""
+    name = F.col("file_name")
+    plain = F.octet_length(name).between(1, _MAX_NAME_BYTES) & ~name.endswith("_")
+    return F.when(plain & ~name.startswith(_HASHED), name).otherwise(
+        F.concat(F.lit(_HASHED), F.md5(name))
     )
 
 
-def _file_name(path: Column) -> Column:
-    # A path is escaped as a URI, and the name in a chunk's folder once more by Spark.
-    chunked = _unescape(_unescape(F.regexp_extract(path, _CHUNK_PATH, 1)))
-    plain = _unescape(F.substring_index(path, "/", -1))
-    return F.when(path.rlike(_CHUNK_PATH), chunked).otherwise(plain)
-
-
-def _first_line_no(path: Column) -> Column:
-    stated = F.regexp_extract(path, _CHUNK_PATH, 2).cast("bigint")
-    return F.when(path.rlike(_CHUNK_PATH), stated).otherwise(1)
+def _with_origin(text: DataFrame, path: str) -> DataFrame:
+    """Note each line's file and split, and how many folders deep the names begin."""
+    _refuse_hidden_files(text.sparkSession, path)
+    folders = locate(text.sparkSession, path)[1].toUri().getPath().rstrip("/").split("/")
+    depth = len(list(itertools.takewhile(lambda name: not set(name) & set("*?[{"), folders)))
+    return text.selectExpr(
+        f"""named_struct(
+            'path', _metadata.file_path, 'start', _metadata.file_block_start, 'depth', {depth}
+        ) AS origin""",
+        "value AS line_text",
+    )
 
 
-def _unescape(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def _refuse_hidden_files(spark: SparkSession, path: str) -> None:
+    """Spark passes over certain names without a word, which would lose their lines."""
+    hidden = [found for found in hidden_entries(spark, path) if not found.endswith(f"/{_NAMES_TABLE}")]
+    if uploading := [found for found in hidden if found.endswith(UPLOADING)]:
+        logger.warning("Left for a later run, as they are still being copied: %s", uploading)
+    if unreadable := [found for found in hidden if found not in uploading]:
+        raise ValueError(f"Spark cannot read names that begin with _ or a dot; rename {unreadable}")
+
+
+def _identify(spark: SparkSession, counted: list[Row]) -> Iterator[_Split]:
+    """Work out which file, and which chunk of it, each split belongs to."""
+    stored_names: dict[str, str] = {}
+    for (path, start, depth), lines, first_slot in counted:
+        parts = unquote(urlsplit(path).path).split("/")
+        name, first_line = "/".join(parts[depth:] or parts[-1:]), 1
+        if chunk := _CHUNK_PATH.fullmatch(name):
+            written, first_line = unquote(chunk[2]), int(chunk[3])
+            if written.startswith(_HASHED) and written not in stored_names:
+                folder = _CHUNK_PATH.fullmatch(unquote(path))[1]
+                stored_names.update(spark.read.parquet(folder + _NAMES_TABLE).collect())
+            name = chunk[1] + stored_names.get(written, written)
+        yield _Split(name, first_line, start, path, lines, first_slot)
+
+
+def _offsets(splits: list[_Split]) -> Iterator[tuple[str, int, str, int, int]]:
+    """For each split, what to add to a slot to get the line's number and the row's."""
+    row_no = 1
+    for name, parts in itertools.groupby(splits, key=lambda split: split.file_name):
+        line_no = 1
+        for split in parts:
+            if split.start == 0:
+                if split.first_line < line_no:
+                    raise ValueError(f"Line {split.first_line} of {name} is there twice")
+                line_no = split.first_line
+            yield split.path, split.start, name, line_no - split.first_slot, row_no - split.first_slot
+            line_no += split.lines
+            row_no += split.lines

@@ -8,21 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanmart.checkpoints import checkpoint
 from cleanmart.concurrency import in_parallel
 from cleanmart.functions.text import normalize_code
 from cleanmart.operators.columns import tag_source
-from cleanmart.operators.lines import LINE_KEY
+from cleanmart.operators.lines import LINE_KEY, repair_lines
 from cleanmart.operators.ordering import union_sources
 from cleanmart.operators.snapping import snap_to_master
 from cleanmart.sources.datasets import ORDER_FIELDS, RAW_ORDERS
-from cleanmart.sources.feeds import (
-    FEEDS,
-    Feed,
-    malformed_lines,
-    parse_order_lines,
-    repair_feed_lines,
-)
+from cleanmart.sources.feeds import FEEDS, Feed, data_lines, examine_lines, malformed_lines
 from cleanmart.sources.text_files import number_lines, stream_lines
 from cleanmart.streaming.runner import BatchedTable, run_available, stream_raw_orders
 
@@ -40,13 +33,12 @@ def ingest_order_files(spark: SparkSession, landing: str, output_dir: str) -> Da
     history = BatchedTable(spark, f"{output_dir}/history", RECORD_COLUMNS)
     quarantine = BatchedTable(spark, f"{output_dir}/quarantine", QUARANTINE_COLUMNS)
 
-    def parse(lines: DataFrame, feed: Feed) -> DataFrame:
-        own = lines.where(F.col("feed") == feed.name)
-        return parse_order_lines(repair_feed_lines(own, feed), feed)
+    def watch(feed: Feed) -> DataFrame:
+        lines = repair_lines(stream_lines(spark, f"{landing}/{feed.name}"), feed.line_repairs)
+        return tag_source(examine_lines(lines, feed), "feed", feed.name)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = number_lines(batch)
-        parsed = checkpoint(union_sources(*(parse(lines, feed) for feed in FEEDS)))
+        parsed = data_lines(number_lines(batch))
         records = parsed.where("well_formed").select("feed", *LINE_KEY, *ORDER_FIELDS)
         in_parallel(
             spark,
@@ -54,11 +46,7 @@ def ingest_order_files(spark: SparkSession, landing: str, output_dir: str) -> Da
             lambda: quarantine.write(malformed_lines(parsed, "feed"), batch_id),
         )
 
-    streams = [
-        tag_source(stream_lines(spark, f"{landing}/{feed.name}"), "feed", feed.name)
-        for feed in FEEDS
-    ]
-    run_available(union_sources(*streams), f"{output_dir}/progress", write_batch)
+    run_available(union_sources(*map(watch, FEEDS)), f"{output_dir}/progress", write_batch)
     return history.read().drop("batch_id")
 
 
