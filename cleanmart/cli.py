@@ -15,6 +15,7 @@ from cleanmart.checkpoints import checkpoint, scratch_scope
 from cleanmart.filesystem import path_exists
 from cleanmart.operators import entities, profiling
 from cleanmart.plans.cleaning import CleaningRules
+from cleanmart.plans.intake import admit_order_files
 from cleanmart.plans.orders_etl import run_orders_etl
 from cleanmart.plans.reviewed_export import run_reviewed_export
 from cleanmart.queries.catalog import all_queries
@@ -26,6 +27,7 @@ from cleanmart.sources.products import read_master
 from cleanmart.sources.tables import literal_table, write_stage
 from cleanmart.streaming.ingest import ingest_order_files
 from cleanmart.streaming.loads import load_files_incrementally, load_incrementally
+from cleanmart.warehouse import maintenance
 from cleanmart.warehouse.checks import check_constraints
 from cleanmart.warehouse.load import init_warehouse, load_warehouse
 from cleanmart.warehouse.publish import publish_warehouse
@@ -46,9 +48,15 @@ def main(argv: Sequence[str] | None = None) -> int:
         return args.job(SparkSession.getActiveSession() or build_session(), args) or 0
 
 
+def admit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rearrange order files by their headings, and refuse those that lack a column."""
+    admit_order_files(spark, args.input, args.output, args.strict)
+
+
 def etl(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean raw order files and load them into the warehouse."""
-    print(json.dumps(run_orders_etl(spark, args.input, args.output, args.products, _rules(args))))
+    folders = args.input, args.output, args.products
+    print(json.dumps(run_orders_etl(spark, *folders, _rules(args), args.strict)))
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -92,6 +100,23 @@ def check(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0 if violations.isEmpty() else 1
 
 
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the facts into few files for each channel and year."""
+    print(json.dumps(maintenance.compact_facts(_existing_warehouse(spark, args.warehouse))))
+
+
+def merge_customers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the customers that are stored under the same or a similar name."""
+    warehouse = _existing_warehouse(spark, args.warehouse)
+    print(json.dumps(maintenance.merge_customers(warehouse, args.cutoff)))
+
+
+def repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Set aside orphaned and twice loaded facts, and add missing dates and products."""
+    warehouse = _existing_warehouse(spark, args.warehouse)
+    print(json.dumps(maintenance.repair_warehouse(warehouse, read_master(spark, args.products))))
+
+
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send a SQL database the warehouse rows that it lacks."""
     database = Database(spark, args.url, json.load(args.properties) if args.properties else {})
@@ -129,7 +154,12 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(path)
         return command
 
-    _add_rules(add(etl, "input", "output")).add_argument("--products", help=MASTER_HELP)
+    command = add(admit, "input", "output")
+    command.add_argument("--strict", action="store_true", help="fail if a file is refused")
+
+    command = _add_rules(add(etl, "input", "output"))
+    command.add_argument("--products", help=MASTER_HELP)
+    command.add_argument("--strict", action="store_true", help="fail on an unusual header")
 
     command = _add_rules(add(export, "input", "output"))
     command.add_argument("--products", help=MASTER_HELP)
@@ -144,6 +174,9 @@ def _parser() -> argparse.ArgumentParser:
     add(init, "warehouse")
     add(load, "orders", "warehouse").add_argument("--products", required=True, help=MASTER_HELP)
     add(check, "warehouse", "output")
+    add(compact, "warehouse")
+    add(merge_customers, "warehouse").add_argument("--cutoff", type=int, default=85)
+    add(repair, "warehouse").add_argument("--products", required=True, help=MASTER_HELP)
 
     command = add(publish, "warehouse", "url")
     command.add_argument("--foreign-keys", action="store_true", help="create tables with them")

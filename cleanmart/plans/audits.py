@@ -25,7 +25,7 @@ def orders_by_channel_category(*cleaned: DataFrame) -> DataFrame:
         F.count("*").alias("line_count"),
         F.count_distinct("inv").alias("invoice_count"),
         F.count_distinct("pcode").alias("product_count"),
-        F.try_sum("qty").alias("total_qty"),
+        F.sum(F.col("qty").cast("decimal(38,0)")).cast("bigint").alias("total_qty"),
     )
 
 

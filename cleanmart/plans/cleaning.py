@@ -141,7 +141,7 @@ def clean_web_orders(
             cutoff=rules.name_cutoff,
             approximate=rules.approximate_names,
         )
-    return tag_source(repair_columns(orders, repairs), "origen", WEB.channel)
+    return tag_source(repair_columns(orders, repairs, "row_no"), "origen", WEB.channel)
 
 
 def repair_catalog_orders(
@@ -157,10 +157,11 @@ def repair_catalog_orders(
     repairs = _product_repairs(CATALOG, master, rules)
     imputed, customers = in_parallel(
         raw.sparkSession,
-        lambda: impute_by_mode(repair_columns(orders, repairs), "category", key="pcode"),
+        lambda: impute_by_mode(repair_columns(orders, repairs, "row_no"), "category", key="pcode"),
         lambda: measure(singleton_corrections(orders, "custnum", key="inv", order="row_no")),
     )
-    return dedup_by_key(apply_corrections(imputed, "custnum", customers), ORDER_CONTENT, "row_no")
+    repaired = apply_corrections(imputed, "custnum", customers, salt_by="row_no", keys_from=orders)
+    return dedup_by_key(repaired, ORDER_CONTENT, "row_no")
 
 
 def clean_catalog_orders(

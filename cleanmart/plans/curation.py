@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from cleanmart.functions.delimited import quote_count
 from cleanmart.operators.columns import drop_incomplete
-from cleanmart.operators.entities import cluster_names
-from cleanmart.operators.frequencies import distinct_values, value_counts
+from cleanmart.operators.frequencies import value_counts
 from cleanmart.operators.joins import lookup_values
 from cleanmart.operators.lines import LINE_KEY
 from cleanmart.operators.skew import lookup
+from cleanmart.warehouse.maintenance import customer_survivors
 
 
 def audit_code_corrections(dictionary: DataFrame, codes: DataFrame, master: DataFrame) -> DataFrame:
@@ -61,22 +61,7 @@ def audit_line_patches(patches: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def find_duplicate_customers(customers: DataFrame, facts: DataFrame, cutoff: int = 85) -> DataFrame:
-    """The stored customers that could be merged into another, with the facts that would move.
-
-    The leading spelling of a name changes as a feed grows, and an insert-only load stores each new
-    leader as a new customer. The survivor is the oldest row with the leading spelling. Customers
-    known only by number are duplicates only if their numbers are equal.
-    """
-    named = customers.where(F.col("customer_name").rlike("[^0-9]"))
-    leaders = cluster_names(named, "customer_name", "customer_id", cutoff)
-    merged = lookup_values(customers, "customer_name", leaders, "leader").select(
-        *customers.columns, F.coalesce("leader", "customer_name").alias("survivor_name")
-    )
-    oldest = distinct_values(customers, "customer_name", order="customer_id")
-    duplicates = lookup_values(merged, "survivor_name", oldest, "survivor_id")
+    """The customers that ``maintenance.merge_customers`` would merge, and how many facts move."""
     fact_counts = value_counts(facts, "customer_id").toDF("customer_id", "fact_count")
-    return (
-        duplicates.where("customer_id != survivor_id")
-        .join(fact_counts, "customer_id", "left")
-        .fillna(0, "fact_count")
-    )
+    duplicates = customer_survivors(customers, cutoff)
+    return duplicates.join(fact_counts, "customer_id", "left").fillna(0, "fact_count")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cleanmart.checkpoints import checkpoint, scratch_folder, scratch_scope
+from cleanmart.checkpoints import checkpoint, saved_outside_scope, scratch_folder
 from cleanmart.concurrency import in_parallel
 from cleanmart.plans import audits, cleaning, integration, orders_etl, reviewed, reviewed_export
 from cleanmart.queries.inputs import product_master, raw_orders, restore_files
@@ -12,7 +12,6 @@ from cleanmart.sources.csv_files import write_csv, write_csv_quoted
 from cleanmart.sources.datasets import dataset_path, read_dataset
 from cleanmart.sources.feeds import CATALOG, WEB
 from cleanmart.sources.products import read_master
-from cleanmart.sources.tables import write_stage
 from cleanmart.warehouse.reports import with_dimensions
 from cleanmart.warehouse.schema import DIMENSIONS, FACTS, Warehouse
 
@@ -51,11 +50,11 @@ def run_reviewed_export(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@scratch_scope()
+@saved_outside_scope("cleaned")
 def clean_web_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the web feed with unified customers and repaired categories and codes."""
     raw, master = raw_orders(spark, data_dir, WEB), product_master(spark, data_dir)
-    return write_stage(cleaning.clean_web_orders(raw, master), scratch_folder(spark, "cleaned"))
+    return cleaning.clean_web_orders(raw, master)
 
 
 def clean_catalog_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,10 +132,10 @@ def compare_cleaning_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.compare_cleaning_variants(*variants)
 
 
-@scratch_scope()
+@saved_outside_scope("cleaned")
 def _clean_catalog(spark: SparkSession, data_dir: str, master_path: str) -> DataFrame:
     raw, master = raw_orders(spark, data_dir, CATALOG), read_master(spark, master_path)
-    return write_stage(cleaning.clean_catalog_orders(raw, master), scratch_folder(spark, "cleaned"))
+    return cleaning.clean_catalog_orders(raw, master)
 
 
 def _stage_cleaned_feeds(spark: SparkSession, data_dir: str, folder: str) -> list[DataFrame]:

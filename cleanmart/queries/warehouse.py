@@ -12,22 +12,27 @@ from cleanmart.concurrency import in_parallel
 from cleanmart.functions.values import replace_values
 from cleanmart.operators import loading
 from cleanmart.operators.frequencies import value_counts
+from cleanmart.operators.ordering import union_sources
 from cleanmart.queries.inputs import SNAPSHOTS, product_master, restore_warehouse
 from cleanmart.sources.database import session_database
 from cleanmart.sources.datasets import read_dataset
 from cleanmart.sources.tables import ParquetTable, literal_table, write_stage
-from cleanmart.warehouse import checks, conform, load, publish, reports
+from cleanmart.warehouse import checks, conform, load, maintenance, publish, reports
 from cleanmart.warehouse.schema import (
     CHANNELS,
     CUSTOMERS,
     DATES,
     FACTS,
     PRODUCTS,
+    QUARANTINED_FACTS,
     STAR,
     Warehouse,
     build_dim_channel,
 )
 
+# A load every half hour leaves this many files a day.
+LOADS_PER_DAY = 48
+
 
 def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Initialise an existing warehouse twice, harmlessly; return the channels and their facts."""
@@ -119,6 +124,46 @@ def backfill_product_attributes(spark: SparkSession, data_dir: str) -> DataFrame
     return write_stage(merged, scratch_folder(spark, PRODUCTS.name))
 
 
+def compact_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the facts as the many small files of frequent loads, compact them, return them."""
+    warehouse = restore_warehouse(spark, data_dir)
+    facts = read_dataset(spark, data_dir, "dw_facts")
+    rows_per_load = max(facts.count() // LOADS_PER_DAY, 1)
+    writer = facts.orderBy("id").write.option("maxRecordsPerFile", rows_per_load)
+    writer.parquet(warehouse.table(FACTS).path)
+    maintenance.compact_facts(warehouse)
+    order_year = F.expr(FACTS.partitions["order_year"]).alias("order_year")
+    return warehouse.read(FACTS).select(*facts.columns, order_year)
+
+
+def merge_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the staged orders, then merge repeated customers; return survivors and facts stacked."""
+    warehouse = restore_warehouse(spark, data_dir, *SNAPSHOTS)
+    load.load_warehouse(_staged(spark, data_dir), product_master(spark, data_dir), warehouse)
+    maintenance.merge_customers(warehouse)
+    customers = warehouse.read(CUSTOMERS)
+    facts = reports.with_dimensions(warehouse.read(FACTS), {CUSTOMERS: customers})
+    stacked = [
+        rows.selectExpr(f"'{spec.name}' AS table_name", f"{spec.key} AS id", *customers.columns)
+        for spec, rows in {CUSTOMERS: customers, FACTS: facts}.items()
+    ]
+    return union_sources(*stacked)
+
+
+def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the snapshot's keys; return each fact's outcome, and the dimensions of kept ones."""
+    warehouse = restore_warehouse(spark, data_dir, *SNAPSHOTS)
+    maintenance.repair_warehouse(warehouse, product_master(spark, data_dir))
+    dimensions = {
+        DATES: warehouse.read(DATES).select("date_id", "full_date"),
+        PRODUCTS: warehouse.read(PRODUCTS).select("product_id", "price", "supplier"),
+    }
+    kept = reports.with_dimensions(warehouse.read(FACTS), dimensions).select(
+        "id", F.lit(maintenance.KEPT).alias("outcome"), "full_date", "price", "supplier"
+    )
+    return union_sources(kept, warehouse.read(QUARANTINED_FACTS).selectExpr("id", "reason AS outcome"))
+
+
 def publish_warehouse_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the snapshot to the session's SQL database, load the staged orders, publish again.
 

@@ -2,56 +2,114 @@
 
 from __future__ import annotations
 
+import dataclasses
 import logging
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+import time
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from cleanmart.filesystem import path_exists
+from cleanmart.filesystem import holds_files, path_exists, rename
+from cleanmart.functions.values import quoted
 from cleanmart.operators.columns import ensure_columns
 
 logger = logging.getLogger(__name__)
 
+# Where a replaced table's files are kept, beside the table, until their owner deletes them.
+RETIRED_FOLDER = "_retired"
+# The most input that a stream takes into one batch, so that a backlog is worked off in parts.
+MAX_BATCH_BYTES = 256 << 30
+
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """An append-only table in a folder. It expects one writer at a time.
+    """A table in a folder, which grows by appends. It expects one writer at a time.
 
-    Files are sorted by ``sort_by``, so that filters on those columns skip most row groups.
+    ``partitions`` names subfolders by SQL expressions over the columns. Files are sorted by
+    ``sort_by``, so that filters on those columns skip most row groups.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     sort_by: Sequence[str] = ()
+    partitions: Mapping[str, str] = field(default_factory=dict)
 
     def create(self) -> None:
         """Write the empty table, unless it exists."""
+        self._finish_replacing()
         if not path_exists(self.spark, self.path):
-            self.append(literal_table(self.spark, [], self.schema))
-
-    def read(self) -> DataFrame:
-        """The rows stored at this moment. Later appends do not show in the result."""
-        return read_optional(self.spark, self.path, self.schema)
+            # A partitioned write of no rows would leave no file to tell the schema.
+            folder = "/".join([self.path, *(f"{name}=0" for name in self.partitions)])
+            literal_table(self.spark, [], self.schema).write.parquet(folder)
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The rows stored at this moment. Later appends do not show in the result.
+
+        ``where`` may also test the ``partitions``, and then only their files are opened.
+        """
+        self._finish_replacing()
+        folders = [StructField(name, LongType()) for name in self.partitions]
+        stored = read_optional(self.spark, self.path, StructType([*self.schema, *folders]))
+        if where is not None and self._is_partitioned():
+            return stored.where(where).drop(*self.partitions)
+        computed = self._with_partitions(stored)
+        return (computed if where is None else computed.where(where)).drop(*self.partitions)
 
     def append(self, df: DataFrame) -> int:
         """Add the table's columns of ``df``, and return the number of rows."""
-        rows = ensure_columns(df, self.schema)
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.sort_by)
+        self._finish_replacing()
+        layout = self if self._is_partitioned() else dataclasses.replace(self, partitions={})
         written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(self.path, mode="append")
+        rows = ensure_columns(df, self.schema).observe(written, F.count("*").alias("rows"))
+        layout._write(layout._with_partitions(rows))
         added = written.get["rows"]
         logger.info("Added %d rows to %s", added, self.path)
         return added
 
+    def replace(self, df: DataFrame, expected_rows: int) -> None:
+        """Make ``df``, which may read this table, its content, in few files for its size.
+
+        The new files are written beside the table and counted before any old one is touched. The
+        folders are then exchanged by renaming, and whoever next uses the table completes an
+        exchange that was interrupted. That needs a file system that renames folders atomically.
+        """
+        draft = dataclasses.replace(self, path=f"{self.path}.draft-{uuid.uuid4().hex}")
+        rows = self._with_partitions(ensure_columns(df, self.schema))
+        draft._write(rows.hint("rebalance", *self.partitions))
+        if (found := draft.read().count()) != expected_rows:
+            raise RuntimeError(f"{draft.path} has {found} rows instead of {expected_rows}")
+        rename(self.spark, draft.path, f"{self.path}.ready")
+        self._finish_replacing()
+
+    def _finish_replacing(self) -> None:
+        if path_exists(self.spark, ready := f"{self.path}.ready"):
+            if path_exists(self.spark, self.path):
+                parent, name = self.path.rsplit("/", 1)
+                rename(self.spark, self.path, f"{parent}/{RETIRED_FOLDER}/{name}-{time.time_ns()}")
+            rename(self.spark, ready, self.path)
+
+    def _is_partitioned(self) -> bool:
+        """A table that was begun without its partitions stays so, until it is replaced."""
+        return bool(self.partitions) and not holds_files(self.spark, self.path, "*.parquet")
+
+    def _with_partitions(self, rows: DataFrame) -> DataFrame:
+        computed = [f"{expression} AS {name}" for name, expression in self.partitions.items()]
+        return rows.selectExpr(*map(quoted, self.schema.names), *computed)
+
+    def _write(self, rows: DataFrame) -> None:
+        if order := [*self.partitions, *self.sort_by]:
+            rows = rows.sortWithinPartitions(*order)
+        rows.write.parquet(self.path, mode="append", partitionBy=list(self.partitions))
+
 
 def literal_table(
     spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str
@@ -74,7 +132,8 @@ def stream_reader(spark: SparkSession, schema: str) -> DataStreamReader:
 
     By default Spark skips a file that was last modified a week before the newest one it has seen.
     """
-    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    options = {"maxFileAge": "36500d", "maxBytesPerTrigger": MAX_BATCH_BYTES}
+    return spark.readStream.schema(schema).options(**options)
 
 
 def write_stage(df: DataFrame, path: str) -> DataFrame:

@@ -30,6 +30,7 @@ class TableSpec:
     max_lengths: dict[str, int] = field(default_factory=dict)
     parents: dict[str, TableSpec] = field(default_factory=dict)
     indexed: tuple[str, ...] = ()
+    partitions: dict[str, str] = field(default_factory=dict)
 
     @property
     def schema(self) -> StructType:
@@ -70,8 +71,13 @@ FACTS = TableSpec(
         "customer_id": CUSTOMERS,
     },
     indexed=("date_id", "product_pcode"),
+    partitions={
+        "channel": "sucursal_id",
+        "order_year": "date_id div 10000 - int(date_id % 10000 < 0)",
+    },
 )
 REJECTS = TableSpec("rejected_orders", f"{INTEGRATED_ORDERS}, reject_reason string", key="id")
+QUARANTINED_FACTS = TableSpec("quarantined_facts", f"{FACTS.columns}, reason string", key="id")
 
 DIMENSIONS = (DATES, PRODUCTS, CUSTOMERS, CHANNELS)
 STAR = (*DIMENSIONS, FACTS)
@@ -86,11 +92,12 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> ParquetTable:
         """A handle on one of the tables, which need not exist yet."""
-        return ParquetTable(self.spark, f"{self.path}/{spec.name}", spec.schema, spec.indexed)
+        path = f"{self.path}/{spec.name}"
+        return ParquetTable(self.spark, path, spec.schema, spec.indexed, spec.partitions)
 
-    def read(self, spec: TableSpec) -> DataFrame:
+    def read(self, spec: TableSpec, where: Column | None = None) -> DataFrame:
         """A table's rows. Only a missing table counts as empty; other read errors are raised."""
-        return self.table(spec).read()
+        return self.table(spec).read(where)
 
 
 def channel_id(origin: ColumnOrName) -> Column:
