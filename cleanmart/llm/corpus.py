@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cleanmart.functions.values import unused_name
 from cleanmart.sources.datasets import dataset_path
 
 SCHEMAS = {
@@ -43,14 +44,6 @@ def total_text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
-def unused_name(df: DataFrame, wish: str) -> str:
-    """A column name that ``df`` does not have in any spelling."""
-    taken = {name.lower() for name in df.columns}
-    while wish.lower() in taken:
-        wish += "_"
-    return wish
-
-
 def attach(docs: DataFrame, facts: DataFrame, how: str = "left") -> tuple[DataFrame, str]:
     """Join ``facts``, one row per ``ROW_KEY``, to ``docs`` as one struct column, and name it.
 

@@ -26,8 +26,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cleanmart.checkpoints import scratch_table
+from cleanmart.functions.values import unused_name
 from cleanmart.llm import arrays
-from cleanmart.llm.corpus import id_and_text, unused_name, whole_text
+from cleanmart.llm.corpus import id_and_text, whole_text
 from cleanmart.operators.ordering import running_total
 
 Q = 8

@@ -22,9 +22,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cleanmart.checkpoints import Measured, saved_outside_scope, scratch_table
+from cleanmart.functions.values import unused_name
 from cleanmart.llm import arrays, hyperminhash
 from cleanmart.llm.components import smallest_reachable
-from cleanmart.llm.corpus import ROW_KEY, attach, id_and_text, row_key, unused_name
+from cleanmart.llm.corpus import ROW_KEY, attach, id_and_text, row_key
 from cleanmart.llm.tiles import Tile, compare_in_tiles
 from cleanmart.llm.words import gram_fingerprints, split_words
 from cleanmart.operators.skew import lookup, salted_join

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cleanmart.checkpoints import scratch_table
-from cleanmart.functions.values import quoted
+from cleanmart.functions.values import quoted, unused_name
 from cleanmart.llm.arrays import binary_array, spans, struct_array, text_batches
-from cleanmart.llm.corpus import id_and_text, unused_name
+from cleanmart.llm.corpus import id_and_text
 from cleanmart.llm.tokenizer import shared_encoder
 from cleanmart.operators.ordering import assign_ids
 

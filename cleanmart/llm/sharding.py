@@ -9,7 +9,6 @@ the luck of the sample. What is collected depends on the number of shards, not o
 from __future__ import annotations
 
 import itertools
-import json
 from dataclasses import dataclass
 from typing import Any
 
@@ -18,8 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from cleanmart.checkpoints import scratch_scope, scratch_table
-from cleanmart.functions.values import ColumnOrName, as_column
-from cleanmart.llm.corpus import unused_name
+from cleanmart.functions.values import ColumnOrName, array_literal, as_column, unused_name
 from cleanmart.operators.ordering import assign_ids
 
 RANGES_PER_SHARD = 64
@@ -71,8 +69,8 @@ def assign_shards(
 
     rank, index = unused_name(rows, "rank"), unused_name(rows, "index")
     splitters = [shard.first_point for shard in plan[1:]]
-    numbers = _literal([shard.number for shard in plan], "int")
-    rows_before = _literal([shard.rows_before for shard in plan], "bigint")
+    numbers = array_literal([shard.number for shard in plan], "int")
+    rows_before = array_literal([shard.rows_before for shard in plan], "bigint")
     return (
         assign_ids(rows, [point["key"], point["tie"]], rank, start=0)
         .withColumn(index, _range_of(point, splitters, point_type))
@@ -151,16 +149,11 @@ def _merge_ranges(ranges: list[Row], shards: int) -> list[_Shard]:
 
 def _range_of(point: Column, splitters: list[Point], point_type: str) -> Column:
     """How many of the sorted ``splitters`` lie at or before ``point``, by binary search."""
-    listed = _literal([{"key": key, "tie": tie} for key, tie in splitters], point_type)
+    listed = array_literal([{"key": key, "tie": tie} for key, tie in splitters], point_type)
     strides = [1 << bit for bit in reversed(range(len(splitters).bit_length()))]
 
     def advance(passed: Column, stride: Column) -> Column:
         reached = F.get(listed, passed + stride - 1) <= point
         return F.when(reached, passed + stride).otherwise(passed)
 
-    return F.aggregate(_literal(strides, "int"), F.lit(0), advance)
-
-
-def _literal(values: list, element_type: str) -> Column:
-    """An array constant that stays one node of the plan, however long it is."""
-    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+    return F.aggregate(array_literal(strides, "int"), F.lit(0), advance)
