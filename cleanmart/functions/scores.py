@@ -70,8 +70,9 @@ def pair_ratios(left: pa.Array, right: pa.Array) -> pa.Array:
         if index < len(_WORD_SIZES):
             scores[rows] = _short_pair_ratios(lefts, rights, _WORD_SIZES[index])
         else:
+            scorers = {text: Scorer([text]) for text in lefts.unique().to_pylist()}
             pairs = zip(lefts.to_pylist(), rights.to_pylist(), strict=True)
-            scores[rows] = [Scorer([one]).ratios(other)[0] for one, other in pairs]
+            scores[rows] = [scorers[one].ratios(other)[0] for one, other in pairs]
     return pa.array(scores, mask=missing)
 
 

@@ -1,25 +1,30 @@
 """Matching under a blended score, which also finds a short text inside a longer one.
 
-The score of a pair is the best of three ratios, each with its weight:
+The score of a pair is the best of these ratios, each with its weight:
 
 - of the texts as written, at 100%;
 - of their distinct words in sorted order, at 95%;
 - if one text is at least one and a half times as long as the other, of the shorter against any
   equally long stretch of the longer, at 90%, or at 60% if it is over eight times as long. A stretch
-  may hang over either end, and is then cut short.
+  may hang over either end, and is then cut short;
+- if they share a word and their lengths are closer than that, of any two of: the shared words, and
+  those followed by either text's other words, at 95%. So a subset of the words scores 95. If their
+  lengths differ more, a shared word scores 95% of a perfect stretch.
 
-Each ratio is an exact similarity join of its own, so no pair that reaches the cutoff is missed.
+Each ratio is an exact join of its own, so no pair that reaches the cutoff is missed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cleanmart.concurrency import in_parallel
+from cleanmart.functions.scores import ratio
 from cleanmart.functions.text import words
 from cleanmart.functions.values import ColumnOrName
 from cleanmart.operators.joins import filter_by_membership
@@ -47,6 +52,7 @@ def best_blended_match(
         values.sparkSession,
         lambda: _weighted(match(), F.lit(100)),
         lambda: _weighted(match(compare=_word_set), F.lit(WORDS_PERCENT)),
+        partial(_shared_word_pairs, values, choices, value_on, choice_on),
         partial(_stretch_pairs, values, choices, value_on, choice_on, cutoff),
         partial(_stretch_pairs, choices, values, choice_on, value_on, cutoff),
     )
@@ -69,11 +75,36 @@ def _stretch_pairs(
         .withColumn("_end", F.explode(F.sequence(F.lit(1), length + width - 1)))
         .withColumn("_stretch", F.col(long_on).substr(start, end - start + 1))
     )
-    unweighted_cutoff = min(100 * cutoff // STRETCH_PERCENT, 100)
+    unweighted_cutoff = min(max(100 * cutoff // STRETCH_PERCENT, cutoff), 100)
     pairs = similarity_join(stretches, fitting, "_stretch", short_on, unweighted_cutoff)
-    near = length <= width * FAR_BEYOND_LENGTH_RATIO
-    percent = F.when(near, STRETCH_PERCENT).otherwise(FAR_STRETCH_PERCENT)
-    return _weighted(pairs.where(F.length(short_on) == width), percent)
+    return _weighted(pairs.where(F.length(short_on) == width), _stretch_percent(length, width))
+
+
+def _shared_word_pairs(
+    values: DataFrame, choices: DataFrame, value_on: str, choice_on: str
+) -> DataFrame:
+    """The pairs that have a word in common."""
+
+    def by_word(df: DataFrame, column: str, word: str) -> DataFrame:
+        return df.withColumn(word, F.explode(F.array_distinct(words(column))))
+
+    sides = by_word(values, value_on, "_word"), by_word(choices, choice_on, "_other_word")
+    shared = F.sort_array(F.array_intersect(words(value_on), words(choice_on)))
+    pairs = similarity_join(*sides, "_word", "_other_word", 100).where(F.col("_word") == shared[0])
+
+    own = [F.sort_array(F.array_except(words(column), shared)) for column in (value_on, choice_on)]
+    texts = [F.concat_ws(" ", shared), *(F.concat_ws(" ", shared, rest) for rest in own)]
+    best = F.greatest(*(ratio(one, other) for one, other in combinations(texts, 2)))
+    lengths = F.length(value_on), F.length(choice_on)
+    longer, shorter = F.greatest(*lengths), F.least(*lengths)
+    alike = longer < shorter * STRETCH_FROM_LENGTH_RATIO
+    score = F.when(alike, F.col("score")).otherwise(_stretch_percent(longer, shorter))
+    return _weighted(pairs.withColumn("score", best).withColumn("score", score), F.lit(WORDS_PERCENT))
+
+
+def _stretch_percent(longer: Column, shorter: Column) -> Column:
+    near = longer <= shorter * FAR_BEYOND_LENGTH_RATIO
+    return F.when(near, STRETCH_PERCENT).otherwise(FAR_STRETCH_PERCENT)
 
 
 def _word_set(column: ColumnOrName) -> Column:

@@ -1,34 +1,34 @@
 """Candidate pairs for the similarity joins, found by an equi-join that misses no match.
 
-Two texts reach a cutoff only if a bounded number of dropped and added characters turns the longer
-into the shorter. Cut the longer text into one segment more than that number, and some segment
-survives unedited, with exactly as many edits before it as segments (Li, Deng, Wang and Feng,
-"Pass-Join", VLDB 2012). So the longer text is indexed by its segments, and the shorter one probes
-with its substrings at the few places where such a segment could be.
-
-A second filter runs inside the join. Each text carries a bitmap in which adding or removing a
-character flips at most one bit, so the bitmaps of a matching pair differ in few bits.
+The join is on the ``signatures`` of the texts. A second filter runs inside it: each text carries a
+bitmap in which adding or removing a character flips at most one bit, so the bitmaps of a matching
+pair differ in few bits.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cleanmart.checkpoints import Measured, checkpoint_with, row_bytes
-from cleanmart.operators.skew import bucket_join
+from cleanmart.checkpoints import Measured, checkpoint, checkpoint_with, row_bytes
+from cleanmart.operators.ordering import union_sources
+from cleanmart.operators.signatures import schemes_for
+from cleanmart.operators.skew import Expansion, bucket_join
 
-# Texts with at most this many segments are "placed": their length and the segment's number are part
-# of the join key. That takes a number of probes cubic in the length, so longer texts are
-# "floating": they join on the substring alone, and its place is checked afterwards.
-MAX_PLACED_SEGMENTS = 14
+PROBES_PER_TASK = 20_000_000
 
 _BITMAP_WORDS = 3
 _WORD_BITS = 62
 _BITMAP = [f"bits{word}" for word in range(_BITMAP_WORDS)]
-_SUMMARY = ["id", "length", *_BITMAP]
+_SUMMARY = ["start", "id", "length", *_BITMAP]
+
+# Adds ``signature`` and ``start`` to prepared rows, repeating each row as often as needed.
+Signer = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -36,117 +36,85 @@ class Texts:
     """Rows prepared for matching: ``row``, its compared ``text``, and that text's summary."""
 
     table: Measured
-    characters: int
     shortest: int
     longest: int
+    max_indexed: int
+    max_probes: int
 
 
-@dataclass(frozen=True)
-class EditBudget:
-    """What a similarity cutoff allows. The methods take and return SQL integer expressions."""
-
-    cutoff: int
-
-    def __post_init__(self) -> None:
-        if not isinstance(self.cutoff, int) or not 50 < self.cutoff <= 100:
-            raise ValueError(f"cutoff must be an integer from 51 to 100, not {self.cutoff!r}")
-
-    def min_common(self, length: str, other: str) -> str:
-        """The shortest common subsequence with which texts of two lengths still match."""
-        return f"(({self.cutoff} * ({length} + {other}) + 199) div 200)"
-
-    def longest_partner(self, length: str) -> str:
-        """The greatest length of a text that one of ``length`` can match."""
-        return f"({length} * {200 - self.cutoff} div {self.cutoff})"
-
-    def segments(self, length: str) -> str:
-        """One more than the most edits between a text and a match that is not longer."""
-        same = f"2 * {length} - 2 * {self.min_common(length, length)}"
-        shorter = f"2 * {length} - 1 - 2 * {self.min_common(length, f'{length} - 1')}"
-        return f"(greatest({same}, {shorter}) + 1)"
-
-    @property
-    def edits_per_character(self) -> float:
-        """An upper bound on the edits of a match, relative to the longer text's length."""
-        return max(100 - self.cutoff, 1) / 50
-
-    @property
-    def longest_placed(self) -> int:
-        """The greatest length of a placed text."""
-        return int((MAX_PLACED_SEGMENTS - 1) / self.edits_per_character)
-
-    @property
-    def floating_width(self) -> int:
-        """The widest segment of which every floating text has enough."""
-        length = self.longest_placed + 1
-        return max(int(length / (length * self.edits_per_character + 1)), 1)
+def check_cutoff(cutoff: float) -> None:
+    """Refuse a cutoff that all pairs reach, or none."""
+    if not 0 < cutoff <= 100:
+        raise ValueError(f"cutoff must be above 0 and at most 100, not {cutoff!r}")
 
 
-def prepare_texts(df: DataFrame, text: Column) -> Texts:
+def prepare_texts(df: DataFrame, text: Column, cutoff: float) -> Texts:
     """Spread the rows with a non-null ``text`` over the cluster, summarise and checkpoint them."""
+    check_cutoff(cutoff)
     rows = df.select(F.struct(*df.columns).alias("row"), text.alias("text")).dropna(subset="text")
-    # The number is explicit because probing costs far more per byte than Spark would assume.
-    tasks = df.sparkSession.sparkContext.defaultParallelism
-    summarised = rows.repartition(tasks, "row").selectExpr(
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    summarised = rows.repartition(cores, "row").selectExpr(
         "*",
         "monotonically_increasing_id() AS id",
         "bigint(length(text)) AS length",
         *(f"{_bitmap_word(word)} AS {name}" for word, name in enumerate(_BITMAP)),
     )
+    bounds = [(scheme.is_indexed(), *scheme.most_signatures()) for scheme in schemes_for(cutoff)]
     saved, seen = checkpoint_with(
         summarised,
         rows=F.count("*"),
         size=F.sum(row_bytes(rows.schema)),
-        characters=F.sum("length"),
         shortest=F.min("length"),
         longest=F.max("length"),
+        max_indexed=F.sum(F.expr(" + ".join(f"IF({own}, {n}, 0)" for own, n, _ in bounds))),
+        max_probes=F.sum(F.expr(" + ".join(n for _, _, n in bounds))),
     )
-    seen = {name: value or 0 for name, value in seen.items()}
-    table = Measured(saved, seen["rows"], seen["size"])
-    return Texts(table, seen["characters"], seen["shortest"], seen["longest"])
+    seen = {name: math.ceil(value or 0) for name, value in seen.items()}
+    # Spark sizes tasks by their bytes, but the work of these lies in the probes they will make.
+    if (tasks := math.ceil(seen["max_probes"] / PROBES_PER_TASK)) > cores:
+        saved = checkpoint(saved.repartition(tasks, "id"))
+    return Texts(Measured(saved, seen.pop("rows"), seen.pop("size")), **seen)
 
 
-def candidate_pairs(longer: Texts, shorter: Texts, cutoff: int, same_length: Column) -> DataFrame:
+def candidate_pairs(longer: Texts, shorter: Texts, cutoff: float, same_length: Column) -> DataFrame:
     """Pairs ``(long_id, short_id)`` that may reach ``cutoff``, some of them repeated.
 
     The text from ``longer`` is at least as long as that from ``shorter``. Pairs of equal length
     are kept where ``same_length`` holds, so that callers can see each of them from one side only.
     """
-    budget = EditBudget(cutoff)
-    index = _placed_segments(longer, budget)
-    probes = _placed_probes(shorter, longer, budget)
-    if longer.longest > budget.longest_placed:
-        index = index.union(_floating_segments(longer, budget))
-        probes = probes.union(_floating_probes(shorter, budget))
-    max_segments = int(longer.characters * budget.edits_per_character) + longer.table.rows
-    condition = may_match(cutoff, same_length) & _within_reach(budget)
-    return pairs_sharing_signature(index, probes, condition, max_segments)
-
-
-def with_signature(df: DataFrame, *parts: str, start: str = "0L") -> DataFrame:
-    """Reduce prepared rows to a hash of the SQL expressions ``parts`` and the text's summary."""
-    return df.selectExpr(f"xxhash64({', '.join(parts)})", start, *_SUMMARY)
-
-
-def pairs_sharing_signature(
-    index: DataFrame, probes: DataFrame, condition: Column, max_index_rows: int
-) -> DataFrame:
-    """Join two results of ``with_signature`` as the ``long_`` and ``short_`` side of pairs."""
-    pairs = bucket_join(
-        index.toDF("signature", *(f"long_{name}" for name in ["start", *_SUMMARY])),
-        probes.toDF("signature", *(f"short_{name}" for name in ["start", *_SUMMARY])),
-        "signature",
-        condition,
-        max_index_rows,
+    schemes = schemes_for(cutoff, longer.shortest, longer.longest)
+    placed = F.expr(" AND ".join(f"({scheme.condition()})" for scheme in schemes))
+    index, probes = signature_tables(longer, shorter, cutoff)
+    return pairs_sharing_signature(index, probes, may_match(cutoff, same_length) & placed)
+
+
+def signature_tables(longer: Texts, shorter: Texts, cutoff: float) -> tuple[Expansion, Expansion]:
+    """The index of ``longer`` and the probes of ``shorter``."""
+    schemes = schemes_for(cutoff, longer.shortest, longer.longest)
+    index = partial(sign_as, "long", [scheme.index for scheme in schemes])
+    probes = partial(sign_as, "short", [scheme.probes for scheme in schemes])
+    return (
+        Expansion(longer.table.df, index, longer.max_indexed),
+        Expansion(shorter.table.df, probes, shorter.max_probes),
     )
-    return pairs.select("long_id", "short_id")
 
 
-def may_match(cutoff: int, same_length: Column) -> Column:
+def sign_as(side: str, signers: Sequence[Signer], texts: DataFrame) -> DataFrame:
+    """All signatures of prepared rows, with their summaries named for one ``side`` of a pair."""
+    signed = [sign(texts.drop("row")).select("signature", *_SUMMARY) for sign in signers]
+    return union_sources(*signed).toDF("signature", *(f"{side}_{name}" for name in _SUMMARY))
+
+
+def pairs_sharing_signature(index: Expansion, probes: Expansion, condition: Column) -> DataFrame:
+    """Join the ``long`` and the ``short`` side of ``sign_as`` into pairs of ids."""
+    return bucket_join(index, probes, "signature", condition).select("long_id", "short_id")
+
+
+def may_match(cutoff: float, same_length: Column) -> Column:
     """Whether a pair is the right way up, and its lengths and bitmaps allow a match."""
     flipped = " + ".join(f"bit_count(long_{name} ^ short_{name})" for name in _BITMAP)
     edits = f"greatest({flipped}, long_length - short_length)"
-    close = F.expr(f"100 * {edits} <= {100 - cutoff} * (long_length + short_length)")
+    close = F.expr(f"100 * {edits} <= {100 - math.floor(cutoff)} * (long_length + short_length)")
     gap = F.expr("long_length - short_length")
     return close & ((gap > 0) | ((gap == 0) & same_length))
 
@@ -158,81 +126,3 @@ def _bitmap_word(word: int) -> str:
         pmod(hash(letter), {_BITMAP_WORDS}) = {word},
         (bits | (bits + {slot})) & {2**_WORD_BITS - 1}L,
         bits))"""
-
-
-def _placed_segments(texts: Texts, budget: EditBudget) -> DataFrame:
-    short = texts.table.df.where(f"length <= {budget.longest_placed}")
-    cut = short.selectExpr("*", "length AS cut_length", f"{budget.segments('length')} AS segments")
-    return _placed_signature(_for_each(cut, "segment", "0L", "segments - 1"), "segment", "0")
-
-
-def _placed_probes(texts: Texts, indexed: Texts, budget: EditBudget) -> DataFrame:
-    """Probe for each partner length and each count of characters dropped and added so far.
-
-    The sum of the two counts tells which segment to look for, their difference how far it moved.
-    """
-    longest = min(indexed.longest, budget.longest_placed)
-    partners = _for_each(
-        texts.table.df,
-        "cut_length",
-        f"greatest(length, {indexed.shortest})",
-        f"least({budget.longest_partner('length')}, {longest})",
-    ).selectExpr(
-        "*",
-        f"{budget.segments('cut_length')} AS segments",
-        f"{budget.min_common('cut_length', 'length')} AS common",
-    )
-    edits = _for_each(partners, "dropped", "0L", "cut_length - common")
-    edits = _for_each(edits, "added", "0L", "length - common")
-    return _placed_signature(edits, "(dropped + added)", "added - dropped")
-
-
-def _placed_signature(df: DataFrame, segment: str, shift: str) -> DataFrame:
-    start = f"({segment} * cut_length div segments)"
-    end = f"(({segment} + 1) * cut_length div segments)"
-    piece = f"substring(text, {start} + {shift} + 1, {end} - {start})"
-    return with_signature(df, "cut_length", segment, piece)
-
-
-def _floating_segments(texts: Texts, budget: EditBudget) -> DataFrame:
-    long = texts.table.df.where(f"length > {budget.longest_placed}")
-    cut = _for_each(long, "segment", "0L", f"{budget.segments('length')} - 1")
-    return _floating_signature(cut, _band("length"), f"segment * {budget.floating_width}", budget)
-
-
-def _floating_probes(texts: Texts, budget: EditBudget) -> DataFrame:
-    longest = budget.longest_partner("length")
-    long = texts.table.df.where(f"{longest} > {budget.longest_placed}")
-    shortest = f"greatest(length, {budget.longest_placed + 1})"
-    banded = _for_each(long, "band", _band(shortest), _band(longest))
-    slid = _for_each(banded, "start", "0L", f"length - {budget.floating_width}")
-    return _floating_signature(slid, "band", "start", budget)
-
-
-def _floating_signature(df: DataFrame, band: str, start: str, budget: EditBudget) -> DataFrame:
-    piece = f"substring(text, {start} + 1, {budget.floating_width})"
-    return with_signature(df, f"-{band}", piece, start=start)
-
-
-def _within_reach(budget: EditBudget) -> Column:
-    """Whether one edit per earlier segment can have moved a floating segment to where it was found.
-
-    Placed signatures have a start of 0 on both sides, and so pass.
-    """
-    segment, shift = f"(long_start div {budget.floating_width})", "(short_start - long_start)"
-    common = budget.min_common("long_length", "short_length")
-    return F.expr(f"""
-        ({segment} + {shift}) % 2 = 0
-        AND ({segment} - {shift}) div 2 BETWEEN 0 AND long_length - {common}
-        AND ({segment} + {shift}) div 2 BETWEEN 0 AND short_length - {common}""")
-
-
-def _band(length: str) -> str:
-    """Lengths with equally many binary digits share a band."""
-    return f"length(bin({length}))"
-
-
-def _for_each(df: DataFrame, name: str, first: str, last: str) -> DataFrame:
-    """One row per integer from ``first`` to ``last``, and none if that range is empty."""
-    numbers = f"IF({first} <= {last}, sequence({first}, {last}), NULL)"
-    return df.selectExpr("*", f"explode({numbers}) AS {name}")

@@ -6,6 +6,8 @@ exactly, so no false pair is returned, and texts that compare as equal are never
 missed is a pair near the cutoff whose edits are spread evenly over the whole text.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,9 +20,10 @@ from cleanmart.operators.candidates import (
     may_match,
     pairs_sharing_signature,
     prepare_texts,
-    with_signature,
+    sign_as,
 )
 from cleanmart.operators.similarity import Comparison, verify_pairs
+from cleanmart.operators.skew import Expansion
 
 GRAM_LENGTH = 3
 # Texts that share half of their combined trigrams meet in at least one band 96% of the time.
@@ -32,15 +35,19 @@ def approx_similar_rows(
     df: DataFrame, column: str, cutoff: int = 85, compare: Comparison = sort_words
 ) -> DataFrame:
     """Nearly all rows of ``similarity.similar_rows``. The same input gives the same pairs."""
-    texts = prepare_texts(df, compare(column))
+    texts = prepare_texts(df, compare(column), cutoff)
     margin = " " * (GRAM_LENGTH - 1)
     gram = f"substring(concat('{margin}', text, '{margin}'), start, {GRAM_LENGTH})"
     grams = f"transform(sequence(1, length + {len(margin)}), start -> xxhash64({gram}))"
     band_keys = F.arrow_udf(_band_keys, ArrayType(LongType()))(F.expr(grams))
     sketched = checkpoint(texts.table.df.withColumn("bands", band_keys).drop("row", "text"))
-    banded = with_signature(sketched.selectExpr("*", "explode(bands) AS band"), "band")
+    signers = [lambda rows: rows.selectExpr("*", "explode(bands) AS signature", "0L AS start")]
+    index, probes = (
+        Expansion(sketched, partial(sign_as, side, signers), texts.table.rows * BANDS)
+        for side in ("long", "short")
+    )
     condition = may_match(cutoff, same_length=F.col("long_id") < F.col("short_id"))
-    candidates = pairs_sharing_signature(banded, banded, condition, texts.table.rows * BANDS)
+    candidates = pairs_sharing_signature(index, probes, condition)
     return verify_pairs(candidates, texts, texts, cutoff)
 
 

@@ -5,7 +5,8 @@ written by default, or through ``sort_words`` to ignore word order. Pass distinc
 whole tables; rows with null text match nothing.
 
 Pairs come from the equi-join in ``candidates``. A right side that is measured to be tiny, as a
-product master often is, travels to the tasks as a ``shortlist`` instead.
+product master often is, travels to the tasks as a ``shortlist`` instead. Both ways take any cutoff
+above 0 and give the same rows.
 """
 
 from __future__ import annotations
@@ -20,22 +21,26 @@ from cleanmart.concurrency import in_parallel
 from cleanmart.functions.scores import ratio
 from cleanmart.functions.text import sort_words
 from cleanmart.functions.values import ColumnOrName, as_column
-from cleanmart.operators.candidates import Texts, candidate_pairs, prepare_texts
+from cleanmart.operators.candidates import Texts, candidate_pairs, check_cutoff, prepare_texts
 from cleanmart.operators.shortlist import Shortlist
 from cleanmart.operators.skew import lookup
 
 Comparison = Callable[[ColumnOrName], Column]
 
+# The search for a best match begins at this cutoff, which most mistyped values reach.
+CLOSE_CUTOFF = 80
+
 
 def similarity_join(
     left: DataFrame,
     right: DataFrame,
     left_on: str,
     right_on: str,
-    cutoff: int,
+    cutoff: float,
     compare: Comparison = as_column,
 ) -> DataFrame:
     """The columns of ``left`` and ``right``, and ``score``, for every matching pair of rows."""
+    check_cutoff(cutoff)
     saved = measure(right)
     shortlist = Shortlist.of(saved, compare(right_on))
     if shortlist:
@@ -44,22 +49,22 @@ def similarity_join(
 
 
 def token_similarity_join(
-    left: DataFrame, right: DataFrame, left_on: str, right_on: str, cutoff: int = 85
+    left: DataFrame, right: DataFrame, left_on: str, right_on: str, cutoff: float = 85
 ) -> DataFrame:
     """``similarity_join`` regardless of word order and spacing."""
     return similarity_join(left, right, left_on, right_on, cutoff, sort_words)
 
 
 def similar_rows(
-    df: DataFrame, column: str, cutoff: int = 85, compare: Comparison = sort_words
+    df: DataFrame, column: str, cutoff: float = 85, compare: Comparison = sort_words
 ) -> DataFrame:
     """Each unordered pair of matching rows once: structs ``left`` and ``right``, and ``score``."""
-    texts = prepare_texts(df, compare(column))
+    texts = prepare_texts(df, compare(column), cutoff)
     candidates = candidate_pairs(texts, texts, cutoff, F.col("long_id") < F.col("short_id"))
     return verify_pairs(candidates, texts, texts, cutoff)
 
 
-def similarity_self_join(df: DataFrame, column: str, cutoff: int = 85) -> DataFrame:
+def similarity_self_join(df: DataFrame, column: str, cutoff: float = 85) -> DataFrame:
     """``(value_a, value_b, score)`` for the distinct values that match regardless of word order."""
     return ordered_values(similar_rows(df.select(column).distinct(), column, cutoff), column)
 
@@ -69,14 +74,15 @@ def best_match(
     choices: DataFrame,
     value_on: str,
     choice_on: str,
-    cutoff: int,
+    cutoff: float,
     order: Sequence[ColumnOrName],
     compare: Comparison = as_column,
 ) -> DataFrame:
-    """Each row of ``values`` that has a match, with its best choice and ``score``.
+    """Each of the distinct rows of ``values`` that has a match, with its best choice and ``score``.
 
     Of equally good choices, the first by ``order`` wins.
     """
+    check_cutoff(cutoff)
     saved = measure(choices)
     shortlist = Shortlist.of(saved, compare(choice_on), order)
     if shortlist:
@@ -85,8 +91,17 @@ def best_match(
     # Of choices that compare as the same text only the first can win, however many there are.
     first = F.min_by(F.struct(*choices.columns), F.struct(*order)).alias("_first")
     contenders = saved.df.groupBy(compare(choice_on)).agg(first).select("_first.*")
-    pairs = _indexed_join(values, contenders, compare(value_on), compare(choice_on), cutoff)
-    return best_of_pairs(pairs, values.columns, choices.columns, order)
+
+    def best_at(floor: float, rows: DataFrame) -> DataFrame:
+        pairs = _indexed_join(rows, contenders, compare(value_on), compare(choice_on), floor)
+        return best_of_pairs(pairs, values.columns, choices.columns, order)
+
+    if cutoff >= CLOSE_CUTOFF:
+        return best_at(cutoff, values)
+    # A close match beats every distant one, and distant pairs are far more numerous.
+    values = checkpoint(values)
+    close = checkpoint(best_at(CLOSE_CUTOFF, values))
+    return close.union(best_at(cutoff, values.subtract(close.select(*values.columns))))
 
 
 def best_of_pairs(
@@ -103,7 +118,7 @@ def best_of_pairs(
     return best.select(*value_columns, "_choice.*", "score")
 
 
-def verify_pairs(candidates: DataFrame, lefts: Texts, rights: Texts, cutoff: int) -> DataFrame:
+def verify_pairs(candidates: DataFrame, lefts: Texts, rights: Texts, cutoff: float) -> DataFrame:
     """Score each distinct pair of ids once, and keep ``(left, right, score)`` of the matches."""
     pairs = candidates.toDF("left_id", "right_id").distinct()
     if not (lefts.table.is_small and rights.table.is_small):
@@ -125,12 +140,12 @@ def ordered_values(pairs: DataFrame, column: str) -> DataFrame:
 
 
 def _indexed_join(
-    left: DataFrame, right: DataFrame, left_text: Column, right_text: Column, cutoff: int
+    left: DataFrame, right: DataFrame, left_text: Column, right_text: Column, cutoff: float
 ) -> DataFrame:
     lefts, rights = in_parallel(
         left.sparkSession,
-        lambda: prepare_texts(left, left_text),
-        lambda: prepare_texts(right, right_text),
+        lambda: prepare_texts(left, left_text, cutoff),
+        lambda: prepare_texts(right, right_text, cutoff),
     )
     left_longer = candidate_pairs(lefts, rights, cutoff, same_length=F.lit(False))
     right_longer = candidate_pairs(rights, lefts, cutoff, same_length=F.lit(True))

@@ -7,7 +7,8 @@ hashes of row contents, so a task that is retried sends every row to the same pl
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,26 +83,35 @@ def salted_join(
     return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def bucket_join(
-    index: DataFrame, probes: DataFrame, on: str, condition: Column, max_index_rows: int
-) -> DataFrame:
-    """Pair the rows that share the 64-bit bucket number ``on`` and meet ``condition``.
+@dataclass(frozen=True)
+class Expansion:
+    """A saved table, a row-wise function that multiplies its rows, and a bound on the result."""
+
+    source: DataFrame
+    expand: Callable[[DataFrame], DataFrame]
+    max_rows: int
+
+
+def bucket_join(index: Expansion, probes: Expansion, on: str, condition: Column) -> DataFrame:
+    """Pair the expanded rows that share the 64-bit bucket number ``on`` and meet ``condition``.
 
-    Both tables must have fixed-width columns only. Unless one of them is small, a crowded bucket
-    is cut into tiles of about ``TILE_ROWS`` by ``TILE_ROWS`` rows, so that no task holds a whole
-    bucket of either side. The result's ``on`` then numbers the tile.
+    Both sides must have fixed-width columns only, and each is expanded just once. Unless one of
+    them is small, a crowded bucket is cut into tiles of about ``TILE_ROWS`` by ``TILE_ROWS`` rows,
+    so that no task holds a whole bucket of either side. The result's ``on`` then numbers the tile.
     """
+    indexed, probing = index.expand(index.source), probes.expand(probes.source)
     # Sorting puts a bucket's rows next to each other in the broadcast hash table.
-    if _fits_broadcast(index, max_index_rows):
-        return probes.join(F.broadcast(index.sortWithinPartitions(on)), on).where(condition)
-    if _fits_broadcast(probes, probes.count()):
-        return index.join(F.broadcast(probes.sortWithinPartitions(on)), on).where(condition)
+    if _fits_broadcast(indexed, index.max_rows):
+        return probing.join(F.broadcast(indexed.sortWithinPartitions(on)), on).where(condition)
+    if _fits_broadcast(probing, probes.max_rows):
+        return indexed.join(F.broadcast(probing.sortWithinPartitions(on)), on).where(condition)
 
-    grids = measure(_tile_grids(index, probes, on))
+    samples = [side.expand(side.source.sample(HOT_KEY_SAMPLE, seed=0)) for side in (index, probes)]
+    grids = measure(_tile_grids(*samples, on))
     if grids.rows:
-        index = _copy_to_tiles(index, grids, on, own="_index_slice", other="_probe_slice")
-        probes = _copy_to_tiles(probes, grids, on, own="_probe_slice", other="_index_slice")
-    return probes.join(index.hint("merge"), on).where(condition)
+        indexed = _copy_to_tiles(indexed, grids, on, own="_index_slice", other="_probe_slice")
+        probing = _copy_to_tiles(probing, grids, on, own="_probe_slice", other="_index_slice")
+    return probing.join(indexed.hint("merge"), on).where(condition)
 
 
 def _salts_by_key_hash(rows: DataFrame, keys: list[str]) -> dict[int, int]:
@@ -121,13 +131,9 @@ def _tile_grids(index: DataFrame, probes: DataFrame, on: str) -> DataFrame:
     def slices(side: Column) -> Column:
         return F.floor(F.count_if(side) / (TILE_ROWS * HOT_KEY_SAMPLE)) + 1
 
-    grids = (
-        sides.sample(HOT_KEY_SAMPLE, seed=0)
-        .groupBy(on)
-        .agg(
-            slices(F.col("indexed")).alias("_index_slices"),
-            slices(~F.col("indexed")).alias("_probe_slices"),
-        )
+    grids = sides.groupBy(on).agg(
+        slices(F.col("indexed")).alias("_index_slices"),
+        slices(~F.col("indexed")).alias("_probe_slices"),
     )
     return grids.where(F.greatest("_index_slices", "_probe_slices") > 1)
 

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,10 +41,22 @@ def test_a_hot_key_is_spread_over_tasks(spark, scale):
     assert sum(sizes) == 30_000 and max(sizes) < 30_000 / 4
 
 
+@pytest.mark.parametrize("scale", ["large"], indirect=True)
+def test_every_key_above_a_fair_share_is_split_even_if_rows_differ_only_in_a_struct(spark, scale):
+    many = spark.range(30_000).selectExpr("struct(id) AS row", "id % 250 AS key")
+    table = spark.range(250).selectExpr("int(id) AS key")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "250"}
+    with session_settings(spark, settings):
+        placed = rows(skew.salted_join(many, table, ["key"], "inner").select("key", F.spark_partition_id()))
+    tasks_per_key = Counter(key for key, _ in set(placed))
+    assert len(placed) == 30_000 and min(tasks_per_key.values()) > 1
+
+
 def test_tiling_loses_and_repeats_no_pair(spark, scale):
     index = skewed_rows(spark, 90).dropna().withColumnRenamed("id", "a")
     probes = skewed_rows(spark, 200).dropna().withColumnRenamed("id", "b")
-    joined = skew.bucket_join(index, probes, "key", F.col("a") <= F.col("b"), 90).select("a", "b")
+    sides = (skew.Expansion(side, lambda same: same, 200) for side in (index, probes))
+    joined = skew.bucket_join(*sides, "key", F.col("a") <= F.col("b")).select("a", "b")
     assert_same_rows(joined, rows(index.join(probes, "key").where("a <= b").select("a", "b")))
 
 

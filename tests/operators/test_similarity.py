@@ -4,8 +4,13 @@ from itertools import combinations, product
 import pytest
 from pyspark.sql import functions as F
 
+from cleanmart.functions.text import sort_words
 from cleanmart.operators import shortlist, similarity
+from cleanmart.operators.blended import best_blended_match
+from cleanmart.operators.candidates import prepare_texts, signature_tables
 from cleanmart.operators.minhash import approx_similar_rows
+from cleanmart.queries.inputs import all_product_codes, product_master
+from cleanmart.sources.datasets import read_dataset
 from cleanmart.sources.tables import literal_table
 from tests import brute_force as brute
 from tests.helpers import assert_same_rows, rows
@@ -16,7 +21,7 @@ def edited_texts(seed, cutoff, alphabet="abcdefghijklmnop é🌻"):
     dice, texts = random.Random(seed), set()
     for length in [*range(50), 64, 65, 127, 128, 200]:
         original = dice.choices(alphabet, k=length)
-        budget = length * (100 - cutoff) // 50
+        budget = int(length * (100 - cutoff) // 50)
         for edits in [0, 1, budget, budget + 1, budget + 1]:
             text, growth = list(original), dice.random()
             for _ in range(edits):
@@ -32,7 +37,7 @@ def table(spark, texts, column):
     return literal_table(spark, zip(texts), f"{column} string")
 
 
-@pytest.mark.parametrize("cutoff", [51, 60, 80, 85, 93, 100])
+@pytest.mark.parametrize("cutoff", [30, 51, 60, 80, 85, 87.5, 93, 100])
 def test_the_index_misses_no_pair(spark, cutoff):
     texts = edited_texts(cutoff, cutoff)
     pairs = similarity.similar_rows(table(spark, [*texts, None], "t"), "t", cutoff, compare=F.col)
@@ -77,9 +82,56 @@ def test_nothing_matches_an_empty_table(spark, scale):
     assert similarity.best_match(values, choices, "value", "choice", 60, ["choice"]).isEmpty()
 
 
-def test_cutoffs_that_cannot_be_indexed_are_refused(spark):
+@pytest.mark.parametrize("shortlist_bytes", [0, shortlist.MAX_SHORTLIST_BYTES])
+@pytest.mark.parametrize("cutoff", [50, 60, 62.5])
+def test_any_cutoff_works_with_a_master_of_any_size(spark, monkeypatch, cutoff, shortlist_bytes):
+    monkeypatch.setattr(shortlist, "MAX_SHORTLIST_BYTES", shortlist_bytes)
+    texts = [text for text in edited_texts(2, 55) if len(text) < 30]
+    values, choices = [texts[0], *texts[1::2]], texts[::3]
+    best = similarity.best_match(
+        table(spark, values, "v"), table(spark, choices, "c"), "v", "c", cutoff, ["c"]
+    )
+    expected = brute.best_matches(values, choices, cutoff, str)
+    assert_same_rows(best, [(value, *match) for value, match in expected.items()])
+
+
+@pytest.mark.parametrize("cutoff", [0, 100.5])
+def test_meaningless_cutoffs_are_refused_before_any_table_is_touched(cutoff):
+    with pytest.raises(ValueError, match="cutoff"):
+        similarity.best_match(None, None, "v", "c", cutoff, ["c"])
     with pytest.raises(ValueError, match="cutoff"):
-        similarity.similarity_self_join(table(spark, ["a"], "t"), "t", 50)
+        similarity.similarity_join(None, None, "v", "c", cutoff)
+
+
+def share_of_pairs_that_meet(longer, shorter, cutoff):
+    sides = [prepare_texts(df.toDF("t").distinct(), F.col("t"), cutoff) for df in (longer, shorter)]
+    index, probes = (side.expand(side.source) for side in signature_tables(*sides, cutoff))
+    meetings = probes.join(F.broadcast(index), "signature").count()
+    return meetings / (sides[0].table.rows * sides[1].table.rows)
+
+
+def test_signatures_keep_nearly_all_strangers_apart(spark, shared_data):
+    folder = f"{shared_data}/sf0.1"
+    names = read_dataset(spark, folder, "web_orders").select(sort_words("raw_custnum"))
+    assert share_of_pairs_that_meet(names, names, 85) < 0.0025
+    master = product_master(spark, folder).select("pcode")
+    unknown = all_product_codes(spark, folder).select("pcode").subtract(master)
+    assert share_of_pairs_that_meet(unknown, master, similarity.CLOSE_CUTOFF) < 0.005
+    assert share_of_pairs_that_meet(unknown, master, 60) < 0.06
+
+
+def test_the_blended_score_rewards_shared_words(spark):
+    values = table(spark, ["TY1100 X", "X TY1100", "see TY1100 please", "red kite box"], "v")
+    choices = table(spark, ["TY1100", "kite box set"], "c")
+    assert_same_rows(
+        best_blended_match(values, choices, "v", "c", 60, ["c"]),
+        [
+            ("TY1100 X", "TY1100", 95.0),
+            ("X TY1100", "TY1100", 95.0),
+            ("see TY1100 please", "TY1100", 90.0),
+            ("red kite box", "kite box set", 95 * 20 / 24),
+        ],
+    )
 
 
 def test_approximate_pairs_do_not_depend_on_partitioning(spark, scale):
