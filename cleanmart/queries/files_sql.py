@@ -87,6 +87,30 @@ SELECT file_name, line_no, feed, well_formed, {_RAW_VALUES}
 FROM {_ORDER_LINES} WHERE line_no > 1 AND NOT blank
 """
 
+_HEADINGS = ["ID", "INV", "DATE", "CATALOG", "PCODE", "QTY", "CUSTNUM"]
+_ADMITTED_VALUES = ", ".join(
+    f"IF(status = 'admitted', {_under(heading)}, NULL) AS {name}"
+    for heading, name in zip(_HEADINGS, RAW_FIELDS.split(", "), strict=True)
+)
+
+ADMIT_ORDER_FILES = f"""
+WITH headers AS (
+    SELECT file_name, [
+        upper({stripped("heading")})
+        FOR heading IN regexp_split_to_array(replace(line_text, '"', ''), '[,;]')
+    ] AS headings
+    FROM feed_lines WHERE line_no = 1
+)
+SELECT file_name, line_no, feed,
+    CASE
+        WHEN NOT list_has_all(headings, {_HEADINGS[1:]}) THEN 'file_refused'
+        WHEN well_quoted AND len(fields) <= len(headings) THEN 'admitted'
+        ELSE 'malformed'
+    END AS status,
+    {_ADMITTED_VALUES}
+FROM {_ORDER_LINES} JOIN headers USING (file_name) WHERE line_no > 1 AND NOT blank
+"""
+
 FIND_UNBALANCED_QUOTES = f"""
 SELECT file_name, line_no, CAST(len(string_split(line_text, '"')) - 1 AS INT) AS quote_count,
     {stripped("line_text")} AS stripped_text
@@ -104,7 +128,7 @@ FROM feed_lines LEFT JOIN (
 
 AUDIT_FEED_FILES = f"""
 SELECT feed, file_name,
-    bool_or(line_no = 1 AND ['ID', 'INV', 'DATE', 'CATALOG', 'PCODE', 'QTY', 'CUSTNUM'] = [
+    bool_or(line_no = 1 AND {_HEADINGS} = [
         upper({stripped("heading")})
         FOR heading IN regexp_split_to_array(replace(line_text, '"', ''), '[,;]')
     ]) AS header_ok,

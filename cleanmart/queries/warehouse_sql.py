@@ -204,3 +204,44 @@ SELECT product_id, supplier, count(id) AS line_count, count(DISTINCT invoice_num
 FROM dw_products LEFT JOIN dw_facts ON product_id = product_pcode
 GROUP BY product_id, supplier, price, cost
 """
+
+COMPACT_FACT_TABLE = """
+SELECT id, transaction_id, customer_id, invoice_num, date_id, product_pcode, sucursal_id, quantity,
+    source_id, CAST(floor(date_id / 10000) AS BIGINT) AS order_year
+FROM dw_facts
+"""
+
+REPAIR_WAREHOUSE = f"""
+WITH checked AS (
+    SELECT *,
+        IF(date_id BETWEEN 10101 AND 99991231,
+            CAST(try_strptime(printf('%08d', date_id), '%Y%m%d') AS DATE), NULL) AS real_day,
+        CASE
+            WHEN sucursal_id NOT IN (1, 2) THEN 'unknown_channel'
+            WHEN customer_id IS NOT NULL
+                AND customer_id NOT IN (SELECT customer_id FROM dw_customers)
+                THEN 'unknown_customer'
+            WHEN date_id IS NOT NULL AND real_day IS NULL
+                AND date_id NOT IN (SELECT date_id FROM dw_dates) THEN 'bad_date'
+            WHEN length(product_pcode) > 50
+                AND product_pcode NOT IN (SELECT product_id FROM dw_products) THEN 'too_long'
+        END AS reason
+    FROM dw_facts
+), judged AS (
+    SELECT *, coalesce(reason, IF(
+        sucursal_id IS NOT NULL AND source_id IS NOT NULL
+            AND id > min(id) OVER (PARTITION BY sucursal_id, source_id, reason),
+        'loaded_twice', 'kept')) AS outcome
+    FROM checked
+), products AS (
+    SELECT product_id, price, supplier FROM dw_products
+    UNION ALL
+    SELECT product_id, price, supplier FROM {_MASTER} ANTI JOIN dw_products USING (product_id)
+)
+SELECT id, outcome,
+    IF(outcome = 'kept', IF(d.date_id IS NULL, real_day, d.full_date), NULL) AS full_date,
+    price, supplier
+FROM judged f
+LEFT JOIN dw_dates d ON d.date_id = f.date_id
+LEFT JOIN products ON product_id = product_pcode AND outcome = 'kept'
+"""

@@ -2,10 +2,13 @@
 
 import csv
 import json
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
 
+from cleanmart.checkpoints import shared_folder
 from cleanmart.cli import main
 from tests.helpers import assert_same_rows, write_files
 
@@ -27,6 +30,7 @@ FILES = {
     "products/list.txt": '''"ID","TYPE","DESCRIP","PRICE","COST","PCODE","supplier"
 1,"Kites","Box Kite, Large",24.00,11.50,"TY7100","Windward, Inc."''',
 }
+PATCH_HEADER = "patch_id,file_name,line_no,new_text\n"
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -81,11 +85,10 @@ def test_a_missing_feed_stops_the_job_before_anything_is_loaded(tmp_path):
     assert not (tmp_path / "out" / "warehouse").exists()
 
 
-def test_export_applies_patches_and_reports_what_is_left(tmp_path):
+def test_export_applies_patches_and_reports_what_is_left(spark, tmp_path):
     line = "3,500100.00,3/98/15 00:00:00,Toys,TY71)),4.00,90001"
-    patches = {"patches.csv": f'patch_id,file_name,line_no,new_text\n1,mail.txt,4,"{line}"\n'}
-    files = {name.replace("catalog/orders", "catalog/mail"): text for name, text in FILES.items()}
-    source, out = write_files(tmp_path / "in", files | patches), tmp_path / "out"
+    patches = {"patches.csv": f'{PATCH_HEADER}1,catalog/orders.txt,4,"{line}"\n'}
+    source, out = write_files(tmp_path / "in", FILES | patches), tmp_path / "out"
     run("export", source, out, "--patches", f"{source}/patches.csv")
 
     reports = out / "reports"
@@ -95,6 +98,43 @@ def test_export_applies_patches_and_reports_what_is_left(tmp_path):
     assert per_channel == [("CATALOG", "4"), ("WEB", "2")]
     assert ("5", "Toys", "7001") in csv_rows(out / "export/all_orders", "id", "category", "custnum")
     assert csv_rows(out / "export/products", "description") == [("Box Kite, Large",)]
+    web = spark.read.parquet(str(out / "records" / "web")).where("line_no = 4")
+    assert web.first().raw_custnum == "Sam Ito"
+
+
+def test_a_patch_that_could_mean_either_feed_is_refused(tmp_path):
+    source = write_files(tmp_path / "in", FILES | {"p.csv": f"{PATCH_HEADER}1,orders.txt,4,x\n"})
+    with pytest.raises(ValueError, match="orders.txt"):
+        run("export", source, tmp_path / "out", "--patches", f"{source}/p.csv")
+
+
+def test_export_with_one_feed_empty(tmp_path):
+    source = write_files(tmp_path / "in", {"web/orders.txt": FILES["web/orders.txt"]})
+    (tmp_path / "in" / "catalog").mkdir()
+    run("export", source, tmp_path / "out")
+    assert csv_rows(tmp_path / "out" / "export" / "all_orders", "origen") == [("WEB",)] * 2
+
+
+def test_swapped_columns_are_reported_and_put_right_by_the_gate(spark, tmp_path):
+    swapped = 'qty,DATE,CATALOG,PCODE,bin, INV ,custnum,ID\n8,3/98/15 0:0:0,"Toys",TY7100,,77,"1",9\n"'
+    files = {"catalog/swapped.txt": swapped, "web/other.txt": "ID,INV,CUSTOMER\n1;2;3"}
+    source, gate, out = write_files(tmp_path / "in", FILES | files), tmp_path / "gate", tmp_path / "out"
+    with pytest.raises(ValueError, match="unusual header"):
+        run("etl", source, out, "--strict")
+    headers = csv_rows(out / "reports" / "files" / "catalog", "file_name", "header_ok")
+    assert headers == [("orders.txt", "true"), ("swapped.txt", "false")]
+    with pytest.raises(ValueError, match="other.txt lacks"):
+        run("admit", source, gate, "--strict")
+    assert not (out / "warehouse").exists() and not (gate / "admitted").exists()
+
+    run("admit", source, gate)
+    refused = spark.read.parquet(str(gate / "quarantine" / "refused" / "web")).first()
+    assert refused.missing_headings == ["DATE", "CATALOG", "PCODE", "QTY", "CUSTNUM"]
+    malformed = spark.read.parquet(str(gate / "quarantine" / "malformed" / "catalog"))
+    assert ("swapped.txt", 3, '"') in malformed.collect()
+    run("etl", gate / "admitted", out, "--strict")
+    facts = spark.read.parquet(str(out / "warehouse" / "fact_orders")).where("source_id = 9")
+    assert_same_rows(facts.select("invoice_num", "quantity"), [(77, 8)])
 
 
 def test_any_table_can_be_unified_and_profiled(tmp_path):
@@ -111,6 +151,13 @@ def test_a_query_runs_by_name(spark, odd_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "preview.parquet")).count() == 10
 
 
+def test_a_query_leaves_nothing_but_its_output(spark, odd_dir, tmp_path):
+    folder = Path(urlparse(shared_folder(spark)).path)
+    before = set(folder.iterdir())
+    run("query", "write_csv", odd_dir, tmp_path / "lines.parquet")
+    assert set(folder.iterdir()) <= before
+
+
 def test_inputs_and_earlier_reports_are_never_overwritten(odd_dir, tmp_path):
     source = write_files(tmp_path / "cleaned", FILES)
     with pytest.raises(ValueError, match="apart"):

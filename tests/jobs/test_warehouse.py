@@ -1,15 +1,25 @@
+import re
 from datetime import datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from cleanmart.queries.inputs import SNAPSHOTS, product_master, restore_warehouse
-from cleanmart.sources.database import DatabaseTable, session_database
+from cleanmart.sources.database import Database, DatabaseTable, session_database
 from cleanmart.sources.datasets import INTEGRATED_ORDERS, read_dataset
 from cleanmart.sources.tables import literal_table
 from cleanmart.warehouse import load, publish
 from cleanmart.warehouse.checks import check_constraints
-from cleanmart.warehouse.schema import CHANNELS, CUSTOMERS, FACTS, REJECTS, STAR, Warehouse
+from cleanmart.warehouse.conform import accepted_orders
+from cleanmart.warehouse.schema import (
+    CHANNELS,
+    CUSTOMERS,
+    FACTS,
+    ORDER_LINE_KEY,
+    REJECTS,
+    STAR,
+    Warehouse,
+)
 from tests.helpers import assert_same_rows, rows, write_files
 
 
@@ -35,7 +45,7 @@ def test_initialising_creates_every_table_with_its_schema(spark, warehouse):
     load.init_warehouse(warehouse)
     for spec in STAR:
         stored = spark.read.parquet(warehouse.table(spec).path)
-        assert stored.schema == spec.schema
+        assert stored.drop(*spec.partitions).schema == spec.schema
         assert stored.count() == (2 if spec is CHANNELS else 0)
 
 
@@ -47,12 +57,52 @@ def test_a_new_line_is_loaded_although_positions_shift(spark, warehouse, master)
     rejects = warehouse.read(REJECTS).select("custnum", "reject_reason")
     assert_same_rows(rejects, [("Cy", "no_source_id")])
 
-    load.load_warehouse(orders(spark, lines[0], ("WEB", 2, "Bo"), lines[1]), master, warehouse)
+    load.load_warehouse(orders(spark, lines[0], ("WEB", 2, "Bo"), *lines[1:]), master, warehouse)
+    assert warehouse.read(REJECTS).count() == 1
     facts = warehouse.read(FACTS).select("id", "sucursal_id", "source_id", "customer_id")
     assert_same_rows(facts, [(1, 1, 1, 1), (2, 2, 1, 2), (3, 1, 2, 2)])
     assert check_constraints({spec: warehouse.read(spec) for spec in STAR}).isEmpty()
 
 
+def test_repeats_of_a_reject_within_one_input_are_kept_but_never_stored_again(spark, warehouse, scale):
+    bad = ("WEB", None, None)
+    assert load.load_rejects(orders(spark, bad, bad), warehouse) == 2
+    assert load.load_rejects(orders(spark, ("WEB", None, "Al"), bad, bad), warehouse) == 1
+
+
+def test_a_load_opens_only_its_channels_files_and_pushes_its_range(spark, warehouse, master, capsys):
+    load.load_warehouse(orders(spark, ("WEB", 1, "Al"), ("WEB", 7, "Al"), ("CATALOG", 7, "Al")), master, warehouse)
+    batch = accepted_orders(orders(spark, ("WEB", 5, "Al"), ("WEB", 9, "Al")))
+    reach = load.facts_within_reach(batch, warehouse).select(*ORDER_LINE_KEY)
+    reach.explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: .*\(channel#\w+ = 1\)", plan)
+    assert "GreaterThanOrEqual(source_id,5), LessThanOrEqual(source_id,9)" in plan
+    assert rows(reach) == [(1, 7)]
+
+
+def test_the_fact_table_is_declared_with_all_its_keys(spark, caplog):
+    database = Database(spark, "jdbc:postgresql:never_contacted")
+    table, *indexes = publish.create_statements(FACTS, database, foreign_keys=True)
+    assert table == (
+        'CREATE TABLE fact_orders ("id" BIGINT, "transaction_id" BIGINT, "customer_id" BIGINT, '
+        '"invoice_num" DECIMAL(20,0), "date_id" BIGINT, "product_pcode" VARCHAR(50), '
+        '"sucursal_id" INT, "quantity" INT, "source_id" BIGINT, "load_id" BIGINT, '
+        'PRIMARY KEY ("id"), '
+        'FOREIGN KEY ("customer_id") REFERENCES dim_customers ("customer_id"), '
+        'FOREIGN KEY ("date_id") REFERENCES dim_date ("date_id"), '
+        'FOREIGN KEY ("product_pcode") REFERENCES dim_products ("product_id"), '
+        'FOREIGN KEY ("sucursal_id") REFERENCES dim_sucursal ("sucursal_id"))'
+    )
+    assert indexes == [
+        'CREATE INDEX fact_orders_date_id ON fact_orders ("date_id")',
+        'CREATE INDEX fact_orders_product_pcode ON fact_orders ("product_pcode")',
+    ]
+    assert not caplog.text
+    publish.create_statements(FACTS, Database(spark, "jdbc:derby:never_contacted"), True)
+    assert "no key or index on ['product_pcode']" in caplog.text
+
+
 def test_a_load_stopped_amid_its_facts_ends_like_an_undisturbed_one(spark, odd_dir, master, scale):
     staged = read_dataset(spark, odd_dir, "staged_orders")
     undisturbed, stopped = (restore_warehouse(spark, odd_dir, *SNAPSHOTS) for _ in range(2))

@@ -37,6 +37,7 @@ _ARROW_TYPES = {int: pa.int64(), str: pa.string(), bool: pa.bool_(), datetime: p
 _MASTER_FIELDS = ["raw_id", "raw_type", "raw_descrip", "raw_price", "raw_cost", "raw_pcode"]
 _RAW_ORDERS = {"row_no": int, **dict.fromkeys(RAW_FIELDS, str), "received_at": datetime}
 _MONEY = pa.decimal128(10, 2)
+BAD_DATE_KEYS = [19990229, -1, 101, 100000101]
 
 
 class _Dice(random.Random):
@@ -211,8 +212,8 @@ def _warehouse_tables(dice: _Dice) -> dict[str, tuple[dict, list]]:
             dice.mostly(dice.randrange(200)),
             dice.mostly(dice.choice([1, 2, 9, 404])),
             dice.mostly(Decimal(640), [Decimal(10**19)]),
-            dice.mostly(int(f"{dice.moment():%Y%m%d}"), [19991003]),
-            dice.mostly(dice.choice(CODES[:3])),
+            dice.mostly(int(f"{dice.moment():%Y%m%d}"), [19991003, *BAD_DATE_KEYS]),
+            dice.mostly(dice.choice(CODES[:3]), ["X" * 51, "NEW"]),
             dice.mostly(dice.choice([1, 2]), [0, 3]),
             dice.mostly(2, [-1, 2**31 - 1]),
             dice.mostly(dice.randrange(60)),

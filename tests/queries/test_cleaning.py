@@ -1,7 +1,12 @@
 from collections import Counter, defaultdict
 from functools import cache
 
+import pytest
+from pyspark.errors import ArithmeticException
+
+from cleanmart.plans import audits
 from cleanmart.queries import cleaning
+from cleanmart.sources.tables import literal_table
 from tests import brute_force as brute
 from tests.helpers import assert_same_rows
 
@@ -24,11 +29,11 @@ def reviewed_catalog(data_dir):
     return brute.clean_catalog_reviewed(table(data_dir, "catalog_orders"), corrections)
 
 
-def test_clean_web_orders(spark, data_dir):
+def test_clean_web_orders(spark, data_dir, scale):
     assert_same_rows(cleaning.clean_web_orders(spark, data_dir), web(data_dir))
 
 
-def test_clean_catalog_orders(spark, data_dir):
+def test_clean_catalog_orders(spark, data_dir, scale):
     assert_same_rows(cleaning.clean_catalog_orders(spark, data_dir), catalog(data_dir))
 
 
@@ -42,7 +47,7 @@ def test_enrich_catalog_orders(spark, data_dir):
     assert_same_rows(cleaning.enrich_catalog_orders(spark, data_dir), expected)
 
 
-def test_integrate_orders(spark, data_dir):
+def test_integrate_orders(spark, data_dir, scale):
     expected = brute.numbered(web(data_dir) + brute.enrich(catalog(data_dir), web(data_dir)))
     assert_same_rows(cleaning.integrate_orders(spark, data_dir), expected)
 
@@ -119,7 +124,7 @@ def test_compare_cleaning_variants(spark, data_dir):
     assert_same_rows(cleaning.compare_cleaning_variants(spark, data_dir), expected)
 
 
-def test_run_orders_etl(spark, data_dir):
+def test_run_orders_etl(spark, data_dir, scale):
     lines, master = table(data_dir, "feed_lines"), table(data_dir, "product_master")
     orders = brute.integrate(
         brute.file_records(lines, "web", repair_quotes=False),
@@ -156,3 +161,14 @@ def test_run_reviewed_export(spark, data_dir):
         + brute.clean_catalog_reviewed(raw_catalog, corrections)
     )
     assert_same_rows(cleaning.run_reviewed_export(spark, data_dir), expected)
+
+
+def test_a_total_that_overflows_is_an_error(spark):
+    def total(*quantities):
+        columns = "origen string, category string, inv int, pcode string, qty bigint"
+        orders = literal_table(spark, [("WEB", "TOYS", 1, "A", qty) for qty in quantities], columns)
+        return audits.orders_by_channel_category(orders.coalesce(1)).first().total_qty
+
+    assert total(2**63 - 1, 1, -5) == 2**63 - 5
+    with pytest.raises(ArithmeticException):
+        total(2**63 - 1, 1)

@@ -1,6 +1,10 @@
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from cleanmart.queries import learning
+from cleanmart.sources.datasets import dataset_path, read_dataset
 from tests import brute_force as brute
 from tests.helpers import assert_same_rows, records
 
@@ -75,3 +79,30 @@ def test_category_imputer_is_as_good_as_each_codes_mode(spark, data_dir):
         learnt = sum(row["predicted_category"] == row["label"] for row in judged)
         by_mode = sum(modes.get(row["raw_pcode"]) == row["label"] for row in judged)
         assert learnt >= by_mode - 0.01 * len(judged)
+
+
+@pytest.mark.parametrize(
+    ("query", "name", "label", "flipped"),
+    [
+        (
+            learning.learn_name_matcher,
+            "name_reviews",
+            "same_customer",
+            "IF(review_id % 5 = 0, NOT same_customer, same_customer)",
+        ),
+        (
+            learning.learn_category_imputer,
+            "catalog_orders",
+            "raw_catalog",
+            "IF(row_no % 5 = 0, decode(raw_catalog, 'Toys', 'Pets', 'Pets', 'Toys', raw_catalog), raw_catalog)",
+        ),
+    ],
+    ids=["names", "categories"],
+)
+def test_held_out_labels_never_influence_a_prediction(spark, odd_dir, tmp_path, query, name, label, flipped):
+    changed = read_dataset(spark, odd_dir, name).withColumn(label, F.expr(flipped))
+    assert not changed.exceptAll(read_dataset(spark, odd_dir, name)).isEmpty()
+    changed.write.parquet(dataset_path(tmp_path, name))
+    master = read_dataset(spark, odd_dir, "product_master")
+    master.write.parquet(dataset_path(tmp_path, "product_master"))
+    assert_same_rows(query(spark, str(tmp_path)), records(query(spark, odd_dir)))

@@ -45,7 +45,7 @@ def test_token_similarity_join(spark, data_dir):
 def test_best_match(spark, data_dir):
     ids = brute.values_by_key(brute.table(data_dir, "dw_customers"), "customer_name", "customer_id")
     staged = brute.distinct(brute.column(brute.table(data_dir, "staged_orders"), "custnum"))
-    new = [name for name in staged if name not in ids and re.search("[^0-9]", name)]
+    new = [name for name in staged if name not in ids and re.search(r"[^0-9\s]", name)]
     best = brute.best_matches(new, list(ids), 80)
     expected = [
         (name, ids[best[name][0]][0], *best[name]) if name in best else (name, None, None, None)

@@ -40,6 +40,13 @@ def test_only_the_needed_columns_are_read(plan):
     assert ["invoice_num", "product_pcode", "quantity"] in margins
 
 
+@pytest.mark.parametrize("scale", ["large"], indirect=True)
+def test_salting_reads_only_the_key_besides(plan, scale):
+    text = plan(warehouse.sales_by_month)
+    needed = ["id", "customer_id", "date_id", "product_pcode", "sucursal_id", "quantity"]
+    assert "_salt" in text and needed in columns_read(text)
+
+
 def test_the_feed_filter_is_pushed_down(plan):
     assert "EqualTo(feed,web)" in plan(files.audit_feed_files)
 

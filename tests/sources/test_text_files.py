@@ -28,6 +28,47 @@ def test_written_files_read_back_whatever_their_name_or_size(spark, tmp_path):
     assert len(list((tmp_path / "out").glob("file_name=007/*/*.txt"))) in (2, 3)
 
 
+def test_names_that_no_folder_can_have_survive_writing(spark, tmp_path):
+    names = ["n" * 250, "%" * 90, "x._COPYING_", "__HIVE_DEFAULT_PARTITION__", "~a", "d1/a", "a"]
+    table = [(name, line_no, name) for name in names for line_no in (1, 2)]
+    path = str(tmp_path / "out 1")
+    text_files.write_lines(literal_table(spark, [("stale", 1, "")], LINES), path)
+    text_files.write_lines(literal_table(spark, table[:4], LINES), path)
+    text_files.write_lines(literal_table(spark, table[4:], LINES), path, mode="append")
+    assert_same_rows(text_files.read_lines(spark, path), table)
+
+
+def test_equal_names_in_two_subfolders_are_different_files(spark, tmp_path):
+    path = write_files(tmp_path, {"d1/orders.txt": "a\nb", "d2/orders.txt": "c", "_SUCCESS": ""})
+    assert_same_rows(
+        text_files.number_lines(text_files.scan_lines(spark, path)),
+        [("d1/orders.txt", 1, 1, "a"), ("d1/orders.txt", 2, 2, "b"), ("d2/orders.txt", 1, 3, "c")],
+    )
+    assert rows(text_files.read_lines(spark, f"{path}/d2/orders.txt")) == [("orders.txt", 1, "c")]
+    assert text_files.read_lines(spark, f"{path}/d*/*.txt").select("file_name").distinct().count() == 2
+
+
+def test_a_file_that_was_written_twice_is_an_error(spark, tmp_path):
+    for _ in range(2):
+        text_files.write_lines(literal_table(spark, [("a", 1, "x")], LINES), str(tmp_path), "append")
+    with pytest.raises(ValueError, match="twice"):
+        text_files.read_lines(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("name", ["_late.txt", "day/.late.txt", "_held/orders.txt"])
+def test_files_that_spark_would_skip_are_refused(spark, tmp_path, name):
+    path = write_files(tmp_path, {"orders.txt": "a", name: "b"})
+    for read in (text_files.read_lines, text_files.stream_lines):
+        with pytest.raises(ValueError, match=name.removesuffix("/orders.txt")):
+            read(spark, path)
+
+
+def test_an_unfinished_upload_is_reported_and_left(spark, tmp_path, caplog):
+    path = write_files(tmp_path, {"a.txt": "a", "b.txt._COPYING_": "b"})
+    assert rows(text_files.read_lines(spark, path)) == [("a.txt", 1, "a")]
+    assert "b.txt._COPYING_" in caplog.text
+
+
 def test_positions_follow_file_name_then_line(spark):
     table = [("b", 2, ""), ("a", 10, ""), ("B", 7, ""), ("a", 3, "")]
     placed = rows(text_files.with_position(literal_table(spark, table, LINES), "at"))
