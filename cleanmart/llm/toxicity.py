@@ -3,9 +3,10 @@
 A token's log-odds compare its shares of toxic and of clean training texts. Its Dirichlet prior is
 centred on the estimate for its stem, and that on a shorter stem, so unseen inflections of a known
 word are recognised. Tokens beyond a margin score their excess, and all others cost a little. A
-linear scan then finds every maximal segment. An extreme-value law, fitted to clean texts, says how
-surprising a segment is in a text of its length, and a logistic curve turns the summed surprise into
-a probability. The margin, the law and the curve are all fitted out of fold.
+linear scan then finds every maximal segment, and an extreme-value law, fitted to clean texts, says
+how surprising each is in a text of its length. This is done for a few margins, from many mild words
+to a single harsh one, and a logistic curve turns their summed surprises into a probability. The
+laws and the curve are fitted out of fold.
 """
 
 from __future__ import annotations
@@ -36,21 +37,22 @@ SIGNIFICANCE = 0.05
 STEM_BYTES = (3, 4, 5, 6, 7, 8)
 # The weight of each Dirichlet prior, in documents.
 PRIOR_STRENGTH = 4.0
-MARGINS = (1.5, 2.0, 2.5, 3.0, 3.5, 4.0)
+MARGINS = (1.0, 1.5, 2.0, 2.5, 3.0)
 # Scores are whole multiples of this, and an unremarkable token costs one.
 SCORE_UNIT = 0.005
 FOLDS = 5
+WEIGHT_PENALTY = 2.0
 
 PASSAGE = "struct<start: bigint, end: bigint, score: double, e_value: double>"
 
 
 class Calibration(NamedTuple):
-    """From token log-odds to a document's probability."""
+    """The law of chance at each of ``MARGINS``, and the weights of the curve, intercept last."""
 
-    margin: float
-    chance: Gumbel
-    slope: float = 0.0
-    intercept: float = 0.0
+    laws: list[Gumbel]
+    weights: np.ndarray
+    # The number of the margin that predicts best on its own, whose passages are reported.
+    telling: int
 
 
 class ToxicityModel(NamedTuple):
@@ -121,8 +123,12 @@ def _verdict(docs: DataFrame, model: ToxicityModel) -> Column:
 
     def judge(texts: pa.Array) -> pa.Array:
         tokens = _tokens(texts)
-        segments = _segments(_log_odds(tokens, *table.value), tokens, calibration.margin)
-        surprise, evidence = _weigh(segments, tokens, calibration.chance)
+        log_odds = _log_odds(tokens, *table.value)
+        found = [_segments(log_odds, tokens, margin) for margin in MARGINS]
+        evidence = _evidence(found, tokens, calibration.laws)
+
+        segments, law = found[calibration.telling], calibration.laws[calibration.telling]
+        surprise = law.surprise(segments.score, np.diff(tokens.offsets)[segments.sequence])
         significant = surprise >= -np.log(SIGNIFICANCE)
         text, start, end, score = (column[significant] for column in segments)
         passages = arrays.struct_array(
@@ -132,7 +138,7 @@ def _verdict(docs: DataFrame, model: ToxicityModel) -> Column:
             e_value=np.exp(-surprise[significant]),
         )
         return arrays.struct_array(
-            score=_sigmoid(calibration.slope * evidence + calibration.intercept),
+            score=_sigmoid(evidence @ calibration.weights[:-1] + calibration.weights[-1]),
             passages=arrays.list_array(passages, np.searchsorted(text, np.arange(len(texts) + 1))),
         )
 
@@ -196,13 +202,15 @@ def _best_scores(segments: Segments, tokens: Words) -> np.ndarray:
     return best
 
 
-def _weigh(segments: Segments, tokens: Words, chance: Gumbel) -> tuple[np.ndarray, np.ndarray]:
-    """Each segment's surprise, and per text the sum of the positive ones, else the best, damped."""
-    lengths = np.diff(tokens.offsets)
-    surprise = chance.surprise(segments.score, lengths[segments.sequence])
-    summed = np.bincount(segments.sequence, surprise.clip(0), len(lengths))
-    best = chance.surprise(_best_scores(segments, tokens), lengths)
-    return surprise, np.arcsinh(np.where(summed > 0, summed, best))
+def _evidence(found: list[Segments], tokens: Words, laws: list[Gumbel]) -> np.ndarray:
+    """Per text and margin, the logarithm of the summed surprise of its segments."""
+    lengths, sums = np.diff(tokens.offsets), []
+    for segments, law in zip(found, laws, strict=True):
+        surprise = law.surprise(segments.score, lengths[segments.sequence])
+        # The shortness of a text alone must not make a faint segment count.
+        counted = surprise.clip(0, law.decay * segments.score)
+        sums.append(np.bincount(segments.sequence, counted, len(lengths)))
+    return np.log1p(np.column_stack(sums))
 
 
 def _count_by_fold(
@@ -244,7 +252,9 @@ def _count_by_fold(
     return features[order], counts.reshape(FOLDS, 2, len(order)).transpose(0, 2, 1), totals
 
 
-def _out_of_fold(examples: DataFrame, folds: Broadcast, laws: list[Gumbel]) -> dict[str, np.ndarray]:
+def _out_of_fold(
+    examples: DataFrame, folds: Broadcast, laws: list[Gumbel]
+) -> dict[str, np.ndarray]:
     """Score each example by the other folds: its ``best`` score and ``evidence`` per margin."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -256,46 +266,47 @@ def _out_of_fold(examples: DataFrame, folds: Broadcast, laws: list[Gumbel]) -> d
                 log_odds = _log_odds(tokens, features, counts[fold], totals[fold])
                 found = [_segments(log_odds, tokens, margin) for margin in MARGINS]
                 best = [_best_scores(segments, tokens) for segments in found]
-                evidence = [_weigh(segments, tokens, law)[1] for segments, law in zip(found, laws)]
+                evidence = _evidence(found, tokens, laws)
                 offsets = np.arange(len(rows) + 1) * len(MARGINS)
                 yield pa.record_batch(
                     {
                         "toxic": batch["toxic"].take(rows),
                         "length": np.diff(tokens.offsets),
                         "best": arrays.list_array(np.column_stack(best).ravel(), offsets),
-                        "evidence": arrays.list_array(np.column_stack(evidence).ravel(), offsets),
+                        "evidence": arrays.list_array(evidence.ravel(), offsets),
                     }
                 )
 
     schema = "toxic int, length bigint, best array<double>, evidence array<double>"
     scored = examples.mapInArrow(score, schema).toArrow()
     return {name: scored[name].to_numpy() for name in ("toxic", "length")} | {
-        name: pc.list_flatten(scored[name]).to_numpy().reshape(-1, len(MARGINS)).T
+        name: pc.list_flatten(scored[name]).to_numpy().reshape(-1, len(MARGINS))
         for name in ("best", "evidence")
     }
 
 
 def _calibrate(examples: DataFrame, folds: Broadcast) -> Calibration:
-    """Fit a law of chance and a curve for each margin, and take the one that predicts best."""
+    """Fit the laws to the clean examples, and then the curve to all."""
     scored = _out_of_fold(examples, folds, [Gumbel()] * len(MARGINS))
     clean = scored["toxic"] == 0
-    laws = [fit_gumbel(best[clean], scored["length"][clean]) for best in scored["best"]]
+    laws = [fit_gumbel(best, scored["length"][clean]) for best in scored["best"][clean].T]
     scored = _out_of_fold(examples, folds, laws)
-    curves = [_fit_logistic(evidence, scored["toxic"]) for evidence in scored["evidence"]]
-    best = int(np.argmin([loss for loss, _, _ in curves]))
-    return Calibration(MARGINS[best], laws[best], *curves[best][1:])
+    losses = [_fit_logistic(alone, scored["toxic"])[0] for alone in scored["evidence"].T]
+    _, weights = _fit_logistic(scored["evidence"], scored["toxic"])
+    return Calibration(laws, weights, int(np.argmin(losses)))
 
 
-def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
-    """Loss, slope and intercept of a logistic curve, kept finite by a slight penalty."""
-    inputs, weights = np.column_stack([evidence, np.ones(len(evidence))]), np.zeros(2)
-    penalty = 0.1 * np.eye(2)
+def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, np.ndarray]:
+    """The loss and the weights of a logistic curve, kept finite by a penalty."""
+    inputs = np.column_stack([evidence, np.ones(len(evidence))])
+    weights = np.zeros(inputs.shape[1])
+    penalty = np.diag([*[WEIGHT_PENALTY] * (len(weights) - 1), 0.01])
     # No curvature exceeds this one, so every step lowers the loss.
     step = np.linalg.inv(inputs.T @ inputs / 4 + penalty)
     for _ in range(300):
         weights -= step @ (inputs.T @ (_sigmoid(inputs @ weights) - toxic) + penalty @ weights)
     logits = inputs @ weights
-    return float(np.sum(np.logaddexp(0, logits) - toxic * logits)), *weights.tolist()
+    return float(np.sum(np.logaddexp(0, logits) - toxic * logits)), weights
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
