@@ -6,6 +6,7 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cleanmart.checkpoints import checkpoint
 from cleanmart.concurrency import in_parallel
@@ -13,7 +14,7 @@ from cleanmart.filesystem import require_apart
 from cleanmart.operators.frequencies import value_counts
 from cleanmart.operators.joins import unmatched_keys
 from cleanmart.operators.lines import find_unbalanced_quotes, patch_lines
-from cleanmart.operators.ordering import stack_and_number
+from cleanmart.operators.ordering import stack_and_number, union_sources
 from cleanmart.plans.cleaning import DEFAULT_RULES, CleaningRules
 from cleanmart.plans.reviewed import clean_catalog_orders_reviewed, clean_web_orders_reviewed
 from cleanmart.plans.staging import stage_master, stage_patched_records
