@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cleanmart.functions.values import unused_name
@@ -53,3 +53,16 @@ def attach(docs: DataFrame, facts: DataFrame, how: str = "left") -> tuple[DataFr
     doc_id, text_hash = row_key()
     matches = doc_id.eqNullSafe(F.col(f"{name}.doc_id")) & (text_hash == F.col(f"{name}.text_hash"))
     return docs.join(facts.select(F.struct(*facts.columns).alias(name)), matches, how), name
+
+
+def distinct_rows_except(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each ``ROW_KEY`` that ``unwanted`` lacks, in a single shuffle."""
+    key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
+    other_columns = F.to_json(F.struct(docs.drop("text")["*"]))
+    return (
+        docs.withColumn(key, F.struct(*row_key()))
+        .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(other_columns)))
+        .where(F.col(copy) == 1)
+        .join(unwanted.select(F.struct(*ROW_KEY).alias(key)).distinct().hint("merge"), key, "anti")
+        .drop(key, copy)
+    )

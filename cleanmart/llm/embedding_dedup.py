@@ -1,8 +1,8 @@
 """Group nearly parallel embeddings with spherical-cap filters.
 
 Equal vectors become one, with a weight. Each is list-decoded to all the filters it exceeds, vectors
-that share a filter meet, and their cosine is computed in double precision. A pair counts only in the
-lowest filter that it shares. Pairs never leave a task: it returns a count for each vector and a
+that share a filter meet, and their cosine is computed in double precision. A pair counts only in
+the lowest filter that it shares. Pairs never leave a task: it returns a count for each vector and a
 spanning forest, so a large group of near copies yields rows in proportion to its tiles.
 """
 
@@ -17,10 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cleanmart.checkpoints import saved_outside_scope, scratch_table
-from cleanmart.llm import arrays
 from cleanmart.llm.components import first_connected, smallest_reachable
 from cleanmart.llm.product_codes import ProductCodes, design_codes, filters_of
-from cleanmart.llm.tiles import Tile, compare_in_tiles
+from cleanmart.llm.tiles import Tile, compare_tiles, deal_into_tiles
 from cleanmart.operators.skew import lookup
 
 THRESHOLD = 0.93
@@ -44,9 +43,10 @@ def near_duplicate_embeddings(
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
+    content = F.to_json(F.struct("label", "embedding"))
     keyed = embeddings.select(
         F.col("vec_id").cast("bigint").alias("vec_id"),
-        F.when(_is_usable(), F.unhex(F.md5(F.to_json(F.struct("label", "embedding"))))).alias("key"),
+        F.when(_is_usable(), F.unhex(F.md5(content))).alias("key"),
         F.xxhash64("label", F.size("embedding")).alias("kind"),
         "embedding",
     )
@@ -125,7 +125,7 @@ def _filter_members(distinct: DataFrame, threshold: float, miss_rate: float) ->
 
 
 def _verify(members: DataFrame, threshold: float) -> DataFrame:
-    """Per batch and linked vector: its ``partners`` counted there, and an id that it ``reaches``."""
+    """Per batch and linked vector: its ``partners`` there, and an id that it ``reaches``."""
 
     def compare(batch: pa.RecordBatch, tiles: list[Tile]) -> pa.RecordBatch:
         node, first_id, copies, kind, bucket = (
@@ -146,7 +146,7 @@ def _verify(members: DataFrame, threshold: float) -> DataFrame:
             linked = np.triu(cosines >= threshold, left.start - right.start + 1)
             if linked.any():
                 entries = slice(offsets[left.start], offsets[right.stop])
-                linked &= ~_met_before(listed[entries], owner[entries], left, right)
+                linked &= Tile(left, right).in_common(listed[entries], owner[entries]) == 0
                 linked &= kind[left, None] == kind[right]
                 pairs.append(np.add(np.nonzero(linked), [[left.start], [right.start]]))
         a, b = np.concatenate(pairs, axis=1)
@@ -160,12 +160,4 @@ def _verify(members: DataFrame, threshold: float) -> DataFrame:
         return pa.record_batch(columns, names).filter(partners > 0)
 
     schema = "node bigint, first_id bigint, partners bigint, reaches bigint"
-    return compare_in_tiles(members, "node", compare, schema)
-
-
-def _met_before(buckets: np.ndarray, rows: np.ndarray, left: slice, right: slice) -> np.ndarray:
-    """Which pairs of a tile both belong to one of ``buckets``, whose members are ``rows``."""
-    distinct, column = np.unique(buckets, return_inverse=True)
-    member = np.zeros((right.stop - left.start, len(distinct)), np.float32)
-    member[rows - left.start, column] = 1
-    return member[: left.stop - left.start] @ member[right.start - left.start :].T > 0
+    return compare_tiles(deal_into_tiles(members, "node"), compare, schema)

@@ -5,7 +5,7 @@
 3. Each member of a bucket is tried against one pivot. That connects a large group of near copies
    with a number of comparisons that is linear in its size.
 4. Where a bucket still holds several components, all its pairs across components are tried, so no
-   link depends on the choice of pivots.
+   link depends on the choice of pivots. That happens in tiles, which return sets, never pairs.
 
 A pair is first judged by the collision-corrected estimate, and then confirmed on its full sets.
 """
@@ -18,15 +18,14 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cleanmart.checkpoints import Measured, saved_outside_scope, scratch_table
-from cleanmart.functions.values import unused_name
 from cleanmart.llm import arrays, hyperminhash
-from cleanmart.llm.components import smallest_reachable
-from cleanmart.llm.corpus import ROW_KEY, attach, id_and_text, row_key
-from cleanmart.llm.tiles import Tile, compare_in_tiles
+from cleanmart.llm.components import first_connected, smallest_reachable
+from cleanmart.llm.corpus import ROW_KEY, distinct_rows_except, id_and_text, row_key
+from cleanmart.llm.tiles import PLACE_IN_TILE, Tile, compare_tiles, deal_into_tiles
 from cleanmart.llm.words import gram_fingerprints, split_words
 from cleanmart.operators.skew import lookup, salted_join
 
@@ -60,10 +59,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that ``near_duplicates`` keeps, with all their columns; a repeated row only once."""
     dropped = _verdicts(docs, shingle_words, threshold).where(~_is_kept())
-    kept, _ = attach(docs, dropped.select(*ROW_KEY).distinct(), "left_anti")
-    copy = unused_name(docs, "copy")
-    same_row = Window.partitionBy(*row_key()).orderBy(F.to_json(F.struct(kept.drop("text")["*"])))
-    return kept.withColumn(copy, F.row_number().over(same_row)).where(F.col(copy) == 1).drop(copy)
+    return distinct_rows_except(docs, dropped)
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
@@ -107,13 +103,9 @@ def _verdicts(docs: DataFrame, shingle_words: int, threshold: float) -> DataFram
         candidates.join(texts, ROW_KEY).dropDuplicates(ROW_KEY).select("set_id", *_PROFILE),
         "profiles",
     )
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        saved = scratch_table(pairs.toDF("a", "b"), "pairs")
-        return scratch_table(_confirm(saved, profiles, shingle_words, threshold), "links")
-
-    to_pivots = confirmed(members.where("pivot != set_id").select("pivot", "set_id").distinct())
-    across = confirmed(_pairs_across(members, profiles, smallest_reachable(to_pivots), threshold))
+    to_pivots = _links_to_pivots(members, profiles, shingle_words, threshold)
+    suspects = _suspects(members, profiles, smallest_reachable(to_pivots), threshold)
+    across = _links_in_tiles(suspects, profiles, shingle_words, threshold)
     copied = sets.where("copies > 1").select(*_SET_HASH, F.col("doc_id").alias("original"))
     copies = lookup(sketched.select("doc_id", *_SET_HASH), copied, _SET_HASH, "inner")
     links = to_pivots.union(across).union(copies.select("original", "doc_id"))
@@ -180,15 +172,20 @@ def _lowest_estimate(threshold: float) -> float:
     return threshold - ESTIMATE_SLACK * deviation
 
 
-def _confirm(
-    pairs: DataFrame, profiles: DataFrame, shingle_words: int, threshold: float
+def _reaches(common: np.ndarray, summed_sizes: np.ndarray, threshold: float) -> np.ndarray:
+    """Whether the exact similarity is at least ``threshold``, in integers."""
+    numerator, denominator = Fraction(threshold).limit_denominator().as_integer_ratio()
+    return common * denominator >= (summed_sizes - common) * numerator
+
+
+def _links_to_pivots(
+    members: DataFrame, profiles: DataFrame, shingle_words: int, threshold: float
 ) -> DataFrame:
-    """The document ids of the ``pairs`` of sets that are truly similar."""
-    numerator, denominator = Fraction(str(threshold)).as_integer_ratio()
+    """The document ids of the members that are truly similar to one of their pivots."""
 
     def is_similar(left: np.ndarray, right: np.ndarray) -> bool:
         common = len(np.intersect1d(left, right, assume_unique=True))
-        return common * denominator >= (len(left) + len(right) - common) * numerator
+        return _reaches(common, len(left) + len(right), threshold)
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -203,17 +200,19 @@ def _confirm(
                 similar = pa.array(map(is_similar, *sets), pa.bool_())
                 yield batch.select(["a_doc_id", "b_doc_id"]).filter(similar)
 
-    both = pairs
+    both = pairs = scratch_table(
+        members.where("pivot != set_id").selectExpr("pivot AS a", "set_id AS b").distinct(), "pairs"
+    )
     for end in "ba":
         profile = profiles.toDF(end, *(f"{end}_{name}" for name in _PROFILE))
         both = salted_join(both, profile, [end], "inner", keys_from=pairs)
-    return both.mapInArrow(confirm, "a_doc_id bigint, b_doc_id bigint")
+    return scratch_table(both.mapInArrow(confirm, "a_doc_id bigint, b_doc_id bigint"), "links")
 
 
-def _pairs_across(
+def _suspects(
     members: DataFrame, profiles: DataFrame, components: Measured, threshold: float
 ) -> DataFrame:
-    """The pairs of sets that share a bucket but no component, and whose sketches are alike."""
+    """Per tile, the sets whose sketch is like that of a set from another component."""
     grouped = _with_component(profiles.select("set_id", "doc_id"), components).drop("doc_id")
     placed = members.select("set_id", "bucket").join(grouped, "set_id")
     mixed = (
@@ -239,22 +238,44 @@ def _pairs_across(
 
     def compare(batch: pa.RecordBatch, tiles: list[Tile]) -> pa.RecordBatch:
         registers = _registers(batch["sketch"])
-        set_ids, sizes, component, bucket = (
-            batch[name].to_numpy() for name in ("set_id", "n_shingles", "component_id", "bucket")
+        sizes, component, bucket = (
+            batch[name].to_numpy() for name in ("n_shingles", "component_id", "bucket")
         )
-        found = []
+        keys, suspect = _band_keys(batch["sketch"], threshold), np.zeros(len(batch), bool)
         for left, right in tiles:
             estimates = hyperminhash.estimate_jaccard(
                 registers[left, None], registers[right], sizes[left, None], sizes[right]
             )
             alike = estimates >= _lowest_estimate(threshold)
             apart = component[left, None] != component[right]
-            found.append(np.argwhere(alike & apart) + (left.start, right.start))
-        a, b = np.concatenate(found).T
-        a, b = a[a < b], b[a < b]
-        # A pair may share many buckets. Only that of its first common band reports it.
-        keys = _band_keys(batch["sketch"], threshold)
-        first = keys[a, (keys[a] == keys[b]).argmax(axis=1)] == bucket[a]
-        return pa.record_batch({"a": set_ids[a[first]], "b": set_ids[b[first]]})
-
-    return compare_in_tiles(contested, "set_id", compare, "a bigint, b bigint")
+            a, b = (np.argwhere(alike & apart) + (left.start, right.start)).T
+            # A pair may share many buckets. Only that of its first common band pursues it.
+            first = keys[a, (keys[a] == keys[b]).argmax(axis=1)] == bucket[a]
+            suspect[a[first]] = suspect[b[first]] = True
+        return batch.select(kept).filter(suspect)
+
+    tiled, kept = deal_into_tiles(contested, "set_id"), ["set_id", *PLACE_IN_TILE]
+    return compare_tiles(tiled, compare, tiled.select(kept).schema.simpleString())
+
+
+def _links_in_tiles(
+    suspects: DataFrame, profiles: DataFrame, shingle_words: int, threshold: float
+) -> DataFrame:
+    """Compare the full sets within each tile, and return a spanning forest of the similar ones."""
+
+    def compare(batch: pa.RecordBatch, tiles: list[Tile]) -> pa.RecordBatch:
+        sizes, doc_ids = batch["n_shingles"].to_numpy(), batch["doc_id"].to_numpy()
+        roots = doc_ids.copy()
+        for tile in tiles:
+            texts, start = batch["text"][tile.rows], tile.rows.start
+            parts = (shingle_sets(texts[part], shingle_words) for part in arrays.slices(texts))
+            shingles = np.concatenate([found for part in parts for found in part])
+            owners = start + np.arange(len(texts)).repeat(sizes[tile.rows])
+            common = tile.in_common(shingles, owners)
+            a, b = _reaches(common, sizes[tile.left, None] + sizes[tile.right], threshold).nonzero()
+            reached = first_connected(a, b + tile.right.start - start, len(texts))
+            roots[tile.rows] = doc_ids[tile.rows][reached]
+        return pa.record_batch({"a": roots, "b": doc_ids}).filter(roots != doc_ids)
+
+    with_texts = suspects.join(profiles.drop("sketch").hint("merge"), "set_id")
+    return compare_tiles(with_texts, compare, "a bigint, b bigint")

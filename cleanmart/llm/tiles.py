@@ -13,11 +13,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cleanmart.llm.arrays import run_offsets
+from cleanmart.llm.arrays import run_offsets, split_by
 
 SLICE_ROWS = 256
 
+_ITEMS_AT_A_TIME = 8192
 _TILE = ["bucket", "low_slice", "high_slice"]
+PLACE_IN_TILE = [*_TILE, "slice"]
 
 
 class Tile(NamedTuple):
@@ -26,14 +28,28 @@ class Tile(NamedTuple):
     left: slice
     right: slice
 
-
-def compare_in_tiles(
-    members: DataFrame,
-    member_id: str,
-    compare: Callable[[pa.RecordBatch, list[Tile]], pa.RecordBatch],
-    schema: str,
-) -> DataFrame:
-    """Call ``compare`` on batches of whole tiles. Two members of a bucket meet in exactly one.
+    @property
+    def rows(self) -> slice:
+        """Both sides together."""
+        return slice(self.left.start, self.right.stop)
+
+    def in_common(self, items: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """How many ``items`` each left row shares with each right one. No row has an item twice."""
+        _, column, counts = np.unique(items, return_inverse=True, return_counts=True)
+        shared = (counts > 1)[column]
+        column, row = (np.cumsum(counts > 1) - 1)[column[shared]], owners[shared] - self.left.start
+        left, right = (side.stop - side.start for side in self)
+        common = np.zeros((left, right), np.int64)
+        for _, entries in split_by(column // _ITEMS_AT_A_TIME):
+            columns = column[entries] % _ITEMS_AT_A_TIME
+            has = np.zeros((self.right.stop - self.left.start, columns.max() + 1), np.float32)
+            has[row[entries], columns] = 1
+            common += (has[:left] @ has[-right:].T).astype(np.int64)
+        return common
+
+
+def deal_into_tiles(members: DataFrame, member_id: str) -> DataFrame:
+    """Repeat each member for all its tiles, so that two members of a bucket meet in exactly one.
 
     ``members`` has ``bucket``, the flag ``settled``, and the bucket's numbers of members
     ``n_settled`` and ``n_open``. Settled members do not meet each other.
@@ -48,7 +64,7 @@ def compare_in_tiles(
     settled = F.col("settled")
     own = F.when(settled, slices("n_open") + dealt("n_settled")).otherwise(dealt("n_open"))
     partners = slices("n_open") + F.when(settled, 0).otherwise(slices("n_settled"))
-    tiled = (
+    return (
         members.withColumn("slice", own)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumn("low_slice", F.least("slice", "partner"))
@@ -56,12 +72,18 @@ def compare_in_tiles(
         .drop("partner", "settled", "n_settled", "n_open")
     )
 
+
+def compare_tiles(
+    tiled: DataFrame, compare: Callable[[pa.RecordBatch, list[Tile]], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """Call ``compare`` on batches of whole tiles. ``tiled`` has the ``PLACE_IN_TILE`` columns."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_tiles(batches):
             if tiles := _tiles_of(batch):
                 yield compare(batch, tiles)
 
-    return tiled.repartition(*_TILE).sortWithinPartitions(*_TILE, "slice").mapInArrow(run, schema)
+    return tiled.repartition(*_TILE).sortWithinPartitions(*PLACE_IN_TILE).mapInArrow(run, schema)
 
 
 def _tile_offsets(batch: pa.RecordBatch) -> np.ndarray:
