@@ -32,6 +32,8 @@ BYTES_PER_FIELD = 8
 # Spark applies its broadcast threshold to compressed files, while sizes here are uncompressed.
 COMPRESSION_RATIO = 4
 
+Job = Callable[..., DataFrame]
+
 _folder_lock = threading.Lock()
 _made_in_scope: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("made_in_scope")
 
@@ -94,10 +96,10 @@ def scratch_scope() -> Iterator[None]:
             file_system.delete(location, True)
 
 
-def saved_outside_scope(label: str) -> Callable[[Callable[..., DataFrame]], Callable[..., DataFrame]]:
-    """Decorate a function so that its result is saved and all its intermediate files are deleted."""
+def saved_outside_scope(label: str) -> Callable[[Job], Job]:
+    """Decorate a function so that its result is saved, and its intermediate files deleted."""
 
-    def decorate(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    def decorate(compute: Job) -> Job:
         @functools.wraps(compute)
         def run(*args: Any, **kwargs: Any) -> DataFrame:
             outside = copy_context()

@@ -20,7 +20,7 @@ from cleanmart.plans.orders_etl import run_orders_etl
 from cleanmart.plans.reviewed_export import run_reviewed_export
 from cleanmart.queries.catalog import all_queries
 from cleanmart.session import build_session
-from cleanmart.sources.csv_files import read_csv, read_delimited, write_csv
+from cleanmart.sources.csv_files import read_csv, read_delimited, restage_csv, write_csv
 from cleanmart.sources.database import Database
 from cleanmart.sources.datasets import INTEGRATED_ORDERS, SCHEMAS
 from cleanmart.sources.products import read_master
@@ -37,6 +37,11 @@ Job = Callable[[SparkSession, argparse.Namespace], int | None]
 
 TABLE_HELP = "Parquet if the path ends in .parquet, else CSV with a header"
 MASTER_HELP = "the product master: price lists, or a .parquet table of their raw fields"
+PROFILE_PARTS = {
+    "nulls": profiling.null_counts,
+    "cardinality": profiling.cardinality,
+    "variance": profiling.numeric_variance,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -132,7 +137,15 @@ def unify_names(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def profile(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the statistical summary of every column of any table."""
-    _write(profiling.profile({args.table: _read(spark, args.table)}), args.output)
+    table = _read(spark, args.table)
+    summarize = PROFILE_PARTS.get(args.only, lambda df: profiling.profile({args.table: df}))
+    _write(summarize(table), args.output)
+
+
+def restage(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite any delimited text as typed, minimally quoted CSV."""
+    _require_new(spark, args.output)
+    restage_csv(spark, args.input, args.output, args.separator, args.upper_headings)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -190,7 +203,13 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--order", help="a unique column that breaks ties")
     command.add_argument("--cutoff", type=int, default=85)
 
-    add(profile, "table", "output")
+    command = add(profile, "table", "output")
+    command.add_argument("--only", choices=PROFILE_PARTS, help="one cheaper part of the summary")
+
+    command = add(restage, "input", "output")
+    command.add_argument("--separator", default=",")
+    command.add_argument("--upper-headings", action="store_true", help="and strip them")
+
     command = add(query)
     command.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
     command.add_argument("data")
@@ -225,6 +244,10 @@ def _read(spark: SparkSession, path: str | None, schema: str | None = None) -> D
 
 
 def _write(df: DataFrame, path: str) -> None:
-    if path_exists(df.sparkSession, path):
-        raise FileExistsError(f"The output {path} exists already")
+    _require_new(df.sparkSession, path)
     (write_stage if path.endswith(".parquet") else write_csv)(df, path)
+
+
+def _require_new(spark: SparkSession, path: str) -> None:
+    if path_exists(spark, path):
+        raise FileExistsError(f"The output {path} exists already")

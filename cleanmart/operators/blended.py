@@ -98,8 +98,8 @@ def _shared_word_pairs(
     lengths = F.length(value_on), F.length(choice_on)
     longer, shorter = F.greatest(*lengths), F.least(*lengths)
     alike = longer < shorter * STRETCH_FROM_LENGTH_RATIO
-    score = F.when(alike, F.col("score")).otherwise(_stretch_percent(longer, shorter))
-    return _weighted(pairs.withColumn("score", best).withColumn("score", score), F.lit(WORDS_PERCENT))
+    score = F.when(alike, best).otherwise(_stretch_percent(longer, shorter))
+    return _weighted(pairs.withColumn("score", score), F.lit(WORDS_PERCENT))
 
 
 def _stretch_percent(longer: Column, shorter: Column) -> Column:

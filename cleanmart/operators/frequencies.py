@@ -29,9 +29,11 @@ def frequent_values(df: DataFrame, column: str, min_count: int) -> DataFrame:
     return value_counts(df, column).where(F.col("row_count") > min_count)
 
 
-def singleton_values(df: DataFrame, column: str) -> DataFrame:
-    """The values on exactly one row."""
-    return value_counts(df, column).where(F.col("row_count") == 1).select(column)
+def singleton_values(df: DataFrame, column: str, *carried: str) -> DataFrame:
+    """The values on exactly one row, with the ``carried`` columns of that row."""
+    others = [F.min(name).alias(name) for name in carried]
+    seen = df.groupBy(column).agg(F.count(column).alias("row_count"), *others)
+    return seen.where(F.col("row_count") == 1).drop("row_count")
 
 
 def distinct_values(df: DataFrame, *columns: str, order: str | None = None) -> DataFrame:

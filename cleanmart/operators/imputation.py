@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cleanmart.checkpoints import checkpoint
-from cleanmart.operators.frequencies import group_first, group_mode, most_counted, value_counts
+from cleanmart.operators.frequencies import (
+    group_first,
+    group_mode,
+    most_counted,
+    singleton_values,
+    value_counts,
+)
 from cleanmart.operators.joins import apply_corrections, lookup_values
 from cleanmart.operators.skew import lookup
 
@@ -41,8 +47,7 @@ def singleton_corrections(
     if on_miss not in ("keep", "null"):
         raise ValueError(f"on_miss must be 'keep' or 'null', not {on_miss!r}")
     rows = df.select(key, column, order).toDF("key", "value", "position")
-    seen = rows.groupBy("value").agg(F.count("value").alias("rows"), F.min("key").alias("key"))
-    singletons = checkpoint(seen.where(F.col("rows") == 1).drop("rows"))
+    singletons = checkpoint(singleton_values(rows, "value", "key"))
     counts = value_counts(rows, "key", "value", order="position")
     trusted = counts.join(singletons, ["key", "value"], "left_anti")
     donors = most_counted(trusted, "key", "value", "first_seen").toDF("key", "replacement")

@@ -149,11 +149,12 @@ class Segments(Scheme):
     def probes(self, texts: DataFrame) -> DataFrame:
         cut = self._cut(_for_each(texts, "cut_length", *self._partner_lengths()))
         cut = cut.selectExpr("*", f"{self.budget.min_common('cut_length', 'length')} AS common")
+        moves = []
         for n in range(self.survivors):
             for edit, length in {"dropped": "cut_length", "added": "length"}.items():
                 before = f"{edit}{n - 1}" if n else "0L"
                 cut = _for_each(cut, f"{edit}{n}", before, f"{length} - common")
-        moves = [(f"dropped{n} + added{n}", f"added{n} - dropped{n}") for n in range(self.survivors)]
+            moves.append((f"dropped{n} + added{n}", f"added{n} - dropped{n}"))
         return self._sign(cut, moves)
 
     def most_signatures(self) -> tuple[str, str]:
@@ -194,7 +195,8 @@ class FloatingSegments(Scheme):
         return max(int(self.shortest / (self.shortest * self.budget.edits_per_character + 1)), 1)
 
     def index(self, texts: DataFrame) -> DataFrame:
-        cut = _for_each(texts.where(self.is_indexed()), "segment", "0L", self.budget.edits("length"))
+        long = texts.where(self.is_indexed())
+        cut = _for_each(long, "segment", "0L", self.budget.edits("length"))
         return self._sign(cut, _band("length"), f"segment * {self.width}")
 
     def probes(self, texts: DataFrame) -> DataFrame:

@@ -63,9 +63,9 @@ def salted_join(
 ) -> DataFrame:
     """A shuffled join that cuts every hot key of ``rows`` into pieces.
 
-    Name a unique column as ``salt_by`` if there is one: otherwise the salt is a hash of all columns,
-    which must then all be read. The keys are scanned once more to find the hot ones. If ``rows``
-    are costly to compute, pass as ``keys_from`` a stored table that has the same keys as often.
+    Name a unique column as ``salt_by`` if there is one: otherwise the salt is a hash of all
+    columns, which must then all be read. The keys are scanned once more to find the hot ones. If
+    ``rows`` are costly to compute, pass as ``keys_from`` a stored table with the same keys.
     """
     salts = _salts_by_key_hash(rows if keys_from is None else keys_from, keys)
     if not salts:

@@ -63,7 +63,8 @@ def admit_order_files(
     in_parallel(spark, *(partial(hand_on, *pair) for pair in zip(judged, FEEDS, strict=True)))
 
     values = [field_value("fields", at).alias(name) for at, name in enumerate(ORDER_FIELDS)]
-    return union_sources(*judged).dropna(subset="status").select(*LINE_KEY, "feed", "status", *values)
+    data_lines = union_sources(*judged).dropna(subset="status")
+    return data_lines.select(*LINE_KEY, "feed", "status", *values)
 
 
 def _is_refused() -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cleanmart.checkpoints import scratch_scope
 from cleanmart.concurrency import in_parallel
-from cleanmart.operators.columns import tag_source
+from cleanmart.operators.columns import project_columns, tag_source
 from cleanmart.operators.joins import enrich_by_lookup
 from cleanmart.operators.ordering import stack_and_number
 from cleanmart.plans.cleaning import (
@@ -60,7 +60,7 @@ def stage_enriched_catalog(spark: SparkSession, cleaned_dir: str, target: str) -
 
 def integrate_orders(web: DataFrame, enriched_catalog: DataFrame) -> DataFrame:
     """Stack web and then catalog orders, and number them from 1 in feed order."""
-    return stack_and_number([web, enriched_catalog], "row_no").select(*INTEGRATED_COLUMNS)
+    return project_columns(stack_and_number([web, enriched_catalog], "row_no"), INTEGRATED_COLUMNS)
 
 
 def union_raw_feeds(raw_web: DataFrame, raw_catalog: DataFrame) -> DataFrame:

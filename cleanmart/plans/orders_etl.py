@@ -17,7 +17,7 @@ from cleanmart.plans.integration import (
     stage_cleaned_feeds,
     stage_enriched_catalog,
 )
-from cleanmart.plans.staging import stage_master, stage_order_records
+from cleanmart.plans.staging import quarantine_malformed, stage_master, stage_order_records
 from cleanmart.sources.csv_files import write_csv
 from cleanmart.sources.feeds import FEEDS, Feed, as_raw_orders, summarize_files
 from cleanmart.warehouse.load import load_warehouse
@@ -51,7 +51,11 @@ def run_orders_etl(
 
     def read_feed(feed: Feed) -> DataFrame:
         examined = stage_order_records(spark, f"{input_dir}/{feed.name}", feed, output_dir)
-        _report_files(examined, feed, f"{output_dir}/reports/files/{feed.name}", strict_headers)
+        in_parallel(
+            spark,
+            partial(quarantine_malformed, examined, feed, output_dir),
+            partial(_report_files, examined, feed, output_dir, strict_headers),
+        )
         return as_raw_orders(examined)
 
     require_apart(spark, input_dir, output_dir)
@@ -68,13 +72,13 @@ def run_orders_etl(
     return added
 
 
-def _report_files(examined: DataFrame, feed: Feed, path: str, strict_headers: bool) -> None:
+def _report_files(examined: DataFrame, feed: Feed, output_dir: str, strict_headers: bool) -> None:
     """Write the health of a feed's files. A feed without any line is an error.
 
     Loads are insert-only, so orders loaded while the other feed was missing would keep their
     unresolved customers for good.
     """
-    seen = Observation()
+    seen, path = Observation(), f"{output_dir}/reports/files/{feed.name}"
     figures = [F.count("*").alias("files"), F.count_if(~F.col("header_ok")).alias("unusual")]
     write_csv(summarize_files(examined).observe(seen, *figures), path)
     if not seen.get["files"]:

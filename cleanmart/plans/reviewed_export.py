@@ -17,7 +17,7 @@ from cleanmart.operators.lines import find_unbalanced_quotes, patch_lines
 from cleanmart.operators.ordering import stack_and_number, union_sources
 from cleanmart.plans.cleaning import DEFAULT_RULES, CleaningRules
 from cleanmart.plans.reviewed import clean_catalog_orders_reviewed, clean_web_orders_reviewed
-from cleanmart.plans.staging import stage_master, stage_patched_records
+from cleanmart.plans.staging import quarantine_malformed, stage_master, stage_patched_records
 from cleanmart.sources.csv_files import write_csv, write_csv_quoted
 from cleanmart.sources.feeds import FEEDS, WEB, Feed, as_raw_orders
 from cleanmart.sources.products import PRODUCT_COLUMNS
@@ -70,7 +70,12 @@ def run_reviewed_export(
             partial(write_csv, find_unbalanced_quotes(lines), quotes_report),
         )
         clean = clean_web_orders_reviewed if feed is WEB else clean_catalog_orders_reviewed
-        return checkpoint(clean(as_raw_orders(records), dictionary, rules))
+        cleaned, _ = in_parallel(
+            spark,
+            lambda: checkpoint(clean(as_raw_orders(records), dictionary, rules)),
+            partial(quarantine_malformed, records, feed, output_dir),
+        )
+        return cleaned
 
     require_apart(spark, input_dir, output_dir)
     raw = dict(zip(FEEDS, in_parallel(spark, *(partial(read_feed, feed) for feed in FEEDS))))
@@ -94,7 +99,6 @@ def run_reviewed_export(
 
 def _refuse_ambiguous(patches: DataFrame, *feeds: DataFrame) -> None:
     tables = [patches.dropna(subset="new_text"), *feeds]
-    named = [table.select("file_name", F.lit(1 << bit).alias("bit")) for bit, table in enumerate(tables)]
-    seen = union_sources(*named).groupBy("file_name").agg(F.bit_or("bit").alias("tables"))
-    if shared := seen.where(F.bit_count("tables") == len(tables)).first():
+    listed = union_sources(*(table.select("file_name").distinct() for table in tables))
+    if shared := value_counts(listed, "file_name").where(F.col("row_count") == len(tables)).first():
         raise ValueError(f"Both feeds have {shared.file_name}; patch it as <feed>/<file name>")

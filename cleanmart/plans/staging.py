@@ -43,19 +43,19 @@ def stage_patched_lines(lines: DataFrame, patches: DataFrame, target: str) -> Da
 
 
 def stage_order_records(spark: SparkSession, source: str, feed: Feed, output_dir: str) -> DataFrame:
-    """Repair and parse a feed's files in one scan, and return all their examined lines.
-
-    They are written to ``records/<feed>``, and the malformed ones also to ``quarantine/<feed>``.
-    """
+    """Repair and parse a feed's files in one scan into ``records/<feed>``; return all its lines."""
     examined = examine_lines(repair_lines(scan_lines(spark, source), feed.line_repairs), feed)
-    save = partial(write_stage, path=f"{output_dir}/records/{feed.name}")
-    return _quarantined(number_lines(examined, save), feed, output_dir)
+    return number_lines(examined, partial(write_stage, path=f"{output_dir}/records/{feed.name}"))
 
 
 def stage_patched_records(lines: DataFrame, feed: Feed, output_dir: str) -> DataFrame:
     """``stage_order_records`` of numbered lines that were mended by hand instead."""
-    staged = write_stage(examine_lines(lines, feed), f"{output_dir}/records/{feed.name}")
-    return _quarantined(staged, feed, output_dir)
+    return write_stage(examine_lines(lines, feed), f"{output_dir}/records/{feed.name}")
+
+
+def quarantine_malformed(examined: DataFrame, feed: Feed, output_dir: str) -> None:
+    """Write the malformed ones of a feed's staged lines to ``quarantine/<feed>``."""
+    write_stage(malformed_lines(data_lines(examined)), f"{output_dir}/quarantine/{feed.name}")
 
 
 @scratch_scope()
@@ -77,8 +77,3 @@ def stage_master(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
     if holds_price_lists(spark, path):
         return master_from_price_lists(stage_product_files(spark, path, output_dir))
     return read_master(spark, path)
-
-
-def _quarantined(examined: DataFrame, feed: Feed, output_dir: str) -> DataFrame:
-    write_stage(malformed_lines(data_lines(examined)), f"{output_dir}/quarantine/{feed.name}")
-    return examined

@@ -37,8 +37,9 @@ def read_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     output_dir = scratch_folder(spark, "stage")
 
     def read_feed(feed: Feed) -> DataFrame:
-        source = f"{landing}/{feed.name}"
-        return data_lines(staging.stage_order_records(spark, source, feed, output_dir))
+        examined = staging.stage_order_records(spark, f"{landing}/{feed.name}", feed, output_dir)
+        staging.quarantine_malformed(examined, feed, output_dir)
+        return data_lines(examined)
 
     records = for_each_feed(spark, read_feed)
     return records.select(*lines.LINE_KEY, "feed", "well_formed", *ORDER_FIELDS)

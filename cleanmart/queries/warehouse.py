@@ -161,7 +161,8 @@ def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = reports.with_dimensions(warehouse.read(FACTS), dimensions).select(
         "id", F.lit(maintenance.KEPT).alias("outcome"), "full_date", "price", "supplier"
     )
-    return union_sources(kept, warehouse.read(QUARANTINED_FACTS).selectExpr("id", "reason AS outcome"))
+    set_aside = warehouse.read(QUARANTINED_FACTS).selectExpr("id", "reason AS outcome")
+    return union_sources(kept, set_aside)
 
 
 def publish_warehouse_to_database(spark: SparkSession, data_dir: str) -> DataFrame:

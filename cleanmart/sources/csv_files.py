@@ -9,6 +9,7 @@ from pyspark.sql.types import DataType, DecimalType, FractionalType, IntegralTyp
 from cleanmart.functions.delimited import NULL_TOKENS
 from cleanmart.functions.numbers import coerce_decimal, coerce_integer, coerce_number
 from cleanmart.functions.values import quoted
+from cleanmart.operators.columns import normalize_headers
 from cleanmart.operators.inference import convert_inferred_types
 
 _DIALECT = {
@@ -63,9 +64,16 @@ def read_delimited(
     return fields.select(*converted).toDF(*schema.names)
 
 
-def restage_csv(spark: SparkSession, source: str, target: str, separator: str = ",") -> None:
+def restage_csv(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    separator: str = ",",
+    upper_headings: bool = False,
+) -> None:
     """Rewrite delimited text as comma-separated, typed and minimally quoted CSV."""
-    write_csv(read_delimited(spark, source, separator), target)
+    table = read_delimited(spark, source, separator)
+    write_csv(normalize_headers(table) if upper_headings else table, target)
 
 
 def _convert(text: Column, data_type: DataType) -> Column:

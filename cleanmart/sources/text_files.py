@@ -2,8 +2,8 @@
 
 A file's name is its path within the folder that is read. Files of any size are read and written in
 parallel. One task writes one physical file, so a written file is a folder of consecutive chunks,
-``file_name=<name>/first_line=<n>/``. A name that cannot be part of a folder's name is replaced there
-by a hash, and kept in the table ``_names``. Reading accepts chunks and plain files alike.
+``file_name=<name>/first_line=<n>/``. A name that cannot be part of a folder's name is replaced
+there by a hash, and kept in the table ``_names``. Reading accepts chunks and plain files alike.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import logging
 import re
 from collections.abc import Callable, Iterator
 from functools import partial
+from operator import attrgetter
 from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
@@ -37,8 +38,9 @@ _MAX_NAME_BYTES = 80
 
 
 class _Split(NamedTuple):
-    """A run of lines that one task scanned. The first three fields put splits in line order."""
+    """A run of lines that one task scanned. The first four fields put splits in line order."""
 
+    folder: str
     file_name: str
     first_line: int
     start: int
@@ -60,17 +62,19 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     """Watch a folder for new files. Each batch is like a result of ``scan_lines``."""
-    return _with_origin(stream_reader(spark, _TEXT_SCHEMA).text(path, recursiveFileLookup=True), path)
+    text = stream_reader(spark, _TEXT_SCHEMA).text(path, recursiveFileLookup=True)
+    return _with_origin(text, path)
 
 
 def number_lines(
-    scanned: DataFrame, save: Callable[[DataFrame], DataFrame] = partial(scratch_table, label="lines")
+    scanned: DataFrame,
+    save: Callable[[DataFrame], DataFrame] = partial(scratch_table, label="lines"),
 ) -> DataFrame:
     """Replace the ``origin`` of all scanned lines by ``file_name``, ``line_no`` and ``row_no``.
 
-    ``row_no`` counts through all files in the order of their names. A scan yields each split's lines
-    in order, so both numbers follow from a line's place once the rows are saved. One count per split
-    is collected, which is what Spark holds anyway to plan the scan.
+    ``row_no`` counts through all files in the order of their names. A scan yields each split's
+    lines in order, so both numbers follow from a line's place once the rows are saved. One count
+    per split is collected, which is what Spark holds anyway to plan the scan.
     """
     spark = scanned.sparkSession
     saved = save(scanned.withColumn("slot", F.monotonically_increasing_id()))
@@ -153,7 +157,8 @@ def _with_origin(text: DataFrame, path: str) -> DataFrame:
 
 def _refuse_hidden_files(spark: SparkSession, path: str) -> None:
     """Spark passes over certain names without a word, which would lose their lines."""
-    hidden = [found for found in hidden_entries(spark, path) if not found.endswith(f"/{_NAMES_TABLE}")]
+    own = f"/{_NAMES_TABLE}"
+    hidden = [found for found in hidden_entries(spark, path) if not found.endswith(own)]
     if uploading := [found for found in hidden if found.endswith(UPLOADING)]:
         logger.warning("Left for a later run, as they are still being copied: %s", uploading)
     if unreadable := [found for found in hidden if found not in uploading]:
@@ -172,19 +177,20 @@ def _identify(spark: SparkSession, counted: list[Row]) -> Iterator[_Split]:
                 folder = _CHUNK_PATH.fullmatch(unquote(path))[1]
                 stored_names.update(spark.read.parquet(folder + _NAMES_TABLE).collect())
             name = chunk[1] + stored_names.get(written, written)
-        yield _Split(name, first_line, start, path, lines, first_slot)
+        yield _Split("/".join(parts[:depth]), name, first_line, start, path, lines, first_slot)
 
 
 def _offsets(splits: list[_Split]) -> Iterator[tuple[str, int, str, int, int]]:
     """For each split, what to add to a slot to get the line's number and the row's."""
     row_no = 1
-    for name, parts in itertools.groupby(splits, key=lambda split: split.file_name):
+    for (_, name), parts in itertools.groupby(splits, key=attrgetter("folder", "file_name")):
         line_no = 1
         for split in parts:
             if split.start == 0:
                 if split.first_line < line_no:
                     raise ValueError(f"Line {split.first_line} of {name} is there twice")
                 line_no = split.first_line
-            yield split.path, split.start, name, line_no - split.first_slot, row_no - split.first_slot
+            slot = split.first_slot
+            yield split.path, split.start, name, line_no - slot, row_no - slot
             line_no += split.lines
             row_no += split.lines

@@ -16,7 +16,7 @@ from cleanmart.checkpoints import measure, scratch_scope, scratch_table
 from cleanmart.concurrency import in_parallel
 from cleanmart.operators.entities import cluster_names
 from cleanmart.operators.frequencies import distinct_values, value_counts
-from cleanmart.operators.joins import apply_corrections, filter_by_membership, lookup_values
+from cleanmart.operators.joins import apply_corrections, lookup_values
 from cleanmart.operators.loading import insert_ignore
 from cleanmart.operators.skew import lookup
 from cleanmart.warehouse.checks import check_constraints
@@ -80,7 +80,7 @@ def merge_customers(warehouse: Warehouse, cutoff: int = 85) -> dict[str, int]:
     if moved:
         warehouse.table(FACTS).replace(repointed, total)
     if merges.rows:
-        kept = filter_by_membership(customers, "customer_id", merges.df.select("value"), negate=True)
+        kept = lookup(customers, merges.project(customer_id="value"), "customer_id", "left_anti")
         warehouse.table(CUSTOMERS).replace(kept, customers.count() - merges.rows)
     return _logged("Merged", {"customers_merged": merges.rows, "facts_moved": moved})
 

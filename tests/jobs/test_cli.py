@@ -116,9 +116,11 @@ def test_export_with_one_feed_empty(tmp_path):
 
 
 def test_swapped_columns_are_reported_and_put_right_by_the_gate(spark, tmp_path):
-    swapped = 'qty,DATE,CATALOG,PCODE,bin, INV ,custnum,ID\n8,3/98/15 0:0:0,"Toys",TY7100,,77,"1",9\n"'
+    header = "qty,DATE,CATALOG,PCODE,bin, INV ,custnum,ID"
+    swapped = f'{header}\n8,3/98/15 0:0:0,"Toys",TY7100,,77,"1",9\n"'
     files = {"catalog/swapped.txt": swapped, "web/other.txt": "ID,INV,CUSTOMER\n1;2;3"}
-    source, gate, out = write_files(tmp_path / "in", FILES | files), tmp_path / "gate", tmp_path / "out"
+    source = write_files(tmp_path / "in", FILES | files)
+    gate, out = tmp_path / "gate", tmp_path / "out"
     with pytest.raises(ValueError, match="unusual header"):
         run("etl", source, out, "--strict")
     headers = csv_rows(out / "reports" / "files" / "catalog", "file_name", "header_ok")
@@ -144,6 +146,10 @@ def test_any_table_can_be_unified_and_profiled(tmp_path):
     run("profile", table, tmp_path / "profile")
     counts = csv_rows(tmp_path / "profile", "column_name", "distinct_count")
     assert counts == [("client", "3"), ("deal", "2")]
+    run("profile", table, tmp_path / "part", "--only", "cardinality")
+    assert csv_rows(tmp_path / "part", "column_name", "distinct_count") == counts
+    run("restage", table, tmp_path / "restaged", "--upper-headings")
+    assert csv_rows(tmp_path / "restaged", "DEAL") == [("1",), ("1",), ("2",)]
 
 
 def test_a_query_runs_by_name(spark, odd_dir, tmp_path):

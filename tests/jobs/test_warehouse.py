@@ -11,15 +11,7 @@ from cleanmart.sources.tables import literal_table
 from cleanmart.warehouse import load, publish
 from cleanmart.warehouse.checks import check_constraints
 from cleanmart.warehouse.conform import accepted_orders
-from cleanmart.warehouse.schema import (
-    CHANNELS,
-    CUSTOMERS,
-    FACTS,
-    ORDER_LINE_KEY,
-    REJECTS,
-    STAR,
-    Warehouse,
-)
+from cleanmart.warehouse.schema import CHANNELS, CUSTOMERS, FACTS, REJECTS, STAR, Warehouse
 from tests.helpers import assert_same_rows, rows, write_files
 
 
@@ -64,20 +56,21 @@ def test_a_new_line_is_loaded_although_positions_shift(spark, warehouse, master)
     assert check_constraints({spec: warehouse.read(spec) for spec in STAR}).isEmpty()
 
 
-def test_repeats_of_a_reject_within_one_input_are_kept_but_never_stored_again(spark, warehouse, scale):
+def test_a_reject_is_stored_as_often_as_its_first_input_has_it(spark, warehouse, scale):
     bad = ("WEB", None, None)
     assert load.load_rejects(orders(spark, bad, bad), warehouse) == 2
     assert load.load_rejects(orders(spark, ("WEB", None, "Al"), bad, bad), warehouse) == 1
 
 
-def test_a_load_opens_only_its_channels_files_and_pushes_its_range(spark, warehouse, master, capsys):
-    load.load_warehouse(orders(spark, ("WEB", 1, "Al"), ("WEB", 7, "Al"), ("CATALOG", 7, "Al")), master, warehouse)
-    batch = accepted_orders(orders(spark, ("WEB", 5, "Al"), ("WEB", 9, "Al")))
-    reach = load.facts_within_reach(batch, warehouse).select(*ORDER_LINE_KEY)
+def test_a_load_reads_only_its_channel_and_range(spark, warehouse, master, capsys):
+    stored = orders(spark, ("WEB", 1, "Al"), ("WEB", 7, "Al"), ("CATALOG", 7, "Al"))
+    load.load_warehouse(stored, master, warehouse)
+    batch = accepted_orders(orders(spark, ("WEB", 7, "Al"), ("WEB", 9, "Al")))
+    reach = load.stored_lines_among(batch, warehouse)
     reach.explain("formatted")
     plan = capsys.readouterr().out
     assert re.search(r"PartitionFilters: .*\(channel#\w+ = 1\)", plan)
-    assert "GreaterThanOrEqual(source_id,5), LessThanOrEqual(source_id,9)" in plan
+    assert "GreaterThanOrEqual(source_id,7), LessThanOrEqual(source_id,9)" in plan
     assert rows(reach) == [(1, 7)]
 
 

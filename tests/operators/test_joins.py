@@ -47,7 +47,8 @@ def test_every_key_above_a_fair_share_is_split_even_if_rows_differ_only_in_a_str
     table = spark.range(250).selectExpr("int(id) AS key")
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "250"}
     with session_settings(spark, settings):
-        placed = rows(skew.salted_join(many, table, ["key"], "inner").select("key", F.spark_partition_id()))
+        joined = skew.salted_join(many, table, ["key"], "inner")
+        placed = rows(joined.select("key", F.spark_partition_id()))
     tasks_per_key = Counter(key for key, _ in set(placed))
     assert len(placed) == 30_000 and min(tasks_per_key.values()) > 1
 

@@ -1,8 +1,9 @@
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
+from cleanmart.functions.values import replace_values
+from cleanmart.operators.columns import update_where
 from cleanmart.queries import learning
 from cleanmart.sources.datasets import dataset_path, read_dataset
 from tests import brute_force as brute
@@ -82,26 +83,18 @@ def test_category_imputer_is_as_good_as_each_codes_mode(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    ("query", "name", "label", "flipped"),
+    ("query", "name", "label", "classes"),
     [
-        (
-            learning.learn_name_matcher,
-            "name_reviews",
-            "same_customer",
-            "IF(review_id % 5 = 0, NOT same_customer, same_customer)",
-        ),
-        (
-            learning.learn_category_imputer,
-            "catalog_orders",
-            "raw_catalog",
-            "IF(row_no % 5 = 0, decode(raw_catalog, 'Toys', 'Pets', 'Pets', 'Toys', raw_catalog), raw_catalog)",
-        ),
+        (learning.learn_name_matcher, "name_reviews", "same_customer", (True, False)),
+        (learning.learn_category_imputer, "catalog_orders", "raw_catalog", ("Toys", "Pets")),
     ],
     ids=["names", "categories"],
 )
-def test_held_out_labels_never_influence_a_prediction(spark, odd_dir, tmp_path, query, name, label, flipped):
-    changed = read_dataset(spark, odd_dir, name).withColumn(label, F.expr(flipped))
-    assert not changed.exceptAll(read_dataset(spark, odd_dir, name)).isEmpty()
+def test_held_out_labels_have_no_influence(spark, odd_dir, tmp_path, query, name, label, classes):
+    given = read_dataset(spark, odd_dir, name)
+    swapped = replace_values(label, dict(zip(classes, reversed(classes))))
+    changed = update_where(given, given[0] % 5 == 0, label, swapped)
+    assert not changed.exceptAll(given).isEmpty()
     changed.write.parquet(dataset_path(tmp_path, name))
     master = read_dataset(spark, odd_dir, "product_master")
     master.write.parquet(dataset_path(tmp_path, "product_master"))

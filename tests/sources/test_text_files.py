@@ -45,12 +45,14 @@ def test_equal_names_in_two_subfolders_are_different_files(spark, tmp_path):
         [("d1/orders.txt", 1, 1, "a"), ("d1/orders.txt", 2, 2, "b"), ("d2/orders.txt", 1, 3, "c")],
     )
     assert rows(text_files.read_lines(spark, f"{path}/d2/orders.txt")) == [("orders.txt", 1, "c")]
-    assert text_files.read_lines(spark, f"{path}/d*/*.txt").select("file_name").distinct().count() == 2
+    by_pattern = text_files.read_lines(spark, f"{path}/d*/*.txt")
+    assert by_pattern.select("file_name").distinct().count() == 2
 
 
 def test_a_file_that_was_written_twice_is_an_error(spark, tmp_path):
+    lines = literal_table(spark, [("a", 1, "x")], LINES)
     for _ in range(2):
-        text_files.write_lines(literal_table(spark, [("a", 1, "x")], LINES), str(tmp_path), "append")
+        text_files.write_lines(lines, str(tmp_path), "append")
     with pytest.raises(ValueError, match="twice"):
         text_files.read_lines(spark, str(tmp_path))
 
