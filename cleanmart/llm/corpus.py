@@ -47,12 +47,14 @@ def total_text_bytes(docs: DataFrame) -> int:
 def attach(docs: DataFrame, facts: DataFrame, how: str = "left") -> tuple[DataFrame, str]:
     """Join ``facts``, one row per ``ROW_KEY``, to ``docs`` as one struct column, and name it.
 
-    Copies of a text have different ids, so they spread evenly over the join's partitions.
+    Copies of a text have different ids, so they spread evenly over the join's partitions. The facts
+    grow with the corpus and compress too well for Spark to judge them, so they are never broadcast.
     """
     name = unused_name(docs, "facts")
     doc_id, text_hash = row_key()
     matches = doc_id.eqNullSafe(F.col(f"{name}.doc_id")) & (text_hash == F.col(f"{name}.text_hash"))
-    return docs.join(facts.select(F.struct(*facts.columns).alias(name)), matches, how), name
+    packed = facts.select(F.struct(*facts.columns).alias(name))
+    return docs.join(packed.hint("merge"), matches, how), name
 
 
 def distinct_rows_except(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 As in Mansour et al., "ERA: Efficient Serial and Parallel Suffix Tree Construction for Very Long
 Strings" (VLDB 2011), a prefix is lengthened until its suffixes fit into memory, and small subtrees
 share a task. A task holds its subtrees as a suffix array with the common prefix lengths of
-neighbours, whose intervals are the internal nodes. A node as deep as the window is a repeat, and its
-leaves, joined up within each document, are the maximal repeats.
+neighbours, whose intervals are the internal nodes. A node as deep as the window is a repeat, and
+its leaves, joined up within each document, are the maximal repeats.
 
 Two things keep the tree affordable. It ends at the depth of the window, and its edges are labelled
 with fingerprints, so a suffix travels in a few bytes instead of as text. And suffixes that cannot
@@ -41,10 +41,9 @@ SPANS = "array<struct<start: int, end: int>>"
 _DEPTHS = (1, 2, 4, 12)
 _LABEL_BITS = 16
 _LEVELS = len(_DEPTHS) + 1
-_SUFFIX = np.dtype(
-    [("path", "<u8"), ("tail", "<u8"), ("start", "<i4"), ("doc_id", "<i8"), ("text_hash", "<i8")]
-)
-_FOUND = "doc_id bigint, text_hash bigint, starts array<int>, group bigint, suffixes binary"
+_PLACE = np.dtype([("start", "<i4"), ("doc_id", "<i8"), ("text_hash", "<i8")])
+_SUFFIX = np.dtype([("path", "<u8"), ("tail", "<u8"), *_PLACE.descr])
+_PARCELS = "group bigint, records binary"
 
 _TEXT_BYTES_PER_FILTER_SHARD = 16 << 20
 _MAX_FILTER_SHARDS = 1 << 16
@@ -78,9 +77,9 @@ def dedup_substrings(
     texts = id_and_text(docs)
     marked, name = attach(texts, _repeated_spans(texts, window, suffixes_per_group))
     removed = F.coalesce(F.col(name)["spans"], F.array().cast(SPANS))
-    return marked.select("doc_id", "text", removed.alias("removed")).mapInArrow(
-        _remove_spans, f"doc_id bigint, n_words bigint, n_removed bigint, removed {SPANS}, text string"
-    )
+    schema = f"doc_id bigint, n_words bigint, n_removed bigint, removed {SPANS}, text string"
+    marked = marked.select("doc_id", "text", removed.alias("removed"))
+    return marked.mapInArrow(_remove_spans, schema)
 
 
 @saved_outside_scope("repeats")
@@ -100,23 +99,16 @@ def _repeated_spans(docs: DataFrame, window: int, suffixes_per_group: int) -> Da
             yield _parcels(suffixes, _group_of(suffixes, partitioning))
 
     def search(parcels: DataFrame, split: _Partitioning) -> DataFrame:
-        return parcels.groupBy("group").applyInArrow(lambda rows: _search(rows, split), _FOUND)
+        schema = f"{_PARCELS}, repeated boolean"
+        return parcels.groupBy("group").applyInArrow(lambda rows: _search(rows, split), schema)
 
-    dealt = texts.mapInArrow(deal, "group bigint, suffixes binary")
-    found = scratch_table(search(dealt, partitioning), "leaves")
+    found = scratch_table(search(texts.mapInArrow(deal, _PARCELS), partitioning), "leaves")
     # A window too frequent for one task was split by document. The firsts of its pieces meet now.
-    firsts = found.where("suffixes IS NOT NULL").select("group", "suffixes")
-    late = search(firsts, partitioning._replace(crowded=np.empty(0, np.uint64)))
-    return (
-        found.union(late)
-        .where("starts IS NOT NULL")
-        .groupBy(*ROW_KEY)
-        .agg(F.flatten(F.collect_list("starts")).alias("starts"))
-        .mapInArrow(
-            lambda batches: (_merge_windows(batch, window) for batch in batches),
-            f"doc_id bigint, text_hash bigint, spans {SPANS}",
-        )
-    )
+    undivided = partitioning._replace(crowded=np.empty(0, np.uint64))
+    late = search(found.where("NOT repeated"), undivided)
+    by_document = found.union(late).where("repeated").groupBy("group")
+    schema = f"doc_id bigint, text_hash bigint, spans {SPANS}"
+    return by_document.applyInArrow(lambda rows: _merge_windows(rows, window), schema)
 
 
 def _minimizers(fingerprints: np.ndarray, window: int) -> np.ndarray:
@@ -214,9 +206,9 @@ def _partition_prefixes(
     prefixes = scratch_table(texts.mapInArrow(sample, "prefix bigint"), "prefixes")
     crowded = prefixes.groupBy("prefix").count().where(F.col("count") * one_in > limit).toArrow()
     needed = math.ceil(prefixes.count() / _LEVELS * one_in / suffixes_per_group)
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cores = texts.sparkSession.sparkContext.defaultParallelism
     keys = np.sort(crowded["prefix"].to_numpy().view(np.uint64))
-    return _Partitioning(max(needed, 4 * tasks), keys)
+    return _Partitioning(max(needed, 4 * cores), keys)
 
 
 def _is_crowded(keys: np.ndarray, partitioning: _Partitioning) -> np.ndarray:
@@ -231,22 +223,31 @@ def _group_of(suffixes: np.ndarray, partitioning: _Partitioning) -> np.ndarray:
     for level in range(2, _LEVELS + 1):
         keys[crowded] = _prefix_keys(suffixes[crowded], level)
         crowded = crowded[_is_crowded(keys[crowded], partitioning)]
-    keys[crowded] += arrays.mix(suffixes["doc_id"][crowded])
+    keys[crowded] += _row_hashes(suffixes[crowded])
     return keys % np.uint64(partitioning.groups)
 
 
-def _parcels(suffixes: np.ndarray, groups: np.ndarray) -> pa.RecordBatch:
-    """The suffixes of each group as one binary value, which spares the shuffle a row for each."""
+def _parcels(records: np.ndarray, groups: np.ndarray, **flags: bool) -> pa.RecordBatch:
+    """The records of each group as one binary value, which spares the shuffle a row for each."""
     order = np.argsort(groups, kind="stable")
     offsets = arrays.run_offsets(groups[order])
     return pa.record_batch(
         {
             "group": groups[order[offsets[:-1]]].astype(np.int64),
-            "suffixes": arrays.binary_array(suffixes.take(order), offsets),
+            "records": arrays.binary_array(records.take(order), offsets),
+            **{name: np.full(len(offsets) - 1, flag) for name, flag in flags.items()},
         }
     )
 
 
+def _unpacked(parcels: pa.Table, dtype: np.dtype) -> np.ndarray:
+    return arrays.raw_bytes(parcels["records"].combine_chunks())[0].view(dtype)
+
+
+def _row_hashes(records: np.ndarray) -> np.ndarray:
+    return arrays.mix(records["doc_id"]) + records["text_hash"].astype(np.uint64)
+
+
 def _common_levels(suffixes: np.ndarray) -> np.ndarray:
     """How many labels each of the sorted ``suffixes`` shares with the one before it."""
     differences = suffixes["path"][1:] ^ suffixes["path"][:-1]
@@ -261,7 +262,7 @@ def _search(parcels: pa.Table, partitioning: _Partitioning) -> pa.Table:
 
     Of a crowded node this group has only a piece, so its first suffixes are passed on as well.
     """
-    suffixes = arrays.raw_bytes(parcels["suffixes"].combine_chunks())[0].view(_SUFFIX)
+    suffixes = _unpacked(parcels, _SUFFIX)
     suffixes = suffixes.take(np.lexsort((suffixes["tail"], suffixes["path"])))
     nodes = np.flatnonzero(_common_levels(suffixes) < _LEVELS)
     leaves = np.diff(nodes, append=len(suffixes))
@@ -270,31 +271,34 @@ def _search(parcels: pa.Table, partitioning: _Partitioning) -> pa.Table:
     firsts = suffixes[is_first]
     keys = _prefix_keys(firsts, _LEVELS)
     split = _is_crowded(keys, partitioning)
-    passed_on = _parcels(firsts[split], keys[split] % np.uint64(partitioning.groups))
-
-    repeats = suffixes[~is_first]
-    repeats = repeats.take(np.lexsort([repeats[name] for name in ROW_KEY]))
-    rows = arrays.run_offsets(*(repeats[name] for name in ROW_KEY))
-    found = {name: repeats[name][rows[:-1]] for name in ROW_KEY}
-    found["starts"] = arrays.list_array(repeats["start"].copy(), rows)
-    return pa.concat_tables([pa.table(found), pa.table(passed_on)], promote_options="default")
-
-
-def _merge_windows(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """Turn each row's window ``starts`` into maximal spans."""
-    rows = np.repeat(np.arange(len(batch)), batch["starts"].value_lengths().to_numpy())
-    places = np.sort(rows << 32 | batch["starts"].flatten().to_numpy())
-    gaps = np.flatnonzero(np.diff(places) > window)
-    firsts, lasts = places[np.append(0, gaps + 1)], places[np.append(gaps, -1)]
+    groups = np.uint64(partitioning.groups)
+    passed_on = _parcels(firsts[split], keys[split] % groups, repeated=False)
+
+    places = suffixes[list(_PLACE.names)][~is_first].astype(_PLACE)
+    # Side by side, the places of one document compress well.
+    places = places.take(np.argsort(places["doc_id"]))
+    repeats = _parcels(places, _row_hashes(places) % groups, repeated=True)
+    return pa.Table.from_batches([repeats, passed_on])
+
+
+def _merge_windows(parcels: pa.Table, window: int) -> pa.Table:
+    """Turn the starts of repeated windows into the maximal spans of each row."""
+    places = _unpacked(parcels, _PLACE)
+    places = places.take(np.lexsort([places[name] for name in ROW_KEY]))
+    rows = arrays.run_offsets(*(places[name] for name in ROW_KEY))
+    starts = np.sort(arrays.owners_of(rows) << 32 | places["start"])
+    gaps = np.flatnonzero(np.diff(starts) > window)
+    firsts, lasts = starts[np.append(0, gaps + 1)], starts[np.append(gaps, -1)]
     spans = arrays.struct_array(start=firsts.astype(np.int32), end=lasts.astype(np.int32) + window)
-    offsets = np.searchsorted(firsts >> 32, np.arange(len(batch) + 1))
-    return batch.select(ROW_KEY).append_column("spans", arrays.list_array(spans, offsets))
+    listed = arrays.list_array(spans, np.searchsorted(firsts >> 32, np.arange(len(rows))))
+    return pa.table({name: places[name][rows[:-1]] for name in ROW_KEY} | {"spans": listed})
 
 
 def _remove_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.text_batches(batches):
         n_words, n_kept, texts = [], [], []
-        for text, spans in zip(batch["text"].cast("binary").to_pylist(), batch["removed"].to_pylist()):
+        encoded = batch["text"].cast("binary").to_pylist()
+        for text, spans in zip(encoded, batch["removed"].to_pylist()):
             words = text.split()
             edges = [0, *(edge for span in spans for edge in span.values()), len(words)]
             kept = [words[start:end] for start, end in zip(edges[::2], edges[1::2]) if start < end]
