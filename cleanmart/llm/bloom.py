@@ -7,6 +7,7 @@ Singler, "Cache-, Hash- and Space-Efficient Bloom Filters", 2007).
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,7 @@ from cleanmart.llm.arrays import mix, offsets_of
 BITS_PER_KEY = 12
 _BITS_SET = 5
 
-_FETCH_BYTES = 16 << 20
+_PORTION_BYTES = 16 << 20
 
 
 class Sharded(NamedTuple):
@@ -48,25 +49,43 @@ def may_contain(bloom: Sharded, shard: np.ndarray, keys: np.ndarray) -> np.ndarr
         return np.zeros(len(keys), bool)
     sizes = np.diff(bloom.offsets)[shard]
     word, bits = _word_and_bits(keys, sizes)
-    return (bloom.values.take(bloom.offsets[shard] + word, mode="clip") & bits == bits) & (sizes > 0)
+    stored = bloom.values.take(bloom.offsets[shard] + word, mode="clip")
+    return (stored & bits == bits) & (sizes > 0)
 
 
-def gather(table: DataFrame, column: str, shards: int, dtype: type = np.uint64) -> Sharded:
-    """Fetch the binary ``column`` of a saved table with a row per ``shard``, a portion at a time.
+def broadcast_column(
+    table: DataFrame, column: str, shards: int, dtype: type = np.uint64
+) -> Callable[[], Sharded]:
+    """Broadcast the binary ``column`` of a saved table that has a row per ``shard``.
 
-    The caller must have made sure that the whole is small enough.
+    It travels in portions, so that only workers ever hold all of it; they get it by calling the
+    result. The caller must have made sure that the whole is small enough for them.
     """
     sizes = np.zeros(shards, np.int64)
     for shard, size in table.select("shard", F.octet_length(column)).collect():
         sizes[shard] = size
     offsets = offsets_of(sizes)
-    data = np.empty(offsets[-1], np.uint8)
-    cuts = np.unique(np.searchsorted(offsets[1:], np.arange(0, len(data), _FETCH_BYTES))).tolist()
+    marks = np.arange(0, offsets[-1], _PORTION_BYTES)
+    cuts = np.unique(np.searchsorted(offsets[1:], marks)).tolist()
+
+    context, portions = table.sparkSession.sparkContext, []
     for first, end in zip(cuts, [*cuts[1:], shards]):
-        portion = table.where(F.col("shard").between(first, end - 1)).select("shard", column)
-        for shard, content in portion.collect():
-            data[offsets[shard] : offsets[shard + 1]] = np.frombuffer(content, np.uint8)
-    return Sharded(data.view(dtype), offsets // np.dtype(dtype).itemsize)
+        rows = table.where(F.col("shard").between(first, end - 1)).select("shard", column).collect()
+        content = b"".join(row[column] for row in sorted(rows))
+        portions.append((slice(offsets[first], offsets[end]), context.broadcast([content])))
+    kept = context.broadcast([])
+
+    def load() -> Sharded:
+        if not kept.value:
+            data = np.empty(offsets[-1], np.uint8)
+            for span, portion in portions:
+                data[span] = np.frombuffer(portion.value[0], np.uint8)
+                # A view takes the portion's place, so that the worker holds its bytes only once.
+                portion.value[0] = data[span]
+            kept.value.append(Sharded(data.view(dtype), offsets // np.dtype(dtype).itemsize))
+        return kept.value[0]
+
+    return load
 
 
 def _word_and_bits(keys: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -33,7 +33,7 @@ TEXT_BYTES_PER_SHARD = 8 << 20
 
 # Added to every word count, in the model and in its baseline.
 PSEUDO_COUNT = 0.1
-# A history seen c times gets the weight MAX_WEIGHT * c / (c + HALF_WEIGHT_COUNT) against shorter ones.
+# Against shorter ones, a history seen c times weighs MAX_WEIGHT * c / (c + HALF_WEIGHT_COUNT).
 MAX_WEIGHT = 0.8
 HALF_WEIGHT_COUNT = 50
 
@@ -42,7 +42,8 @@ SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, sco
 _START, _END = np.uint64(1), np.uint64(2)
 _KEYS_PER_FLUSH = 1 << 21
 _MODEL = """
-    shard bigint, filter binary, words binary, word_counts binary, tokens bigint, vocabulary bigint"""
+    shard bigint, filter binary, words binary, word_counts binary,
+    tokens bigint, vocabulary bigint"""
 
 
 class Totals(NamedTuple):
@@ -145,13 +146,11 @@ def score_documents(
     if model.size_bytes > max_broadcast_bytes:
         return _score_by_shuffle(texts, model)
 
-    fetch = functools.partial(bloom.gather, model.table, shards=model.shards)
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (tuple(fetch("filter")), fetch("words").values, fetch("word_counts", dtype=np.int64).values)
-    )
+    share = functools.partial(bloom.broadcast_column, model.table, shards=model.shards)
+    levels, words, counts = share("filter"), share("words"), share("word_counts", dtype=np.int64)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = _Tables(bloom.Sharded(*shared.value[0]), *shared.value[1:])
+        tables = _Tables(levels(), words().values, counts().values)
         for batch in arrays.text_batches(batches):
             grams = _grams(batch["text"], totals.order)
             keys, numbers = _distinct_keys(grams)
@@ -284,7 +283,9 @@ def _build_shard(
     )
 
 
-def _scores(doc_ids: pa.Array, grams: _Grams, answers: np.ndarray, totals: Totals) -> pa.RecordBatch:
+def _scores(
+    doc_ids: pa.Array, grams: _Grams, answers: np.ndarray, totals: Totals
+) -> pa.RecordBatch:
     """Interpolate the relative frequencies of all orders, trusting frequent histories more."""
     at, levels, exact = grams.tokens, answers & 255, answers[0, grams.tokens] >> 8
     # The middle of each level's counts, on the logarithmic scale.

@@ -20,7 +20,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,7 +88,7 @@ def _repeated_spans(docs: DataFrame, window: int, suffixes_per_group: int) -> Da
     shared = _shared_minimizers(texts, window)
 
     def suffixes_of(batch: pa.RecordBatch) -> np.ndarray:
-        return _suffixes(batch, window, bloom.Sharded(*shared.value))
+        return _suffixes(batch, window, shared())
 
     partitioning = _partition_prefixes(texts, suffixes_of, suffixes_per_group)
 
@@ -121,7 +120,7 @@ def _minimizers(fingerprints: np.ndarray, window: int) -> np.ndarray:
     return arrays.mix(lowest)
 
 
-def _shared_minimizers(texts: DataFrame, window: int) -> Broadcast:
+def _shared_minimizers(texts: DataFrame, window: int) -> Callable[[], bloom.Sharded]:
     """A Bloom filter of the minimisers that occur under more than one id."""
     shards = min(total_text_bytes(texts) // _TEXT_BYTES_PER_FILTER_SHARD + 1, _MAX_FILTER_SHARDS)
     max_words = MAX_FILTER_BYTES / 8 / shards
@@ -149,8 +148,7 @@ def _shared_minimizers(texts: DataFrame, window: int) -> Broadcast:
         .groupBy("shard")
         .applyInArrow(build, "shard bigint, words binary")
     )
-    gathered = bloom.gather(scratch_table(built, "minimizers"), "words", shards)
-    return texts.sparkSession.sparkContext.broadcast(tuple(gathered))
+    return bloom.broadcast_column(scratch_table(built, "minimizers"), "words", shards)
 
 
 def _suffixes(batch: pa.RecordBatch, window: int, shared: bloom.Sharded) -> np.ndarray:
