@@ -17,7 +17,7 @@ from cleanmart.llm.language_model import score_documents, train_language_model
 from cleanmart.llm.line_dedup import dedup_lines
 from cleanmart.llm.near_dedup import near_duplicates
 from cleanmart.llm.packing import cut_documents, pack_pieces
-from cleanmart.llm.sharding import assign_shards
+from cleanmart.llm.sharding import assign_shards, write_shards
 from cleanmart.llm.substring_dedup import dedup_substrings
 from cleanmart.llm.token_files import read_token_files, write_token_files
 from cleanmart.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
@@ -26,8 +26,8 @@ from cleanmart.operators.ordering import running_total
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, learnt without the held-out third's labels."""
-    scored = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
-    return scored.select(
+    docs = read_table(spark, data_dir, "documents")
+    return score_toxicity(docs, toxicity_model(spark, data_dir)).select(
         "doc_id",
         _is_held_out(3, 1).alias("held_out"),
         "score",
@@ -54,17 +54,17 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in eight shards of nearly equal bytes, equal texts side by side."""
-    records = read_table(spark, data_dir, "documents").select(
+    """Write the documents as eight shards of nearly equal bytes, and read back their places."""
+    size, path = F.octet_length(whole_text()).cast("bigint") + 1, scratch_folder(spark, "shards")
+    docs = read_table(spark, data_dir, "documents")
+    # A hash of the text mixes the sources, and keeps equal texts side by side.
+    sharded = assign_shards(docs, F.xxhash64(whole_text()), size, shards=8)
+    write_shards(sharded, path)
+    stored = spark.read.schema(sharded.schema).parquet(path)
+    return stored.select(
         "doc_id",
-        (F.octet_length(whole_text()).cast("bigint") + 1).alias("size"),
+        size.alias("size"),
         F.crc32(whole_text()).alias("text_crc32"),
-        F.xxhash64(whole_text()).alias("text_hash"),
-    )
-    return assign_shards(scratch_table(records, "sizes"), "text_hash", "size", shards=8).select(
-        "doc_id",
-        "size",
-        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

@@ -2,15 +2,16 @@
 
 Keys are sampled in proportion to their rows' sizes, and the sample's quantiles cut the key space
 into many small ranges. Their true sizes are then measured, overfull ones are sampled and cut again,
-and neighbouring ranges are merged into shards. The balance therefore rests on exact sums, not on
-the luck of the sample. What is collected depends on the number of shards, not of rows.
+and neighbouring ranges are merged into parts, a few of which make a shard. The balance therefore
+rests on exact sums, not on the luck of the sample. The rows are shuffled once, each to its part.
+What is collected depends on the number of parts, not of rows.
 """
 
 from __future__ import annotations
 
 import itertools
-from dataclasses import dataclass
-from typing import Any
+from collections import Counter
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -18,24 +19,25 @@ from pyspark.sql.types import IntegralType
 
 from cleanmart.checkpoints import scratch_scope, scratch_table
 from cleanmart.functions.values import ColumnOrName, array_literal, as_column, unused_name
-from cleanmart.operators.ordering import assign_ids
+from cleanmart.operators.ordering import place_in_partition
 
 RANGES_PER_SHARD = 64
 SAMPLES_PER_RANGE = 8
 # A range is overfull beyond this share of a shard, and a shard misses its share by no more.
 TOLERANCE = 0.04
+# The most that one task sorts and writes.
+MAX_PART_SIZE = 1 << 30
 
-_LOWEST = -(2**63)
+_LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 
 # A place in the order of all rows: the key, and a hash that orders the rows of one key.
 Point = tuple[Any, int]
 
 
-@dataclass(frozen=True)
-class _Shard:
-    number: int
+class _Part(NamedTuple):
     first_point: Point
-    rows_before: int
+    shard: int
+    first_slot: int
 
 
 def assign_shards(
@@ -58,24 +60,25 @@ def assign_shards(
     numeric = isinstance(rows.select(key).schema[0].dataType, IntegralType)
     key_type, lowest = ("bigint", _LOWEST) if numeric else ("string", "")
     point_type = f"struct<key: {key_type}, tie: bigint>"
-    point = F.struct(
-        F.coalesce(as_column(key).cast(key_type), F.lit(lowest)).alias("key"),
-        F.xxhash64(tie_breaker).alias("tie"),
-    )
+    order = [F.coalesce(as_column(key).cast(key_type), F.lit(lowest)), F.xxhash64(tie_breaker)]
+    point = F.struct(*order).cast(point_type)
     weight = F.greatest(as_column(size).cast("bigint"), F.lit(1))
     with scratch_scope():
         points = scratch_table(rows.select(point.alias("point"), weight.alias("size")), "points")
-        plan = _merge_ranges(_balanced_ranges(points, shards, point_type), shards)
-
-    rank, index = unused_name(rows, "rank"), unused_name(rows, "index")
-    splitters = [shard.first_point for shard in plan[1:]]
-    numbers = array_literal([shard.number for shard in plan], "int")
-    rows_before = array_literal([shard.rows_before for shard in plan], "bigint")
+        ranges = _balanced_ranges(points, shards, point_type)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    parts = _merge_ranges(ranges, shards, tasks=4 * cores)
+
+    name = unused_name(rows, "part")
+    splitters = [part.first_point for part in parts[1:]]
+    shard = array_literal([part.shard for part in parts], "int")[F.col(name)]
+    first_slot = array_literal([part.first_slot for part in parts], "bigint")[F.col(name)]
     return (
-        assign_ids(rows, [point["key"], point["tie"]], rank, start=0)
-        .withColumn(index, _range_of(point, splitters, point_type))
-        .withColumns({"shard": numbers[F.col(index)], "slot": F.col(rank) - rows_before[F.col(index)]})
-        .drop(rank, index)
+        rows.withColumn(name, _range_of(point, splitters, point_type))
+        .repartitionById(len(splitters) + 1, name)
+        .sortWithinPartitions(*order)
+        .withColumns({"shard": shard, "slot": first_slot + place_in_partition()})
+        .drop(name)
     )
 
 
@@ -96,27 +99,30 @@ def _balanced_ranges(points: DataFrame, shards: int, point_type: str) -> list[Ro
             F.max("point").alias("last"),
         )
         ranges = sorted(figures.collect())
-        shard_size = sum(found.size for found in ranges) / shards
-        overfull = {
-            found.range: found
-            for found in ranges
-            if found.size > TOLERANCE * shard_size and found.first != found.last
-        }
+        limit = min(TOLERANCE * sum(found.size for found in ranges) / shards, MAX_PART_SIZE)
+        divisible = (found for found in ranges if found.first != found.last)
+        overfull = {found.range: found for found in divisible if found.size > limit}
         if not overfull:
             return ranges
 
         # Cutting off the last point too makes sure that every attempt divides every such range.
         cuts = [(number, found.last) for number, found in overfull.items()]
         within = ranged.where(F.col("range").isin(*overfull))
-        cuts += _sampled_quantiles(within, shard_size / RANGES_PER_SHARD, seed=attempt)
+        cuts += _sampled_quantiles(within, limit / (TOLERANCE * RANGES_PER_SHARD), seed=attempt)
+        cuts_per_key = Counter(key for _, (key, _) in cuts)
         for number, (key, tie) in cuts:
-            one_key = overfull[number].first.key == overfull[number].last.key
-            splitters.append((key, tie if one_key else _LOWEST))
+            if overfull[number].first.key == overfull[number].last.key:
+                splitters.append((key, tie))
+            elif cuts_per_key[key] > 1:
+                # A heavy key first gets a range of its own, which may well be small enough.
+                splitters += [(key, _LOWEST), (key, _HIGHEST)]
+            else:
+                splitters.append((key, _LOWEST))
         splitters = sorted(set(splitters))
 
 
 def _sampled_quantiles(ranged: DataFrame, step: float, seed: int) -> list[tuple[int, Point]]:
-    """Points that lie about ``step`` bytes apart, each with the number of its range."""
+    """Points that lie about ``step`` apart in size, each with the number of its range."""
     per_sample = step / SAMPLES_PER_RANGE
     chance = F.pmod(F.xxhash64("point", F.lit(seed)), F.lit(2**40)) / 2**40
     sample = (
@@ -133,18 +139,22 @@ def _sampled_quantiles(ranged: DataFrame, step: float, seed: int) -> list[tuple[
     return quantiles
 
 
-def _merge_ranges(ranges: list[Row], shards: int) -> list[_Shard]:
-    """Give each range to the shard in which its middle byte falls."""
+def _merge_ranges(ranges: list[Row], shards: int, tasks: int) -> list[_Part]:
+    """Give each range to the shard in which its middle falls, and cut large shards into parts."""
     total = sum(found.size for found in ranges)
-    plan: list[_Shard] = []
-    size_before = rows_before = 0
+    part_size = min(total / tasks, MAX_PART_SIZE)
+    parts: list[_Part] = []
+    size_before = part_start = slot = 0
     for found in ranges:
-        number = (2 * size_before + found.size) * shards // (2 * total)
-        if not plan or plan[-1].number != number:
-            plan.append(_Shard(number, tuple(found.first), rows_before))
+        shard = (2 * size_before + found.size) * shards // (2 * total)
+        if not parts or parts[-1].shard != shard:
+            slot = 0
+        if slot == 0 or size_before + found.size - part_start > part_size:
+            parts.append(_Part(tuple(found.first), shard, slot))
+            part_start = size_before
         size_before += found.size
-        rows_before += found.rows
-    return plan
+        slot += found.rows
+    return parts
 
 
 def _range_of(point: Column, splitters: list[Point], point_type: str) -> Column:
