@@ -17,7 +17,7 @@ LINKS_PER_BLOCK = 250_000
 
 
 def smallest_reachable(links: DataFrame) -> Measured:
-    """For each ``node`` in the two columns of ``links``, the lowest id it reaches: ``component``."""
+    """Each ``node`` in the two columns of ``links``, with the lowest id in its ``component``."""
     proper = links.toDF("a", "b").where("a != b")
     ordered = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     roots = _roots(ordered.distinct(), seed=0)

@@ -127,7 +127,8 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[pa.Table]:
         yield items.toArrow()
         return
     summed = running_total(items, ["item_id", "text"], F.length("text"), "end")
-    numbered = scratch_table(summed.withColumn("block", F.ceil(F.col("end") / block_chars)), "items")
+    numbered = summed.withColumn("block", F.ceil(F.col("end") / block_chars))
+    numbered = scratch_table(numbered, "items")
     for block in range(1, math.ceil(total / block_chars) + 1):
         yield numbered.where(F.col("block") == block).toArrow()
 
@@ -275,7 +276,7 @@ def _stretches(
     length: int,
     filler: int,
 ) -> np.ndarray:
-    """A column of ``length`` characters for each text and start, with ``filler`` beyond its ends."""
+    """A column of ``length`` characters per text and start, with ``filler`` beyond its ends."""
     at = offsets[text] + start + np.arange(length)[:, None]
     inside = (at >= offsets[text]) & (at < offsets[text + 1])
     return np.where(inside, chars.take(at, mode="clip"), filler)

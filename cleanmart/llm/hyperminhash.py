@@ -1,7 +1,7 @@
 """HyperMinHash sketches of sets (Yu and Weber, "MinHash in LogLog space", 2017).
 
-A sketch has one 16-bit register per bucket: the number of leading zeros of the bucket's lowest hash,
-plus one, followed by the next ``MANTISSA_BITS`` bits. The register of an empty bucket is 0.
+A sketch has one 16-bit register per bucket: the number of leading zeros of the bucket's lowest
+hash, plus one, followed by the next ``MANTISSA_BITS`` bits. The register of an empty bucket is 0.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def sketch(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def rows_per_band(threshold: float, miss_rate: float) -> int:
-    """The longest bands that miss a pair at ``threshold`` with a chance of at most ``miss_rate``."""
+    """The longest bands that keep to ``miss_rate`` for pairs at ``threshold``."""
     lengths = range(1, 17)
     return max((n for n in lengths if (1 - threshold**n) ** (BUCKETS // n) <= miss_rate), default=1)
 

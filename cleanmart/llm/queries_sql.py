@@ -2,7 +2,8 @@
 
 LINE_DEDUP = r"""
 WITH split AS (
-    SELECT row_number() OVER () AS doc_no, doc_id, string_split(coalesce(text, ''), chr(10)) AS parts
+    SELECT row_number() OVER () AS doc_no, doc_id,
+           string_split(coalesce(text, ''), chr(10)) AS parts
     FROM documents
 ), lines AS MATERIALIZED (
     SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
@@ -44,7 +45,8 @@ WITH split AS MATERIALIZED (
     FROM judged
 )
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM split LEFT JOIN covered USING (doc_no)
 GROUP BY doc_no, doc_id
 """

@@ -67,7 +67,8 @@ def test_equals_unfiltered_alignment(spark, rule):
 
 def test_blocks_of_the_benchmark_give_the_same_matches(spark):
     docs = table(spark, leaky_docs())
-    whole, in_blocks = (find_contamination(docs, benchmark(spark), block_chars=n) for n in (10**6, 300))
+    whole = find_contamination(docs, benchmark(spark))
+    in_blocks = find_contamination(docs, benchmark(spark), block_chars=300)
     assert dict(rows(in_blocks)) == dict(rows(whole))
 
 

@@ -25,7 +25,8 @@ def brute_force(vectors):
         and any(vector)
         and all(map(math.isfinite, vector))
     ]
-    links = [(a, b) for a, b in itertools.combinations(usable, 2) if a[3] == b[3] and a[2] @ b[2] >= 0.93]
+    pairs = itertools.combinations(usable, 2)
+    links = [(a, b) for a, b in pairs if a[3] == b[3] and a[2] @ b[2] >= 0.93]
     counts = Counter(end[0] for link in links for end in link)
     lowest = lowest_reached((a[1], b[1]) for a, b in links)
     return [
@@ -44,7 +45,8 @@ def cloud(dimensions):
     odd += [[math.inf, *first[1:]], first, first, [*first, 0.0], [1e200 * x for x in first]]
     vectors = [(i, vector, i % 2) for i, vector in enumerate(points)]
     vectors += [(1000 + i, vector, 0) for i, vector in enumerate(odd + odd)]
-    return [*vectors, vectors[4], (4, points[9], 1), (None, first, 0), (-1, first, None), (-2, first, None)]
+    vectors += [vectors[4], (4, points[9], 1)]
+    return [*vectors, (None, first, 0), (-1, first, None), (-2, first, None)]
 
 
 @pytest.mark.parametrize(("dimensions", "scale"), [(64, "large"), (3, "small")], indirect=["scale"])
@@ -72,7 +74,8 @@ def test_list_decoding_equals_trying_every_word():
     products = vectors @ words
     passed = (products >= codes.height) | (products == products.max(axis=1, keepdims=True))
     assert np.allclose(np.linalg.norm(words, axis=0), 1)
-    assert sorted(zip(*product_codes.list_decode(code, codes.height, vectors))) == list(zip(*passed.nonzero()))
+    decoded = product_codes.list_decode(code, codes.height, vectors)
+    assert sorted(zip(*decoded)) == list(zip(*passed.nonzero()))
 
 
 def test_codes_for_a_billion_vectors_find_pairs_at_the_threshold_and_few_others():

@@ -96,4 +96,5 @@ def test_a_model_too_large_to_broadcast_scores_the_same(spark, model):
 def test_empty_tables(spark, limit):
     blank = lm.train_language_model(table(spark, []))
     assert lm.score_documents(table(spark, []), blank, limit).isEmpty()
-    assert rows(lm.score_documents(table(spark, [(1, "ka")]), blank, limit)) == [(1, 2, 0, 0.0, 0.0)]
+    scored = lm.score_documents(table(spark, [(1, "ka")]), blank, limit)
+    assert rows(scored) == [(1, 2, 0, 0.0, 0.0)]

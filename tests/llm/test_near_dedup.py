@@ -14,7 +14,8 @@ from tests.llm.samples import lowest_reached, odd_docs, prose, reworded, table,
 
 def brute_force(docs, size):
     def shingles(words):
-        return {tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, bool(words)))}
+        starts = range(max(len(words) - size + 1, bool(words)))
+        return {tuple(words[at : at + size]) for at in starts}
 
     sets = [(doc_id, shingles(words_of(text, lower=True))) for doc_id, text in docs]
     linkable = [(doc_id, found) for doc_id, found in sets if found and doc_id is not None]

@@ -45,7 +45,10 @@ def token_ids(spark, folder, end_id):
 
 @pytest.mark.parametrize(
     ("query", "sql"),
-    [(queries.line_dedup, queries_sql.LINE_DEDUP), (queries.substring_dedup, queries_sql.SUBSTRING_DEDUP)],
+    [
+        (queries.line_dedup, queries_sql.LINE_DEDUP),
+        (queries.substring_dedup, queries_sql.SUBSTRING_DEDUP),
+    ],
     ids=["lines", "substrings"],
 )
 def test_against_sql(spark, medium, query, sql):
@@ -57,7 +60,8 @@ def test_against_sql(spark, medium, query, sql):
 def test_toxicity_on_held_out_labels(spark, shared_data):
     folder = os.path.join(shared_data, "sf0.1")
     scored = queries.toxicity(spark, folder).where("held_out")
-    pairs = rows(scored.join(read_table(spark, folder, "labels"), "doc_id").select("predicted", "toxic"))
+    labelled = scored.join(read_table(spark, folder, "labels"), "doc_id")
+    pairs = rows(labelled.select("predicted", "toxic"))
     caught = pairs.count((1, 1))
     assert caught > 0.97 * (caught + pairs.count((1, 0)))
     assert caught > 0.85 * (caught + pairs.count((0, 1)))
@@ -69,8 +73,9 @@ def test_near_dedup(spark, medium):
 
 def test_decontamination_finds_exactly_the_planted_items(spark, medium):
     items = [text.lower() for _, text in texts(spark, medium, "benchmark")]
-    expected = [(i, any(item in text.lower() for item in items)) for i, text in texts(spark, medium)]
-    assert_same_rows(queries.decontamination(spark, medium).select("doc_id", "contaminated"), expected)
+    expected = [(i, any(item in t.lower() for item in items)) for i, t in texts(spark, medium)]
+    found = queries.decontamination(spark, medium)
+    assert_same_rows(found.select("doc_id", "contaminated"), expected)
 
 
 def test_sharding(spark, medium):
@@ -92,7 +97,8 @@ def test_packing(spark, small):
     ids, pieces = token_ids(spark, small, end_id=1), records(queries.packing(spark, small))
     assert sum(piece["length"] for piece in pieces) == sum(map(len, ids.values()))
     for piece in pieces:
-        assert piece["ids_crc32"] == zlib.crc32(ids[piece["doc_id"]][piece["start"] :][: piece["length"]])
+        own = ids[piece["doc_id"]][piece["start"] :][: piece["length"]]
+        assert piece["ids_crc32"] == zlib.crc32(own)
         assert piece["offset"] + piece["length"] <= 2048
 
 
@@ -105,7 +111,7 @@ def test_the_language_model_beats_its_baseline_on_held_out_texts(spark, medium):
 
 def write_folder(spark, folder, documents, labels, benchmark):
     tables = {
-        "documents": [(i, text, None, "made up", text and len(text) or None) for i, text in documents],
+        "documents": [(i, text, None, "made up", len(text or "") or None) for i, text in documents],
         "labels": [(doc_id, None, toxic) for doc_id, toxic in labels],
         "benchmark": benchmark,
     }
@@ -128,7 +134,8 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path):
         before, docs = docs, scratch_table(stage(spark, docs, folder), "stage")
         assert docs.dtypes == original.dtypes
         assert_same_rows(before.select("doc_id").subtract(docs.select("doc_id")), zip(gone))
-    assert rows(docs.where("doc_id = 40").select("text", "n_chars")) == [(prose(40, 120), len(prose(40, 120)))]
+    stripped = docs.where("doc_id = 40").first()
+    assert (stripped.text, stripped.n_chars) == (prose(40, 120), len(prose(40, 120)))
 
     packed = corpus_pipeline.run(spark, folder)
     assert_same_rows(packed.where("start = 0").select("doc_id"), rows(docs.select("doc_id")))

@@ -16,20 +16,22 @@ def by_shard(sharded):
     """The rows of each shard, having checked that their slots count from 0."""
     ordered = sorted(records(sharded), key=lambda row: (row["shard"], row["slot"]))
     shards = {n: list(found) for n, found in itertools.groupby(ordered, lambda row: row["shard"])}
-    assert all([row["slot"] for row in found] == list(range(len(found))) for found in shards.values())
+    for found in shards.values():
+        assert [row["slot"] for row in found] == list(range(len(found)))
     return shards
 
 
 def test_shards_are_balanced_key_ranges_despite_a_hot_key(spark):
     draw = random.Random(1)
-    given = [(i, 7 if i % 3 == 0 else draw.randrange(900), draw.randint(1, 40) ** 2) for i in range(6000)]
+    given = [(i, draw.randrange(900) if i % 3 else 7, (1 + i % 40) ** 2) for i in range(6000)]
     sharded = assign_shards(literal_table(spark, given, COLUMNS), "key", "size", 8)
     assert_same_rows(sharded.select("doc_id", "key", "size"), given)
 
     shards = by_shard(sharded)
     fair = sum(size for _, _, size in given) / 8
     assert list(shards) == list(range(8))
-    assert all(abs(sum(r["size"] for r in found) / fair - 1) <= TOLERANCE for found in shards.values())
+    for found in shards.values():
+        assert abs(sum(row["size"] for row in found) / fair - 1) <= TOLERANCE
     keys = [[row["key"] for row in found] for found in shards.values()]
     assert sum(keys, []) == sorted(key for _, key, _ in given)
     assert {a[-1] for a, b in itertools.pairwise(keys) if a[-1] == b[0]} == {7}
@@ -46,7 +48,8 @@ def test_odd_rows_and_text_keys(spark):
     sharded = assign_shards(docs, F.substring("text", 1, 30), F.octet_length("text"), 4)
     assert sharded.columns == [*docs.columns, "slot"]
     placed = [row for found in by_shard(sharded).values() for row in found]
-    assert [(row["text"] or "")[:30] for row in placed] == sorted((t or "")[:30] for _, t in odd_docs())
+    expected = sorted((text or "")[:30] for _, text in odd_docs())
+    assert [(row["text"] or "")[:30] for row in placed] == expected
 
 
 def test_rows_equal_in_everything_stay_together(spark):

@@ -59,5 +59,6 @@ def test_empty_table(spark):
 def test_bloom_filters_miss_nothing_and_rarely_err():
     keys = mix(np.arange(200_000))
     words = bloom.build_filter(keys[:100_000])
-    found = bloom.may_contain(bloom.Sharded(words, np.array([0, len(words)])), np.zeros(200_000, int), keys)
+    single = bloom.Sharded(words, np.array([0, len(words)]))
+    found = bloom.may_contain(single, np.zeros(200_000, int), keys)
     assert found[:100_000].all() and found[100_000:].mean() < 1 / 70

@@ -23,6 +23,7 @@ from tests.helpers import records, rows, session_settings
 from tests.llm.samples import odd_docs, prose, table
 
 AWKWARD = [*" \n\t\r.,'sa1é\x00\x1c\x85    　日😀", "  ", "<|endoftext|>", "re"]
+TEXTS = st.none() | st.text() | st.lists(st.sampled_from(AWKWARD)).map("".join)
 
 
 @functools.cache
@@ -47,7 +48,7 @@ def ids_of(text, name=DEFAULT_TOKENIZER):
 
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "word_bpe_49k.json"])
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(AWKWARD)).map("".join), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 def test_the_cache_never_changes_an_id(name, texts):
     for _ in range(2):
         ids, offsets = encoder(name).encode(pa.array(texts, pa.string()))
@@ -128,10 +129,9 @@ def test_packed_sequences_hold_every_id_once(spark):
     expected = Counter()
     for doc_id, text in corpus():
         ids = np.array([*ids_of(text), 1], "<u4")
-        expected.update((doc_id, at, len(ids), ids[at : at + 512].tobytes()) for at in range(0, len(ids), 512))
-    assert expected == Counter(
-        (piece["doc_id"], piece["start"], piece["doc_tokens"], piece["token_ids"]) for piece in pieces
-    )
+        for start in range(0, len(ids), 512):
+            expected[doc_id, start, len(ids), ids[start : start + 512].tobytes()] += 1
+    assert expected == Counter(rows(placed.select("doc_id", "start", "doc_tokens", "token_ids")))
 
     sequences = defaultdict(bytes)
     for piece in pieces:
@@ -142,7 +142,8 @@ def test_packed_sequences_hold_every_id_once(spark):
 
     for row in records(packing.assemble_sequences(placed, pad_id=9, capacity=512)):
         padding = 0 if row["n_tokens"].bit_count() == 1 else 512 - row["n_tokens"]
-        assert padding >= 0 and row["token_ids"] == sequences[row["sequence_id"]] + b"\t\0\0\0" * padding
+        assert padding >= 0
+        assert row["token_ids"] == sequences[row["sequence_id"]] + b"\t\0\0\0" * padding
 
 
 @pytest.mark.parametrize("length", [None, 0, 9])

@@ -23,7 +23,8 @@ def by_definition(scores, start, end):
     a, b = max(spans, key=lambda s: (sum(scores[s[0] : s[1]]), s[0] - s[1]), default=(0, 0))
     if sum(scores[a:b]) <= 0:
         return []
-    return [*by_definition(scores, start, a), (a, b, sum(scores[a:b])), *by_definition(scores, b, end)]
+    before, after = by_definition(scores, start, a), by_definition(scores, b, end)
+    return [*before, (a, b, sum(scores[a:b])), *after]
 
 
 @given(st.lists(st.lists(st.integers(-4, 4), max_size=16), min_size=1, max_size=3))
@@ -71,7 +72,8 @@ def test_every_passage_of_a_very_long_text_is_found_with_unseen_inflections(spar
     [row] = records(score_toxicity(table(spark, [(1, text)]), model))
     strongest = sorted(row["passages"], key=lambda found: found["e_value"])[:2]
     assert row["score"] >= THRESHOLD
-    for found, start in zip(sorted(strongest, key=lambda p: p["start"]), (90_000, 200_005), strict=True):
+    strongest.sort(key=lambda found: found["start"])
+    for found, start in zip(strongest, (90_000, 200_005), strict=True):
         assert start - 500 <= found["start"] <= start and start + 5 <= found["end"] <= start + 500
 
 
