@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cleanmart.checkpoints import scratch_scope
 from cleanmart.operators.columns import tag_source
 from cleanmart.operators.ordering import union_sources
+from cleanmart.session import default_settings
 from cleanmart.sources.datasets import RAW_ORDERS
 from cleanmart.sources.feeds import FEEDS
 from cleanmart.sources.tables import read_optional, stream_reader
@@ -69,22 +69,10 @@ def run_available(
 ) -> None:
     """Process all that has arrived since the progress saved in ``progress_dir``, then stop."""
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(scratch_scope()(write_batch))
-    with _default_settings(stream.sparkSession, DISK_STATE_SETTINGS if large_state else {}):
+    # A query copies the settings when it starts.
+    with default_settings(stream.sparkSession, DISK_STATE_SETTINGS if large_state else {}):
         query = writer.trigger(availableNow=True).start(checkpointLocation=progress_dir)
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
