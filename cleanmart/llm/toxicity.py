@@ -75,8 +75,8 @@ def fit_toxicity(
 
     At most ``max_labels`` documents are used, drawn by hash, and the model holds the
     ``max_features`` commonest words and stems; these bound all that is collected or broadcast.
-    Null labels and ids are ignored, contradicting labels mean toxic, and copies of a text count
-    once. Without any label, every text scores 0.5.
+    Null labels and ids are ignored, contradicting labels mean toxic, an id gives only one of its
+    texts, and copies of a text count once. Without any label, every text scores 0.5.
     """
     drawn = (
         labels.select("doc_id", (F.col("toxic").cast("int") != 0).cast("int").alias("toxic"))
@@ -89,6 +89,8 @@ def fit_toxicity(
     examples = scratch_table(
         id_and_text(docs)
         .join(F.broadcast(drawn), "doc_id")
+        .groupBy("doc_id", "toxic")
+        .agg(F.max("text").alias("text"))
         .groupBy("text")
         .agg(F.max("toxic").alias("toxic"))
         .withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS))),
