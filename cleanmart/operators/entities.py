@@ -16,6 +16,7 @@ from cleanmart.operators.graphs import connected_components, edges_from_leaders
 from cleanmart.operators.joins import apply_corrections
 from cleanmart.operators.minhash import approx_similar_rows
 from cleanmart.operators.ordering import assign_ids
+from cleanmart.operators.remembered import remembered_similar_rows
 from cleanmart.operators.similarity import similar_rows
 from cleanmart.operators.skew import lookup
 
@@ -27,16 +28,22 @@ def rank_by_length(df: DataFrame, column: str, order: str) -> DataFrame:
 
 
 def cluster_names(
-    df: DataFrame, column: str, order: str, cutoff: int = 85, approximate: bool = False
+    df: DataFrame,
+    column: str,
+    order: str,
+    cutoff: int = 85,
+    approximate: bool = False,
+    memory: str | None = None,
 ) -> DataFrame:
     """The correction table from every distinct name to the leader of its cluster.
 
     Longest first, each name that is still unclaimed becomes a leader and claims all unclaimed names
     that resemble it. Clusters are not transitive: a name that resembles only a claimed name leads
     its own. With ``approximate``, a few resemblances may be overlooked, but none is made up.
+    Otherwise a recurring job can name a folder as ``memory``, and only new names are compared.
     """
     spellings = _spellings(df, column, order)
-    return _leaders(spellings, _resemblances(spellings, cutoff, approximate))
+    return _leaders(spellings, _resemblances(spellings, cutoff, approximate, memory))
 
 
 def group_corrections(df: DataFrame, column: str, group: str, order: str) -> DataFrame:
@@ -49,18 +56,25 @@ def group_corrections(df: DataFrame, column: str, group: str, order: str) -> Dat
 
 def unify_by_group(df: DataFrame, column: str, group: str, order: str) -> DataFrame:
     """Apply ``group_corrections`` throughout the table, once and without chaining."""
-    return apply_corrections(df, column, group_corrections(df, column, group, order))
+    corrections = group_corrections(df, column, group, order)
+    return apply_corrections(df, column, corrections, salt_by=order)
 
 
 def name_corrections(
-    df: DataFrame, column: str, group: str, order: str, cutoff: int = 85, approximate: bool = False
+    df: DataFrame,
+    column: str,
+    group: str,
+    order: str,
+    cutoff: int = 85,
+    approximate: bool = False,
+    memory: str | None = None,
 ) -> DataFrame:
     """The correction table of both passes: ``cluster_names``, then ``group_corrections``.
 
     It lists every distinct name, and ``leader`` shows the result of the first pass.
     """
     members = _memberships(df, column, group, order)
-    clusters = measure(cluster_names(members, "value", "first_seen", cutoff, approximate))
+    clusters = measure(cluster_names(members, "value", "first_seen", cutoff, approximate, memory))
     by_group = _group_corrections(apply_corrections(members, "value", clusters))
     first_pass = clusters.df.withColumn("leader", F.col("replacement"))
     return apply_corrections(first_pass, "replacement", by_group)
@@ -84,7 +98,7 @@ def unify_names(
         return unified.drop("_position")
     table = name_corrections(df, column, group, order, cutoff, approximate)
     names = table.select("value", "leader", "replacement")
-    return lookup(df, names.toDF(column, "clustered_name", "unified_name"), column)
+    return lookup(df, names.toDF(column, "clustered_name", "unified_name"), column, salt_by=order)
 
 
 def find_name_chains(df: DataFrame, column: str, order: str, cutoff: int = 85) -> DataFrame:
@@ -141,15 +155,21 @@ def _spellings(df: DataFrame, column: str, order: str) -> DataFrame:
     )
 
 
-def _resemblances(spellings: DataFrame, cutoff: int, approximate: bool) -> Measured:
+def _resemblances(
+    spellings: DataFrame, cutoff: int, approximate: bool, memory: str | None = None
+) -> Measured:
     """The similarity graph.
 
     Spellings with the same words have the same neighbours and end up in the same cluster. They
     share one node, ranked as the best of them, so that no pairs are formed among them.
     """
     nodes = spellings.groupBy("words").agg(F.min("rank").alias("rank")).select("rank", "words")
-    find_pairs = approx_similar_rows if approximate else similar_rows
-    edges = find_pairs(nodes, "words", cutoff, compare=F.col).selectExpr(
+    if memory and not approximate:
+        pairs = remembered_similar_rows(nodes, "words", cutoff, memory)
+    else:
+        find_pairs = approx_similar_rows if approximate else similar_rows
+        pairs = find_pairs(nodes, "words", cutoff, compare=F.col)
+    edges = pairs.selectExpr(
         "least(left, right).words AS senior",
         "least(left, right).rank AS senior_rank",
         "greatest(left, right).words AS junior",

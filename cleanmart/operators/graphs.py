@@ -29,8 +29,8 @@ def edges_from_leaders(edges: DataFrame | Measured) -> DataFrame:
     independent set (Blelloch, Fineman and Shun, SPAA 2012).
 
     Each pass cuts the open edges into ranges of rank, settles in every range whatever does not
-    wait for an earlier one, and removes the followers found. The first range always settles
-    completely, so even one long chain needs no more passes than there are ranges.
+    wait for an earlier one, and removes the followers found. The first range waits for no
+    other, so even one long chain needs hardly more passes than there are ranges.
     """
     all_edges = open_edges = measure(edges)
     followers = []
@@ -86,9 +86,9 @@ def _mark_contested(edges: DataFrame) -> DataFrame:
 
 
 def _find_followers(edges: DataFrame, tasks: int) -> DataFrame:
-    """The juniors that are certain to follow a leader."""
+    """The juniors that are certain to follow a leader. One with many edges spans several tasks."""
     return (
-        edges.repartitionByRange(tasks, "junior_rank", "junior")
+        edges.repartitionByRange(tasks, "junior_rank", "junior", "senior")
         .sortWithinPartitions("junior_rank", "junior")
         .select("junior", "senior", "contested")
         .mapInArrow(_sweep, "node string")
@@ -106,6 +106,7 @@ def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if True in seniors:
             leads[junior] = False
         else:
-            leads[junior] = None if None in seniors else True
+            # The first junior may have further edges in the range before.
+            leads[junior] = None if None in seniors or not leads else True
     followers = [node for node, leader in leads.items() if leader is False]
     yield pa.record_batch({"node": pa.array(followers, pa.string())})

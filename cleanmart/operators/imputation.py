@@ -21,19 +21,22 @@ from cleanmart.operators.skew import lookup
 OnMiss = Literal["keep", "null"]
 
 
-def impute_by_mode(df: DataFrame, column: str, key: str, flag: str | None = None) -> DataFrame:
+def impute_by_mode(
+    df: DataFrame, column: str, key: str, flag: str | None = None, salt_by: str | None = None
+) -> DataFrame:
     """Fill nulls with the key's most frequent value, the smallest on a tie.
 
-    ``flag`` names a new column that is true where a null was filled.
+    ``flag`` names a new column that is true where a null was filled. ``salt_by`` is as for
+    ``skew.lookup``.
     """
-    return _fill(df, column, key, group_mode(df, key, column), flag)
+    return _fill(df, column, key, group_mode(df, key, column), flag, salt_by)
 
 
 def impute_by_first(
     df: DataFrame, column: str, key: str, order: str, flag: str | None = None
 ) -> DataFrame:
     """Fill nulls with the key's first non-null value, which may come after the row it fills."""
-    return _fill(df, column, key, group_first(df, key, column, order), flag)
+    return _fill(df, column, key, group_first(df, key, column, order), flag, order)
 
 
 def singleton_corrections(
@@ -64,11 +67,13 @@ def repair_singletons(
 ) -> DataFrame:
     """Apply ``singleton_corrections``."""
     corrections = singleton_corrections(df, column, key, order, on_miss)
-    return apply_corrections(df, column, corrections, flag)
+    return apply_corrections(df, column, corrections, flag, salt_by=order)
 
 
-def _fill(df: DataFrame, column: str, key: str, donors: DataFrame, flag: str | None) -> DataFrame:
+def _fill(
+    df: DataFrame, column: str, key: str, donors: DataFrame, flag: str | None, salt_by: str | None
+) -> DataFrame:
     changes = {column: F.coalesce(column, "_donated")}
     if flag:
         changes[flag] = F.isnull(column) & F.isnotnull("_donated")
-    return lookup_values(df, key, donors, "_donated").withColumns(changes).drop("_donated")
+    return lookup_values(df, key, donors, "_donated", salt_by).withColumns(changes).drop("_donated")

@@ -52,4 +52,4 @@ def patch_lines(lines: DataFrame, patches: DataFrame) -> DataFrame:
     usable = drop_incomplete(patches, [*LINE_KEY, "new_text"])
     latest = usable.groupBy(*LINE_KEY).agg(F.max_by("new_text", "patch_id").alias("new_text"))
     changes = {"line_text": F.coalesce("new_text", "line_text"), "patched": F.isnotnull("new_text")}
-    return lookup(lines, latest, LINE_KEY).withColumns(changes).drop("new_text")
+    return lookup(lines, latest, LINE_KEY, salt_by="line_no").withColumns(changes).drop("new_text")

@@ -126,7 +126,8 @@ def verify_pairs(candidates: DataFrame, lefts: Texts, rights: Texts, cutoff: flo
         pairs = checkpoint(pairs)
     left_rows = lefts.table.project(left_id="id", left_text="text", left="row")
     right_rows = rights.table.project(right_id="id", right_text="text", right="row")
-    pairs = lookup(lookup(pairs, left_rows, "left_id", "inner"), right_rows, "right_id", "inner")
+    with_left = lookup(pairs, left_rows, "left_id", "inner")
+    pairs = lookup(with_left, right_rows, "right_id", "inner", salt_by="left_id", keys_from=pairs)
     scored = pairs.select("left", "right", ratio("left_text", "right_text").alias("score"))
     return scored.where(F.col("score") >= cutoff)
 

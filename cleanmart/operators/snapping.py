@@ -148,7 +148,7 @@ def snap_to_frequent(
 ) -> DataFrame:
     """Apply ``frequent_corrections``."""
     corrections = frequent_corrections(df, column, order, min_count, min_share, cutoff)
-    return apply_corrections(df, column, corrections)
+    return apply_corrections(df, column, corrections, salt_by=order)
 
 
 def snap_to_frequent_cased(
@@ -161,7 +161,7 @@ def snap_to_frequent_cased(
 ) -> DataFrame:
     """Apply ``cased_corrections``."""
     corrections = cased_corrections(df, column, order, min_count, min_share, cutoff)
-    return apply_corrections(df, column, corrections)
+    return apply_corrections(df, column, corrections, salt_by=order)
 
 
 def suggest_name_merges(

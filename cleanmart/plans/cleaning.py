@@ -124,11 +124,13 @@ def clean_web_orders(
     master: DataFrame,
     rules: CleaningRules = DEFAULT_RULES,
     unify_customers: bool = True,
+    name_memory: str | None = None,
 ) -> DataFrame:
     """Drop incomplete rows, convert types, and repair customer names, categories and codes.
 
     Rows are dropped before conversion, so a value that fails to convert stays as null. Reports
-    that ignore the customer can save the costliest repair with ``unify_customers=False``.
+    that ignore the customer can save the costliest repair with ``unify_customers=False``. A
+    recurring job can keep the resemblances of names in the folder ``name_memory``.
     """
     orders = convert_orders(drop_incomplete(raw, ORDER_FIELDS), WEB)
     orders = scratch_table(orders.withColumn("category", normalize_label("category")), "converted")
@@ -140,6 +142,7 @@ def clean_web_orders(
             order="row_no",
             cutoff=rules.name_cutoff,
             approximate=rules.approximate_names,
+            memory=name_memory,
         )
     return tag_source(repair_columns(orders, repairs, "row_no"), "origen", WEB.channel)
 

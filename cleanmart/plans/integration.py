@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cleanmart.checkpoints import scratch_scope
@@ -31,11 +33,13 @@ def stage_cleaned_feeds(
     master: DataFrame,
     folder: str,
     rules: CleaningRules = DEFAULT_RULES,
+    name_memory: str | None = None,
 ) -> list[DataFrame]:
     """Clean both feeds at the same time into subfolders of ``folder``; return web and catalog."""
+    clean_web = partial(clean_web_orders, name_memory=name_memory)
     return in_parallel(
         master.sparkSession,
-        lambda: write_stage(clean_web_orders(raw_web, master, rules), f"{folder}/web"),
+        lambda: write_stage(clean_web(raw_web, master, rules), f"{folder}/web"),
         lambda: write_stage(clean_catalog_orders(raw_catalog, master, rules), f"{folder}/catalog"),
     )
 

@@ -45,7 +45,8 @@ def unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog categories, the missing ones filled with their product's most common one."""
     orders = _categories(spark, data_dir)
-    return imputation.impute_by_mode(orders, "category", "raw_pcode", "imputed").drop("raw_pcode")
+    filled = imputation.impute_by_mode(orders, "category", "raw_pcode", "imputed", salt_by="row_no")
+    return filled.drop("raw_pcode")
 
 
 def impute_by_first(spark: SparkSession, data_dir: str) -> DataFrame:

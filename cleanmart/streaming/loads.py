@@ -46,7 +46,8 @@ def load_incrementally(
     """Add the raw rows that are new in ``<landing>/<feed>`` to ``history``, clean it, and load it.
 
     Frequencies, modes and name clusters are properties of a whole feed, so each run cleans the
-    whole history. Stored facts are never revised. Returns all facts.
+    whole history, though it compares only the names that are new. Stored facts are never revised.
+    Returns all facts.
     """
     history = BatchedTable(spark, f"{output_dir}/history", f"{RAW_ORDERS}, feed string")
 
@@ -85,6 +86,8 @@ def _clean_and_load(
     load_id: int | None,
 ) -> None:
     raw_web, raw_catalog = (history.where(F.col("feed") == feed.name) for feed in FEEDS)
-    web, catalog = stage_cleaned_feeds(raw_web, raw_catalog, master, f"{output_dir}/cleaned", rules)
+    web, catalog = stage_cleaned_feeds(
+        raw_web, raw_catalog, master, f"{output_dir}/cleaned", rules, f"{output_dir}/similar_names"
+    )
     orders = integrate_orders(web, enrich_catalog_orders(catalog, web))
     load_warehouse(orders, master, warehouse, load_id)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cleanmart.functions.text import sort_words
-from cleanmart.operators import shortlist, similarity
+from cleanmart.operators import remembered, shortlist, similarity
 from cleanmart.operators.blended import best_blended_match
 from cleanmart.operators.candidates import prepare_texts, signature_tables
 from cleanmart.operators.minhash import approx_similar_rows
@@ -134,6 +134,19 @@ def test_the_blended_score_rewards_shared_words(spark):
     )
 
 
+def test_remembered_pairs_follow_changing_texts(spark, tmp_path, monkeypatch):
+    def check(texts):
+        found = remembered.remembered_similar_rows(table(spark, texts, "t"), "t", 85, str(tmp_path))
+        expected = brute.matching_pairs(combinations(texts, 2), 85, str)
+        assert_same_rows(found.selectExpr("left.t a", "right.t b"), [pair[:2] for pair in expected])
+
+    texts = edited_texts(3, 85)
+    check(texts[::2])
+    check(texts[40:])
+    monkeypatch.delattr(remembered, "similar_rows")
+    check(sorted({*texts[::2], *texts[40:]}))
+
+
 def test_approximate_pairs_do_not_depend_on_partitioning(spark, scale):
     texts = [*edited_texts(5, 95), " ", "b a", "a  b"]
     found = [
