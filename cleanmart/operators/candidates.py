@@ -8,7 +8,7 @@ pair differ in few bits.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,8 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cleanmart.checkpoints import Measured, checkpoint, checkpoint_with, row_bytes
-from cleanmart.operators.ordering import union_sources
-from cleanmart.operators.signatures import schemes_for
+from cleanmart.operators.signatures import Signing, schemes_for, signature_bounds
 from cleanmart.operators.skew import Expansion, bucket_join
 
 PROBES_PER_TASK = 20_000_000
@@ -25,10 +24,7 @@ PROBES_PER_TASK = 20_000_000
 _BITMAP_WORDS = 3
 _WORD_BITS = 62
 _BITMAP = [f"bits{word}" for word in range(_BITMAP_WORDS)]
-_SUMMARY = ["start", "id", "length", *_BITMAP]
-
-# Adds ``signature`` and ``start`` to prepared rows, repeating each row as often as needed.
-Signer = Callable[[DataFrame], DataFrame]
+_SUMMARY = ["id", "length", *_BITMAP]
 
 
 @dataclass(frozen=True)
@@ -59,15 +55,15 @@ def prepare_texts(df: DataFrame, text: Column, cutoff: float) -> Texts:
         "bigint(length(text)) AS length",
         *(f"{_bitmap_word(word)} AS {name}" for word, name in enumerate(_BITMAP)),
     )
-    bounds = [(scheme.is_indexed(), *scheme.most_signatures()) for scheme in schemes_for(cutoff)]
+    most_indexed, most_probes = signature_bounds(cutoff)
     saved, seen = checkpoint_with(
         summarised,
         rows=F.count("*"),
         size=F.sum(row_bytes(rows.schema)),
         shortest=F.min("length"),
         longest=F.max("length"),
-        max_indexed=F.sum(F.expr(" + ".join(f"IF({own}, {n}, 0)" for own, n, _ in bounds))),
-        max_probes=F.sum(F.expr(" + ".join(n for _, _, n in bounds))),
+        max_indexed=F.sum(F.expr(most_indexed)),
+        max_probes=F.sum(F.expr(most_probes)),
     )
     seen = {name: math.ceil(value or 0) for name, value in seen.items()}
     # Spark sizes tasks by their bytes, but the work of these lies in the probes they will make.
@@ -91,18 +87,19 @@ def candidate_pairs(longer: Texts, shorter: Texts, cutoff: float, same_length: C
 def signature_tables(longer: Texts, shorter: Texts, cutoff: float) -> tuple[Expansion, Expansion]:
     """The index of ``longer`` and the probes of ``shorter``."""
     schemes = schemes_for(cutoff, longer.shortest, longer.longest)
-    index = partial(sign_as, "long", [scheme.index for scheme in schemes])
-    probes = partial(sign_as, "short", [scheme.probes for scheme in schemes])
+    index = partial(sign_as, "long", [scheme.index() for scheme in schemes])
+    probes = partial(sign_as, "short", [scheme.probes() for scheme in schemes])
     return (
         Expansion(longer.table.df, index, longer.max_indexed),
         Expansion(shorter.table.df, probes, shorter.max_probes),
     )
 
 
-def sign_as(side: str, signers: Sequence[Signer], texts: DataFrame) -> DataFrame:
+def sign_as(side: str, signings: Sequence[Signing], texts: DataFrame) -> DataFrame:
     """All signatures of prepared rows, with their summaries named for one ``side`` of a pair."""
-    signed = [sign(texts.drop("row")).select("signature", *_SUMMARY) for sign in signers]
-    return union_sources(*signed).toDF("signature", *(f"{side}_{name}" for name in _SUMMARY))
+    query = " UNION ALL ".join(signing.query("{texts}", _SUMMARY) for signing in signings)
+    names = [f"{side}_{name}" for name in ["start", *_SUMMARY]]
+    return texts.sparkSession.sql(query, texts=texts).toDF("signature", *names)
 
 
 def pairs_sharing_signature(index: Expansion, probes: Expansion, condition: Column) -> DataFrame:

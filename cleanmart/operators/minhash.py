@@ -22,6 +22,7 @@ from cleanmart.operators.candidates import (
     prepare_texts,
     sign_as,
 )
+from cleanmart.operators.signatures import Signing
 from cleanmart.operators.similarity import Comparison, verify_pairs
 from cleanmart.operators.skew import Expansion
 
@@ -41,9 +42,9 @@ def approx_similar_rows(
     grams = f"transform(sequence(1, length + {len(margin)}), start -> xxhash64({gram}))"
     band_keys = F.arrow_udf(_band_keys, ArrayType(LongType()))(F.expr(grams))
     sketched = checkpoint(texts.table.df.withColumn("bands", band_keys).drop("row", "text"))
-    signers = [lambda rows: rows.selectExpr("*", "explode(bands) AS signature", "0L AS start")]
+    signings = [Signing({"band": "bands"}, ["band"])]
     index, probes = (
-        Expansion(sketched, partial(sign_as, side, signers), texts.table.rows * BANDS)
+        Expansion(sketched, partial(sign_as, side, signings), texts.table.rows * BANDS)
         for side in ("long", "short")
     )
     condition = may_match(cutoff, same_length=F.col("long_id") < F.col("short_id"))

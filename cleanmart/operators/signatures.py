@@ -10,16 +10,13 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-
 MAX_SUBSEQUENCE_LENGTH = 8
 MAX_PAIRED_EDITS = 9
 MAX_PLACED_EDITS = 13
 
-_ANY_LENGTH = 2**31
-
 
 @dataclass(frozen=True)
 class EditBudget:
@@ -56,35 +53,49 @@ class EditBudget:
 
 
 @dataclass(frozen=True)
-class Scheme(ABC):
-    """Serves the pairs whose longer text has from ``shortest`` to ``longest`` characters.
+class Signing:
+    """Signatures in SQL over ``text`` and ``length``: a hash of ``parts`` per turn of ``loops``.
 
-    Both methods take rows with ``text`` and ``length``, and add ``signature`` and ``start``.
+    ``loops`` maps names to arrays, and each may use the names before it.
     """
 
+    loops: dict[str, str]
+    parts: list[str]
+    start: str = "0L"
+
+    def query(self, table: str, kept: Sequence[str]) -> str:
+        """A query for ``signature``, ``start`` and the ``kept`` columns of ``table``."""
+        columns = [f"xxhash64({', '.join(self.parts)}) AS signature", self.start, *kept]
+        views = [f"LATERAL VIEW explode({array}) _ AS {name}" for name, array in self.loops.items()]
+        return f"SELECT {', '.join(columns)} FROM {table} {' '.join(views)}"
+
+
+@dataclass(frozen=True)
+class Scheme(ABC):
+    """Serves the pairs whose longer text has from ``shortest`` to ``longest`` characters."""
+
     budget: EditBudget
     shortest: int
     longest: int
 
     @abstractmethod
-    def index(self, texts: DataFrame) -> DataFrame:
-        """The signatures of texts as the longer of a pair."""
+    def index(self) -> Signing:
+        """The signatures of a text as the longer of a pair."""
 
     @abstractmethod
-    def probes(self, texts: DataFrame) -> DataFrame:
-        """The signatures of texts as the shorter of a pair."""
+    def probes(self) -> Signing:
+        """The signatures of a text as the shorter of a pair."""
 
-    @abstractmethod
-    def most_signatures(self) -> tuple[str, str]:
-        """Bounds on the results of ``index`` and ``probes`` for one text, in SQL."""
+    def most_signatures(self, length: int) -> tuple[int, int]:
+        """Bounds on the signatures of a text of ``length``, and on one text's probes for it."""
+        return length + 1, 0
 
     def condition(self) -> str:
         """What must hold for a pair with a common signature, in SQL."""
         return "true"
 
-    def is_indexed(self) -> str:
-        """Whether a text can be the longer of a pair here, in SQL."""
-        return f"length BETWEEN {self.shortest} AND {self.longest}"
+    def _if_indexed(self, array: str) -> str:
+        return f"IF(length BETWEEN {self.shortest} AND {self.longest}, {array}, NULL)"
 
     def _partner_lengths(self) -> tuple[str, str]:
         longest = self.budget.longest_partner("length")
@@ -94,40 +105,36 @@ class Scheme(ABC):
 class Characters(Scheme):
     """At a cutoff of 50 or less, no two characters need stay together. But some one is shared."""
 
-    def index(self, texts: DataFrame) -> DataFrame:
-        letters = texts.selectExpr("*", "explode(array_distinct(split(text, ''))) AS letter")
-        return _signed(letters, "letter")
+    def index(self) -> Signing:
+        return Signing({"letter": "array_distinct(split(text, ''))"}, ["letter"])
 
     probes = index
 
-    def most_signatures(self) -> tuple[str, str]:
-        return "length + 1", "length + 1"
-
 
 class Subsequences(Scheme):
     """Short texts list the subsequences that could be the common one. Few strangers share those."""
 
-    def index(self, texts: DataFrame) -> DataFrame:
-        shortest = self.budget.shortest_partner("length")
-        return self._listed(texts.where(self.is_indexed()), shortest, "length")
+    def index(self) -> Signing:
+        listed = self._listed(self.budget.shortest_partner("length"), "length")
+        return Signing({"part": self._if_indexed(listed)}, ["part"])
 
-    def probes(self, texts: DataFrame) -> DataFrame:
+    def probes(self) -> Signing:
         shortest, longest = self._partner_lengths()
-        return self._listed(texts.where(f"{shortest} <= {longest}"), shortest, longest)
+        listed = f"IF({shortest} <= {longest}, {self._listed(shortest, longest)}, NULL)"
+        return Signing({"part": listed}, ["part"])
 
-    def most_signatures(self) -> tuple[str, str]:
-        dropped = f"length - {self.budget.shortest_partner('length')}"
-        most = f"IF(length <= {self.longest}, least(pow(2, length), pow(length + 1, {dropped})), 0)"
+    def most_signatures(self, length: int) -> tuple[int, int]:
+        dropped = range(int(length * self.budget.edits_per_character) + 1)
+        most = sum(math.comb(length, count) for count in dropped)
         return most, most
 
-    def _listed(self, texts: DataFrame, *partner_lengths: str) -> DataFrame:
+    def _listed(self, *partner_lengths: str) -> str:
         fewest, most = (self.budget.min_common("length", other) for other in partner_lengths)
         masks = f"""filter(
             sequence(0, shiftleft(1, int(length)) - 1),
             mask -> bit_count(mask) BETWEEN {fewest} AND {most})"""
-        kept = [f"substring(text, {at + 1}, getbit(mask, {at}))" for at in range(self.longest)]
-        parts = f"array_distinct(transform({masks}, mask -> concat({', '.join(kept)})))"
-        return _signed(texts.selectExpr("*", f"explode({parts}) AS part"), "part")
+        kept = [f"substr(text, {at + 1}, getbit(mask, {at}))" for at in range(self.longest)]
+        return f"array_distinct(transform({masks}, mask -> concat({', '.join(kept)})))"
 
 
 class Segments(Scheme):
@@ -136,54 +143,55 @@ class Segments(Scheme):
     It has exactly as many edits before it as segments (Li, Deng, Wang and Feng, "Pass-Join", VLDB
     2012). So a probe tries each count of characters dropped and added so far: their sum tells which
     segment to look for, their difference how far it has moved.
+
+    With one more cut a second segment survives, and together they fix far more characters. That is
+    done for texts of up to ``MAX_PAIRED_EDITS``; for longer ones, the second segment is empty.
     """
 
-    survivors = 1
-
-    def index(self, texts: DataFrame) -> DataFrame:
-        cut = self._cut(texts.where(self.is_indexed()).selectExpr("*", "length AS cut_length"))
-        for n in range(self.survivors):
-            cut = _for_each(cut, f"edits{n}", f"edits{n - 1}" if n else "0L", "most_edits")
-        return self._sign(cut, [(f"edits{n}", "0") for n in range(self.survivors)])
-
-    def probes(self, texts: DataFrame) -> DataFrame:
-        cut = self._cut(_for_each(texts, "cut_length", *self._partner_lengths()))
-        cut = cut.selectExpr("*", f"{self.budget.min_common('cut_length', 'length')} AS common")
-        moves = []
-        for n in range(self.survivors):
-            for edit, length in {"dropped": "cut_length", "added": "length"}.items():
-                before = f"{edit}{n - 1}" if n else "0L"
-                cut = _for_each(cut, f"{edit}{n}", before, f"{length} - common")
-            moves.append((f"dropped{n} + added{n}", f"added{n} - dropped{n}"))
-        return self._sign(cut, moves)
-
-    def most_signatures(self) -> tuple[str, str]:
-        def choices(edits: str) -> str:
-            return " * ".join(f"({edits} + {n}) / {n}" for n in range(1, self.survivors + 1))
+    def index(self) -> Signing:
+        loops = self._cuts(self._if_indexed("array(length)")) | {
+            "edits1": "sequence(0L, most_edits)",
+            "edits2": self._further("edits1", "most_edits"),
+        }
+        return Signing(loops, self._parts(("edits1", "0"), ("edits2", "0")))
+
+    def probes(self) -> Signing:
+        loops = self._cuts(_from_to(*self._partner_lengths())) | {
+            "common": f"array({self.budget.min_common('cut_length', 'length')})",
+            "dropped1": _from_to("0L", "cut_length - common"),
+            "added1": _from_to("0L", "length - common"),
+            "dropped2": self._further("dropped1", "cut_length - common"),
+            "added2": self._further("added1", "length - common"),
+        }
+        moves = [(f"dropped{n} + added{n}", f"added{n} - dropped{n}") for n in (1, 2)]
+        return Signing(loops, self._parts(*moves))
+
+    def most_signatures(self, length: int) -> tuple[int, int]:
+        edits = int(length * self.budget.edits_per_character)
+        survivors = 2 if length <= self._longest_paired else 1
+        halves = (math.comb(half + survivors, survivors) for half in (edits // 2, -(-edits // 2)))
+        return math.comb(edits + survivors, survivors), math.prod(halves)
 
-        shortest, longest = self._partner_lengths()
-        per_partner = f"pow({choices(f'{self.budget.edits(longest)} / 2')}, 2)"
-        partners = f"greatest({longest} - {shortest} + 1, 0)"
-        return choices(self.budget.edits("length")), f"{partners} * {per_partner}"
+    @property
+    def _longest_paired(self) -> int:
+        return self.budget.longest_with(MAX_PAIRED_EDITS)
+
+    def _cuts(self, lengths: str) -> dict[str, str]:
+        return {"cut_length": lengths, "most_edits": f"array({self.budget.edits('cut_length')})"}
 
-    def _cut(self, texts: DataFrame) -> DataFrame:
-        return texts.selectExpr("*", f"{self.budget.edits('cut_length')} AS most_edits")
+    def _further(self, so_far: str, most: str) -> str:
+        return f"sequence({so_far}, IF(cut_length <= {self._longest_paired}, {most}, {so_far}))"
 
-    def _sign(self, cut: DataFrame, moves: list[tuple[str, str]]) -> DataFrame:
-        parts = ["cut_length"]
-        for n, (edits, shift) in enumerate(moves):
+    def _parts(self, *moves: tuple[str, str]) -> list[str]:
+        paired, parts = f"int(cut_length <= {self._longest_paired})", ["cut_length"]
+        for survived, (edits, shift) in enumerate(moves):
             start, end = (
-                f"(({edits} + {border}) * cut_length div (most_edits + {self.survivors}))"
-                for border in (n, n + 1)
+                f"({edits} + {border}) * cut_length div (most_edits + 1 + {paired})"
+                for border in (survived, survived + 1)
             )
-            parts += [edits, f"substring(text, {start} + {shift} + 1, {end} - {start})"]
-        return _signed(cut, *parts)
-
-
-class SegmentPairs(Segments):
-    """With one more cut two segments survive, and together they fix far more characters."""
-
-    survivors = 2
+            width = f"({end} - {start}) * {paired if survived else 1}"
+            parts += [edits, f"substr(text, {start} + {shift} + 1, {width})"]
+        return parts
 
 
 class FloatingSegments(Scheme):
@@ -194,20 +202,15 @@ class FloatingSegments(Scheme):
         """The widest segment of which every text has enough."""
         return max(int(self.shortest / (self.shortest * self.budget.edits_per_character + 1)), 1)
 
-    def index(self, texts: DataFrame) -> DataFrame:
-        long = texts.where(self.is_indexed())
-        cut = _for_each(long, "segment", "0L", self.budget.edits("length"))
-        return self._sign(cut, _band("length"), f"segment * {self.width}")
-
-    def probes(self, texts: DataFrame) -> DataFrame:
-        shortest, longest = self._partner_lengths()
-        long = texts.where(f"{shortest} <= {longest}")
-        banded = _for_each(long, "band", _band(shortest), _band(longest))
-        return self._sign(_for_each(banded, "at", "0L", f"length - {self.width}"), "band", "at")
+    def index(self) -> Signing:
+        segments = self._if_indexed(f"sequence(0L, {self.budget.edits('length')})")
+        return self._signing({"segment": segments}, _band("length"), f"segment * {self.width}")
 
-    def most_signatures(self) -> tuple[str, str]:
+    def probes(self) -> Signing:
         shortest, longest = self._partner_lengths()
-        return f"{self.budget.edits('length')} + 1", f"IF({shortest} <= {longest}, 3 * length, 0)"
+        bands = f"IF({shortest} <= {longest}, sequence({_band(shortest)}, {_band(longest)}), NULL)"
+        loops = {"band": bands, "place": _from_to("0L", f"length - {self.width}")}
+        return self._signing(loops, "band", "place")
 
     def condition(self) -> str:
         """One edit per earlier segment must be able to move the segment to where it was found."""
@@ -218,18 +221,17 @@ class FloatingSegments(Scheme):
             AND ({segment} - {shift}) div 2 BETWEEN 0 AND long_length - {common}
             AND ({segment} + {shift}) div 2 BETWEEN 0 AND short_length - {common}"""
 
-    def _sign(self, df: DataFrame, band: str, start: str) -> DataFrame:
-        return _signed(df, f"-{band}", f"substring(text, {start} + 1, {self.width})", start=start)
+    def _signing(self, loops: dict[str, str], band: str, start: str) -> Signing:
+        return Signing(loops, [f"-{band}", f"substr(text, {start} + 1, {self.width})"], start)
 
 
-def schemes_for(cutoff: float, shortest: int = 0, longest: int = _ANY_LENGTH) -> list[Scheme]:
+def schemes_for(cutoff: float, shortest: int, longest: int) -> list[Scheme]:
     """The schemes that serve indexed texts of the given lengths."""
     budget = EditBudget(math.floor(cutoff))
     if budget.cutoff <= 50:
         return [Characters(budget, shortest, longest)]
     limits = {
         Subsequences: MAX_SUBSEQUENCE_LENGTH,
-        SegmentPairs: budget.longest_with(MAX_PAIRED_EDITS),
         Segments: budget.longest_with(MAX_PLACED_EDITS),
         FloatingSegments: longest,
     }
@@ -241,8 +243,23 @@ def schemes_for(cutoff: float, shortest: int = 0, longest: int = _ANY_LENGTH) ->
     return schemes
 
 
-def _signed(df: DataFrame, *parts: str, start: str = "0L") -> DataFrame:
-    return df.selectExpr("*", f"xxhash64({', '.join(parts)}) AS signature", f"{start} AS start")
+def signature_bounds(cutoff: float) -> tuple[str, str]:
+    """Bounds on the signatures and on the probes of a text, in SQL over its ``length``."""
+    budget = EditBudget(max(math.floor(cutoff), 1))
+    indexed, sought = zip(
+        *(
+            scheme.most_signatures(length)
+            for scheme in schemes_for(cutoff, 0, budget.longest_with(MAX_PLACED_EDITS))
+            for length in range(scheme.shortest, scheme.longest + 1)
+        )
+    )
+    growth = 200 / budget.cutoff - 1
+    probes = [sum(sought[n : math.ceil(n * growth) + 1]) for n in range(len(sought))]
+    # Floating segments are sought at every place of a text, in at most three bands.
+    return (
+        f"coalesce(get(array{tuple(indexed)}, int(length)), length + 1)",
+        f"coalesce(get(array{tuple(probes)}, int(length)), 0) + 3 * length + 1",
+    )
 
 
 def _band(length: str) -> str:
@@ -250,7 +267,6 @@ def _band(length: str) -> str:
     return f"length(bin({length}))"
 
 
-def _for_each(df: DataFrame, name: str, first: str, last: str) -> DataFrame:
-    """One row per integer from ``first`` to ``last``, and none if that range is empty."""
-    numbers = f"IF({first} <= {last}, sequence({first}, {last}), NULL)"
-    return df.selectExpr("*", f"explode({numbers}) AS {name}")
+def _from_to(first: str, last: str) -> str:
+    """The integers from ``first`` to ``last``, and none if that range is empty."""
+    return f"IF({first} <= {last}, sequence({first}, {last}), NULL)"
