@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cleanmart.session import default_settings
+
 # Text is processed in slices of about this size, which bounds the temporary arrays of a task.
 SLICE_BYTES = 1 << 20
 
@@ -125,3 +129,15 @@ def text_function(kernel: Callable[[pa.Array], pa.Array], returns: str) -> Calla
         return pa.concat_arrays([kernel(texts[rows]) for rows in slices(texts)])
 
     return F.arrow_udf(apply, returns)
+
+
+def in_small_batches[Result](job: Callable[..., Result]) -> Callable[..., Result]:
+    """Decorate a job on a table, so that its workers get a few slices at a time and stay small."""
+
+    @functools.wraps(job)
+    def run(table: DataFrame, /, *args: Any, **kwargs: Any) -> Result:
+        limit = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * SLICE_BYTES)}
+        with default_settings(table.sparkSession, limit):
+            return job(table, *args, **kwargs)
+
+    return run

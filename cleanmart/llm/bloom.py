@@ -7,7 +7,8 @@ Singler, "Cache-, Hash- and Space-Efficient Bloom Filters", 2007).
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,7 @@ from cleanmart.llm.arrays import mix, offsets_of
 BITS_PER_KEY = 12
 _BITS_SET = 5
 
-_PORTION_BYTES = 16 << 20
+_PORTION_BYTES = 8 << 20
 
 
 class Sharded(NamedTuple):
@@ -53,10 +54,11 @@ def may_contain(bloom: Sharded, shard: np.ndarray, keys: np.ndarray) -> np.ndarr
     return (stored & bits == bits) & (sizes > 0)
 
 
+@contextmanager
 def broadcast_column(
     table: DataFrame, column: str, shards: int, dtype: type = np.uint64
-) -> Callable[[], Sharded]:
-    """Broadcast the binary ``column`` of a saved table that has a row per ``shard``.
+) -> Iterator[Callable[[], Sharded]]:
+    """For one block, broadcast the binary ``column`` of a saved table with a row per ``shard``.
 
     It travels in portions, so that only workers ever hold all of it; they get it by calling the
     result. The caller must have made sure that the whole is small enough for them.
@@ -85,7 +87,11 @@ def broadcast_column(
             kept.value.append(Sharded(data.view(dtype), offsets // np.dtype(dtype).itemsize))
         return kept.value[0]
 
-    return load
+    try:
+        yield load
+    finally:
+        for shared in [kept, *(portion for _, portion in portions)]:
+            shared.destroy()
 
 
 def _word_and_bits(keys: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

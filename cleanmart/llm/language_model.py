@@ -2,7 +2,8 @@
 
 See Talbot and Osborne, "Smoothed Bloom filter language models" (EMNLP 2007). An n-gram seen c times
 is inserted under the levels 1 to 1 + floor(log2 c), and its count is read by probing level after
-level until one fails. That takes about two bytes per distinct n-gram.
+level until one fails. That takes about two bytes per distinct n-gram. Rounded counts and rare false
+positives mean that the probabilities are estimates, which need not sum to exactly one.
 
 The filter is built in shards, as many as the corpus needs. If it is small enough it is broadcast.
 Otherwise the probes travel to the shards, with the same results.
@@ -10,7 +11,6 @@ Otherwise the probes travel to the shards, with the same results.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cleanmart.checkpoints import checkpoint, scratch_table
+from cleanmart.checkpoints import checkpoint, saved_outside_scope, scratch_table
 from cleanmart.llm import arrays, bloom
 from cleanmart.llm.corpus import id_and_text, total_text_bytes
 from cleanmart.llm.words import gram_fingerprints, split_words
@@ -103,6 +103,7 @@ class _Grams(NamedTuple):
     offsets: np.ndarray
 
 
+@arrays.in_small_batches
 def train_language_model(docs: DataFrame, order: int = ORDER) -> LanguageModel:
     """Count every n-gram of up to ``order`` tokens in all rows, repeated ones included.
 
@@ -133,6 +134,7 @@ def train_language_model(docs: DataFrame, order: int = ORDER) -> LanguageModel:
     return LanguageModel(table, shards, size_bytes, Totals(order, tokens, vocabulary))
 
 
+@arrays.in_small_batches
 def score_documents(
     docs: DataFrame, model: LanguageModel, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
@@ -142,12 +144,12 @@ def score_documents(
     the tokens seen in training. A null or empty text is scored as its end mark. Only the text
     decides, so null and repeated ids and other columns do not matter.
     """
-    texts, totals = id_and_text(docs), model.totals
-    if model.size_bytes > max_broadcast_bytes:
-        return _score_by_shuffle(texts, model)
+    fits = model.size_bytes <= max_broadcast_bytes
+    return (_score_by_broadcast if fits else _score_by_shuffle)(id_and_text(docs), model)
 
-    share = functools.partial(bloom.broadcast_column, model.table, shards=model.shards)
-    levels, words, counts = share("filter"), share("words"), share("word_counts", dtype=np.int64)
+
+def _score_by_broadcast(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    totals = model.totals
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = _Tables(levels(), words().values, counts().values)
@@ -156,9 +158,15 @@ def score_documents(
             keys, numbers = _distinct_keys(grams)
             yield _scores(batch["doc_id"], grams, tables.answer(keys)[numbers], totals)
 
-    return texts.mapInArrow(score, SCORES)
+    with (
+        bloom.broadcast_column(model.table, "filter", model.shards) as levels,
+        bloom.broadcast_column(model.table, "words", model.shards) as words,
+        bloom.broadcast_column(model.table, "word_counts", model.shards, np.int64) as counts,
+    ):
+        return scratch_table(texts.mapInArrow(score, SCORES), "scores")
 
 
+@saved_outside_scope("scores")
 def _score_by_shuffle(texts: DataFrame, model: LanguageModel) -> DataFrame:
     """Let each bundle of texts ask the shards for its distinct n-grams, and score the answers."""
     shards, totals = model.shards, model.totals

@@ -85,13 +85,10 @@ def dedup_substrings(
 def _repeated_spans(docs: DataFrame, window: int, suffixes_per_group: int) -> DataFrame:
     """The maximal ``spans`` to remove, per ``ROW_KEY``."""
     texts = docs.where("doc_id IS NOT NULL").select(*row_key(), "text")
-    shared = _shared_minimizers(texts, window)
 
     def suffixes_of(batch: pa.RecordBatch) -> np.ndarray:
         return _suffixes(batch, window, shared())
 
-    partitioning = _partition_prefixes(texts, suffixes_of, suffixes_per_group)
-
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_batches(batches):
             suffixes = suffixes_of(batch)
@@ -101,7 +98,11 @@ def _repeated_spans(docs: DataFrame, window: int, suffixes_per_group: int) -> Da
         schema = f"{_PARCELS}, repeated boolean"
         return parcels.groupBy("group").applyInArrow(lambda rows: _search(rows, split), schema)
 
-    found = scratch_table(search(texts.mapInArrow(deal, _PARCELS), partitioning), "leaves")
+    shards = min(total_text_bytes(texts) // _TEXT_BYTES_PER_FILTER_SHARD + 1, _MAX_FILTER_SHARDS)
+    minimizers = _shared_minimizers(texts, window, shards)
+    with bloom.broadcast_column(minimizers, "words", shards) as shared:
+        partitioning = _partition_prefixes(texts, suffixes_of, suffixes_per_group)
+        found = scratch_table(search(texts.mapInArrow(deal, _PARCELS), partitioning), "leaves")
     # A window too frequent for one task was split by document. The firsts of its pieces meet now.
     undivided = partitioning._replace(crowded=np.empty(0, np.uint64))
     late = search(found.where("NOT repeated"), undivided)
@@ -120,9 +121,8 @@ def _minimizers(fingerprints: np.ndarray, window: int) -> np.ndarray:
     return arrays.mix(lowest)
 
 
-def _shared_minimizers(texts: DataFrame, window: int) -> Callable[[], bloom.Sharded]:
-    """A Bloom filter of the minimisers that occur under more than one id."""
-    shards = min(total_text_bytes(texts) // _TEXT_BYTES_PER_FILTER_SHARD + 1, _MAX_FILTER_SHARDS)
+def _shared_minimizers(texts: DataFrame, window: int, shards: int) -> DataFrame:
+    """Per ``shard``, the ``words`` of a Bloom filter of the minimisers that several ids have."""
     max_words = MAX_FILTER_BYTES / 8 / shards
 
     def list_minimizers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +148,7 @@ def _shared_minimizers(texts: DataFrame, window: int) -> Callable[[], bloom.Shar
         .groupBy("shard")
         .applyInArrow(build, "shard bigint, words binary")
     )
-    return bloom.broadcast_column(scratch_table(built, "minimizers"), "words", shards)
+    return scratch_table(built, "minimizers")
 
 
 def _suffixes(batch: pa.RecordBatch, window: int, shared: bloom.Sharded) -> np.ndarray:
