@@ -94,19 +94,25 @@ class Encoder:
         slots = ((low + high * GOLDEN) * GOLDEN >> self._shift).view(np.int64)
         stored = self._keys.take(slots, axis=0)
         missed = np.flatnonzero((stored[:, 0] != low) | (stored[:, 1] != high))
-        new_ids, new_offsets = self._encode_fragments(
-            data, starts[missed], lengths[missed], text_offsets
-        )
 
+        # The first miss of each slot will take it, and also answers for its copies in this batch.
+        _, firsts, of_slot = np.unique(slots[missed], return_index=True, return_inverse=True)
+        new, first = missed[firsts], missed[firsts[of_slot]]
+        same = (low[first] == low[missed]) & (high[first] == high[missed])
+        copy = same & (first != missed) & (lengths[missed] <= _KEY_BYTES)
+        asked = missed[~copy]
+        ids, id_offsets = self._encode_fragments(data, starts[asked], lengths[asked], text_offsets)
+
+        pool = np.concatenate([self._ids.take(slots, axis=0).ravel(), ids])
         counts = self._counts.take(slots).astype(np.int64)
-        counts[missed] = np.diff(new_offsets)
         sources = np.arange(len(slots)) * _CACHED_IDS
-        sources[missed] = len(slots) * _CACHED_IDS + new_offsets[:-1]
-        pool = np.concatenate([self._ids.take(slots, axis=0).ravel(), new_ids])
+        counts[asked] = np.diff(id_offsets)
+        sources[asked] = len(slots) * _CACHED_IDS + id_offsets[:-1]
+        for column in (counts, sources):
+            column[missed[copy]] = column[first[copy]]
 
-        fitting = missed[(lengths[missed] <= _KEY_BYTES) & (counts[missed] <= _CACHED_IDS)]
-        taken, first = np.unique(slots[fitting], return_index=True)
-        new = fitting[first]
+        new = new[(lengths[new] <= _KEY_BYTES) & (counts[new] <= _CACHED_IDS)]
+        taken = slots[new]
         self._keys[taken] = np.column_stack([low[new], high[new]])
         self._ids[taken] = pool.take(sources[new, None] + np.arange(_CACHED_IDS), mode="clip")
         self._counts[taken] = counts[new]
@@ -135,16 +141,14 @@ class Encoder:
 def _is_plain_byte_level(definition: dict) -> bool:
     """Whether the tokenizer is of the kind for which ``_safe_cuts`` holds."""
     splitter = definition["pre_tokenizer"] or {}
+    extras = "dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix"
     cut_before = set(WHITE_SPACE + _PUNCTUATION)
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(
-            definition["model"].get(option)
-            for option in ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")
-        )
+        and not any(map(definition["model"].get, extras))
         and not any(
             token["lstrip"] or token["rstrip"] or cut_before & set(token["content"])
             for token in definition["added_tokens"]
