@@ -80,8 +80,8 @@ def examine_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """
     well_quoted = is_well_quoted("line_text", "fields", feed.separator)
     well_formed = F.col("well_formed")
-    # The search for one heading spares nearly all lines the comparison of all of them.
-    suspect = F.upper(F.replace("line_text", F.lit('"'))).contains(ORDER_HEADINGS[-1])
+    # Nearly all lines begin with a digit, which spares them the comparison with the headings.
+    suspect = ~F.col("line_text").between("0", ":")
     values = {name: field_value("fields", place) for place, name in enumerate(ORDER_FIELDS)}
     return (
         lines.withColumn("fields", split_fields("line_text", feed.separator))
