@@ -59,12 +59,16 @@ def attach(docs: DataFrame, facts: DataFrame, how: str = "left") -> tuple[DataFr
 
 def distinct_rows_except(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """One row of ``docs`` for each ``ROW_KEY`` that ``unwanted`` lacks, in a single shuffle."""
+
+    def packed(columns: list) -> Column:
+        return F.struct(*columns).cast("struct<doc_id: bigint, text_hash: bigint>")
+
     key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
     other_columns = F.to_json(F.struct(docs.drop("text")["*"]))
     return (
-        docs.withColumn(key, F.struct(*row_key()))
+        docs.withColumn(key, packed(row_key()))
         .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(other_columns)))
         .where(F.col(copy) == 1)
-        .join(unwanted.select(F.struct(*ROW_KEY).alias(key)).distinct().hint("merge"), key, "anti")
+        .join(unwanted.select(packed(ROW_KEY).alias(key)).distinct().hint("merge"), key, "anti")
         .drop(key, copy)
     )
