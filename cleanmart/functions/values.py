@@ -24,9 +24,9 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def unused_name(df: DataFrame, wish: str) -> str:
-    """A column name that ``df`` does not have in any spelling."""
-    taken = {name.lower() for name in df.columns}
+def unused_name(df: DataFrame, wish: str, *others: DataFrame) -> str:
+    """A column name that neither ``df`` nor any of ``others`` has in any spelling."""
+    taken = {name.lower() for table in (df, *others) for name in table.columns}
     while wish.lower() in taken:
         wish += "_"
     return wish

@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cleanmart.checkpoints import BYTES_PER_FIELD, Measured, fits_broadcast, measure
-from cleanmart.functions.values import quoted
-from cleanmart.sources.tables import literal_table
+from cleanmart.functions.values import array_literal, quoted, unused_name
 
 # Hot keys are found in a sample of this share of the rows. It steers the plan, never the result.
 HOT_KEY_SAMPLE = 0.01
@@ -70,17 +69,21 @@ def salted_join(
     salts = _salts_by_key_hash(rows if keys_from is None else keys_from, keys)
     if not salts:
         return rows.join(table.hint("merge"), keys, how)
-    hot = F.broadcast(literal_table(rows.sparkSession, salts.items(), "_hot bigint, _salts int"))
-    is_hot, count = F.xxhash64(*keys) == F.col("_hot"), F.coalesce("_salts", F.lit(1))
+    wishes = "_hot", "_salts", "_salt"
+    key_hash, pieces, salt = (unused_name(rows, wish, table) for wish in wishes)
+    listed = [{key_hash: hashed, pieces: number} for hashed, number in salts.items()]
+    entries = array_literal(listed, f"struct<{key_hash}: bigint, {pieces}: int>")
+    hot = F.broadcast(rows.sparkSession.tvf.inline(entries))
+    is_hot, count = F.xxhash64(*keys) == F.col(key_hash), F.coalesce(pieces, F.lit(1))
     # Equal keys hash alike only if they have one type.
     same_types = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
-    salt = F.pmod(F.hash(salt_by) if salt_by else _row_hash(rows), count)
-    spread = rows.join(hot, is_hot, "left").withColumn("_salt", salt)
-    copied = table.join(hot, F.xxhash64(*same_types) == F.col("_hot"), "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), count - 1))
+    own_piece = F.pmod(F.hash(salt_by) if salt_by else _row_hash(rows), count)
+    spread = rows.join(hot, is_hot, "left").withColumn(salt, own_piece)
+    copied = table.join(hot, F.xxhash64(*same_types) == F.col(key_hash), "left").withColumn(
+        salt, F.explode(F.sequence(F.lit(0), count - 1))
     )
-    spread, copied = (side.drop("_hot", "_salts") for side in (spread, copied))
-    return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    spread, copied = (side.drop(key_hash, pieces) for side in (spread, copied))
+    return spread.join(copied.hint("merge"), [*keys, salt], how).drop(salt)
 
 
 @dataclass(frozen=True)

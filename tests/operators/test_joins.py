@@ -53,6 +53,13 @@ def test_every_key_above_a_fair_share_is_split_even_if_rows_differ_only_in_a_str
     assert len(placed) == 30_000 and min(tasks_per_key.values()) > 1
 
 
+@pytest.mark.parametrize("scale", ["large"], indirect=True)
+def test_salting_leaves_columns_alone_that_are_named_like_its_own(spark, scale):
+    many = skewed_rows(spark, 600).selectExpr("key", "id AS _salt", "-id AS _HOT")
+    table = spark.range(0, 600, 2).selectExpr("id AS key", "2 * id AS _salts")
+    assert_same_rows(skew.lookup(many, table, "key"), rows(many.join(table, "key", "left")))
+
+
 def test_tiling_loses_and_repeats_no_pair(spark, scale):
     index = skewed_rows(spark, 90).dropna().withColumnRenamed("id", "a")
     probes = skewed_rows(spark, 200).dropna().withColumnRenamed("id", "b")
