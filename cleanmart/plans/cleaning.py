@@ -1,6 +1,6 @@
 """Automatic cleaning of the two order feeds.
 
-A feed is converted once, into a scratch table of which each repair reads only the columns it needs
+A feed is converted once, into a stored table of which each repair reads only the columns it needs
 to learn its correction table. Repairs that do not depend on one another learn at the same time, and
 the rows then pass through all correction tables in one plan.
 """
@@ -72,12 +72,17 @@ class CleaningRules:
 DEFAULT_RULES = CleaningRules()
 
 
-def cleaned_schema(feed: Feed) -> str:
-    """The columns of a cleaned feed."""
+def converted_schema(feed: Feed) -> str:
+    """The ``ORDER_COLUMNS`` of a feed with their types."""
     customer_type = "string" if feed.names_customers else "bigint"
     return f"""
         row_no bigint, source_id bigint, inv bigint, pcode string, order_ts timestamp_ntz,
-        category string, qty bigint, custnum {customer_type}, origen string"""
+        category string, qty bigint, custnum {customer_type}"""
+
+
+def cleaned_schema(feed: Feed) -> str:
+    """The columns of a cleaned feed."""
+    return f"{converted_schema(feed)}, origen string"
 
 
 def realign(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -119,6 +124,14 @@ def convert_orders(
     )
 
 
+def prepare_orders(raw: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
+    """The part of cleaning that looks at one row only, which a recurring job need not repeat."""
+    orders = convert_orders(drop_incomplete(raw, ORDER_FIELDS) if feed is WEB else raw, feed, keep)
+    orders = orders.withColumn("category", normalize_label("category"))
+    typos = CATEGORY_TYPOS if feed is CATALOG else {}
+    return orders.withColumn("category", replace_values("category", typos))
+
+
 def clean_web_orders(
     raw: DataFrame,
     master: DataFrame,
@@ -132,8 +145,18 @@ def clean_web_orders(
     that ignore the customer can save the costliest repair with ``unify_customers=False``. A
     recurring job can keep the resemblances of names in the folder ``name_memory``.
     """
-    orders = convert_orders(drop_incomplete(raw, ORDER_FIELDS), WEB)
-    orders = scratch_table(orders.withColumn("category", normalize_label("category")), "converted")
+    orders = scratch_table(prepare_orders(raw, WEB), "converted")
+    return clean_prepared_web(orders, master, rules, unify_customers, name_memory)
+
+
+def clean_prepared_web(
+    orders: DataFrame,
+    master: DataFrame,
+    rules: CleaningRules = DEFAULT_RULES,
+    unify_customers: bool = True,
+    name_memory: str | None = None,
+) -> DataFrame:
+    """``clean_web_orders`` for a stored table of ``prepare_orders``."""
     repairs = _product_repairs(WEB, master, rules)
     if unify_customers:
         repairs["custnum"] = partial(
@@ -154,17 +177,8 @@ def repair_catalog_orders(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """Convert types, repair codes, categories and customers, impute, and drop duplicates."""
-    orders = convert_orders(raw, CATALOG, keep).withColumn("category", normalize_label("category"))
-    orders = orders.withColumn("category", replace_values("category", CATEGORY_TYPOS))
-    orders = scratch_table(orders, "converted")
-    repairs = _product_repairs(CATALOG, master, rules)
-    imputed, customers = in_parallel(
-        raw.sparkSession,
-        lambda: impute_by_mode(repair_columns(orders, repairs, "row_no"), "category", key="pcode"),
-        lambda: measure(singleton_corrections(orders, "custnum", key="inv", order="row_no")),
-    )
-    repaired = apply_corrections(imputed, "custnum", customers, salt_by="row_no", keys_from=orders)
-    return dedup_by_key(repaired, ORDER_CONTENT, "row_no")
+    orders = scratch_table(prepare_orders(raw, CATALOG, keep), "converted")
+    return _repair_catalog(orders, master, rules)
 
 
 def clean_catalog_orders(
@@ -174,8 +188,29 @@ def clean_catalog_orders(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """``repair_catalog_orders`` without the rows that are still incomplete after it."""
-    complete = drop_incomplete(repair_catalog_orders(raw, master, rules, keep), ORDER_COLUMNS)
-    return tag_source(complete, "origen", CATALOG.channel)
+    return _complete_catalog(repair_catalog_orders(raw, master, rules, keep))
+
+
+def clean_prepared_catalog(
+    orders: DataFrame, master: DataFrame, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """``clean_catalog_orders`` for a stored table of ``prepare_orders``."""
+    return _complete_catalog(_repair_catalog(orders, master, rules))
+
+
+def _repair_catalog(orders: DataFrame, master: DataFrame, rules: CleaningRules) -> DataFrame:
+    repairs = _product_repairs(CATALOG, master, rules)
+    imputed, customers = in_parallel(
+        orders.sparkSession,
+        lambda: impute_by_mode(repair_columns(orders, repairs, "row_no"), "category", key="pcode"),
+        lambda: measure(singleton_corrections(orders, "custnum", key="inv", order="row_no")),
+    )
+    repaired = apply_corrections(imputed, "custnum", customers, salt_by="row_no", keys_from=orders)
+    return dedup_by_key(repaired, ORDER_CONTENT, "row_no")
+
+
+def _complete_catalog(repaired: DataFrame) -> DataFrame:
+    return tag_source(drop_incomplete(repaired, ORDER_COLUMNS), "origen", CATALOG.channel)
 
 
 def _product_repairs(feed: Feed, master: DataFrame, rules: CleaningRules) -> dict[str, Repair]:

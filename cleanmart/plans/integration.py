@@ -16,6 +16,8 @@ from cleanmart.plans.cleaning import (
     ORDER_CONTENT,
     CleaningRules,
     clean_catalog_orders,
+    clean_prepared_catalog,
+    clean_prepared_web,
     clean_web_orders,
     cleaned_schema,
     realign,
@@ -44,6 +46,24 @@ def stage_cleaned_feeds(
     )
 
 
+@scratch_scope()
+def stage_prepared_feeds(
+    web: DataFrame,
+    catalog: DataFrame,
+    master: DataFrame,
+    folder: str,
+    rules: CleaningRules = DEFAULT_RULES,
+    name_memory: str | None = None,
+) -> list[DataFrame]:
+    """``stage_cleaned_feeds`` for stored tables of ``prepare_orders``."""
+    clean_web = partial(clean_prepared_web, name_memory=name_memory)
+    return in_parallel(
+        master.sparkSession,
+        lambda: write_stage(clean_web(web, master, rules), f"{folder}/web"),
+        lambda: write_stage(clean_prepared_catalog(catalog, master, rules), f"{folder}/catalog"),
+    )
+
+
 def enrich_catalog_orders(catalog: DataFrame, web: DataFrame) -> DataFrame:
     """Turn the customer numbers of cleaned catalog orders into names, where the web feed has one.
 

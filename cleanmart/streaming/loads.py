@@ -6,14 +6,23 @@ that a batch stores carries that batch's number as its ``load_id``.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleanmart.checkpoints import scratch_scope
-from cleanmart.plans.cleaning import DEFAULT_RULES, CleaningRules
-from cleanmart.plans.integration import enrich_catalog_orders, integrate_orders, stage_cleaned_feeds
+from cleanmart.concurrency import in_parallel
+from cleanmart.plans.cleaning import DEFAULT_RULES, CleaningRules, converted_schema, prepare_orders
+from cleanmart.plans.integration import (
+    enrich_catalog_orders,
+    integrate_orders,
+    stage_cleaned_feeds,
+    stage_prepared_feeds,
+)
 from cleanmart.sources.datasets import INTEGRATED_ORDERS, RAW_ORDERS
-from cleanmart.sources.feeds import FEEDS
+from cleanmart.sources.feeds import FEEDS, Feed
 from cleanmart.sources.tables import stream_reader
 from cleanmart.sources.text_files import with_position
 from cleanmart.streaming.ingest import ingest_order_files
@@ -46,14 +55,16 @@ def load_incrementally(
     """Add the raw rows that are new in ``<landing>/<feed>`` to ``history``, clean it, and load it.
 
     Frequencies, modes and name clusters are properties of a whole feed, so each run cleans the
-    whole history, though it compares only the names that are new. Stored facts are never revised.
-    Returns all facts.
+    whole history, though it converts only the rows and compares only the names that are new.
+    Stored facts are never revised. Returns all facts.
     """
     history = BatchedTable(spark, f"{output_dir}/history", f"{RAW_ORDERS}, feed string")
 
     def load_batch(delivered: DataFrame, batch_id: int) -> None:
         history.write(delivered, batch_id)
-        _clean_and_load(history.read(), output_dir, master, warehouse, rules, batch_id)
+        prepare = partial(_prepared_history, history, batch_id, f"{output_dir}/prepared")
+        feeds = in_parallel(spark, *(partial(prepare, feed) for feed in FEEDS))
+        _clean_and_load(stage_prepared_feeds, feeds, output_dir, master, warehouse, rules, batch_id)
 
     run_available(stream_both_feeds(spark, landing), f"{output_dir}/progress", load_batch)
     return warehouse.read(FACTS)
@@ -73,21 +84,32 @@ def load_files_incrementally(
     The history is cleaned in the order of file name and line, and its facts carry no ``load_id``.
     """
     history = with_position(ingest_order_files(spark, landing, output_dir), "row_no")
-    _clean_and_load(history, output_dir, master, warehouse, rules, load_id=None)
+    feeds = [history.where(F.col("feed") == feed.name) for feed in FEEDS]
+    _clean_and_load(stage_cleaned_feeds, feeds, output_dir, master, warehouse, rules, load_id=None)
     return warehouse.read(FACTS)
 
 
+def _prepared_history(history: BatchedTable, batch_id: int, folder: str, feed: Feed) -> DataFrame:
+    """A feed's converted rows, after adding this batch and the batches before it that they lack."""
+    prepared = BatchedTable(history.spark, f"{folder}/{feed.name}", converted_schema(feed))
+    raw, first = history.read().where(F.col("feed") == feed.name), batch_id
+    while first and not prepared.has(first - 1):
+        first -= 1
+    for number in range(first, batch_id + 1):
+        prepared.write(prepare_orders(raw.where(F.col("batch_id") == number), feed), number)
+    return prepared.read().drop("batch_id")
+
+
 def _clean_and_load(
-    history: DataFrame,
+    stage: Callable[..., list[DataFrame]],
+    feeds: Sequence[DataFrame],
     output_dir: str,
     master: DataFrame,
     warehouse: Warehouse,
     rules: CleaningRules,
     load_id: int | None,
 ) -> None:
-    raw_web, raw_catalog = (history.where(F.col("feed") == feed.name) for feed in FEEDS)
-    web, catalog = stage_cleaned_feeds(
-        raw_web, raw_catalog, master, f"{output_dir}/cleaned", rules, f"{output_dir}/similar_names"
-    )
+    cleaned_dir, name_memory = f"{output_dir}/cleaned", f"{output_dir}/similar_names"
+    web, catalog = stage(*feeds, master, cleaned_dir, rules, name_memory)
     orders = integrate_orders(web, enrich_catalog_orders(catalog, web))
     load_warehouse(orders, master, warehouse, load_id)

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cleanmart.checkpoints import scratch_scope
+from cleanmart.filesystem import path_exists
 from cleanmart.operators.columns import tag_source
 from cleanmart.operators.ordering import union_sources
 from cleanmart.session import default_settings
@@ -41,6 +42,10 @@ class BatchedTable:
         """Store the rows of one batch."""
         df.write.parquet(f"{self.path}/batch_id={batch_id}", mode="overwrite")
 
+    def has(self, batch_id: int) -> bool:
+        """Whether a batch is known to be stored completely."""
+        return path_exists(self.spark, f"{self.path}/batch_id={batch_id}/_SUCCESS")
+
     def read(self) -> DataFrame:
         """All rows, with their ``batch_id``; none before the first batch."""
         return read_optional(self.spark, self.path, f"{self.columns}, batch_id bigint")

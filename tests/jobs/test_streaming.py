@@ -103,6 +103,26 @@ def test_stored_facts_are_never_revised(spark, run, master, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out" / "history")).count() == 8
 
 
+def test_rows_are_converted_once_unless_their_batch_is_missing(spark, master, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+
+    def load(delivery):
+        for name, table in delivery.items():
+            deliver(literal_table(spark, table, RAW_ORDERS), str(tmp_path / "landing" / name))
+        folders = str(tmp_path / "landing"), str(tmp_path / "out")
+        loads.load_incrementally(spark, *folders, master, warehouse)
+
+    load(DELIVERIES[0])
+    web, catalog = (tmp_path / "out" / "prepared" / name for name in ("web", "catalog"))
+    converted_files = set(web.glob("*/*.parquet"))
+    for path in catalog.glob("*/*"):
+        path.unlink()
+    load(DELIVERIES[1])
+    assert converted_files and converted_files < set(web.glob("*/*.parquet"))
+    stored = spark.read.parquet(str(catalog)).select("row_no", "batch_id")
+    assert_same_rows(stored, [(5, 0), (6, 0), (1, 1), (2, 1)])
+
+
 def test_plain_files_are_ingested_once_however_old(spark, tmp_path):
     # Damaged files, made up for the test.
     files = {"web/a.txt": 'h\n1;2\n"\n', "catalog/b.txt": 'h\n1," ,3'}
