@@ -6,7 +6,6 @@ Singler, "Cache-, Hash- and Space-Efficient Bloom Filters", 2007).
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -36,9 +35,9 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys >> np.uint64(33)) * np.uint64(shards) >> np.uint64(31)).view(np.int64)
 
 
-def build_filter(keys: np.ndarray, max_words: float = math.inf) -> np.ndarray:
-    """The words of one shard. Fewer words only raise the rate of false positives."""
-    words = np.zeros(max(int(min(len(keys) * BITS_PER_KEY / 64, max_words)), 1), np.uint64)
+def build_filter(keys: np.ndarray) -> np.ndarray:
+    """The words of one shard."""
+    words = np.zeros(max(len(keys) * BITS_PER_KEY // 64, 1), np.uint64)
     word, bits = _word_and_bits(keys, np.int64(len(words)))
     np.bitwise_or.at(words, word, bits)
     return words

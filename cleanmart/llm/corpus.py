@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cleanmart.checkpoints import scratch_table
 from cleanmart.functions.values import unused_name
+from cleanmart.session import default_settings
 from cleanmart.sources.datasets import dataset_path
 
 SCHEMAS = {
@@ -17,6 +19,8 @@ SCHEMAS = {
 # Ids may be null or repeated, so a row is recognised by its id and a hash of its text.
 ROW_KEY = ["doc_id", "text_hash"]
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the corpus tables, with whatever further columns it has."""
@@ -44,6 +48,15 @@ def total_text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def save_step(df: DataFrame, label: str) -> DataFrame:
+    """A ``scratch_table`` whose shuffle files go at once, not at some later garbage collection.
+
+    Steps that shuffle as much as the corpus holds then need their disk one after the other.
+    """
+    with default_settings(df.sparkSession, _RELEASE_SHUFFLES):
+        return scratch_table(df, label)
+
+
 def attach(docs: DataFrame, facts: DataFrame, how: str = "left") -> tuple[DataFrame, str]:
     """Join ``facts``, one row per ``ROW_KEY``, to ``docs`` as one struct column, and name it.
 

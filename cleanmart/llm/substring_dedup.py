@@ -9,13 +9,14 @@ its leaves, joined up within each document, are the maximal repeats.
 Two things keep the tree affordable. It ends at the depth of the window, and its edges are labelled
 with fingerprints, so a suffix travels in a few bytes instead of as text. And suffixes that cannot
 reach that depth are left out: equal windows have the same minimiser, so a window whose minimiser is
-in no other document is unique.
+in no other document is unique. Shared minimisers reach their documents by a join, so this prunes as
+sharply in a large corpus as in a small one.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -24,14 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cleanmart.checkpoints import saved_outside_scope, scratch_table
-from cleanmart.llm import arrays, bloom
-from cleanmart.llm.corpus import ROW_KEY, attach, id_and_text, row_key, total_text_bytes
+from cleanmart.llm import arrays
+from cleanmart.llm.corpus import ROW_KEY, attach, id_and_text, row_key, save_step
 from cleanmart.llm.words import gram_fingerprints, gram_starts, split_words
+from cleanmart.operators.skew import lookup
 
 WINDOW = 50
 SUFFIXES_PER_GROUP = 500_000
-# The filter of shared minimisers grows no further. A full one lets more suffixes into the tree.
-MAX_FILTER_BYTES = 128 << 20
 
 SPANS = "array<struct<start: int, end: int>>"
 
@@ -44,8 +44,6 @@ _PLACE = np.dtype([("start", "<i4"), ("doc_id", "<i8"), ("text_hash", "<i8")])
 _SUFFIX = np.dtype([("path", "<u8"), ("tail", "<u8"), *_PLACE.descr])
 _PARCELS = "group bigint, records binary"
 
-_TEXT_BYTES_PER_FILTER_SHARD = 16 << 20
-_MAX_FILTER_SHARDS = 1 << 16
 # A subtree gets a longer prefix beyond this share of a group, and is then in the sample this often.
 _SUBTREE_SHARE = 0.25
 _SAMPLES_PER_SUBTREE = 100
@@ -67,9 +65,9 @@ def dedup_substrings(
     ``n_removed``, the ``removed`` spans of word positions, and the ``text`` of the remaining words,
     one space apart.
 
-    A null or empty text has no words. Repeats within one id stay, so repeated rows have the same
-    result. A row without an id neither loses words nor takes any from others. Other columns are
-    ignored.
+    A null or empty text has no words, and a very long one is searched whole. Repeats within one id
+    stay, so repeated rows have the same result. A row without an id neither loses words nor takes
+    any from others. Other columns are ignored, and an empty table gives no rows.
     """
     if window < 1:
         raise ValueError("The window must have at least one word")
@@ -86,23 +84,20 @@ def _repeated_spans(docs: DataFrame, window: int, suffixes_per_group: int) -> Da
     """The maximal ``spans`` to remove, per ``ROW_KEY``."""
     texts = docs.where("doc_id IS NOT NULL").select(*row_key(), "text")
 
-    def suffixes_of(batch: pa.RecordBatch) -> np.ndarray:
-        return _suffixes(batch, window, shared())
-
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_batches(batches):
-            suffixes = suffixes_of(batch)
+            suffixes = _suffixes(batch, window)
             yield _parcels(suffixes, _group_of(suffixes, partitioning))
 
     def search(parcels: DataFrame, split: _Partitioning) -> DataFrame:
         schema = f"{_PARCELS}, repeated boolean"
         return parcels.groupBy("group").applyInArrow(lambda rows: _search(rows, split), schema)
 
-    shards = min(total_text_bytes(texts) // _TEXT_BYTES_PER_FILTER_SHARD + 1, _MAX_FILTER_SHARDS)
-    minimizers = _shared_minimizers(texts, window, shards)
-    with bloom.broadcast_column(minimizers, "words", shards) as shared:
-        partitioning = _partition_prefixes(texts, suffixes_of, suffixes_per_group)
-        found = scratch_table(search(texts.mapInArrow(deal, _PARCELS), partitioning), "leaves")
+    # Repeated rows become one here, so that no number of them can crowd a group.
+    sharing = texts.join(_shared_minimizers(texts, window).hint("merge"), ROW_KEY)
+    sharing = save_step(sharing.dropDuplicates(ROW_KEY), "sharing")
+    partitioning = _partition_prefixes(sharing, window, suffixes_per_group)
+    found = save_step(search(sharing.mapInArrow(deal, _PARCELS), partitioning), "leaves")
     # A window too frequent for one task was split by document. The firsts of its pieces meet now.
     undivided = partitioning._replace(crowded=np.empty(0, np.uint64))
     late = search(found.where("NOT repeated"), undivided)
@@ -121,9 +116,8 @@ def _minimizers(fingerprints: np.ndarray, window: int) -> np.ndarray:
     return arrays.mix(lowest)
 
 
-def _shared_minimizers(texts: DataFrame, window: int, shards: int) -> DataFrame:
-    """Per ``shard``, the ``words`` of a Bloom filter of the minimisers that several ids have."""
-    max_words = MAX_FILTER_BYTES / 8 / shards
+def _shared_minimizers(texts: DataFrame, window: int) -> DataFrame:
+    """Per ``ROW_KEY`` that has any, its minimisers that are ``shared`` with another id."""
 
     def list_minimizers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_batches(batches):
@@ -131,35 +125,24 @@ def _shared_minimizers(texts: DataFrame, window: int, shards: int) -> DataFrame:
             starts, offsets = gram_starts(words.offsets, window)
             keys, doc = _minimizers(words.fingerprints(), window)[starts], arrays.owners_of(offsets)
             new = arrays.run_offsets(keys, doc)[:-1]
-            doc_ids = batch["doc_id"].take(doc[new])
-            yield pa.record_batch({"key": keys[new].view(np.int64), "doc_id": doc_ids})
-
-    def build(rows: pa.Table) -> pa.Table:
-        words = bloom.build_filter(rows["key"].to_numpy().view(np.uint64), max_words)
-        return pa.table({"shard": rows["shard"][:1], "words": [words.tobytes()]})
-
-    built = (
-        texts.select("doc_id", "text")
-        .mapInArrow(list_minimizers, "key bigint, doc_id bigint")
-        .groupBy("key")
-        .agg((F.min("doc_id") < F.max("doc_id")).alias("shared"))
-        .where("shared")
-        .withColumn("shard", F.shiftright(F.shiftrightunsigned("key", 33) * shards, 31))
-        .groupBy("shard")
-        .applyInArrow(build, "shard bigint, words binary")
-    )
-    return scratch_table(built, "minimizers")
+            owners = batch.select(ROW_KEY).take(doc[new])
+            yield owners.append_column("key", pa.array(keys[new].view(np.int64)))
+
+    listed = texts.mapInArrow(list_minimizers, "doc_id bigint, text_hash bigint, key bigint")
+    listed = scratch_table(listed, "minimizers")
+    spread = listed.groupBy("key").agg((F.min("doc_id") < F.max("doc_id")).alias("is_shared"))
+    shared = lookup(listed, spread.where("is_shared").select("key"), "key", "left_semi")
+    return save_step(shared.groupBy(*ROW_KEY).agg(F.collect_set("key").alias("shared")), "shared")
 
 
-def _suffixes(batch: pa.RecordBatch, window: int, shared: bloom.Sharded) -> np.ndarray:
+def _suffixes(batch: pa.RecordBatch, window: int) -> np.ndarray:
     """The suffixes of a batch whose first ``window`` words may be in another document."""
     words = split_words(batch["text"])
     fingerprints = words.fingerprints()
     starts, offsets = gram_starts(words.offsets, window)
     minimizers = _minimizers(fingerprints, window)[starts]
     runs = arrays.run_offsets(minimizers)
-    keys = minimizers[runs[:-1]]
-    known = bloom.may_contain(shared, bloom.shard_of(keys, len(shared.offsets) - 1), keys)
+    known = np.isin(minimizers[runs[:-1]].view(np.int64), batch["shared"].flatten().to_numpy())
     wanted = np.repeat(known, np.diff(runs))
     starts, doc = starts[wanted], arrays.owners_of(offsets)[wanted]
 
@@ -183,9 +166,7 @@ def _prefix_keys(suffixes: np.ndarray, level: int) -> np.ndarray:
     return arrays.mix(suffixes["path"] >> np.uint64(64 - _LABEL_BITS * level), level)
 
 
-def _partition_prefixes(
-    texts: DataFrame, suffixes_of: Callable[[pa.RecordBatch], np.ndarray], suffixes_per_group: int
-) -> _Partitioning:
+def _partition_prefixes(texts: DataFrame, window: int, suffixes_per_group: int) -> _Partitioning:
     """Count prefixes in an even sample of all suffixes. It decides placement, never the result.
 
     Each level has only a few crowded prefixes per group, which bounds what is collected.
@@ -195,7 +176,7 @@ def _partition_prefixes(
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_batches(batches):
-            suffixes = suffixes_of(batch)
+            suffixes = _suffixes(batch, window)
             draws = arrays.mix(arrays.mix(suffixes["doc_id"]) + suffixes["start"].astype(np.uint64))
             drawn = suffixes[draws % np.uint64(one_in) == 0]
             keys = [_prefix_keys(drawn, level) for level in range(1, _LEVELS + 1)]

@@ -19,7 +19,7 @@ SYLLABLES = ["ka", "lo", "mi", "ne", "su", "tra", "vé", "ön", "Pa", "ri", "zu"
 CLASHING_NAMES = """
     facts Facts_ text_hash line lines key position positions count score verdict matches copy rank
     index piece place start length bucket kept component_id n_links node group a b size point
-    with.dot""".split()
+    digest earlier shared bundle _salt _salts _hot with.dot""".split()
 
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

@@ -40,8 +40,8 @@ def test_equals_brute_force(spark, window, suffixes_per_group):
     assert_same_rows(found.drop("removed"), brute_force(corpus(), window))
 
 
-def test_a_full_minimizer_filter_changes_nothing(spark, monkeypatch):
-    monkeypatch.setattr(substring_dedup, "MAX_FILTER_BYTES", 8)
+def test_minimizers_that_all_collide_change_nothing(spark, scale, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_minimizers", lambda fingerprints, _: fingerprints * 0)
     found = dedup_substrings(table(spark, corpus()))
     assert_same_rows(found.drop("removed"), brute_force(corpus(), 50))
 
