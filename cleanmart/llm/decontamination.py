@@ -7,7 +7,7 @@ By the q-gram lemma, a window of n characters that matches with k edits shares a
 n + 1 - q (k + 1) q-grams with the document, on at most k + 1 neighbouring diagonals. Shared q-grams
 are counted in overlapping diagonal bands, as in Rasmussen, Stoye and Myers, "Efficient q-Gram
 Filters for Finding All Epsilon-Matches over a Given Length" (2006). Only the bands that meet the
-bound are aligned, and no match is lost. The documents are never shuffled.
+bound are aligned, and no match is lost. The search itself never shuffles the documents.
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ from cleanmart.checkpoints import scratch_table
 from cleanmart.functions.values import unused_name
 from cleanmart.llm import arrays
 from cleanmart.llm.corpus import id_and_text, whole_text
-from cleanmart.operators.ordering import running_total
+from cleanmart.operators.ordering import running_total, union_sources
+from cleanmart.operators.skew import lookup
 
 Q = 8
 # The benchmark is indexed and broadcast in blocks of about this many characters, 60 bytes each.
@@ -87,8 +88,9 @@ def find_contamination(
     """Each row's ``doc_id`` and ``matches``: the items it holds, with their best window's edits.
 
     ``benchmark`` has ``item_id`` and ``text``. Null, empty and too short texts match nothing, on
-    either side. Ids are only carried along, so they may be null or repeated; repeated items are
-    reported once. Other columns are ignored.
+    either side, and very long ones are searched whole. Ids are only carried along, so they may be
+    null or repeated; repeated items are reported once. Other columns are ignored. No documents give
+    no rows, and an empty benchmark gives no matches.
     """
     marked, name = _with_matches(id_and_text(docs), benchmark, rule, block_chars)
     return marked.select("doc_id", F.array_sort(F.array_distinct(name)).alias("matches"))
@@ -108,15 +110,24 @@ def drop_contaminated(
 def _with_matches(
     docs: DataFrame, benchmark: DataFrame, rule: MatchRule, block_chars: int
 ) -> tuple[DataFrame, str]:
-    """Pass over ``docs`` once per block, so that a worker holds one index at a time."""
-    name = unused_name(docs, "matches")
-    marked = docs.withColumn(name, F.array().cast(MATCHES))
-    for number, block in enumerate(_blocks(benchmark, block_chars)):
-        if number:
-            marked = scratch_table(marked, "matches")
-        search = _searcher(docs, _build_index(block, rule), rule)
-        marked = marked.withColumn(name, F.concat(name, search(whole_text())))
-    return marked, name
+    """Pass over ``docs`` once per block, so that a worker holds one index at a time.
+
+    All passes but the last save only their matches, under a digest of the text.
+    """
+    name, key, earlier = (unused_name(docs, wish) for wish in ("matches", "digest", "earlier"))
+    digest = F.unhex(F.sha2(whole_text(), 256)).alias(key)
+    indexes = (_build_index(block, rule) for block in _blocks(benchmark, block_chars))
+    matches, saved = _searcher(docs, next(indexes), rule)(whole_text()), []
+    for index in indexes:
+        saved.append(scratch_table(docs.select(digest, F.explode(matches).alias(name)), "matches"))
+        matches = _searcher(docs, index, rule)(whole_text())
+    if not saved:
+        return docs.withColumn(name, matches), name
+
+    found = union_sources(*saved).groupBy(key).agg(F.collect_set(name).alias(earlier))
+    marked = lookup(docs.select("*", digest), found, key)
+    all_matches = F.concat(F.coalesce(earlier, F.array().cast(MATCHES)), matches)
+    return marked.withColumn(name, all_matches).drop(key, earlier), name
 
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[pa.Table]:

@@ -3,7 +3,12 @@ import random
 import numpy as np
 import pytest
 
-from cleanmart.llm.decontamination import MatchRule, drop_contaminated, find_contamination
+from cleanmart.llm.decontamination import (
+    BLOCK_CHARS,
+    MatchRule,
+    drop_contaminated,
+    find_contamination,
+)
 from cleanmart.sources.tables import literal_table
 from tests.helpers import assert_same_rows, rows
 from tests.llm.samples import odd_docs, prose, table, with_clashing_columns
@@ -65,21 +70,22 @@ def test_equals_unfiltered_alignment(spark, rule):
     assert 40 < sum(map(bool, found.values())) < 140
 
 
-def test_blocks_of_the_benchmark_give_the_same_matches(spark):
+def test_blocks_of_the_benchmark_give_the_same_matches(spark, scale):
     docs = table(spark, leaky_docs())
     whole = find_contamination(docs, benchmark(spark))
     in_blocks = find_contamination(docs, benchmark(spark), block_chars=300)
     assert dict(rows(in_blocks)) == dict(rows(whole))
 
 
-def test_only_contaminated_rows_go(spark):
+@pytest.mark.parametrize("block_chars", [BLOCK_CHARS, 700])
+def test_only_contaminated_rows_go(spark, block_chars):
     leaks = [
         (1, f"{prose(1, 190_000)}\n{ITEMS[3][1].replace(' ', ',\n  ')}"),
         (2, "ha " * 100_000),
         (None, ITEMS[0][1]),
     ]
     docs = table(spark, [*odd_docs(), *leaks, (3, "too short")])
-    kept = drop_contaminated(docs, benchmark(spark))
+    kept = drop_contaminated(docs, benchmark(spark), block_chars=block_chars)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "text"), [*odd_docs(), (3, "too short")])
 
