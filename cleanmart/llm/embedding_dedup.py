@@ -39,7 +39,7 @@ def near_duplicate_embeddings(
     lowest id it reaches) and ``kept``. A row links with nothing if its id or label is null, or its
     vector is null, empty, zero, or holds a null or non-finite value. Vectors of different lengths
     never link. Repeated rows link with each other, and rows that share an id share a component.
-    Other columns are ignored.
+    Other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")

@@ -27,8 +27,9 @@ def dedup_lines(
     lower case; keys shorter than ``min_chars`` never count. Returns ``doc_id``, the remaining
     ``text``, ``n_lines`` before dropping and ``n_dropped``.
 
-    A null or empty text is one empty line. Rows that share an id, or that have none, count as one
-    document, and each of them gets its own result. Other columns are ignored.
+    A null or empty text is one empty line, and a very long one is split whole. Rows that share an
+    id, or that have none, count as one document, and each of them gets its own result. Other
+    columns are ignored, and an empty table gives no rows.
     """
     marked, cut = _cut_common_lines(id_and_text(docs), min_documents, min_chars)
     return marked.select(

@@ -48,7 +48,8 @@ def near_duplicates(
     Words are split at ASCII white space, with A to Z in lower case. A text with fewer words than
     ``shingle_words`` is one shingle. A null or wordless text links with nothing, nor does a row
     without an id, whose ``component_id`` is null; both are kept. Rows that share an id are one
-    document, linked by any of its texts. Other columns are ignored.
+    document, linked by any of its texts. A very long text is compared whole, and a similarity of
+    exactly ``threshold`` links. Other columns are ignored, and an empty table gives no rows.
     """
     verdicts = _verdicts(docs, shingle_words, threshold)
     return verdicts.select("doc_id", "n_shingles", "component_id", _is_kept().alias("kept"))

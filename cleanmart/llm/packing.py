@@ -58,7 +58,7 @@ def cut_documents(
 
     Returns ``PIECES``; ``token_ids`` holds little-endian unsigned 32-bit ids. A null or empty text
     is one piece with ``end_id`` alone. Every row is cut, whether its id is null or repeated, and
-    other columns are ignored.
+    other columns are ignored. An empty table gives no pieces.
     """
     encode = shared_encoder(docs.sparkSession, tokenizer_path, end_id)
 

@@ -53,7 +53,7 @@ def assign_shards(
     stay together unless they alone overfill a range; then ``tie_breaker`` divides them. Rows equal
     in both are never parted, and take their slots in no set order. A size that is null or below 1
     counts as 1. With very few or very large rows, shards may stay empty. Existing columns named
-    ``shard`` or ``slot`` are replaced.
+    ``shard`` or ``slot`` are replaced, and all others kept. An empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")

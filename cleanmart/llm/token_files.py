@@ -35,7 +35,7 @@ def write_token_files(
 
     A null or empty text is stored as ``end_id`` alone. Null ids come first, and rows that share an
     id are all stored, next to each other. Other columns are ignored. An empty table gives a folder
-    that reads as empty. ``path`` must not exist yet.
+    that reads as empty. A very long text is stored whole, in one row. ``path`` must not exist yet.
     """
     encode = shared_encoder(docs.sparkSession, tokenizer_path, end_id)
 

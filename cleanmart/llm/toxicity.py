@@ -107,8 +107,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row's ``doc_id``, its ``score`` from 0 to 1, and all its significant ``passages``.
 
     A passage has the token positions ``start`` and ``end``, a ``score`` and an ``e_value``. A null
-    or empty text scores as one harmless word does. Only the text decides, so null and repeated
-    ids and other columns do not matter.
+    or empty text scores as one harmless word does, and a very long one is scanned whole. Only the
+    text decides, so repeated rows score alike, and null ids and other columns do not matter. An
+    empty table gives no rows.
     """
     judged = id_and_text(docs).withColumn("verdict", _verdict(docs, model))
     return judged.select("doc_id", "verdict.*")

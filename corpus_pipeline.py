@@ -5,7 +5,8 @@
 Each stage takes the documents that the one before it kept. Its result is written as Parquet to the
 shared folder and read again, so a lost executor costs no more than part of one stage. All stages
 but the last keep every column of their input. They accept empty tables, repeated rows and nulls in
-any column; a null text counts as empty, and stays null.
+any column; a null text counts as empty, and stays null. Very long texts are processed whole,
+further columns may have any name, and a stage that is given no rows returns none.
 """
 
 from __future__ import annotations
@@ -29,12 +30,19 @@ END_ID = 1
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labelled ones finds toxic."""
+    """Drop the documents that a model of the folder's labelled ones finds toxic.
+
+    Null and empty texts score as harmless ones do, and repeated rows stay or go together. Without
+    any label nothing goes.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that ten or more documents share, and count ``n_chars`` anew. No row goes."""
+    """Cut the lines that ten or more documents share, and count ``n_chars`` anew. No row goes.
+
+    A text that loses every line becomes empty. Rows that share an id count as one document.
+    """
     stripped = strip_common_lines(docs)
     if "n_chars" not in docs.columns:
         return stripped
@@ -42,17 +50,26 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of near copies: shingles of five words, similarity 0.8."""
+    """Keep the lowest id of each group of near copies: shingles of five words, similarity 0.8.
+
+    Wordless texts and rows without an id join no group. Of rows equal in id and text, one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the folder's benchmark."""
+    """Drop the documents that hold a passage of the folder's benchmark.
+
+    Null and empty texts stay, and repeated rows stay or go together. With no items nothing goes.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of each document, with its token ids and its place in a training sequence."""
+    """Each piece of each document, with its token ids and its place in a training sequence.
+
+    A null or empty text is the end id alone, and each of several repeated rows gets its own place.
+    """
     return pack_documents(docs, END_ID).withColumn("ids_crc32", F.crc32("token_ids"))
 
 
