@@ -6,11 +6,14 @@ level until one fails. That takes about two bytes per distinct n-gram. Rounded c
 positives mean that the probabilities are estimates, which need not sum to exactly one.
 
 The filter is built in shards, as many as the corpus needs. If it is small enough it is broadcast.
-Otherwise the probes travel to the shards, with the same results.
+Otherwise the probes travel to the shards, with the same results. A shard is so small that half of a
+64-bit key tells its n-grams apart far better than the filter does, so only that half is shuffled.
+Single words travel whole, since the baseline counts them exactly.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -21,15 +24,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cleanmart.checkpoints import checkpoint, saved_outside_scope, scratch_table
+from cleanmart.checkpoints import saved_outside_scope, scratch_table
 from cleanmart.llm import arrays, bloom
-from cleanmart.llm.corpus import id_and_text, total_text_bytes
+from cleanmart.llm.corpus import id_and_text, save_step, total_text_bytes
 from cleanmart.llm.words import gram_fingerprints, split_words
 
 ORDER = 2
 MAX_BROADCAST_BYTES = 256 << 20
 # A shard takes the n-grams of about this much text per order.
 TEXT_BYTES_PER_SHARD = 8 << 20
+# Where probes travel, about this much text asks together, once for each distinct n-gram.
+TEXT_BYTES_PER_BUNDLE = 2 << 20
 
 # Added to every word count, in the model and in its baseline.
 PSEUDO_COUNT = 0.1
@@ -41,6 +46,8 @@ SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, sco
 
 _START, _END = np.uint64(1), np.uint64(2)
 _KEYS_PER_FLUSH = 1 << 21
+_PARCEL = "shard bigint, low_halves binary, high_halves binary"
+_REPLY = "bundle bigint, shard bigint, levels binary, word_counts binary"
 _MODEL = """
     shard bigint, filter binary, words binary, word_counts binary,
     tokens bigint, vocabulary bigint"""
@@ -74,21 +81,25 @@ class _Tables(NamedTuple):
     words: np.ndarray
     word_counts: np.ndarray
 
-    def answer(self, keys: np.ndarray) -> np.ndarray:
-        """For each key, its level, plus 256 times its exact count if it is a single word."""
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """For each key, the last level at which the filter has it."""
         shard = bloom.shard_of(keys, len(self.filter.offsets) - 1)
-        answers, present = np.zeros(len(keys), np.int64), np.arange(len(keys))
+        levels, present = np.zeros(len(keys), np.uint8), np.arange(len(keys))
         for level in range(1, 64):
             probes = _level_keys(keys[present], level)
             present = present[bloom.may_contain(self.filter, shard[present], probes)]
             if not len(present):
                 break
-            answers[present] = level
-        if len(self.words):
-            single = np.flatnonzero(_is_word(keys))
-            found = np.searchsorted(self.words, keys[single]) % len(self.words)
-            answers[single] += self.word_counts[found] * (self.words[found] == keys[single]) << 8
-        return answers
+            levels[present] = level
+        return levels
+
+    def counts_of_words(self, keys: np.ndarray) -> np.ndarray:
+        """The exact counts of those keys that are single words."""
+        words = keys[_is_word(keys)]
+        if not len(self.words):
+            return np.zeros(len(words), np.int64)
+        found = np.searchsorted(self.words, words) % len(self.words)
+        return self.word_counts[found] * (self.words[found] == words)
 
 
 class _Grams(NamedTuple):
@@ -126,8 +137,8 @@ def train_language_model(docs: DataFrame, order: int = ORDER) -> LanguageModel:
         if held:
             yield _count_parcels(np.concatenate(held), shards)
 
-    counted = texts.mapInArrow(count, "shard bigint, keys binary, counts binary")
-    table = scratch_table(counted.groupBy("shard").applyInArrow(_build_shard, _MODEL), "model")
+    counted = texts.mapInArrow(count, f"{_PARCEL}, counts binary")
+    table = save_step(counted.groupBy("shard").applyInArrow(_build_shard, _MODEL), "model")
     size = sum(F.octet_length(name).cast("bigint") for name in ("filter", "words", "word_counts"))
     figures = table.agg(F.sum(size), F.sum("tokens"), F.sum("vocabulary")).first()
     size_bytes, tokens, vocabulary = (figure or 0 for figure in figures)
@@ -141,8 +152,9 @@ def score_documents(
     """The ``SCORES`` of each row: ``score`` is the log10 probability of its text.
 
     ``base_score`` is the same under exact, additively smoothed word counts, and ``n_known`` counts
-    the tokens seen in training. A null or empty text is scored as its end mark. Only the text
-    decides, so null and repeated ids and other columns do not matter.
+    the tokens seen in training. A null or empty text is scored as its end mark, and a very long one
+    whole. Only the text decides, so repeated rows score alike, and null ids and other columns do
+    not matter. An empty table gives no rows.
     """
     fits = model.size_bytes <= max_broadcast_bytes
     return (_score_by_broadcast if fits else _score_by_shuffle)(id_and_text(docs), model)
@@ -156,7 +168,8 @@ def _score_by_broadcast(texts: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in arrays.text_batches(batches):
             grams = _grams(batch["text"], totals.order)
             keys, numbers = _distinct_keys(grams)
-            yield _scores(batch["doc_id"], grams, tables.answer(keys)[numbers], totals)
+            answers = _answers(keys, tables.levels(keys), tables.counts_of_words(keys))
+            yield _scores(batch["doc_id"], grams, answers[numbers], totals)
 
     with (
         bloom.broadcast_column(model.table, "filter", model.shards) as levels,
@@ -171,43 +184,50 @@ def _score_by_shuffle(texts: DataFrame, model: LanguageModel) -> DataFrame:
     """Let each bundle of texts ask the shards for its distinct n-grams, and score the answers."""
     shards, totals = model.shards, model.totals
 
-    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.text_batches(batches):
-            lists = [arrays.list_array(column, [0, len(batch)]) for column in batch.columns]
-            yield pa.record_batch(lists, ["doc_ids", "texts"])
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number, bundled in zip(batch["bundle"], batch["texts"]):
-                keys, _ = _distinct_keys(_grams(bundled.values, totals.order))
-                parcels = _by_shard(keys, shards, keys=keys)
-                yield parcels.append_column("bundle", pa.repeat(number, len(parcels)))
-
-    def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        words = _values(stored["filter"], np.uint64)
+    def ask(bundle: pa.Table) -> pa.Table:
+        grams = _grams(bundle["text"].combine_chunks(), totals.order)
+        parcels = pa.table(_parcels(_counted(grams.keys.ravel())[0], shards))
+        return parcels.append_column("bundle", pa.repeat(bundle["bundle"][0], len(parcels)))
+
+    def reply(asked: pa.Table, stored: pa.Table) -> pa.Table:
+        bits = _values(stored["filter"], np.uint64)
         tables = _Tables(
-            bloom.Sharded(words, np.array([0, len(words)])),
+            bloom.Sharded(bits, np.array([0, len(bits)])),
             _values(stored["words"], np.uint64),
             _values(stored["word_counts"], np.int64),
         )
-        offsets = arrays.offsets_of(pc.binary_length(asked["keys"]).to_numpy() // 8)
-        answers = arrays.binary_array(tables.answer(_values(asked["keys"], np.uint64)), offsets)
-        return asked.select(["bundle", "shard"]).append_column("answers", answers)
-
-    def score(bundled: pa.Table, replies: pa.Table) -> pa.Table:
-        grams = _grams(bundled["texts"][0].values, totals.order)
-        answers = _values(replies.sort_by("shard")["answers"], np.int64)[_distinct_keys(grams)[1]]
-        return pa.table(_scores(bundled["doc_ids"][0].values, grams, answers, totals))
-
-    bundled = texts.mapInArrow(bundle, "doc_ids array<bigint>, texts array<string>")
-    bundles = checkpoint(bundled.withColumn("bundle", F.monotonically_increasing_id()))
-    asked = bundles.mapInArrow(ask, "shard bigint, keys binary, bundle bigint")
-    replies = (
-        asked.groupBy("shard")
-        .cogroup(model.table.groupBy("shard"))
-        .applyInArrow(answer, "bundle bigint, shard bigint, answers binary")
-    )
-    return bundles.groupBy("bundle").cogroup(replies.groupBy("bundle")).applyInArrow(score, SCORES)
+
+        def cut_like(halves: str, values: np.ndarray) -> pa.Array:
+            sizes = pc.binary_length(asked[halves]).to_numpy() // 4
+            return arrays.binary_array(values, arrays.offsets_of(sizes))
+
+        keys = _keys_in(asked)
+        return (
+            asked.select(["bundle", "shard"])
+            .append_column("levels", cut_like("low_halves", tables.levels(keys)))
+            .append_column("word_counts", cut_like("high_halves", tables.counts_of_words(keys)))
+        )
+
+    def score(bundle: pa.Table, replies: pa.Table) -> pa.Table:
+        grams = _grams(bundle["text"].combine_chunks(), totals.order)
+        (keys, numbers), replies = _distinct_keys(grams), replies.sort_by("shard")
+        levels = _values(replies["levels"], np.uint8)
+        answers = _answers(keys, levels, _values(replies["word_counts"], np.int64))
+        return pa.table(_scores(bundle["doc_id"].combine_chunks(), grams, answers[numbers], totals))
+
+    # Rows are dealt by their position, which parts even repeated ones, and saved to keep it fixed.
+    bundles = total_text_bytes(texts) // TEXT_BYTES_PER_BUNDLE + 1
+    number = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(bundles))
+    bundled = scratch_table(texts.withColumn("bundle", number), "bundles").groupBy("bundle")
+
+    # Text beyond the size of the training text asks further copies of each shard.
+    copies = math.ceil(bundles * TEXT_BYTES_PER_BUNDLE / (shards * TEXT_BYTES_PER_SHARD))
+    asked = bundled.applyInArrow(ask, f"{_PARCEL}, bundle bigint")
+    asked = asked.withColumn("copy", (F.col("bundle") % copies).cast("int"))
+    stored = model.table.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    met = asked.groupBy("shard", "copy").cogroup(stored.groupBy("shard", "copy"))
+    replies = save_step(met.applyInArrow(reply, _REPLY), "replies")
+    return bundled.cogroup(replies.groupBy("bundle")).applyInArrow(score, SCORES)
 
 
 def _grams(texts: pa.Array, order: int) -> _Grams:
@@ -241,12 +261,34 @@ def _distinct_keys(grams: _Grams) -> tuple[np.ndarray, np.ndarray]:
     return keys, numbers.reshape(grams.keys.shape)
 
 
-def _by_shard(sorted_keys: np.ndarray, shards: int, /, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row per shard, with its part of each of ``columns`` as a binary value."""
-    shard = bloom.shard_of(sorted_keys, shards)
+def _counted(occurrences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys and their counts. ``occurrences`` is sorted in place."""
+    occurrences.sort()
+    runs = arrays.run_offsets(occurrences)
+    return occurrences[runs[:-1]], np.diff(runs).astype(np.uint32)
+
+
+def _parcels(sorted_keys: np.ndarray, shards: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """One ``_PARCEL`` per shard, with its part of each of ``columns`` as a further binary value."""
+    shard, words = bloom.shard_of(sorted_keys, shards), np.flatnonzero(_is_word(sorted_keys))
     offsets = arrays.run_offsets(shard)
-    parts = {name: arrays.binary_array(values, offsets) for name, values in columns.items()}
-    return pa.record_batch({"shard": shard[offsets[:-1]], **parts})
+    high_halves = (sorted_keys[words] >> np.uint64(32)).astype(np.uint32)
+    return pa.record_batch(
+        {
+            "shard": shard[offsets[:-1]],
+            "low_halves": arrays.binary_array(sorted_keys.astype(np.uint32), offsets),
+            "high_halves": arrays.binary_array(high_halves, np.searchsorted(words, offsets)),
+            **{name: arrays.binary_array(values, offsets) for name, values in columns.items()},
+        }
+    )
+
+
+def _keys_in(parcels: pa.RecordBatch | pa.Table) -> np.ndarray:
+    """The keys as their shard knows them: words whole, and longer n-grams by their low half."""
+    keys = _values(parcels["low_halves"], np.uint32).astype(np.uint64)
+    high_halves = _values(parcels["high_halves"], np.uint32).astype(np.uint64)
+    keys[_is_word(keys)] |= high_halves << np.uint64(32)
+    return keys
 
 
 def _values(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
@@ -254,14 +296,12 @@ def _values(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
 
 
 def _count_parcels(occurrences: np.ndarray, shards: int) -> pa.RecordBatch:
-    occurrences.sort()
-    runs = arrays.run_offsets(occurrences)
-    keys = occurrences[runs[:-1]]
-    return _by_shard(keys, shards, keys=keys, counts=np.diff(runs).astype(np.uint32))
+    keys, counts = _counted(occurrences)
+    return _parcels(keys, shards, counts=counts)
 
 
 def _level_keys(keys: np.ndarray, levels: np.ndarray | int) -> np.ndarray:
-    return keys ^ arrays.mix(np.atleast_1d(levels))
+    return keys.astype(np.uint32) ^ arrays.mix(np.atleast_1d(levels))
 
 
 def _build_shard(
@@ -270,7 +310,7 @@ def _build_shard(
     """Sum the counts batch by batch, so that memory follows the distinct n-grams of the shard."""
     keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
     for batch in parcels:
-        keys = np.concatenate([keys, _values(batch["keys"], np.uint64)])
+        keys = np.concatenate([keys, _keys_in(batch)])
         counts = np.concatenate([counts, _values(batch["counts"], np.uint32)])
         order = np.argsort(keys)
         starts = arrays.run_offsets(keys[order])[:-1]
@@ -291,6 +331,13 @@ def _build_shard(
     )
 
 
+def _answers(keys: np.ndarray, levels: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
+    """For each key, its level, plus 256 times its exact count if it is a single word."""
+    answers = levels.astype(np.int64)
+    answers[_is_word(keys)] += word_counts << 8
+    return answers
+
+
 def _scores(
     doc_ids: pa.Array, grams: _Grams, answers: np.ndarray, totals: Totals
 ) -> pa.RecordBatch:
