@@ -13,7 +13,6 @@ Single words travel whole, since the baseline counts them exactly.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -24,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cleanmart.checkpoints import saved_outside_scope, scratch_table
+from cleanmart.checkpoints import saved_outside_scope, scratch_folder, scratch_table
 from cleanmart.llm import arrays, bloom
 from cleanmart.llm.corpus import id_and_text, save_step, total_text_bytes
 from cleanmart.llm.words import gram_fingerprints, split_words
@@ -33,8 +32,6 @@ ORDER = 2
 MAX_BROADCAST_BYTES = 256 << 20
 # A shard takes the n-grams of about this much text per order.
 TEXT_BYTES_PER_SHARD = 8 << 20
-# Where probes travel, about this much text asks together, once for each distinct n-gram.
-TEXT_BYTES_PER_BUNDLE = 2 << 20
 
 # Added to every word count, in the model and in its baseline.
 PSEUDO_COUNT = 0.1
@@ -47,6 +44,8 @@ SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, sco
 _START, _END = np.uint64(1), np.uint64(2)
 _KEYS_PER_FLUSH = 1 << 21
 _PARCEL = "shard bigint, low_halves binary, high_halves binary"
+# A bundle is a large row, so few of them make a row group.
+_BUNDLE_FILES = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 _REPLY = "bundle bigint, shard bigint, levels binary, word_counts binary"
 _MODEL = """
     shard bigint, filter binary, words binary, word_counts binary,
@@ -184,10 +183,12 @@ def _score_by_shuffle(texts: DataFrame, model: LanguageModel) -> DataFrame:
     """Let each bundle of texts ask the shards for its distinct n-grams, and score the answers."""
     shards, totals = model.shards, model.totals
 
-    def ask(bundle: pa.Table) -> pa.Table:
-        grams = _grams(bundle["text"].combine_chunks(), totals.order)
-        parcels = pa.table(_parcels(_counted(grams.keys.ravel())[0], shards))
-        return parcels.append_column("bundle", pa.repeat(bundle["bundle"][0], len(parcels)))
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, bundled in zip(batch["bundle"], batch["texts"]):
+                keys, _ = _counted(_grams(bundled.values, totals.order).keys.ravel())
+                parcels = _parcels(keys, shards)
+                yield parcels.append_column("bundle", pa.repeat(number, len(parcels)))
 
     def reply(asked: pa.Table, stored: pa.Table) -> pa.Table:
         bits = _values(stored["filter"], np.uint64)
@@ -209,25 +210,36 @@ def _score_by_shuffle(texts: DataFrame, model: LanguageModel) -> DataFrame:
         )
 
     def score(bundle: pa.Table, replies: pa.Table) -> pa.Table:
-        grams = _grams(bundle["text"].combine_chunks(), totals.order)
+        grams = _grams(bundle["texts"][0].values, totals.order)
         (keys, numbers), replies = _distinct_keys(grams), replies.sort_by("shard")
         levels = _values(replies["levels"], np.uint8)
         answers = _answers(keys, levels, _values(replies["word_counts"], np.int64))
-        return pa.table(_scores(bundle["doc_id"].combine_chunks(), grams, answers[numbers], totals))
-
-    # Rows are dealt by their position, which parts even repeated ones, and saved to keep it fixed.
-    bundles = total_text_bytes(texts) // TEXT_BYTES_PER_BUNDLE + 1
-    number = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(bundles))
-    bundled = scratch_table(texts.withColumn("bundle", number), "bundles").groupBy("bundle")
+        return pa.table(_scores(bundle["doc_ids"][0].values, grams, answers[numbers], totals))
 
+    bundles = _bundles(texts)
     # Text beyond the size of the training text asks further copies of each shard.
-    copies = math.ceil(bundles * TEXT_BYTES_PER_BUNDLE / (shards * TEXT_BYTES_PER_SHARD))
-    asked = bundled.applyInArrow(ask, f"{_PARCEL}, bundle bigint")
+    copies = bundles.count() * arrays.SLICE_BYTES // (shards * TEXT_BYTES_PER_SHARD) + 1
+    asked = bundles.select("bundle", "texts").mapInArrow(ask, f"{_PARCEL}, bundle bigint")
     asked = asked.withColumn("copy", (F.col("bundle") % copies).cast("int"))
     stored = model.table.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
     met = asked.groupBy("shard", "copy").cogroup(stored.groupBy("shard", "copy"))
     replies = save_step(met.applyInArrow(reply, _REPLY), "replies")
-    return bundled.cogroup(replies.groupBy("bundle")).applyInArrow(score, SCORES)
+    return bundles.groupBy("bundle").cogroup(replies.groupBy("bundle")).applyInArrow(score, SCORES)
+
+
+def _bundles(texts: DataFrame) -> DataFrame:
+    """Each slice of neighbouring texts as one row, saved so that its number ``bundle`` is fixed."""
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.text_batches(batches):
+            lists = [arrays.list_array(column, [0, len(batch)]) for column in batch.columns]
+            yield pa.record_batch(lists, ["doc_ids", "texts"])
+
+    bundled = texts.mapInArrow(bundle, "doc_ids array<bigint>, texts array<string>")
+    numbered = bundled.withColumn("bundle", F.monotonically_increasing_id())
+    path = scratch_folder(texts.sparkSession, "bundles")
+    numbered.write.options(**_BUNDLE_FILES).parquet(path)
+    return texts.sparkSession.read.schema(numbered.schema).parquet(path)
 
 
 def _grams(texts: pa.Array, order: int) -> _Grams:

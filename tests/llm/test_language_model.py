@@ -86,10 +86,9 @@ def test_word_order_matters(spark, model):
     assert fluent[4] > fluent[3] / 2 and backwards[4] < backwards[3]
 
 
-@pytest.mark.parametrize("bundle_bytes", [lm.TEXT_BYTES_PER_BUNDLE, 30_000])
-def test_a_model_too_large_to_broadcast_scores_the_same(spark, model, monkeypatch, bundle_bytes):
-    monkeypatch.setattr(lm, "TEXT_BYTES_PER_BUNDLE", bundle_bytes)
-    monkeypatch.setattr(lm, "TEXT_BYTES_PER_SHARD", 2 * bundle_bytes)
+@pytest.mark.parametrize("shard_bytes", [lm.TEXT_BYTES_PER_SHARD, 60_000])
+def test_a_model_too_large_to_broadcast_scores_the_same(spark, model, monkeypatch, shard_bytes):
+    monkeypatch.setattr(lm, "TEXT_BYTES_PER_SHARD", shard_bytes)
     docs = table(spark, TRAINING + UNSEEN)
     by_shuffle = lm.score_documents(docs, model, max_broadcast_bytes=0)
     assert_same_rows(by_shuffle, rows(lm.score_documents(docs, model)))
