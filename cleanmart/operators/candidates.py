@@ -9,13 +9,20 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cleanmart.checkpoints import Measured, checkpoint, checkpoint_with, row_bytes
+from cleanmart.checkpoints import (
+    BYTES_PER_FIELD,
+    Measured,
+    checkpoint,
+    checkpoint_with,
+    fits_broadcast,
+    row_bytes,
+)
 from cleanmart.operators.signatures import Signing, schemes_for, signature_bounds
 from cleanmart.operators.skew import Expansion, bucket_join
 
@@ -66,12 +73,23 @@ def prepare_texts(df: DataFrame, text: Column, cutoff: float) -> Texts:
         max_probes=F.sum(F.expr(most_probes)),
     )
     seen = {name: math.ceil(value or 0) for name, value in seen.items()}
-    # Spark sizes tasks by their bytes, but the work of these lies in the probes they will make.
-    if (tasks := math.ceil(seen["max_probes"] / PROBES_PER_TASK)) > cores:
-        saved = checkpoint(saved.repartition(tasks, "id"))
     return Texts(Measured(saved, seen.pop("rows"), seen.pop("size")), **seen)
 
 
+def spread_by_probes(texts: Texts) -> Texts:
+    """Spark sizes tasks by their bytes, but the work of these lies in the probes they will make."""
+    rows, tasks = texts.table.df, math.ceil(texts.max_probes / PROBES_PER_TASK)
+    if tasks <= rows.sparkSession.sparkContext.defaultParallelism:
+        return texts
+    return replace(texts, table=replace(texts.table, df=checkpoint(rows.repartition(tasks, "id"))))
+
+
+def signatures_fit_broadcast(longer: Texts, shorter: Texts) -> bool:
+    """Whether ``candidate_pairs`` can do without shuffling signatures."""
+    rows, columns = min(longer.max_indexed, shorter.max_probes), ["signature", "start", *_SUMMARY]
+    return fits_broadcast(longer.table.df.sparkSession, rows * len(columns) * BYTES_PER_FIELD)
+
+
 def candidate_pairs(longer: Texts, shorter: Texts, cutoff: float, same_length: Column) -> DataFrame:
     """Pairs ``(long_id, short_id)`` that may reach ``cutoff``, some of them repeated.
 
@@ -80,7 +98,7 @@ def candidate_pairs(longer: Texts, shorter: Texts, cutoff: float, same_length: C
     """
     schemes = schemes_for(cutoff, longer.shortest, longer.longest)
     placed = F.expr(" AND ".join(f"({scheme.condition()})" for scheme in schemes))
-    index, probes = signature_tables(longer, shorter, cutoff)
+    index, probes = signature_tables(longer, spread_by_probes(shorter), cutoff)
     return pairs_sharing_signature(index, probes, may_match(cutoff, same_length) & placed)
 
 

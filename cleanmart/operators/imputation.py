@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -40,17 +41,23 @@ def impute_by_first(
 
 
 def singleton_corrections(
-    df: DataFrame, column: str, key: str, order: str, on_miss: OnMiss = "keep"
+    df: DataFrame,
+    column: str,
+    key: str,
+    order: str,
+    on_miss: OnMiss = "keep",
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """The correction table that gives each value seen only once the usual value of its row's key.
 
     The usual value is the most frequent among those seen more than once in the whole table, the
     first seen on a tie. A singleton whose key has none is kept or made null, as ``on_miss`` says.
+    The table also has the ``carried`` columns of each singleton's row.
     """
     if on_miss not in ("keep", "null"):
         raise ValueError(f"on_miss must be 'keep' or 'null', not {on_miss!r}")
-    rows = df.select(key, column, order).toDF("key", "value", "position")
-    singletons = checkpoint(singleton_values(rows, "value", "key"))
+    rows = df.select(key, column, order, *carried).toDF("key", "value", "position", *carried)
+    singletons = checkpoint(singleton_values(rows, "value", "key", *carried))
     counts = value_counts(rows, "key", "value", order="position")
     trusted = counts.join(singletons, ["key", "value"], "left_anti")
     donors = most_counted(trusted, "key", "value", "first_seen").toDF("key", "replacement")

@@ -21,6 +21,7 @@ from cleanmart.operators.candidates import (
     pairs_sharing_signature,
     prepare_texts,
     sign_as,
+    spread_by_probes,
 )
 from cleanmart.operators.signatures import Signing
 from cleanmart.operators.similarity import Comparison, verify_pairs
@@ -36,7 +37,7 @@ def approx_similar_rows(
     df: DataFrame, column: str, cutoff: int = 85, compare: Comparison = sort_words
 ) -> DataFrame:
     """Nearly all rows of ``similarity.similar_rows``. The same input gives the same pairs."""
-    texts = prepare_texts(df, compare(column), cutoff)
+    texts = spread_by_probes(prepare_texts(df, compare(column), cutoff))
     margin = " " * (GRAM_LENGTH - 1)
     gram = f"substring(concat('{margin}', text, '{margin}'), start, {GRAM_LENGTH})"
     grams = f"transform(sequence(1, length + {len(margin)}), start -> xxhash64({gram}))"

@@ -4,9 +4,10 @@ The score is ``functions.scores.ratio``, applied to the texts as ``compare`` pre
 written by default, or through ``sort_words`` to ignore word order. Pass distinct values rather than
 whole tables; rows with null text match nothing.
 
-Pairs come from the equi-join in ``candidates``. A right side that is measured to be tiny, as a
-product master often is, travels to the tasks as a ``shortlist`` instead. Both ways take any cutoff
-above 0 and give the same rows.
+Pairs come from the equi-join in ``candidates`` while one side's signatures can be broadcast, and
+from ``length_tiles`` beyond that. A right side that is measured to be tiny, as a product master
+often is, travels to the tasks as a ``shortlist`` instead. All ways take any cutoff above 0 and give
+the same rows.
 """
 
 from __future__ import annotations
@@ -21,7 +22,14 @@ from cleanmart.concurrency import in_parallel
 from cleanmart.functions.scores import ratio
 from cleanmart.functions.text import sort_words
 from cleanmart.functions.values import ColumnOrName, as_column
-from cleanmart.operators.candidates import Texts, candidate_pairs, check_cutoff, prepare_texts
+from cleanmart.operators.candidates import (
+    Texts,
+    candidate_pairs,
+    check_cutoff,
+    prepare_texts,
+    signatures_fit_broadcast,
+)
+from cleanmart.operators.length_tiles import tiled_matches
 from cleanmart.operators.shortlist import Shortlist
 from cleanmart.operators.skew import lookup
 
@@ -60,6 +68,8 @@ def similar_rows(
 ) -> DataFrame:
     """Each unordered pair of matching rows once: structs ``left`` and ``right``, and ``score``."""
     texts = prepare_texts(df, compare(column), cutoff)
+    if not signatures_fit_broadcast(texts, texts):
+        return _tiled_join(texts, texts, cutoff)
     candidates = candidate_pairs(texts, texts, cutoff, F.col("long_id") < F.col("short_id"))
     return verify_pairs(candidates, texts, texts, cutoff)
 
@@ -148,7 +158,19 @@ def _indexed_join(
         lambda: prepare_texts(left, left_text, cutoff),
         lambda: prepare_texts(right, right_text, cutoff),
     )
+    if not (signatures_fit_broadcast(lefts, rights) and signatures_fit_broadcast(rights, lefts)):
+        return _tiled_join(lefts, rights, cutoff).select("left.*", "right.*", "score")
     left_longer = candidate_pairs(lefts, rights, cutoff, same_length=F.lit(False))
     right_longer = candidate_pairs(rights, lefts, cutoff, same_length=F.lit(True))
     candidates = left_longer.union(right_longer.select("short_id", "long_id"))
     return verify_pairs(candidates, lefts, rights, cutoff).select("left.*", "right.*", "score")
+
+
+def _tiled_join(lefts: Texts, rights: Texts, cutoff: float) -> DataFrame:
+    """``(left, right, score)`` of the matches of two large tables, or within one."""
+    pairs = checkpoint(tiled_matches(lefts, rights, cutoff))
+    left_rows = lefts.table.project(left_id="id", left="row")
+    right_rows = rights.table.project(right_id="id", right="row")
+    with_left = lookup(pairs, left_rows, "left_id", "inner", salt_by="right_id")
+    both = lookup(with_left, right_rows, "right_id", "inner", salt_by="left_id", keys_from=pairs)
+    return both.select("left", "right", "score")

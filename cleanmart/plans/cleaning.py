@@ -200,12 +200,16 @@ def clean_prepared_catalog(
 
 def _repair_catalog(orders: DataFrame, master: DataFrame, rules: CleaningRules) -> DataFrame:
     repairs = _product_repairs(CATALOG, master, rules)
+    # No repair changes these, so one shuffle by them serves both customers and duplicates.
+    sale = ["inv", "order_ts"]
     imputed, customers = in_parallel(
         orders.sparkSession,
         lambda: impute_by_mode(repair_columns(orders, repairs, "row_no"), "category", key="pcode"),
-        lambda: measure(singleton_corrections(orders, "custnum", key="inv", order="row_no")),
+        lambda: measure(singleton_corrections(orders, "custnum", "inv", "row_no", carried=sale)),
+    )
+    repaired = apply_corrections(
+        imputed, "custnum", customers, within=sale, salt_by="row_no", keys_from=orders
     )
-    repaired = apply_corrections(imputed, "custnum", customers, salt_by="row_no", keys_from=orders)
     return dedup_by_key(repaired, ORDER_CONTENT, "row_no")
 
 
