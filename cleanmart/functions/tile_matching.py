@@ -142,7 +142,11 @@ def _close_pairs(longer: _Block, shorter: _Block, common: int) -> Pairs:
         order, sizes = np.argsort(buckets), np.bincount(buckets, minlength=1 << width)
         bucket_ends, bits = np.cumsum(sizes), longer.bits[order]
         for shifts in moves:
-            sought = _buckets(shorter, [span + by for span, by in zip(spans, shifts)], width)
+            moved = [span + by for span, by in zip(spans, shifts)]
+            # With more segments than characters, a shift can lead out of the text.
+            if any(((span < 0) | (span >= len(shorter.points))).any() for span in moved):
+                continue
+            sought = _buckets(shorter, moved, width)
             hits = sizes[sought]
             # Texts with a word in common share many signatures.
             if (cost := cost + HIT_COST * int(hits.sum())) > all_pairs:
