@@ -25,3 +25,7 @@ def check_in_tiles(spark, odd_dir, monkeypatch):
 
 def test_suggested_merges(check_in_tiles):
     check_in_tiles("suggest_name_merges")
+
+
+def test_best_matches(check_in_tiles):
+    check_in_tiles("best_match")
