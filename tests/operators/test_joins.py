@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import pytest
@@ -93,3 +94,17 @@ def test_null_is_never_a_member(orders, invoices):
     assert_same_rows(joins.filter_by_membership(orders, "who", keys), [(1, 7001), (4, 7001)])
     assert_same_rows(joins.filter_by_membership(orders, "who", keys, True), [(2, 7009), (3, None)])
     assert_same_rows(joins.unmatched_keys(orders, "who", keys), [(7009, 1)])
+
+
+@pytest.mark.parametrize("scale", ["large"], indirect=True)
+@pytest.mark.parametrize("group_rows", [3, 300])
+def test_corrections_share_the_next_shuffle_unless_a_group_is_hot(spark, scale, capsys, group_rows):
+    df = spark.range(600).selectExpr(f"nullif(id div {group_rows}, 0) AS sale", "nullif(id, 7) v")
+    table = df.where("v % 2 = 0").selectExpr("sale", "v AS value", "nullif(-v, -4) AS replacement")
+    counts = joins.apply_corrections(df, "v", table, within=["sale"]).groupBy("sale", "v").count()
+    counts.explain()
+    plan = capsys.readouterr().out
+    shuffled_by = re.findall(r"Exchange hashpartitioning\((\w+)", plan)
+    assert shuffled_by == (["sale"] if group_rows == 3 else ["sale", "v", "v"])
+    plain = joins.apply_corrections(df, "v", table)
+    assert_same_rows(counts, rows(plain.groupBy("sale", "v").count()))
