@@ -28,7 +28,13 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
 
     This is an aggregation, so the copies of a hot key collapse before the shuffle.
     """
-    firsts = [F.min_by(name, order).alias(name) for name in df.columns if name not in keys]
+    others = [name for name in df.columns if name not in keys]
+    if len(others) > 1 and any(name in others and kind == "string" for name, kind in df.dtypes):
+        # Text rules out a hash aggregation anyway, and in a struct all share one copy of ``order``.
+        first = unused_name(df, "_first")
+        packed = df.groupBy(*keys).agg(F.min_by(F.struct(*others), order).alias(first))
+        return packed.select(*keys, f"{first}.*").select(*df.columns)
+    firsts = [F.min_by(name, order).alias(name) for name in others]
     return df.groupBy(*keys).agg(*firsts).select(*df.columns) if firsts else df.distinct()
 
 

@@ -56,11 +56,7 @@ def cleaning_row_balance(
 
 def audit_catalog_repairs(raw: DataFrame, master: DataFrame) -> DataFrame:
     """One row per code, category or customer number that cleaning changed on a row that it kept."""
-    originals = {
-        "pcode": F.col("raw_pcode"),
-        "category": F.col("raw_catalog"),
-        "custnum": coerce_integer("raw_custnum"),
-    }
+    originals = {"pcode": "raw_pcode", "category": "raw_catalog", "custnum": "old_custnum"}
     cells = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -69,7 +65,8 @@ def audit_catalog_repairs(raw: DataFrame, master: DataFrame) -> DataFrame:
         )
         for name, original in originals.items()
     ]
-    cleaned = clean_catalog_orders(raw, master, keep=["raw_pcode", "raw_catalog", "raw_custnum"])
+    numbered = raw.withColumn("old_custnum", coerce_integer("raw_custnum"))
+    cleaned = clean_catalog_orders(numbered, master, keep=list(originals.values()))
     trail = cleaned.select("row_no", F.inline(F.array(*cells)))
     return trail.where("old_value IS DISTINCT FROM new_value")
 

@@ -51,3 +51,12 @@ def test_sources_are_numbered_one_after_the_other(spark):
     stacked = ordering.stack_and_number([first, second], "at")
     assert_same_rows(stacked, [(1, 5, "b", None), (2, 9, "a", None), (3, 1, None, 7)])
     assert rows(ordering.preview(stacked, "at", rows=2).select("at")) == [(1,), (5,)]
+
+
+def test_rows_with_text_carry_their_order_through_the_shuffle_once(spark, capsys):
+    table = [(2, 7, "later", 1), (1, 7, None, 2), (3, None, "x", None)]
+    df = literal_table(spark, table, "at int, _first int, text string, amount int")
+    firsts = ordering.dedup_by_key(df, ["_first"], "at")
+    firsts.explain()
+    assert capsys.readouterr().out.count("partial_min_by") == 1
+    assert_same_rows(firsts, table[1:])
