@@ -29,3 +29,7 @@ def test_suggested_merges(check_in_tiles):
 
 def test_best_matches(check_in_tiles):
     check_in_tiles("best_match")
+
+
+def test_clusters(check_in_tiles):
+    check_in_tiles("cluster_names")
