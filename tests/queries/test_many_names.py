@@ -33,3 +33,7 @@ def test_best_matches(check_in_tiles):
 
 def test_clusters(check_in_tiles):
     check_in_tiles("cluster_names")
+
+
+def test_pairs_of_two_tables(check_in_tiles):
+    check_in_tiles("token_similarity_join")
