@@ -37,3 +37,7 @@ def test_clusters(check_in_tiles):
 
 def test_pairs_of_two_tables(check_in_tiles):
     check_in_tiles("token_similarity_join")
+
+
+def test_chains(check_in_tiles):
+    check_in_tiles("find_name_chains")
