@@ -41,3 +41,7 @@ def test_pairs_of_two_tables(check_in_tiles):
 
 def test_chains(check_in_tiles):
     check_in_tiles("find_name_chains")
+
+
+def test_pairs_within_a_table(check_in_tiles):
+    check_in_tiles("similarity_self_join")
