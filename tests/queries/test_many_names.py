@@ -45,3 +45,7 @@ def test_chains(check_in_tiles):
 
 def test_pairs_within_a_table(check_in_tiles):
     check_in_tiles("similarity_self_join")
+
+
+def test_cleaned_web_orders(check_in_tiles):
+    check_in_tiles("clean_web_orders", shortlists=True)
