@@ -49,3 +49,7 @@ def test_pairs_within_a_table(check_in_tiles):
 
 def test_cleaned_web_orders(check_in_tiles):
     check_in_tiles("clean_web_orders", shortlists=True)
+
+
+def test_unified_names(check_in_tiles):
+    check_in_tiles("unify_names")
