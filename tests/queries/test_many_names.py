@@ -53,3 +53,7 @@ def test_cleaned_web_orders(check_in_tiles):
 
 def test_unified_names(check_in_tiles):
     check_in_tiles("unify_names")
+
+
+def test_enriched_catalog_orders(check_in_tiles):
+    check_in_tiles("enrich_catalog_orders", shortlists=True)
