@@ -57,3 +57,7 @@ def test_unified_names(check_in_tiles):
 
 def test_enriched_catalog_orders(check_in_tiles):
     check_in_tiles("enrich_catalog_orders", shortlists=True)
+
+
+def test_the_scheduled_job(check_in_tiles):
+    check_in_tiles("run_orders_etl", shortlists=True)
