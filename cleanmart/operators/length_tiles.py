@@ -3,6 +3,7 @@
 A name has hundreds of signatures, but can only match names of a dozen lengths. So Spark groups the
 texts into tiles, one for each pair of lengths, and cuts a crowded length into slices. Signatures
 and candidates exist only inside the task of a tile, and nothing but matches leaves it.
+A slice goes to many tiles, so it is compressed once and copied in blocks rather than row by row.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import math
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -29,15 +31,23 @@ _ROW_CHARACTERS = 8
 _BAND = "IF(length < 64, length, length - length % shiftleft(1L, length(bin(length)) - 4))"
 _GRID = "left_band bigint, right_band bigint, left_slices int, right_slices int"
 _TILE = ["left_band", "right_band", "left_slice", "right_slice"]
+_BLOCK_FORMAT = {
+    "compression": "zstd",
+    "column_encoding": {"id": "DELTA_BINARY_PACKED", "text": "DELTA_LENGTH_BYTE_ARRAY"},
+    "use_dictionary": False,
+    "write_statistics": False,
+    "store_schema": False,
+}
 
 
 def tiled_matches(lefts: Texts, rights: Texts, cutoff: float) -> DataFrame:
     """``(left_id, right_id, score)`` of all matches; of a table with itself, each pair once."""
     spark, within = lefts.table.df.sparkSession, lefts is rights
     left_bands = _bands(lefts)
+    right_bands = left_bands if within else _bands(rights)
     partners = [
         (left, right)
-        for left, right in itertools.product(left_bands, left_bands if within else _bands(rights))
+        for left, right in itertools.product(left_bands, right_bands)
         if _may_match(left, right, cutoff) and not (within and left.band < right.band)
     ]
     slices = [(left.band, right.band, _slices(left), _slices(right)) for left, right in partners]
@@ -47,11 +57,13 @@ def tiled_matches(lefts: Texts, rights: Texts, cutoff: float) -> DataFrame:
     tasks = max(TASKS_PER_CORE * cores, min(copied // TILE_CHARACTERS, lefts.table.rows))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = pa.Table.from_batches(batches).sort_by("is_right")
-        border = len(tile) - tile["is_right"].to_numpy().sum()
-        yield from matches_in_tile(tile.slice(0, border), tile.slice(border), cutoff, within)
+        tile = pa.Table.from_batches(batches)
+        left, right = (_unpack(tile, is_right) for is_right in (False, True))
+        if left and right:
+            yield from matches_in_tile(left, right, cutoff, within)
 
-    sides = _copies(lefts, grid, "left", "right").union(_copies(rights, grid, "right", "left"))
+    left_copies = _copies(_blocks(lefts, left_bands), grid, "left", "right")
+    sides = left_copies.union(_copies(_blocks(rights, right_bands), grid, "right", "left"))
     tiles = sides.repartition(tasks, "tile").groupBy("tile")
     return tiles.applyInArrow(match, "left_id bigint, right_id bigint, score double").distinct()
 
@@ -78,14 +90,46 @@ def _slices(band: Row) -> int:
     return math.ceil(band.size / TILE_CHARACTERS)
 
 
-def _copies(texts: Texts, grid: DataFrame, own: str, other: str) -> DataFrame:
-    """Put each text in one slice of its band, and copy it to every slice that it may match."""
+def _blocks(texts: Texts, bands: list[Row]) -> DataFrame:
+    """Put each text in one slice of its band, and compress each slice into a few blocks."""
+    rows, counts = texts.table.df, [(band.band, _slices(band)) for band in bands]
+    slices = F.broadcast(literal_table(rows.sparkSession, counts, "band bigint, slices int"))
     return (
-        texts.table.df.select("id", "text", F.expr(_BAND).alias(f"{own}_band"))
+        rows.select("id", "text", F.expr(_BAND).alias("band"))
+        .join(slices, "band")
+        .select("band", F.pmod(F.hash("id"), F.col("slices")).alias("slice"), "id", "text")
+        .sortWithinPartitions("band", "slice", "id")
+        .mapInArrow(_pack, "band bigint, slice int, block binary")
+    )
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One block for each slice in each of the sorted batches."""
+    for batch in batches:
+        rows, blocks = pa.table(batch), []
+        runs = rows.group_by(["band", "slice"], use_threads=False).aggregate([("id", "count")])
+        runs = runs.sort_by([("band", "ascending"), ("slice", "ascending")])
+        borders = itertools.accumulate(runs["id_count"].to_pylist(), initial=0)
+        for start, end in itertools.pairwise(borders):
+            sink = pa.BufferOutputStream()
+            pq.write_table(rows.select(["id", "text"])[start:end], sink, **_BLOCK_FORMAT)
+            blocks.append(sink.getvalue().to_pybytes())
+        packed = runs.select(["band", "slice"]).append_column("block", pa.array(blocks, "binary"))
+        yield from packed.to_batches()
+
+
+def _unpack(tile: pa.Table, is_right: bool) -> pa.Table | None:
+    """The ``id`` and ``text`` of one side of a tile, if it has any."""
+    blocks = tile["block"].filter(tile["is_right"].to_numpy() == is_right)
+    files = [pq.ParquetFile(pa.BufferReader(block.as_buffer())) for block in blocks]
+    return pa.concat_tables(file.read(use_threads=False) for file in files) if files else None
+
+
+def _copies(blocks: DataFrame, grid: DataFrame, own: str, other: str) -> DataFrame:
+    """Copy each block to every slice that it may match."""
+    return (
+        blocks.toDF(f"{own}_band", f"{own}_slice", "block")
         .join(grid, f"{own}_band")
-        .withColumn(f"{own}_slice", F.pmod(F.hash("id"), F.col(f"{own}_slices")))
         .withColumn(f"{other}_slice", F.explode(F.sequence(F.lit(0), F.col(f"{other}_slices") - 1)))
-        .select(
-            F.xxhash64(*_TILE).alias("tile"), F.lit(own == "right").alias("is_right"), "id", "text"
-        )
+        .select(F.xxhash64(*_TILE).alias("tile"), F.lit(own == "right").alias("is_right"), "block")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cleanmart.checkpoints import checkpoint
 from cleanmart.functions.numbers import coerce_integer
 from cleanmart.functions.text import sort_words
 from cleanmart.operators import entities, similarity, snapping
@@ -42,7 +43,8 @@ def best_match(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_dataset(spark, data_dir, "dw_customers")
     labels = read_dataset(spark, data_dir, "staged_orders").select("custnum").distinct()
     known = stored.selectExpr("customer_name AS custnum").distinct()
-    new_names = labels.where(F.col("custnum").rlike("[^0-9]")).join(known, "custnum", "left_anti")
+    names = labels.where(F.col("custnum").rlike("[^0-9]"))
+    new_names = checkpoint(names.join(known, "custnum", "left_anti"))
     matches = similarity.best_match(
         new_names, stored, "custnum", "customer_name", 80, ["customer_id"], sort_words
     )
