@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cleanmart.checkpoints import measure, scratch_table
+from cleanmart.checkpoints import measure, scratch_folder
 from cleanmart.concurrency import in_parallel
 from cleanmart.functions.dates import parse_timestamp
 from cleanmart.functions.numbers import coerce_integer
@@ -28,6 +28,7 @@ from cleanmart.operators.ordering import dedup_by_key
 from cleanmart.operators.snapping import frequent_corrections, master_corrections
 from cleanmart.sources.datasets import ORDER_FIELDS
 from cleanmart.sources.feeds import CATALOG, WEB, Feed
+from cleanmart.sources.tables import write_stage
 
 # Catalog category typos that are too frequent, or too ambiguous, to be left to similarity.
 CATEGORY_TYPOS = {
@@ -145,7 +146,7 @@ def clean_web_orders(
     that ignore the customer can save the costliest repair with ``unify_customers=False``. A
     recurring job can keep the resemblances of names in the folder ``name_memory``.
     """
-    orders = scratch_table(prepare_orders(raw, WEB), "converted")
+    orders = _stage_prepared(raw, WEB)
     return clean_prepared_web(orders, master, rules, unify_customers, name_memory)
 
 
@@ -177,7 +178,7 @@ def repair_catalog_orders(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """Convert types, repair codes, categories and customers, impute, and drop duplicates."""
-    orders = scratch_table(prepare_orders(raw, CATALOG, keep), "converted")
+    orders = _stage_prepared(raw, CATALOG, keep)
     return _repair_catalog(orders, master, rules)
 
 
@@ -198,6 +199,11 @@ def clean_prepared_catalog(
     return _complete_catalog(_repair_catalog(orders, master, rules))
 
 
+def _stage_prepared(raw: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
+    folder = scratch_folder(raw.sparkSession, "converted")
+    return write_stage(prepare_orders(raw, feed, keep), folder)
+
+
 def _repair_catalog(orders: DataFrame, master: DataFrame, rules: CleaningRules) -> DataFrame:
     repairs = _product_repairs(CATALOG, master, rules)
     # No repair changes these, so one shuffle by them serves both customers and duplicates.

@@ -27,6 +27,7 @@ logger = logging.getLogger(__name__)
 RETIRED_FOLDER = "_retired"
 # The most input that a stream takes into one batch, so that a backlog is worked off in parts.
 MAX_BATCH_BYTES = 256 << 30
+COMPRESSION_SETTING = "spark.sql.parquet.compression.codec"
 
 
 @dataclass(frozen=True)
@@ -136,7 +137,12 @@ def stream_reader(spark: SparkSession, schema: str) -> DataStreamReader:
     return spark.readStream.schema(schema).options(**options)
 
 
+def stage_compression(spark: SparkSession) -> str:
+    """The codec that the session asks for, or else the one that suits columns of rising numbers."""
+    return spark.conf.get(COMPRESSION_SETTING, None) or "zstd"
+
+
 def write_stage(df: DataFrame, path: str) -> DataFrame:
     """Replace the output of a job's stage, and return it as written."""
-    df.write.parquet(path, mode="overwrite")
+    df.write.parquet(path, mode="overwrite", compression=stage_compression(df.sparkSession))
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cleanmart.operators import length_tiles
 from cleanmart.operators.candidates import prepare_texts
+from cleanmart.sources import tables
 from tests.helpers import assert_same_rows
 
 
@@ -33,3 +34,14 @@ def test_names_go_to_their_tiles_in_blocks(spark, shuffled_rows):
     matches = length_tiles.tiled_matches(many, few, 80)
     assert shuffled_rows(matches) < 20
     assert_same_rows(matches.select("score"), [(100.0,)] * 5)
+
+
+def test_stages_are_compact_unless_the_session_names_a_codec(spark, tmp_path):
+    def written_bytes(session, folder):
+        lines = session.range(50_000, numPartitions=1)
+        assert tables.write_stage(lines, str(folder)).intersect(lines).count() == 50_000
+        return sum(file.stat().st_size for file in folder.glob("*.parquet"))
+
+    chosen = spark.newSession()
+    chosen.conf.set("spark.sql.parquet.compression.codec", "snappy")
+    assert 2 * written_bytes(spark, tmp_path / "open") < written_bytes(chosen, tmp_path / "chosen")
