@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 from typing import Any
 
@@ -64,10 +65,14 @@ def repair_columns(
 
 
 def lookup_values(
-    df: DataFrame, key: str, mapping: DataFrame, into: str, salt_by: str | None = None
+    df: DataFrame, key: str, mapping: DataFrame | Measured, into: str, salt_by: str | None = None
 ) -> DataFrame:
     """Add ``into`` from a two-column ``mapping`` with unique keys. A miss gives null."""
-    return lookup(df, mapping.toDF(key, into), key, salt_by=salt_by)
+    if isinstance(mapping, Measured):
+        table = replace(mapping, df=mapping.df.toDF(key, into))
+    else:
+        table = mapping.toDF(key, into)
+    return lookup(df, table, key, salt_by=salt_by)
 
 
 def join_master(
@@ -81,8 +86,15 @@ def join_master(
 def enrich_by_lookup(
     df: DataFrame, other: DataFrame, left_on: str, right_on: str, value: str, order: str
 ) -> DataFrame:
-    """Replace ``left_on`` by the first ``value`` that ``other`` has for it, else by its text."""
-    found = lookup_values(df, left_on, group_first(other, right_on, value, order), "_found")
+    """Replace ``left_on`` by the first ``value`` that ``other`` has for it, else by its text.
+
+    Values too many to broadcast are narrowed down to those that ``df`` asks for, so that its rows
+    are shuffled only if even those are too many.
+    """
+    firsts = measure(group_first(other, right_on, value, order).toDF(left_on, "_found"))
+    if not firsts.is_small:
+        firsts = measure(filter_by_membership(firsts.df, left_on, df.select(left_on)))
+    found = lookup_values(df, left_on, firsts, "_found")
     return found.withColumn(left_on, fill_from("_found", left_on)).drop("_found")
 
 

@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cleanmart.operators import length_tiles
+from cleanmart.checkpoints import BROADCAST_SETTING
+from cleanmart.operators import joins, length_tiles
 from cleanmart.operators.candidates import prepare_texts
 from cleanmart.sources import tables
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, rows, session_settings
 
 
 @pytest.fixture
@@ -24,6 +25,13 @@ def shuffled_rows(capsys):
     return count
 
 
+@pytest.fixture
+def tight_broadcast(spark):
+    """A few dozen names can be broadcast, but not hundreds."""
+    with session_settings(spark, {BROADCAST_SETTING: "1k"}):
+        yield
+
+
 def strangers(spark, count):
     """Made up for the test: names of one length, of which no two are alike."""
     return spark.range(count, numPartitions=1).selectExpr("id", "left(md5(string(id)), 20) AS name")
@@ -45,3 +53,12 @@ def test_stages_are_compact_unless_the_session_names_a_codec(spark, tmp_path):
     chosen = spark.newSession()
     chosen.conf.set("spark.sql.parquet.compression.codec", "snappy")
     assert 2 * written_bytes(spark, tmp_path / "open") < written_bytes(chosen, tmp_path / "chosen")
+
+
+def test_names_that_no_order_asks_for_cause_no_shuffle(spark, tight_broadcast, shuffled_rows):
+    invoices = strangers(spark, 500).selectExpr("id AS at", "id AS inv", "name")
+    orders = spark.range(100).selectExpr("id", "nullif(id % 5 - 1, 3) AS who")
+    enriched = joins.enrich_by_lookup(orders, invoices, "who", "inv", "name", "at")
+    assert shuffled_rows(enriched) == 0
+    names = ["-1", *(name for _, name in rows(strangers(spark, 3))), None]
+    assert_same_rows(enriched, enumerate(names * 20))
