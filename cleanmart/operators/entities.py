@@ -179,7 +179,12 @@ def _resemblances(
 
 
 def _leaders(spellings: DataFrame, edges: Measured) -> DataFrame:
-    """Each name goes to the best-ranked leader next to it, or to the best spelling of its words."""
+    """Each name goes to the best-ranked leader next to it, or to the best spelling of its words.
+
+    Most names have neither a claim nor a second spelling, and stay out of the lookup table.
+    """
     claims = edges_from_leaders(edges).select("junior", "senior_rank")
-    best = spellings.union(claims).groupBy("words").agg(F.min("rank")["name"].alias("replacement"))
-    return lookup(spellings, best, "words").selectExpr("rank.name AS value", "replacement")
+    offers = spellings.union(claims).groupBy("words")
+    best = offers.agg(F.min("rank")["name"].alias("leader"), F.count("*").alias("offers"))
+    found = lookup(spellings, best.where("offers > 1").drop("offers"), "words")
+    return found.selectExpr("rank.name AS value", "coalesce(leader, rank.name) AS replacement")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cleanmart.checkpoints import BROADCAST_SETTING
-from cleanmart.operators import joins, length_tiles
+from cleanmart.operators import entities, joins, length_tiles
 from cleanmart.operators.candidates import prepare_texts
 from cleanmart.sources import tables
 from tests.helpers import assert_same_rows, rows, session_settings
@@ -37,6 +37,15 @@ def strangers(spark, count):
     return spark.range(count, numPartitions=1).selectExpr("id", "left(md5(string(id)), 20) AS name")
 
 
+@pytest.fixture
+def one_typo(spark):
+    """Strangers and a shortened copy of the first, with the leader of each name."""
+    leaders = {name: name for _, name in rows(strangers(spark, 300))}
+    first = next(iter(leaders))
+    leaders[first[:-1]] = first
+    return tables.literal_table(spark, enumerate(leaders), "id bigint, name string"), leaders
+
+
 def test_names_go_to_their_tiles_in_blocks(spark, shuffled_rows):
     many, few = (prepare_texts(strangers(spark, size), F.col("name"), 80) for size in (12_000, 5))
     matches = length_tiles.tiled_matches(many, few, 80)
@@ -62,3 +71,10 @@ def test_names_that_no_order_asks_for_cause_no_shuffle(spark, tight_broadcast, s
     assert shuffled_rows(enriched) == 0
     names = ["-1", *(name for _, name in rows(strangers(spark, 3))), None]
     assert_same_rows(enriched, enumerate(names * 20))
+
+
+def test_lone_names_lead_themselves_without_a_shuffle(one_typo, tight_broadcast, shuffled_rows):
+    names, leaders = one_typo
+    clusters = entities.cluster_names(names, "name", "id")
+    assert shuffled_rows(clusters) == 0
+    assert_same_rows(clusters, leaders.items())
