@@ -36,7 +36,7 @@ _SUMMARY = ["id", "length", *_BITMAP]
 
 @dataclass(frozen=True)
 class Texts:
-    """Rows prepared for matching: ``row``, its compared ``text``, and that text's summary."""
+    """Rows prepared for matching: ``row``, its ``id``, its compared ``text`` and ``length``."""
 
     table: Measured
     shortest: int
@@ -52,19 +52,15 @@ def check_cutoff(cutoff: float) -> None:
 
 
 def prepare_texts(df: DataFrame, text: Column, cutoff: float) -> Texts:
-    """Spread the rows with a non-null ``text`` over the cluster, summarise and checkpoint them."""
+    """Number, measure and checkpoint the rows with a non-null ``text``, where they lie."""
     check_cutoff(cutoff)
     rows = df.select(F.struct(*df.columns).alias("row"), text.alias("text")).dropna(subset="text")
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    summarised = rows.repartition(cores, "row").selectExpr(
-        "*",
-        "monotonically_increasing_id() AS id",
-        "bigint(length(text)) AS length",
-        *(f"{_bitmap_word(word)} AS {name}" for word, name in enumerate(_BITMAP)),
+    numbered = rows.selectExpr(
+        "*", "monotonically_increasing_id() AS id", "bigint(length(text)) AS length"
     )
     most_indexed, most_probes = signature_bounds(cutoff)
     saved, seen = checkpoint_with(
-        summarised,
+        numbered,
         rows=F.count("*"),
         size=F.sum(row_bytes(rows.schema)),
         shortest=F.min("length"),
@@ -77,11 +73,18 @@ def prepare_texts(df: DataFrame, text: Column, cutoff: float) -> Texts:
 
 
 def spread_by_probes(texts: Texts) -> Texts:
-    """Spark sizes tasks by their bytes, but the work of these lies in the probes they will make."""
-    rows, tasks = texts.table.df, math.ceil(texts.max_probes / PROBES_PER_TASK)
-    if tasks <= rows.sparkSession.sparkContext.defaultParallelism:
+    """Ready texts for a join on signatures: spread them and add their bitmaps, unless that is done.
+
+    Spark sizes tasks by their bytes, but the work of these lies in the probes they will make.
+    """
+    rows = texts.table.df
+    if set(_BITMAP) <= set(rows.columns):
         return texts
-    return replace(texts, table=replace(texts.table, df=checkpoint(rows.repartition(tasks, "id"))))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    spread = rows.repartition(max(cores, math.ceil(texts.max_probes / PROBES_PER_TASK)), "id")
+    bitmap = (f"{_bitmap_word(word)} AS {name}" for word, name in enumerate(_BITMAP))
+    saved = checkpoint(spread.selectExpr("*", *bitmap))
+    return replace(texts, table=replace(texts.table, df=saved))
 
 
 def signatures_fit_broadcast(longer: Texts, shorter: Texts) -> bool:
@@ -98,7 +101,7 @@ def candidate_pairs(longer: Texts, shorter: Texts, cutoff: float, same_length: C
     """
     schemes = schemes_for(cutoff, longer.shortest, longer.longest)
     placed = F.expr(" AND ".join(f"({scheme.condition()})" for scheme in schemes))
-    index, probes = signature_tables(longer, spread_by_probes(shorter), cutoff)
+    index, probes = signature_tables(longer, shorter, cutoff)
     return pairs_sharing_signature(index, probes, may_match(cutoff, same_length) & placed)
 
 
@@ -108,8 +111,8 @@ def signature_tables(longer: Texts, shorter: Texts, cutoff: float) -> tuple[Expa
     index = partial(sign_as, "long", [scheme.index() for scheme in schemes])
     probes = partial(sign_as, "short", [scheme.probes() for scheme in schemes])
     return (
-        Expansion(longer.table.df, index, longer.max_indexed),
-        Expansion(shorter.table.df, probes, shorter.max_probes),
+        Expansion(spread_by_probes(longer).table.df, index, longer.max_indexed),
+        Expansion(spread_by_probes(shorter).table.df, probes, shorter.max_probes),
     )
 
 

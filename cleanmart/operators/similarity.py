@@ -13,6 +13,7 @@ the same rows.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from cleanmart.operators.candidates import (
     check_cutoff,
     prepare_texts,
     signatures_fit_broadcast,
+    spread_by_probes,
 )
 from cleanmart.operators.length_tiles import tiled_matches
 from cleanmart.operators.shortlist import Shortlist
@@ -70,6 +72,7 @@ def similar_rows(
     texts = prepare_texts(df, compare(column), cutoff)
     if not signatures_fit_broadcast(texts, texts):
         return _tiled_join(texts, texts, cutoff)
+    texts = spread_by_probes(texts)
     candidates = candidate_pairs(texts, texts, cutoff, F.col("long_id") < F.col("short_id"))
     return verify_pairs(candidates, texts, texts, cutoff)
 
@@ -160,6 +163,8 @@ def _indexed_join(
     )
     if not (signatures_fit_broadcast(lefts, rights) and signatures_fit_broadcast(rights, lefts)):
         return _tiled_join(lefts, rights, cutoff).select("left.*", "right.*", "score")
+    spreads = [partial(spread_by_probes, texts) for texts in (lefts, rights)]
+    lefts, rights = in_parallel(left.sparkSession, *spreads)
     left_longer = candidate_pairs(lefts, rights, cutoff, same_length=F.lit(False))
     right_longer = candidate_pairs(rights, lefts, cutoff, same_length=F.lit(True))
     candidates = left_longer.union(right_longer.select("short_id", "long_id"))

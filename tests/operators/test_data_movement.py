@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cleanmart.checkpoints import BROADCAST_SETTING
-from cleanmart.operators import entities, joins, length_tiles
+from cleanmart.operators import candidates, entities, joins, length_tiles, similarity
 from cleanmart.operators.candidates import prepare_texts
 from cleanmart.sources import tables
 from tests.helpers import assert_same_rows, rows, session_settings
@@ -78,3 +78,18 @@ def test_lone_names_lead_themselves_without_a_shuffle(one_typo, tight_broadcast,
     clusters = entities.cluster_names(names, "name", "id")
     assert shuffled_rows(clusters) == 0
     assert_same_rows(clusters, leaders.items())
+
+
+def test_large_tables_are_not_shuffled_before_tiling(spark, tight_broadcast, monkeypatch, capsys):
+    save = candidates.checkpoint_with
+
+    def explain_and_save(df, **metrics):
+        df.explain()
+        return save(df, **metrics)
+
+    monkeypatch.setattr(candidates, "checkpoint_with", explain_and_save)
+    web, stored = strangers(spark, 300), strangers(spark, 200).toDF("key", "known")
+    pairs = similarity.token_similarity_join(web, stored, "name", "known")
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") == 2 and "Exchange" not in plans
+    assert_same_rows(pairs.select("id", "key"), zip(range(200), range(200)))
