@@ -13,7 +13,7 @@ from cleanmart.checkpoints import Measured, checkpoint, measure
 from cleanmart.functions.text import sort_words
 from cleanmart.operators.frequencies import distinct_values
 from cleanmart.operators.graphs import connected_components, edges_from_leaders
-from cleanmart.operators.joins import apply_corrections
+from cleanmart.operators.joins import apply_corrections, real_changes
 from cleanmart.operators.minhash import approx_similar_rows
 from cleanmart.operators.ordering import assign_ids
 from cleanmart.operators.remembered import remembered_similar_rows
@@ -113,7 +113,8 @@ def find_name_chains(df: DataFrame, column: str, order: str, cutoff: int = 85) -
 
     # A cluster is connected already, so only the few links between clusters are left to follow.
     bridges = edges.df.selectExpr("senior_rank.name AS a", "junior_rank.name AS b")
-    bridges = apply_corrections(apply_corrections(bridges, "a", clusters), "b", clusters)
+    followers = measure(real_changes(clusters.df))
+    bridges = apply_corrections(apply_corrections(bridges, "a", followers), "b", followers)
     names = clusters.df.selectExpr("value", "value = replacement AS leads", "replacement AS chain")
     names = checkpoint(apply_corrections(names, "chain", connected_components(bridges)))
     chains = names.groupBy("chain").agg(
@@ -121,7 +122,12 @@ def find_name_chains(df: DataFrame, column: str, order: str, cutoff: int = 85) -
         F.count("*").alias("group_size"),
         F.count_if("leads").alias("leader_count"),
     )
-    return lookup(names, chains, "chain").drop("leads", "chain").withColumnRenamed("value", column)
+    # A name without links is its own group and leader, and needs no entry in the lookup table.
+    return lookup(names, chains.where("group_size > 1"), "chain").select(
+        F.col("value").alias(column),
+        F.coalesce("group_name", "value").alias("group_name"),
+        *(F.coalesce(name, F.lit(1)).alias(name) for name in ("group_size", "leader_count")),
+    )
 
 
 def _seniority(column: str) -> Column:

@@ -49,6 +49,11 @@ def apply_corrections(
     return found.withColumns(changes).drop("_replacement", "_corrected")
 
 
+def real_changes(corrections: DataFrame) -> DataFrame:
+    """A correction table without the rows that replace a value by itself."""
+    return corrections.select("value", "replacement").where("NOT (value <=> replacement)")
+
+
 def repair_columns(
     df: DataFrame, repairs: Mapping[str, Repair], salt_by: str | None = None
 ) -> DataFrame:

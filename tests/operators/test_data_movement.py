@@ -93,3 +93,11 @@ def test_large_tables_are_not_shuffled_before_tiling(spark, tight_broadcast, mon
     plans = capsys.readouterr().out
     assert plans.count("Physical Plan") == 2 and "Exchange" not in plans
     assert_same_rows(pairs.select("id", "key"), zip(range(200), range(200)))
+
+
+def test_lone_names_form_groups_without_a_shuffle(one_typo, tight_broadcast, shuffled_rows):
+    names, (first, *alone, typo) = one_typo
+    chains = entities.find_name_chains(names, "name", "id")
+    assert shuffled_rows(chains) == 0
+    linked = [(first, typo, 2, 1), (typo, typo, 2, 1)]
+    assert_same_rows(chains, linked + [(name, name, 1, 1) for name in alone])
