@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cleanmart.checkpoints import BROADCAST_SETTING
-from cleanmart.operators import candidates, entities, joins, length_tiles, similarity
+from cleanmart.operators import candidates, entities, joins, length_tiles, ordering, similarity
 from cleanmart.operators.candidates import prepare_texts
 from cleanmart.sources import tables
 from tests.helpers import assert_same_rows, rows, session_settings
@@ -101,3 +101,17 @@ def test_lone_names_form_groups_without_a_shuffle(one_typo, tight_broadcast, shu
     assert shuffled_rows(chains) == 0
     linked = [(first, typo, 2, 1), (typo, typo, 2, 1)]
     assert_same_rows(chains, linked + [(name, name, 1, 1) for name in alone])
+
+
+def test_stacked_sources_are_sorted_by_their_order_alone(spark, monkeypatch, capsys):
+    save = ordering.checkpoint
+
+    def explain_and_save(df):
+        df.explain()
+        return save(df)
+
+    monkeypatch.setattr(ordering, "checkpoint", explain_and_save)
+    sources = [spark.range(size).selectExpr("-id AS at") for size in (3, 0, 2)]
+    stacked = ordering.stack_and_number(sources, "at")
+    assert set(re.findall(r"Sort \[(\w+)", capsys.readouterr().out)) == {"at"}
+    assert rows(stacked) == [(1, -2), (2, -1), (3, 0), (4, -1), (5, 0)]
