@@ -18,6 +18,10 @@ from cleanmart.functions.text import sort_words
 from cleanmart.functions.values import ColumnOrName
 
 _WORD_SIZES = (8, 16, 32, 64)
+# A longer text takes several words, whose top bit is left free for the carry.
+_LIMB_BITS = 63
+# Arrays pay from the first number of long pairs on. The others bound the memory that they take.
+_MIN_PAIRS, _MAX_PAIRS, _MAX_CELLS = 256, 4096, 4_000_000
 
 
 def ratio(left: ColumnOrName, right: ColumnOrName) -> Column:
@@ -70,12 +74,47 @@ def pair_ratios(left: pa.Array, right: pa.Array) -> pa.Array:
         if index < len(_WORD_SIZES):
             scores[rows] = _short_pair_ratios(lefts, rights, _WORD_SIZES[index])
         else:
-            scorers = {text: Scorer([text]) for text in lefts.unique().to_pylist()}
-            pairs = zip(lefts.to_pylist(), rights.to_pylist(), strict=True)
-            scores[rows] = [scorers[one].ratios(other)[0] for one, other in pairs]
+            for start in range(0, len(rows), _MAX_PAIRS):
+                part = slice(start, start + _MAX_PAIRS)
+                scores[rows[part]] = _long_pair_ratios(lefts[part], rights[part])
     return pa.array(scores, mask=missing)
 
 
+def _long_pair_ratios(left: pa.Array, right: pa.Array) -> np.ndarray:
+    """Many pairs advance together, word by word. Few or huge ones are scored one at a time."""
+    lefts, rights = left.dictionary_encode(), right.dictionary_encode()
+    texts = lefts.dictionary.to_pylist()
+    alphabet = np.array(sorted(map(ord, set().union(*texts))), np.int32)
+    width, symbols = int(max(_lengths(left).max(), _lengths(right).max())), len(alphabet) + 1
+    limbs = width // _LIMB_BITS + 1
+    if len(left) < _MIN_PAIRS or max(limbs * len(texts) * symbols, width * len(left)) > _MAX_CELLS:
+        scorers = {text: Scorer([text]) for text in texts}
+        pairs = zip(left.to_pylist(), right.to_pylist(), strict=True)
+        return np.array([scorers[one].ratios(other)[0] for one, other in pairs])
+
+    masks = np.zeros((limbs, len(texts) * symbols), np.uint64)
+    firsts = np.arange(len(texts)) * symbols
+    for place, letters in enumerate(_letters(lefts.dictionary, width, alphabet)):
+        masks[place // _LIMB_BITS, (firsts + letters)[letters > 0]] |= 1 << place % _LIMB_BITS
+    owners, partners = firsts[lefts.indices.to_numpy()], rights.indices.to_numpy().astype(np.intp)
+    states = np.full((limbs, len(left)), 2**_LIMB_BITS - 1, np.uint64)
+    for letters in _letters(rights.dictionary, width, alphabet):
+        sought, carry = owners + letters[partners], 0
+        for state, mask in zip(states, masks, strict=True):
+            matched = state & mask.take(sought)
+            total = state + matched + carry
+            carry = total >> _LIMB_BITS
+            state[:] = (total | (state - matched)) & (2**_LIMB_BITS - 1)
+    common = (_LIMB_BITS - np.bitwise_count(states)).sum(axis=0)
+    return _to_ratios(common, _lengths(left) + _lengths(right))
+
+
+def _letters(texts: pa.Array, width: int, alphabet: np.ndarray) -> np.ndarray:
+    """Place by place, each text's character as its number in ``alphabet`` from 1, or else 0."""
+    points = _code_points(texts, width, padding=-1).T
+    return np.where(np.isin(points, alphabet), np.searchsorted(alphabet, points) + 1, 0)
+
+
 def _short_pair_ratios(left: pa.Array, right: pa.Array, bits: int) -> np.ndarray:
     """All pairs advance together, each with its state in one machine word."""
     word = np.dtype(f"<u{bits // 8}")

@@ -139,7 +139,9 @@ def _close_pairs(longer: _Block, shorter: _Block, common: int) -> Pairs:
     for segments, moves in _moves(dropped, added, survivors).items():
         spans = [np.arange(borders[segment], borders[segment + 1]) for segment in segments]
         buckets = _buckets(longer, spans, width)
-        order, sizes = np.argsort(buckets), np.bincount(buckets, minlength=1 << width)
+        # Sorting numbers with their places in the low bits is faster than an argsort.
+        order = np.sort(buckets << width | np.arange(len(buckets))) & ((1 << width) - 1)
+        sizes = np.bincount(buckets, minlength=1 << width)
         bucket_ends, bits = np.cumsum(sizes), longer.bits[order]
         for shifts in moves:
             moved = [span + by for span, by in zip(spans, shifts)]

@@ -58,12 +58,16 @@ def tiled_matches(lefts: Texts, rights: Texts, cutoff: float) -> DataFrame:
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = pa.Table.from_batches(batches)
-        left, right = (_unpack(tile, is_right) for is_right in (False, True))
+        left, diagonal = _unpack(tile, is_right=False), within and tile["diagonal"][0].as_py()
+        right = left if diagonal else _unpack(tile, is_right=True)
         if left and right:
-            yield from matches_in_tile(left, right, cutoff, within)
+            yield from matches_in_tile(left, right, cutoff, diagonal)
 
     left_copies = _copies(_blocks(lefts, left_bands), grid, "left", "right")
     sides = left_copies.union(_copies(_blocks(rights, right_bands), grid, "right", "left"))
+    if within:
+        # Two slices of a band meet in one tile only, and a slice meets itself without a copy.
+        sides = sides.where("NOT mirrored AND NOT (diagonal AND is_right)")
     tiles = sides.repartition(tasks, "tile").groupBy("tile")
     return tiles.applyInArrow(match, "left_id bigint, right_id bigint, score double").distinct()
 
@@ -131,5 +135,11 @@ def _copies(blocks: DataFrame, grid: DataFrame, own: str, other: str) -> DataFra
         blocks.toDF(f"{own}_band", f"{own}_slice", "block")
         .join(grid, f"{own}_band")
         .withColumn(f"{other}_slice", F.explode(F.sequence(F.lit(0), F.col(f"{other}_slices") - 1)))
-        .select(F.xxhash64(*_TILE).alias("tile"), F.lit(own == "right").alias("is_right"), "block")
+        .select(
+            F.xxhash64(*_TILE).alias("tile"),
+            F.expr("left_band = right_band AND left_slice = right_slice").alias("diagonal"),
+            F.expr("left_band = right_band AND left_slice > right_slice").alias("mirrored"),
+            F.lit(own == "right").alias("is_right"),
+            "block",
+        )
     )

@@ -4,7 +4,7 @@ from itertools import product
 import pyarrow as pa
 import pytest
 
-from cleanmart.functions import tile_matching
+from cleanmart.functions import scores, tile_matching
 from tests import brute_force as brute
 
 
@@ -33,3 +33,13 @@ def test_a_tile_misses_no_pair(monkeypatch, cutoff, cost):
         for pair in batch.to_pylist()
     }
     assert found == set(brute.matching_pairs(product(texts, texts), cutoff, str))
+
+
+def test_many_long_pairs_are_scored_together(monkeypatch):
+    """Made up for the test: random texts that end on either side of a machine word's border."""
+    monkeypatch.delattr(scores, "Scorer")
+    dice = random.Random(1)
+    texts = ["".join(dice.choices("abc é🌻\0", k=size)) for size in (65, 125, 126, 127, 128, 200)]
+    pairs = product(["", "a" * 190, *texts], ["X" * 70, "a" * 189, *texts])
+    lefts, rights, expected = zip(*list(brute.matching_pairs(pairs, 0, str)) * 70)
+    assert tuple(scores.pair_ratios(pa.array(lefts), pa.array(rights)).to_pylist()) == expected

@@ -115,3 +115,12 @@ def test_stacked_sources_are_sorted_by_their_order_alone(spark, monkeypatch, cap
     stacked = ordering.stack_and_number(sources, "at")
     assert set(re.findall(r"Sort \[(\w+)", capsys.readouterr().out)) == {"at"}
     assert rows(stacked) == [(1, -2), (2, -1), (3, 0), (4, -1), (5, 0)]
+
+
+def test_slices_of_one_table_meet_only_once(spark, monkeypatch, shuffled_rows):
+    monkeypatch.setattr(length_tiles, "_slices", lambda band: 4)
+    one_twice = strangers(spark, 300).union(strangers(spark, 1)).coalesce(1)
+    names = prepare_texts(one_twice, F.col("name"), 85)
+    matches = length_tiles.tiled_matches(names, names, 85)
+    assert shuffled_rows(matches) == 4 * 4 + 1
+    assert_same_rows(matches.select("score"), [(100.0,)])
