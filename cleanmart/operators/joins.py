@@ -60,7 +60,7 @@ def repair_columns(
     """Learn a correction table for each column, all at once from ``df``, and apply them."""
 
     def learn(column: str) -> Measured:
-        return measure(repairs[column](df, column).select("value", "replacement"))
+        return measure(real_changes(repairs[column](df, column)))
 
     tables = in_parallel(df.sparkSession, *(partial(learn, column) for column in repairs))
     repaired = df

@@ -124,3 +124,14 @@ def test_slices_of_one_table_meet_only_once(spark, monkeypatch, shuffled_rows):
     matches = length_tiles.tiled_matches(names, names, 85)
     assert shuffled_rows(matches) == 4 * 4 + 1
     assert_same_rows(matches.select("score"), [(100.0,)])
+
+
+def test_values_that_a_repair_keeps_cause_no_shuffle(spark, tight_broadcast, shuffled_rows):
+    def repair(df, column):
+        replacement = f"CASE id WHEN 0 THEN NULL WHEN 1 THEN 'mended' ELSE {column} END"
+        return df.selectExpr(f"{column} AS value", f"{replacement} AS replacement")
+
+    names = strangers(spark, 300)
+    repaired = joins.repair_columns(names, {"name": repair})
+    assert shuffled_rows(repaired) == 0
+    assert_same_rows(repaired, [(0, None), (1, "mended"), *rows(names)[2:]])
