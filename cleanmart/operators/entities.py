@@ -75,7 +75,8 @@ def name_corrections(
     """
     members = _memberships(df, column, group, order)
     clusters = measure(cluster_names(members, "value", "first_seen", cutoff, approximate, memory))
-    by_group = _group_corrections(apply_corrections(members, "value", clusters))
+    rivals = apply_corrections(_in_shared_groups(members), "value", real_changes(clusters.df))
+    by_group = _group_corrections(checkpoint(rivals))
     first_pass = clusters.df.withColumn("leader", F.col("replacement"))
     return apply_corrections(first_pass, "replacement", by_group)
 
@@ -97,8 +98,11 @@ def unify_names(
         unified = unify_names(placed, column, group, "_position", cutoff, approximate)
         return unified.drop("_position")
     table = name_corrections(df, column, group, order, cutoff, approximate)
-    names = table.select("value", "leader", "replacement")
-    return lookup(df, names.toDF(column, "clustered_name", "unified_name"), column, salt_by=order)
+    changed = table.where("value != leader OR value != replacement")
+    results = ["clustered_name", "unified_name"]
+    names = changed.select("value", "leader", "replacement").toDF(column, *results)
+    found = lookup(df, names, column, salt_by=order)
+    return found.withColumns({name: F.coalesce(name, column) for name in results})
 
 
 def find_name_chains(df: DataFrame, column: str, order: str, cutoff: int = 85) -> DataFrame:
@@ -143,6 +147,12 @@ def _memberships(df: DataFrame, column: str, group: str, order: str) -> DataFram
     return checkpoint(members.agg(F.min("position").alias("first_seen")))
 
 
+def _in_shared_groups(members: DataFrame) -> DataFrame:
+    """The members of the groups with several names. Only there can a name lose to another."""
+    shared = members.groupBy("group").count().where("count > 1").select("group")
+    return lookup(members, shared, "group", "left_semi", salt_by="first_seen")
+
+
 def _group_corrections(members: DataFrame) -> DataFrame:
     contests = members.groupBy("group").agg(
         F.min(_seniority("value"))["name"].alias("replacement"),

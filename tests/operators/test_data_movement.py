@@ -135,3 +135,13 @@ def test_values_that_a_repair_keeps_cause_no_shuffle(spark, tight_broadcast, shu
     repaired = joins.repair_columns(names, {"name": repair})
     assert shuffled_rows(repaired) == 0
     assert_same_rows(repaired, [(0, None), (1, "mended"), *rows(names)[2:]])
+
+
+def test_only_changed_names_are_looked_up(one_typo, tight_broadcast, shuffled_rows):
+    names, leaders = one_typo
+    first, second, *_ = leaders
+    invoices = names.selectExpr("*", "IF(id = 1, 300, id) AS inv")
+    unified = entities.unify_names(invoices, "name", "inv", "id").drop("id", "inv")
+    assert shuffled_rows(unified) == 0
+    expected = [(name, lead, second if lead == first else lead) for name, lead in leaders.items()]
+    assert_same_rows(unified, expected)
