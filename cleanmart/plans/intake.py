@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cleanmart.checkpoints import Measured, measure, scratch_folder, scratch_scope
 from cleanmart.concurrency import in_parallel
 from cleanmart.filesystem import require_apart
 from cleanmart.functions.delimited import field_value, is_well_quoted, split_fields
@@ -21,6 +22,8 @@ from cleanmart.sources.feeds import FEEDS, ORDER_HEADINGS, Feed, audit_order_fil
 from cleanmart.sources.tables import write_stage
 from cleanmart.sources.text_files import read_lines, write_lines
 
+_LAYOUT = ["width", "places", "missing_headings", "refused"]
+
 
 def admit_order_files(
     spark: SparkSession, input_dir: str, output_dir: str, strict: bool = False
@@ -39,66 +42,91 @@ def admit_order_files(
     With ``strict``, a refused file is an error, and nothing of either feed is handed on.
     """
 
-    def examine(feed: Feed) -> tuple[DataFrame, DataFrame]:
+    def examine(feed: Feed) -> tuple[DataFrame, DataFrame, DataFrame]:
         lines = read_lines(spark, f"{input_dir}/{feed.name}")
-        judged = _judge_lines(lines, feed)
-        malformed = judged.where("status = 'malformed'").select(*LINE_KEY, "line_text")
-        refused = judged.where(_is_refused()).select(*LINE_KEY, "line_text", "missing_headings")
+        files = measure(_audit_with_layout(lines, feed))
+        # The lines are judged once, so that no output has to number, join or split them again.
+        judged = write_stage(_judge_lines(lines, files, feed), f"{judged_dir}/{feed.name}")
+        set_aside = judged.dropna(subset="line_text")
+        malformed = set_aside.where("status = 'malformed'").select(*LINE_KEY, "line_text")
+        refused = set_aside.where("refused").select(*LINE_KEY, "line_text", "missing_headings")
         refused, *_ = in_parallel(
             spark,
             partial(write_stage, refused, f"{output_dir}/quarantine/refused/{feed.name}"),
             partial(write_stage, malformed, f"{output_dir}/quarantine/malformed/{feed.name}"),
-            partial(write_csv, audit_order_files(lines, feed), f"{reports}/{feed.name}"),
+            partial(write_csv, files.df.drop(*_LAYOUT), f"{reports}/{feed.name}"),
         )
-        return tag_source(judged, "feed", feed.name), refused
+        return files.df, tag_source(judged, "feed", feed.name), refused
 
-    def hand_on(judged: DataFrame, feed: Feed) -> None:
-        write_lines(_standard_lines(judged, feed), f"{output_dir}/admitted/{feed.name}")
+    def hand_on(files: DataFrame, judged: DataFrame, feed: Feed) -> None:
+        passed = files.where("NOT refused").selectExpr("file_name", "data_lines + 1 AS line_count")
+        path = f"{output_dir}/admitted/{feed.name}"
+        write_lines(_standard_lines(judged, feed), path, files=passed)
 
     require_apart(spark, input_dir, output_dir)
-    reports = f"{output_dir}/reports/files"
-    judged, refused = zip(*in_parallel(spark, *(partial(examine, feed) for feed in FEEDS)))
-    if strict and (example := union_sources(*refused).first()):
-        raise ValueError(f"{example.file_name} lacks the headings {example.missing_headings}")
-    in_parallel(spark, *(partial(hand_on, *pair) for pair in zip(judged, FEEDS, strict=True)))
-
-    values = [field_value("fields", at).alias(name) for at, name in enumerate(ORDER_FIELDS)]
+    reports, judged_dir = f"{output_dir}/reports/files", scratch_folder(spark, "judged")
+    with scratch_scope():
+        examined = in_parallel(spark, *(partial(examine, feed) for feed in FEEDS))
+        files, judged, refused = zip(*examined)
+        if strict and (example := union_sources(*refused).first()):
+            raise ValueError(f"{example.file_name} lacks the headings {example.missing_headings}")
+        in_parallel(spark, *(partial(hand_on, *each) for each in zip(files, judged, FEEDS)))
+
+    fields = F.array(*ORDER_FIELDS)
+    values = [field_value(fields, at).alias(name) for at, name in enumerate(ORDER_FIELDS)]
     data_lines = union_sources(*judged).dropna(subset="status")
     return data_lines.select(*LINE_KEY, "feed", "status", *values)
 
 
-def _is_refused() -> Column:
-    return F.size("missing_headings") > 0
+def _audit_with_layout(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Each file's report and, from the same pass, the ``_LAYOUT`` that its headings give it."""
+    headed = lines.withColumn("headings", F.when(F.col("line_no") == 1, headings_of("line_text")))
+    # Only numbers are aggregated: for the headings themselves, Spark would sort all lines.
+    width = F.max(F.array_size("headings"))
+    places = {name: F.max(F.array_position("headings", name)) - 1 for name in ORDER_HEADINGS}
+    absent = [F.when(place < 0, name) for name, place in places.items() if name != "ID"]
+    missing = F.when(width.isNotNull(), F.array_compact(F.array(*absent)))
+    return audit_order_files(
+        headed,
+        feed,
+        width.alias("width"),
+        F.array(*places.values()).alias("places"),
+        missing.alias("missing_headings"),
+    ).withColumn("refused", F.size("missing_headings") > 0)
 
 
-def _judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Add a ``status`` to data lines, and to admitted ones their ``fields`` in standard order."""
-    headings, standard = headings_of("line_text"), F.lit(ORDER_HEADINGS)
-    headers = lines.where(F.col("line_no") == 1).select(
-        "file_name",
-        F.size(headings).alias("width"),
-        F.transform(standard, lambda name: F.array_position(headings, name) - 1).alias("places"),
-        F.array_except(F.array_remove(standard, "ID"), headings).alias("missing_headings"),
-    )
-    headed = lookup(lines, headers, "file_name", salt_by="line_no")
+def _judge_lines(lines: DataFrame, files: Measured, feed: Feed) -> DataFrame:
+    """Add a ``status`` to data lines, and to admitted ones their raw fields, still quoted.
+
+    Only the lines that go into quarantine keep their ``line_text``.
+    """
+    headed = lookup(lines, files.project("file_name", *_LAYOUT), "file_name", salt_by="line_no")
     repaired = repair_lines(headed.withColumn("raw_text", F.col("line_text")), feed.line_repairs)
-    fitting = F.size("fields") <= F.col("width")
+    refused, fitting = F.col("refused"), F.size("fields") <= F.col("width")
     status = (
         F.when((F.col("line_no") == 1) | is_blank("line_text"), None)
-        .when(_is_refused(), "file_refused")
+        .when(refused, "file_refused")
         .when(is_well_quoted("line_text", "fields", feed.separator) & fitting, "admitted")
         .otherwise("malformed")
     )
-    in_order = F.transform("places", lambda place: F.get("fields", place.cast("int")))
+    admitted, malformed = F.col("status") == "admitted", F.col("status") == "malformed"
+    in_order = [
+        F.when(admitted, F.get("fields", F.col("places")[at].cast("int"))).alias(name)
+        for at, name in enumerate(ORDER_FIELDS)
+    ]
     return (
-        repaired.withColumn("fields", split_fields("line_text", feed.separator))
+        repaired.withColumn("fields", F.when(~refused, split_fields("line_text", feed.separator)))
         .withColumn("status", status)
-        .withColumn("fields", F.when(F.col("status") == "admitted", in_order))
-        .selectExpr(*LINE_KEY, "raw_text AS line_text", "missing_headings", "status", "fields")
+        .withColumn("line_text", F.when(refused | malformed, F.col("raw_text")))
+        .select(*LINE_KEY, "line_text", "refused", "missing_headings", "status", *in_order)
     )
 
 
 def _standard_lines(judged: DataFrame, feed: Feed) -> DataFrame:
-    record = F.coalesce(F.array_join("fields", feed.separator, null_replacement=""), F.lit(""))
-    text = F.when(F.col("line_no") == 1, ",".join(ORDER_HEADINGS)).otherwise(record)
-    return judged.where(~_is_refused()).withColumn("line_text", text)
+    record = F.concat_ws(feed.separator, *(F.coalesce(name, F.lit("")) for name in ORDER_FIELDS))
+    text = (
+        F.when(F.col("line_no") == 1, ",".join(ORDER_HEADINGS))
+        .when(F.col("status") == "admitted", record)
+        .otherwise("")
+    )
+    return judged.where("NOT refused").withColumn("line_text", text)

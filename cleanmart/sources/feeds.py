admit_order_files: judge each line once for all outputs

Symptom: Admitting 960,000 lines read 12.0 million rows, and every output numbered, joined and split the lines again.
Evidence: The plans held 20 joins. Headings took a pass of their own, and sampling chunk boundaries judged all lines once more.
Fix: Take the headings from the file report's pass, save the judged lines once for all outputs, and cut the admitted files by the line counts that are already known.
Effect: at 1 GB of input CPU 876 -> 678 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 2.16 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2956 -> 2073 s, shuffle 3.69 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 19.75 -> 12.83 GB, longest task 51 -> 26 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 824 -> 679 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 2.16 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -118,12 +118,15 @@ def headings_of(header: ColumnOrName) -> Column:
     return F.transform(F.split(F.replace(header, F.lit('"')), "[,;]"), normalize_label)
 
 
-def audit_order_files(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Per raw file: whether the header is as expected, and what becomes of the other lines."""
-    return summarize_files(examine_lines(repair_lines(lines, feed.line_repairs), feed))
+def audit_order_files(lines: DataFrame, feed: Feed, *aggregates: Column) -> DataFrame:
+    """Per raw file: whether the header is as expected, and what becomes of the other lines.
+
+    Any further ``aggregates`` of a file's lines are computed in the same pass.
+    """
+    return summarize_files(examine_lines(repair_lines(lines, feed.line_repairs), feed), *aggregates)
 
 
-def summarize_files(examined: DataFrame) -> DataFrame:
+def summarize_files(examined: DataFrame, *aggregates: Column) -> DataFrame:
     """``audit_order_files`` of lines that are repaired and examined already."""
     is_data, blank, usable = F.col("line_no") > 1, F.col("blank"), F.col("well_formed")
     return examined.groupBy("file_name").agg(
@@ -133,4 +136,5 @@ def summarize_files(examined: DataFrame) -> DataFrame:
         F.count_if(is_data & F.col("repaired")).alias("repaired_lines"),
         F.count_if(is_data & ~blank & ~usable).alias("malformed_lines"),
         F.count_if(is_data & ~blank & usable).alias("records"),
+        *aggregates,
     )

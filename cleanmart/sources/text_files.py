@@ -35,6 +35,9 @@ _NAMES_TABLE = "_names"
 _HASHED = "~"
 # Escaping can triple a name, and a folder's name may have 255 bytes.
 _MAX_NAME_BYTES = 80
+# Chunks that are dealt by hash load the tasks evenly only if each task gets many.
+_CHUNKS_PER_TASK = 16
+_MIN_CHUNK_LINES = 20_000
 
 
 class _Split(NamedTuple):
@@ -101,19 +104,21 @@ def with_position(lines: DataFrame, name: str) -> DataFrame:
     return placed.withColumn(name, F.col("_earlier") + F.col("line_no")).drop("_earlier")
 
 
-def write_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write complete files, each with its lines in order, so that ``read_lines`` restores them."""
-    # Only the first file of a range can have begun in an earlier one; the others start at line 1.
-    first_line = F.greatest(F.col("line_no") - place_in_partition(), F.lit(1))
+def write_lines(
+    lines: DataFrame, path: str, mode: str = "overwrite", files: DataFrame | None = None
+) -> None:
+    """Write complete files, each with its lines in order, so that ``read_lines`` restores them.
+
+    If a saved table has each ``file_name`` with its ``line_count``, pass it as ``files``. That
+    spares two passes over the lines: one to size the chunks, and one to find the names.
+    """
+    named = lines.select(_folder_name().alias("file_name"), "line_no", "line_text")
+    cut = _cut_by_sample(named) if files is None else _cut_by_count(named, files)
     # Readers swallow one byte order mark at the start of a chunk, so one that is text is doubled.
     text = F.col("line_text")
     swallowed = (F.col("line_no") == F.col("first_line")) & text.startswith(_BYTE_ORDER_MARK)
     chunks = (
-        lines.select(_folder_name().alias("file_name"), "line_no", "line_text")
-        .repartitionByRange("file_name", "line_no")
-        .sortWithinPartitions("file_name", "line_no")
-        .withColumn("first_line", first_line)
-        .withColumn("line_text", F.concat_ws("", F.when(swallowed, _BYTE_ORDER_MARK), text))
+        cut.withColumn("line_text", F.concat_ws("", F.when(swallowed, _BYTE_ORDER_MARK), text))
         .sortWithinPartitions("file_name", "first_line", "line_no")
         .drop("line_no")
     )
@@ -122,7 +127,8 @@ def write_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
         writer = rows.write.options(maxRecordsPerFile=0, partitionOverwriteMode="static")
         writer.mode(mode).partitionBy("file_name", "first_line").text(path)
 
-    names = lines.where(F.col("line_no") == 1).select(_folder_name().alias("folder"), "file_name")
+    listed = lines.where(F.col("line_no") == 1) if files is None else files
+    names = listed.select(_folder_name().alias("folder"), "file_name")
     hashed = names.where("folder != file_name")
     if hashed.isEmpty():
         write(chunks, mode)
@@ -133,6 +139,26 @@ def write_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
         write(chunks, "append")
 
 
+def _cut_by_sample(lines: DataFrame) -> DataFrame:
+    """Bring the lines of each chunk together, and add its ``first_line``."""
+    # Only the first file of a range can have begun in an earlier one; the others start at line 1.
+    first_line = F.greatest(F.col("line_no") - place_in_partition(), F.lit(1))
+    return (
+        lines.repartitionByRange("file_name", "line_no")
+        .sortWithinPartitions("file_name", "line_no")
+        .withColumn("first_line", first_line)
+    )
+
+
+def _cut_by_count(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Like ``_cut_by_sample``, but a line's chunk follows from its number alone."""
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = files.agg(F.sum("line_count")).first()[0] or 0
+    length = max(total // (tasks * _CHUNKS_PER_TASK), _MIN_CHUNK_LINES)
+    first_line = F.col("line_no") - (F.col("line_no") - 1) % length
+    return lines.withColumn("first_line", first_line).repartition("file_name", "first_line")
+
+
 def _folder_name() -> Column:
     """The names that Spark reserves, for uploads and for null, both end in an underscore."""
     name = F.col("file_name")

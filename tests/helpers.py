@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -79,6 +80,25 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
 
 
+@contextmanager
+def counting_work(spark: SparkSession) -> Iterator[Counter]:
+    """When the block ends, the counter holds the ``rows_read`` and ``rows_shuffled`` in it."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for info in map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds}):
+        # Skipped stages did no work, and a long session soon forgets them.
+        if info and info.numCompletedTasks:
+            stage = store.lastStageAttempt(info.stageId)
+            work.update(rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords())
+
+
 def _bag(table: Iterable[Sequence]) -> Counter:
     def comparable(value: Any) -> Any:
         return float(f"{value:.{SIGNIFICANT_DIGITS}g}") if isinstance(value, float) else value

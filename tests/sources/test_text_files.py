@@ -38,6 +38,17 @@ def test_names_that_no_folder_can_have_survive_writing(spark, tmp_path):
     assert_same_rows(text_files.read_lines(spark, path), table)
 
 
+def test_counted_files_are_cut_by_line_number(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "_MIN_CHUNK_LINES", 3)
+    names, texts = ["a", "n" * 250], ["\N{BYTE ORDER MARK}x", " x ", ""] * 2 + [""]
+    table = [(name, *line) for name in names for line in enumerate(texts, start=1)]
+    files = literal_table(spark, zip(names, [7, 7]), "file_name string, line_count bigint")
+    text_files.write_lines(literal_table(spark, table[::-1], LINES), str(tmp_path), files=files)
+    assert_same_rows(text_files.read_lines(spark, str(tmp_path)), table)
+    chunks = {chunk.name for chunk in tmp_path.glob("file_name=a/*")}
+    assert chunks == {"first_line=1", "first_line=4", "first_line=7"}
+
+
 def test_equal_names_in_two_subfolders_are_different_files(spark, tmp_path):
     path = write_files(tmp_path, {"d1/orders.txt": "a\nb", "d2/orders.txt": "c", "_SUCCESS": ""})
     assert_same_rows(
