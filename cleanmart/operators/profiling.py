profile_feeds: sort only the numbers near a quartile

Symptom: Profiling 41 MB of input shuffled 111 MB.
Evidence: Counting the values took 85 MB. The other 26 MB sorted all 4.5 million distinct numbers, to read off three quartiles per column.
Fix: Count each column's numbers in 128 bins and rank only the bins that hold a quartile, which stays exact. The tables broadcast for this have at most six rows per column.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 701 -> 582 s, shuffle 1.22 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3590 -> 2581 s, shuffle 6.39 -> 4.40 GB, spill 2.04 -> 2.04 GB, read 2.39 -> 2.39 GB, longest task 42 -> 41 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 705 -> 638 s, shuffle 1.18 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -1,7 +1,8 @@
 """Exact column profiles, one output row per column.
 
 Tables are first reduced to one row per column and distinct value. All statistics, quartiles
-included, are weighted aggregates of that, so a column's values never meet in one task.
+included, are weighted aggregates of that, so a column's values never meet in one task. A histogram
+tells where the quartiles lie, and only the numbers in those few bins are sorted.
 """
 
 from __future__ import annotations
@@ -9,14 +10,14 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
 from cleanmart.checkpoints import Measured, checkpoint, measure
 from cleanmart.concurrency import in_parallel
 from cleanmart.functions.numbers import coerce_number
-from cleanmart.functions.values import quoted
+from cleanmart.functions.values import any_of, quoted
 from cleanmart.operators.ordering import rank_within, running_total, union_sources
 from cleanmart.operators.skew import lookup
 
@@ -25,6 +26,9 @@ Tables = Mapping[str, DataFrame]
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 _COUNTS = ["row_count", "null_count", "distinct_count", "top_value", "top_count"]
 _STATISTICS = ["number_count", "mean", "variance", "stddev", "min_value", *QUARTILES, "max_value"]
+# Each column's distinct numbers are halved this often, into bins of about equal size.
+_HALVINGS = 7
+_BIN = ["column_no", "bin"]
 
 
 @dataclass(frozen=True)
@@ -96,12 +100,8 @@ def profile(tables: Tables, order: str | None = None) -> DataFrame:
     columns = NumberedColumns(tables, order)
     values = checkpoint(columns.frequencies().withColumn("number", coerce_number("field_value")))
     numbers = values.dropna(subset="number").select("column_no", "number", "row_count")
-    totals, ranked = in_parallel(
-        values.sparkSession,
-        lambda: measure(_totals(values)),
-        lambda: running_total(numbers, ["number"], "row_count", "rows_so_far", ["column_no"]),
-    )
-    report = totals.df.join(_spread(ranked, totals), "column_no", "left")
+    totals = measure(_totals(values))
+    report = totals.df.join(_spread(numbers, totals), "column_no", "left")
     return columns.with_names(report.select("column_no", *_COUNTS, *_STATISTICS))
 
 
@@ -176,36 +176,79 @@ def _count_aggregates() -> list[Column]:
 
 
 def _totals(values: DataFrame) -> DataFrame:
-    number_count = count_rows(F.isnotnull("number"))
+    number_count, bins = count_rows(F.isnotnull("number")), 2**_HALVINGS
+    shares = [bound / bins for bound in range(1, bins)]
     return values.groupBy("column_no").agg(
         *_count_aggregates(),
         number_count.alias("number_count"),
         F.try_divide(F.sum(F.col("number") * F.col("row_count")), number_count).alias("mean"),
         F.min("number").alias("min_value"),
         F.max("number").alias("max_value"),
+        F.percentile_approx("number", shares, accuracy=2 * bins).alias("bin_bounds"),
+    )
+
+
+def _spread(numbers: DataFrame, totals: Measured) -> DataFrame:
+    """Variance around the known mean, and the quartiles, by way of one histogram.
+
+    Only the bounds of its bins are estimates. They decide how much is sorted, never the result.
+    """
+    known = totals.project("column_no", "number_count", "mean", "bin_bounds")
+    binned = _with_bin(lookup(numbers, known, "column_no"))
+    squares = F.col("row_count") * (F.col("number") - F.col("mean")) ** 2
+    sums = F.sum("row_count").alias("rows"), F.sum(squares).alias("squares")
+    histogram = checkpoint(binned.groupBy(*_BIN, "number_count").agg(*sums))
+    variances, quartiles = in_parallel(
+        numbers.sparkSession,
+        lambda: measure(_variances(histogram)),
+        lambda: _quartiles(binned.select(*_BIN, "number", "row_count"), histogram),
+    )
+    return lookup(quartiles, variances, "column_no")
+
+
+def _with_bin(numbers: DataFrame) -> DataFrame:
+    """Add each number's ``bin``: how many ``bin_bounds`` it reaches, by binary search."""
+    binned = numbers.withColumn("bin", F.lit(0))
+    for halving in reversed(range(_HALVINGS)):
+        higher = F.col("bin") + 2**halving
+        reached = F.col("number") >= F.element_at("bin_bounds", higher)
+        binned = binned.withColumn("bin", F.when(reached, higher).otherwise(F.col("bin")))
+    return binned
+
+
+def _variances(histogram: DataFrame) -> DataFrame:
+    variance = F.try_divide(F.sum("squares"), F.sum("rows") - 1)
+    return histogram.groupBy("column_no").agg(
+        variance.alias("variance"), F.sqrt(variance).alias("stddev")
     )
 
 
-def _spread(ranked: DataFrame, totals: Measured) -> DataFrame:
-    """Variance around the known mean, and the quartiles, from numbers with their running counts."""
-    number, weight, count = F.col("number"), F.col("row_count"), F.col("number_count")
+def _quartiles(binned: DataFrame, histogram: DataFrame) -> DataFrame:
+    """Rank the numbers of the at most six bins per column that its quartiles draw on."""
+    positions = {name: (F.col("number_count") - 1) * share for name, share in QUARTILES.items()}
+    rows, before = F.col("rows"), F.col("rows_before")
 
     def at(position: Column) -> Column:
-        return F.min(F.when(F.col("rows_so_far") > position, number))
+        return F.min(F.when(before + F.col("rows_so_far") > position, F.col("number")))
 
-    def quantile(share: float) -> Column:
-        position = (count - 1) * share
+    def quantile(position: Column) -> Column:
         lower, upper = at(F.floor(position)), at(F.ceil(position))
         return lower + (upper - lower) * (position - F.floor(position))
 
-    variance = F.try_divide(F.sum(weight * (number - F.col("mean")) ** 2), count - 1)
+    def draws_on_bin(position: Column) -> Column:
+        return (before <= F.ceil(position)) & (F.floor(position) < before + rows)
+
+    upwards = Window.partitionBy("column_no").orderBy("bin")
+    needed = (
+        histogram.withColumn("rows_before", F.sum(rows).over(upwards) - rows)
+        .where(any_of(map(draws_on_bin, positions.values())))
+        .select(*_BIN, "number_count", "rows_before")
+    )
+    # Saved, because a sort reads its input twice.
+    near = checkpoint(lookup(binned, needed, _BIN, "inner"))
     return (
-        lookup(ranked, totals.project("column_no", "number_count", "mean"), "column_no")
+        running_total(near, ["number"], "row_count", "rows_so_far", _BIN)
         .groupBy("column_no", "number_count")
-        .agg(
-            variance.alias("variance"),
-            F.sqrt(variance).alias("stddev"),
-            *(quantile(share).alias(name) for name, share in QUARTILES.items()),
-        )
+        .agg(*(quantile(position).alias(name) for name, position in positions.items()))
         .drop("number_count")
     )

@@ -5,7 +5,7 @@ import pytest
 
 from cleanmart.operators import inference, profiling, sketches
 from cleanmart.sources.tables import literal_table
-from tests.helpers import assert_same_rows, numbered_table, records, rows
+from tests.helpers import assert_same_rows, counting_work, numbered_table, records, rows
 
 PRICES = [1.0, 2.0, 2.0, 7.5, 10.0, 40.0]
 
@@ -48,6 +48,47 @@ def test_one_number_has_no_spread_and_no_rows_have_no_statistics(products):
     assert [by_column["none", "price"][name] for name in ("row_count", "mean")] == [0, None]
 
 
+def test_distinct_numbers_are_shuffled_only_once(spark):
+    two_clusters = spark.range(20_000).selectExpr("id + id % 2 * 1000000000000 AS amount")
+    with counting_work(spark) as work:
+        (report,) = records(profiling.profile({"sales": two_clusters}))
+    assert (report["q1"], report["q3"]) == (9999.5, 1e12 + 9999.5)
+    assert work["rows_shuffled"] < 1.25 * 20_000
+
+
+def test_quartiles_are_exact_however_the_numbers_lie(spark, scale):
+    shapes = {
+        "even": [at * 7 % 1002 - 500.5 for at in range(1002)],
+        "hot": [3 if at % 5 else at for at in range(1002)],
+        "halves": [at % 2 for at in range(1002)],
+        "steep": [(-1.1) ** at for at in range(1002)],
+        "sparse": [None if at % 3 else at // 9 for at in range(1002)],
+    }
+    table = [[None if x is None else str(x) for x in row] for row in zip(*shapes.values())]
+    df = literal_table(spark, table, ", ".join(f"{name} string" for name in shapes))
+    filled = {name: [x for x in shape if x is not None] for name, shape in shapes.items()}
+    assert_same_rows(
+        profiling.profile({"shapes": df}).select("column_name", "variance", *profiling.QUARTILES),
+        [
+            (name, float(statistics.variance(own)), *statistics.quantiles(own, method="inclusive"))
+            for name, own in filled.items()
+        ],
+    )
+
+
+def test_nulls_repeated_rows_and_other_spellings_of_a_number(spark):
+    table = [(2, "1.0"), (2, "1.0"), (1, "x"), (3, "x"), (4, " 1"), (5, None), (6, ""), (7, "5")]
+    # A row without a position adds its value, but is not counted.
+    df = literal_table(spark, [*table, (None, "9")], "at int, text string")
+    assert_same_rows(
+        profiling.profile({"odd": df, "unplaced": df.where("at IS NULL")}, order="at"),
+        [
+            ("odd", "text", 8, 1, 6, "x", 2, 4, 2.0, 4.0, 2.0, 1.0, 1.0, 1.0, 2.0, 9.0),
+            ("unplaced", "text", 0, 0, 1, "9", 0, 0, None, None, None, 9.0, None, None, None, 9.0),
+        ],
+    )
+
+
 def test_the_narrowest_fitting_type_is_inferred(spark):
     table = [("1.00", "1", "1", None), (None, "1.5", "x", None)]
     df = literal_table(spark, table, "a string, b string, c string, d string")
