embedding_dedup: compare small tiles together

Symptom: Deduplicating 51,282 vectors took 39.5 CPU seconds, 18.3 of them in Python.
Evidence: Confirming links was the costliest stage, 13 task seconds with only 3 in the JVM. Nearly all tiles hold two vectors, yet each paid for a matrix product and a filter comparison of its own.
Fix: List the pairs of tiles with up to six rows and confirm them 256 tiles at a time. Larger tiles keep their matrix product, and the same pairs are compared.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 337 -> 298 s, shuffle 0.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 1749 -> 1013 s, shuffle 7.70 -> 7.70 GB, spill 0.00 -> 0.00 GB, read 2.84 -> 2.84 GB, longest task 58 -> 26 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 0.6 GB of input CPU 430 -> 393 s, shuffle 1.23 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 344 -> 344 MB.

@@ -8,7 +8,8 @@ spanning forest, so a large group of near copies yields rows in proportion to it
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cleanmart.checkpoints import saved_outside_scope, scratch_table
+from cleanmart.llm.arrays import spans
 from cleanmart.llm.components import first_connected, smallest_reachable
 from cleanmart.llm.product_codes import ProductCodes, design_codes, filters_of
 from cleanmart.llm.tiles import Tile, compare_tiles, deal_into_tiles
@@ -27,6 +29,9 @@ THRESHOLD = 0.93
 MISS_RATE = 1e-4
 
 _DECODE_ROWS = 1024
+# Most tiles have so few rows that a matrix product of their own would be all overhead.
+_SMALL_TILE_ROWS = 6
+_SMALL_TILES_AT_A_TIME = 256
 
 
 @saved_outside_scope("near-embeddings")
@@ -140,15 +145,23 @@ def _verify(members: DataFrame, threshold: float) -> DataFrame:
         offsets = np.searchsorted(owner, np.arange(len(batch) + 1))
 
         nodes, first, number = np.unique(node, return_index=True, return_inverse=True)
-        pairs = [np.empty((2, 0), np.int64)]
-        for left, right in tiles:
+        pairs, small = [np.empty((2, 0), np.int64)], []
+        for tile in tiles:
+            left, right = tile
+            if right.stop - left.start <= _SMALL_TILE_ROWS:
+                small.append(tile)
+                continue
             cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
             linked = np.triu(cosines >= threshold, left.start - right.start + 1)
             if linked.any():
                 entries = slice(offsets[left.start], offsets[right.stop])
-                linked &= Tile(left, right).in_common(listed[entries], owner[entries]) == 0
+                linked &= tile.in_common(listed[entries], owner[entries]) == 0
                 linked &= kind[left, None] == kind[right]
                 pairs.append(np.add(np.nonzero(linked), [[left.start], [right.start]]))
+        for a, b in map(_pairs_in, itertools.batched(small, _SMALL_TILES_AT_A_TIME)):
+            cosines = np.vecdot(vectors[a], vectors[b]) / (norms[a] * norms[b])
+            close = np.stack([a, b])[:, (cosines >= threshold) & (kind[a] == kind[b])]
+            pairs.append(_first_meetings(close, listed, offsets))
         a, b = np.concatenate(pairs, axis=1)
 
         partners = np.zeros(len(nodes), np.int64)
@@ -161,3 +174,23 @@ def _verify(members: DataFrame, threshold: float) -> DataFrame:
 
     schema = "node bigint, first_id bigint, partners bigint, reaches bigint"
     return compare_tiles(deal_into_tiles(members, "node"), compare, schema)
+
+
+def _pairs_in(tiles: Sequence[Tile]) -> tuple[np.ndarray, np.ndarray]:
+    """The lower and the higher row of every pair that meets in ``tiles``."""
+    sides = [(left.start, left.stop - left.start, right.start, right.stop) for left, right in tiles]
+    starts, lengths, right_starts, right_stops = np.array(sides).T
+    rows = spans(starts, lengths)
+    first = np.maximum(np.repeat(right_starts, lengths), rows + 1)
+    partners = np.repeat(right_stops, lengths) - first
+    return np.repeat(rows, partners), spans(first, partners)
+
+
+def _first_meetings(pairs: np.ndarray, listed: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The ``pairs`` of rows that share none of the earlier filters ``listed`` for each row."""
+    rows = pairs.ravel()
+    lengths = offsets[rows + 1] - offsets[rows]
+    filters, number = np.unique(listed[spans(offsets[rows], lengths)], return_inverse=True)
+    pair = np.repeat(np.tile(np.arange(pairs.shape[1]), 2), lengths)
+    entries, counts = np.unique(pair * len(filters) + number, return_counts=True)
+    return np.delete(pairs, entries[counts > 1] // len(filters), axis=1)

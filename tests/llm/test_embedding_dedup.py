@@ -58,6 +58,22 @@ def test_equals_comparing_all_pairs(spark, monkeypatch, dimensions, scale):
     assert_same_rows(found, brute_force(vectors))
 
 
+@pytest.mark.parametrize("slice_rows", [2, tiles.SLICE_ROWS])
+def test_small_groups_are_not_compared_tile_by_tile(spark, monkeypatch, slice_rows):
+    def refuse(*_):
+        raise AssertionError("A small tile was compared on its own")
+
+    monkeypatch.setattr(tiles.Tile, "in_common", refuse)
+    monkeypatch.setattr(tiles, "SLICE_ROWS", slice_rows)
+    draw = np.random.default_rng(1)
+    groups = np.repeat(np.arange(40), np.arange(40) % 5 + 1)
+    points = draw.standard_normal((40, 64))[groups] + 0.28 * draw.standard_normal((len(groups), 64))
+    vectors = list(zip(itertools.count(), points.tolist(), groups.tolist()))
+    _, last, label = vectors[-1]
+    vectors += [vectors[-1], (0, last, label), (None, last, label), (-1, last, None), (-2, None, 0)]
+    assert_same_rows(near_duplicate_embeddings(table(spark, vectors)), brute_force(vectors))
+
+
 def test_empty_table(spark):
     assert near_duplicate_embeddings(table(spark, [])).isEmpty()
 
