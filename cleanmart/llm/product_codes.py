embedding_dedup: sort only the directions within reach

Symptom: Listing the filters of 51,282 vectors took 8 task seconds, only 1 of them in the JVM.
Evidence: For each vector and each of 26 codes all 210 direction scores were sorted, although only about three filters per code come out.
Fix: Drop the directions that trail their block's best by more than the vector's slack, and sort the few that remain. Every vector gets the same filters.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 337 -> 298 s, shuffle 0.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 1749 -> 1013 s, shuffle 7.70 -> 7.70 GB, spill 0.00 -> 0.00 GB, read 2.84 -> 2.84 GB, longest task 58 -> 26 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 0.6 GB of input CPU 430 -> 393 s, shuffle 1.23 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 344 -> 344 MB.

@@ -84,39 +84,44 @@ def list_decode(
     Words are built block by block. A beginning is pursued only if the best directions of the
     remaining blocks would complete it, so the work is proportional to the output.
     """
-    return _enumerate(*_ranked_scores(code, vectors), height)
+    return _enumerate(*_shortfalls(code, vectors), height)
 
 
-def _ranked_scores(code: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _shortfalls(code: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's product with its best word, and how far each direction trails its block's best."""
     scores = np.tensordot(vectors, code, axes=1)
-    order = np.argsort(-scores, axis=2)
-    return np.take_along_axis(scores, order, axis=2), order
+    tops = scores.max(axis=2)
+    return tops.sum(axis=1), tops[:, :, None] - scores
 
 
 def _enumerate(
-    scores: np.ndarray, order: np.ndarray, height: float
+    best: np.ndarray, shortfalls: np.ndarray, height: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    count, blocks, directions = scores.shape
-    shortfalls = scores[:, :, :1] - scores
+    count, blocks, directions = shortfalls.shape
     row, word = np.arange(count), np.zeros(count, np.int64)
-    slack = np.maximum(scores[:, :, 0].sum(axis=1) - height, 0)
+    slack = np.maximum(best - height, 0)
+    # Only a few directions are close enough to the best to be in any word; only those are sorted.
+    in_reach = shortfalls <= slack[:, None, None]
     for block in range(blocks):
+        owner, direction = np.divmod(np.flatnonzero(in_reach[:, block]), directions)
+        shortfall = shortfalls[owner, block, direction]
         # No shortfall or slack reaches 4, so one sorted axis serves the searches of all rows.
-        axis = (shortfalls[:, block] + 4 * np.arange(count)[:, None]).ravel()
-        choices = np.searchsorted(axis, slack + 4 * row, side="right") - row * directions
+        axis = shortfall + 4 * owner
+        order, first = np.argsort(axis), np.searchsorted(owner, row)
+        choices = np.searchsorted(axis[order], slack + 4 * row, side="right") - first
         row, word, slack = (np.repeat(column, choices) for column in (row, word, slack))
-        rank = spans(np.zeros_like(choices), choices)
-        word = word * directions + order[row, block, rank]
-        slack = np.maximum(slack - shortfalls[row, block, rank], 0)
+        chosen = order[spans(first, choices)]
+        word = word * directions + direction[chosen]
+        slack = np.maximum(slack - shortfall[chosen], 0)
     return row, word
 
 
 def _height(code: np.ndarray, vectors: np.ndarray) -> float:
     """Lower the caps from the top until the vectors pass enough filters."""
-    scores, order = _ranked_scores(code, vectors)
-    best = scores[:, :, 0].sum(axis=1)
+    best, shortfalls = _shortfalls(code, vectors)
+    enough = FILTERS_PER_CODE * len(best)
     height, step = np.quantile(best, 0.9), best.std() / 10 + 1e-6
-    while height > -1 and len(_enumerate(scores, order, height)[0]) < FILTERS_PER_CODE * len(best):
+    while height > -1 and len(_enumerate(best, shortfalls, height)[0]) < enough:
         height -= step
     return float(height)
 

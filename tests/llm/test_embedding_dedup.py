@@ -1,5 +1,6 @@
 import itertools
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -94,6 +95,37 @@ def test_list_decoding_equals_trying_every_word():
     assert sorted(zip(*decoded)) == list(zip(*passed.nonzero()))
 
 
+@pytest.mark.parametrize("height", [-1.0, 0.3, 1.0])
+def test_three_blocks_decode_to_all_some_or_only_the_best_words(height):
+    code = product_codes.design_codes(24, 2000, cosine=0.93, miss_rate=0.1).directions[0, :, :, :9]
+    vectors = unit_vectors(1, 50, 24)
+    words = [code[:, [0, 1, 2], word].sum(axis=1) for word in itertools.product(range(9), repeat=3)]
+    products = vectors @ np.transpose(words)
+    passed = (products >= height) | (products == products.max(axis=1, keepdims=True))
+    decoded = product_codes.list_decode(code, height, vectors)
+    assert sorted(zip(*decoded)) == list(zip(*passed.nonzero()))
+
+
+def decode_with_peak_bytes(code, height, vectors):
+    tracemalloc.start()
+    try:
+        row, _ = product_codes.list_decode(code, height, vectors)
+        return row, tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_list_decoding_holds_little_besides_its_scores_and_its_output():
+    codes = product_codes.design_codes(64, vectors=10**6, cosine=0.93, miss_rate=0.1)
+    code, vectors = codes.directions[0], unit_vectors(1, 1000, 64)
+    scores = np.tensordot(vectors, code, axes=1)
+    row, peak = decode_with_peak_bytes(code, codes.height, vectors)
+    assert peak < 2.5 * scores.nbytes
+    in_most_filters = vectors[[np.bincount(row).argmax()] * len(vectors)]
+    row, peak = decode_with_peak_bytes(code, codes.height, in_most_filters)
+    assert peak < 2.5 * scores.nbytes + 12 * row.nbytes
+
+
 def test_codes_for_a_billion_vectors_find_pairs_at_the_threshold_and_few_others():
     codes = product_codes.design_codes(64, vectors=10**9, cosine=0.93, miss_rate=1e-4)
     first, aside = unit_vectors(1, 500, 64), unit_vectors(2, 500, 64)
